@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
@@ -38,10 +39,14 @@ DURATIONS: Durations = {
 EARLIEST_REQUEST = datetime(1900, 1, 1, tzinfo=UTC)
 
 
+def duration_map(durations: Durations = DURATIONS) -> Column:
+    """``durations`` as a constant map column."""
+    return F.from_json(F.lit(json.dumps(dict(durations))), "map<string, bigint>")
+
+
 def try_duration(interval: Column | str, durations: Durations = DURATIONS) -> Column:
     """Seconds per bar; null for an unknown interval name."""
-    names, seconds = F.lit(list(durations)), F.lit(list(durations.values()))
-    return F.try_element_at(F.map_from_arrays(names.cast("array<string>"), seconds.cast("array<bigint>")), interval)
+    return F.try_element_at(duration_map(durations), interval)
 
 
 def choose_intervals(names: Sequence[str], durations: Durations = DURATIONS) -> Durations:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 _DECIMAL_TEXT = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\z"
 
 
-def finite(value: Column | str) -> Column:
+def finite(value: Column) -> Column:
     """Null for NaN and the infinities, which Spark would otherwise rank beyond every real price."""
-    value = F.col(value) if isinstance(value, str) else value
     return F.when(F.abs(value) < math.inf, value)
 
 

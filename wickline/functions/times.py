@@ -34,9 +34,9 @@ def iso_options(zone: str = "UTC", micros: bool = True) -> dict[str, str]:
     return {"timeZone": zone, "timestampFormat": f"yyyy-MM-dd'T'HH:mm:ss{fraction}xxxxx"}
 
 
-def iso_text(moment: Column | str, zone: str = "UTC", micros: bool = True) -> Column:
+def iso_text(moment: Column, zone: str = "UTC", micros: bool = True) -> Column:
     """Text like ``2024-03-15T15:00:00.000000-04:00``. ``date_format`` can only print the session's zone."""
-    return F.nullif(F.to_csv(F.struct(moment), iso_options(zone, micros)), F.lit(""))
+    return F.when(moment.isNotNull(), F.to_csv(F.struct(moment), iso_options(zone, micros)))
 
 
 def floor_time(moment: Column | str, seconds: Column | int) -> Column:

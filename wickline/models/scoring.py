@@ -67,7 +67,7 @@ def _apply(rows: DataFrame, models: DataFrame, keys: Sequence[str], predict: Cal
         if not len(piece) or len(by_target) < len(TARGETS):
             return arrow_schema.empty_table()
         columns = predict([Model.from_bytes(by_target[target]) for target in TARGETS], feature_matrix(piece))
-        return pa.table([*piece.select(kept_names).columns, *columns], names=arrow_schema.names)
+        return pa.table([*piece.select(kept_names).columns, *columns], schema=arrow_schema)
 
     both = pieces.groupBy(*keys, "piece").cogroup(copies.groupBy(*copies.columns[:-2]))
     return both.applyInArrow(apply, schema)

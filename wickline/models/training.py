@@ -19,13 +19,13 @@ from wickline.batches import consecutive_groups, feature_matrix
 from wickline.models.distributed import fit_across_cluster
 from wickline.models.model import MODEL_DDL, OVERFLOW, label_unit, model_columns, to_bins
 from wickline.models.trees import BINS, BinnedRows, boost
-from wickline.session import fit_rows, materialize
+from wickline.session import fit_rows, materialize, task_count
 from wickline.settings import Boosting
 
 # Effort is measured in rows. Searching a model's splits costs about as much as this many of them.
 _MODEL_EFFORT = 400
-_BUNDLE_EFFORT = 40_000
-_TASK_EFFORT = 400_000
+_TASK_EFFORT = 30_000
+_BUNDLE_EFFORT = 60_000
 _HEAVY_EFFORT = 8_000
 
 
@@ -63,8 +63,7 @@ def _measure(sizes: DataFrame, keys: list[str], limit: int, count: int) -> tuple
 
 def _spread(examples: DataFrame, keys: list[str], total_effort: int, heavy: list[int]) -> DataFrame:
     """Partition by effort, which bytes understate. The heaviest groups get tasks of their own, and start first."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    shared = max(cores, min(4 * cores, total_effort // _HEAVY_EFFORT // 2), total_effort // _TASK_EFFORT)
+    shared = task_count(examples.sparkSession, total_effort, least=_HEAVY_EFFORT // 2, usual=_TASK_EFFORT)
     group = F.xxhash64(*keys)
     own = F.array_position(F.lit(heavy).cast("array<bigint>"), group)
     task = F.when(own > 0, own - 1).otherwise(len(heavy) + F.pmod(group, F.lit(shared)))

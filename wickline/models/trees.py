@@ -9,6 +9,7 @@ a model does not depend on how its rows were ordered, partitioned or bundled wit
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ BINS = 256
 # Both parts stay exact in a double for up to ``_SLAB_ROWS`` rows.
 ONE_ROW = 2.0**-15
 _SLAB_ROWS = 2**15 - 1
+_PAIRED_WIDTH = 9
 
 
 class Trees(NamedTuple):
@@ -41,43 +43,69 @@ class BinnedRows:
         self.node = model
 
     def choose_cuts(self, offsets: np.ndarray, stride: int) -> None:
-        """Let the next tree cut each feature after bin ``offset`` and every ``stride`` bins from there."""
-        self.coarse = (self.bins + (stride - 1 - offsets).astype(np.uint16)[:, None]) // stride
-        self.running_sum = np.triu(np.ones((BINS // stride + 1,) * 2))
+        """Let the next tree cut each feature after bin ``offset`` and every ``stride`` bins from there.
+
+        If that leaves few stretches between cuts, two features share one code and are counted in one pass.
+        """
+        width = _width(stride)
+        codes = self.bins + (stride - 1 - offsets).astype(np.uint16)[:, None]
+        codes //= stride
+        paired = width <= _PAIRED_WIDTH
+        if paired:
+            codes, seconds = codes[::2] * width, codes[1::2]
+            codes[: len(seconds)] += seconds
+        self.codes, self.left_of = codes, _left_of(width, 1 + paired)
 
     def histograms(self, nodes: np.ndarray, level_size: int) -> np.ndarray:
         """Residual sums and counts (in ``ONE_ROW``) left of each cut, by node. A feature's last cut has all rows."""
-        width = len(self.running_sum)
+        cells = len(self.left_of)
         first_cell = np.full(level_size, -1)
-        first_cell[nodes] = np.arange(len(nodes)) * width
-        cells = first_cell.take(self.node)
-        chosen = np.flatnonzero(cells >= 0)
+        first_cell[nodes] = np.arange(len(nodes)) * cells
+        first_cell = first_cell.take(self.node)
+        chosen = np.flatnonzero(first_cell >= 0)
         slabs = []
-        for rows in np.array_split(chosen, len(chosen) // _SLAB_ROWS + 1):
-            first, weight = cells.take(rows), self.residual.take(rows) + ONE_ROW
-            packed = np.empty((len(nodes), len(self.bins), width))
-            for feature, coarse in enumerate(self.coarse.take(rows, axis=1)):
-                packed[:, feature] = np.bincount(first + coarse, weight, len(nodes) * width).reshape(-1, width)
-            packed = (packed.reshape(-1, width) @ self.running_sum).reshape(len(nodes), -1)
+        for start in range(0, len(chosen) or 1, _SLAB_ROWS):
+            rows = chosen[start : start + _SLAB_ROWS]
+            first, weight = first_cell.take(rows), self.residual.take(rows) + ONE_ROW
+            packed = np.empty((len(nodes), len(self.codes), self.left_of.shape[1]))
+            for index, codes in enumerate(self.codes.take(rows, axis=1)):
+                by_code = np.bincount(first + codes, weight, len(nodes) * cells).reshape(-1, cells)
+                np.matmul(by_code, self.left_of, out=packed[:, index])
             sums = np.floor(packed)
             slabs.append((sums, np.subtract(packed, sums, out=packed)))
-        return np.array(slabs[0] if len(slabs) == 1 else np.sum(slabs, axis=0), self.precision)
+        both = slabs[0] if len(slabs) == 1 else np.sum(slabs, axis=0)
+        return np.array(both, self.precision).reshape(2, len(nodes), -1)
 
     def descend(self, feature: np.ndarray, cut: np.ndarray) -> None:
         """Move every row down one level, given the split of each node."""
-        value = self.bins.take((feature * len(self.row)).take(self.node) + self.row)
-        self.node = 2 * self.node + (value > cut.take(self.node))
+        place = (feature * len(self.row)).take(self.node)
+        place += self.row
+        right = self.bins.take(place) > cut.take(self.node)
+        self.node = np.add(self.node, self.node, out=place)
+        self.node += right
 
     def finish_tree(self, leaf: np.ndarray) -> None:
         self.residual = self.residual - leaf.take(self.node)
         self.node = self.model
 
 
+def _width(stride: int) -> int:
+    """How many stretches cuts that lie ``stride`` bins apart can leave."""
+    return (BINS - 2) // stride + 2
+
+
+def _left_of(width: int, features: int) -> np.ndarray:
+    """By code and cut: 1 if the code, which has one digit for each of its features, lies left of the cut."""
+    digits = np.indices((width,) * features).reshape(features, -1, 1)
+    return np.hstack(digits <= np.arange(width)).astype(float)
+
+
 def boost(rows: BinnedRows, models: int, features: int, settings: Boosting) -> list[Trees]:
     """The trees of each model. ``rows`` may be anything with the methods of :class:`BinnedRows`."""
-    stride = BINS // settings.cuts_per_tree
-    offsets = np.random.default_rng(settings.seed).integers(stride, size=(settings.trees, features))
-    grown = [_grow(rows, models, own, stride, settings) for own in offsets]
+    random, grown = np.random.default_rng(settings.seed), []
+    for tree in range(settings.trees):
+        stride = math.ceil((BINS - 1) / settings.cuts(tree))
+        grown.append(_grow(rows, models, random.integers(stride, size=features), stride, settings))
     return [Trees(*parts) for parts in zip(*(np.stack(part, axis=1) for part in zip(*grown)))]
 
 
@@ -89,24 +117,24 @@ def _grow(rows: BinnedRows, models: int, offsets: np.ndarray, stride: int, setti
     totals, levels = histograms[:, :, -1], []
     for level in range(settings.depth):
         size = models << level
-        splitting, best, gains = _best_splits(histograms, settings.l2_penalty * ONE_ROW)
-        nodes = nodes[splitting]
+        splitting, best, gains, right = _best_splits(histograms, settings.l2_penalty * ONE_ROW)
+        nodes, (chosen, step) = nodes[splitting], np.divmod(best, _width(stride))
         feature, cut, gain = np.zeros(size, np.intp), np.full(size, BINS - 1, np.uint8), np.zeros(size, np.float32)
-        feature[nodes], step = np.divmod(best, BINS // stride + 1)
-        cut[nodes], gain[nodes] = offsets[feature[nodes]] + step * stride, gains
+        feature[nodes], cut[nodes], gain[nodes] = chosen, offsets[chosen] + step * stride, gains
         levels.append((feature.astype(np.int16), cut, gain))
         rows.descend(feature, cut)
 
-        left = totals.copy()
-        left[:, nodes] = histograms[:, splitting, best]
-        totals = np.stack([left, totals - left], axis=2).reshape(2, -1)
-        if not len(nodes) or level + 1 == settings.depth:
+        children = np.zeros((2, size, 2), totals.dtype)
+        children[:, nodes, 1] = right
+        children[:, :, 0] = totals - children[:, :, 1]
+        smaller = 2 * nodes + (2 * right[1] < totals[1].take(nodes))
+        totals = children.reshape(2, -1)
+        if len(nodes) and level + 1 < settings.depth:
+            counted, parents = rows.histograms(smaller, 2 * size), histograms.take(splitting, axis=1)
+            histograms = np.concatenate([counted, np.subtract(parents, counted, out=parents)], axis=1)
+            nodes = np.concatenate([smaller, smaller ^ 1])
+        else:
             histograms = histograms[:, :0]
-            continue
-        smaller = 2 * nodes + (totals[1, 2 * nodes + 1] < totals[1, 2 * nodes])
-        counted, siblings = rows.histograms(smaller, 2 * size), histograms.take(splitting, axis=1)
-        siblings -= counted
-        nodes, histograms = np.concatenate([smaller, smaller ^ 1]), np.concatenate([counted, siblings], axis=1)
 
     sums, counts = totals.astype(float)
     leaf = np.trunc(settings.learning_rate * sums / (counts / ONE_ROW + settings.l2_penalty))
@@ -115,11 +143,13 @@ def _grow(rows: BinnedRows, models: int, offsets: np.ndarray, stride: int, setti
     return Trees(*splits, leaf.reshape(models, -1).astype(np.int32))
 
 
-def _best_splits(left: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which nodes gain from a split, at which cell of their histogram, and how much."""
-    right = left[:, :, -1:] - left
-    score = np.square(left[0]) / (left[1] + penalty) + np.square(right[0]) / (right[1] + penalty)
+def _best_splits(left: np.ndarray, penalty: float) -> tuple[np.ndarray, ...]:
+    """The nodes that gain from a split; and for each the best cut's cell, its gain and the totals right of it."""
+    total = left[:, :, -1]
+    sums, counts = total[:, :, None] - left
+    score = np.divide(np.square(sums, out=sums), np.add(counts, penalty, out=counts))
+    score += np.divide(np.square(left[0], out=sums), np.add(left[1], penalty, out=counts), out=sums)
     node, best = np.arange(len(score)), score.argmax(axis=1)
-    gain = score[node, best] - score[:, -1]
-    splitting = np.flatnonzero((gain > 0) & (left[1, node, best] > 0) & (right[1, node, best] > 0))
-    return splitting, best[splitting], gain[splitting]
+    gain, right = score[node, best] - score[:, -1], total - left[:, node, best]
+    splitting = np.flatnonzero((gain > 0) & (right[1] > 0) & (right[1] < total[1]))
+    return splitting, best[splitting], gain[splitting], right.take(splitting, axis=1)

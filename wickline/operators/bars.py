@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,25 +19,29 @@ def is_timed() -> Column:
 
 
 def with_finite_values(candles: DataFrame) -> DataFrame:
-    return candles.withColumns({column: finite(column) for column in (*PRICES, "vwap")})
+    return candles.withColumns(_finite_values())
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
+@cache
+def _finite_values() -> dict[str, Column]:
+    return {column: finite(F.col(column)) for column in (*PRICES, "vwap")}
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key. Spark trims every key before the shuffle, so hot keys stay small."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _rank")
+    return ranked.where(f"_rank <= {count}").drop("_rank")
 
 
 def current_bars(candles: DataFrame) -> DataFrame:
     """The version with the highest ``row_id`` of every bar that has both times, taken whole."""
-    newest = [F.max_by(column, "row_id").alias(column) for column in ("end_ts", *VALUES)]
-    bars = candles.where(is_timed()).groupBy(*BAR_KEY).agg(*newest, F.max("row_id").alias("row_id"))
-    return with_finite_values(bars)
+    newest = [F.expr(f"max_by({column}, row_id) AS {column}") for column in ("end_ts", *VALUES, "row_id")]
+    return with_finite_values(candles.where(is_timed()).groupBy(*BAR_KEY).agg(*newest))
 
 
 def on_start_axis(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Bars as the indicators take them: ``ts`` is the start, and the end plays no part."""
-    return bars.select(*keys, F.col("start_ts").alias("ts"), *VALUES)
+    return bars.selectExpr(*keys, "start_ts AS ts", *VALUES)
 
 
 def series_of_bars(bars: DataFrame, keys: Sequence[str] = SERIES) -> Series:
@@ -73,6 +78,6 @@ def describe_series(bars: DataFrame, catalog: DataFrame) -> DataFrame:
 def newest_bars(bars: DataFrame) -> DataFrame:
     """Each series' newest bar and the change of its close from the bar before."""
     window = Window.partitionBy(*SERIES).orderBy(F.desc("start_ts"))
-    last_two = first_rows(bars, SERIES, [F.desc("start_ts")], count=2)
+    last_two = first_rows(bars, SERIES, "start_ts DESC", count=2)
     changes = last_two.select(*BAR, (F.col("close_px") - F.lead("close_px").over(window)).alias("close_change"))
-    return first_rows(changes, SERIES, [F.desc("start_ts")])
+    return first_rows(changes, SERIES, "start_ts DESC")

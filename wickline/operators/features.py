@@ -24,20 +24,19 @@ def labelled_bars(series: Series, settings: Indicators = Indicators()) -> Series
     work share one shuffle before the rows leave the JVM.
     """
     strength = "rsi_filled" if settings.rsi_zero_filled else "rsi"
-    complete = all_present([*VALUES, *settings.sma_columns, "upper_bb", strength])
-    by_products = (f"std_{settings.bollinger_span}", "delta", "gain", "loss", "rsi_filled")
-    label = F.struct(*[F.col(column).alias(name) for column, name in zip(("ts", "high_px", "low_px"), LABELS)])
+    judged = {"rsi": F.expr(strength), "complete": all_present([*VALUES, strength]) & F.expr("warmed_up")}
+    by_products = (f"std_{settings.bollinger_span}", "delta", "gain", "loss", "rsi_filled", "warmed_up")
     return (
         with_trailing_indicators(series, settings)
-        .map(lambda rows: rows.withColumns({"rsi": F.col(strength), "complete": complete}).drop(*by_products))
-        .ranked(F.when(F.col("complete"), label))
-        .map(lambda rows: rows.select("*", "next_item.*").drop("next_item"))
+        .map(lambda rows: rows.withColumns(judged).drop(*by_products))
+        .ranked("complete", "struct(ts AS target_ts, high_px AS next_high, low_px AS next_low)")
+        .map(lambda rows: rows.selectExpr("* EXCEPT (next_item)", "next_item.*"))
     )
 
 
 def trailing_features(series: Series, settings: Indicators = Indicators()) -> Series:
     """The rows of :func:`feature_rows` without the exponential columns, for work that can stay in the JVM."""
-    return labelled_bars(series, settings).only_ranked(F.col("complete"))
+    return labelled_bars(series, settings).only_ranked("complete")
 
 
 def feature_rows(series: Series, settings: Indicators = Indicators()) -> DataFrame:
@@ -47,16 +46,16 @@ def feature_rows(series: Series, settings: Indicators = Indicators()) -> DataFra
     are null on a series' last row.
     """
     rows = with_smoothed_indicators(labelled_bars(series, settings), settings).rows().where("complete")
-    return rows.select(*series.keys, "ts", *settings.features, *LABELS, "row_no", "series_rows")
+    return rows.selectExpr(*series.keys, "ts", *settings.features, *LABELS, "row_no", "series_rows")
 
 
 def is_newest() -> Column:
     """The one feature row of each series whose next bar has not happened yet."""
-    return F.col("row_no") == F.col("series_rows")
+    return F.expr("row_no = series_rows")
 
 
 def is_last_labelled() -> Column:
-    return F.col("row_no") == F.col("series_rows") - 1
+    return F.expr("row_no = series_rows - 1")
 
 
 def training_share(labelled_rows: Column, strategy: Strategy = Strategy()) -> Column:
@@ -69,33 +68,29 @@ def with_split(features: DataFrame, strategy: Strategy = Strategy()) -> DataFram
     The earliest rows train and the rest are held out. Folds are contiguous in time, and the first ones
     take the rows left over. A series with fewer training rows than folds has no folds.
     """
-    row_no, train_rows = F.col("row_no"), F.col("train_rows")
-    size, larger_folds = whole_quotient(train_rows, strategy.folds), train_rows % strategy.folds
-    earlier_folds = F.greatest(whole_quotient(row_no - 1, size + 1), whole_quotient(row_no - 1 - larger_folds, size))
-    sized = features.withColumn("train_rows", training_share(F.col("series_rows") - 1, strategy))
-    return sized.withColumns(
-        {
-            "split": F.when(row_no <= train_rows, TRAIN).when(~is_newest(), HOLDOUT),
-            "fold": F.when((row_no <= train_rows) & (size > 0), (earlier_folds + 1).cast("int")),
-        }
+    size, left_over = f"(train_rows div {strategy.folds})", f"train_rows % {strategy.folds}"
+    earlier_folds = f"greatest((row_no - 1) div ({size} + 1), (row_no - 1 - {left_over}) div {size})"
+    return features.withColumn("train_rows", training_share(F.expr("series_rows - 1"), strategy)).selectExpr(
+        "*",
+        f"CASE WHEN row_no <= train_rows THEN '{TRAIN}' WHEN row_no < series_rows THEN '{HOLDOUT}' END AS split",
+        f"if(row_no <= train_rows AND {size} > 0, int({earlier_folds}) + 1, NULL) AS fold",
     )
 
 
 def trainable(features: DataFrame, strategy: Strategy = Strategy()) -> DataFrame:
     """:func:`with_split` for the series that are long enough to get models."""
-    return with_split(features, strategy).where(F.col("train_rows") >= strategy.folds)
+    return with_split(features, strategy).where(f"train_rows >= {strategy.folds}")
 
 
 def in_split(name: str) -> Column:
-    return F.col("split") == name
+    return F.expr(f"split = '{name}'")
 
 
-def per_target(rows: DataFrame, **pairs: tuple[Column | str, Column | str]) -> DataFrame:
-    """Two rows for each: ``target`` names a label, and every keyword picks from its (high, low) pair."""
+def per_target(rows: DataFrame, **pairs: tuple[str, str]) -> DataFrame:
+    """Two rows for each: ``target`` names the ``label``, and every keyword picks from its (high, low) expressions."""
 
-    def side(index: int, target: str) -> Column:
-        picked = {name: pair[index] for name, pair in pairs.items()}
-        fields = [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in picked.items()]
-        return F.struct(F.lit(target).alias("target"), F.col(target).alias("label"), *fields)
+    def side(index: int, target: str) -> str:
+        picked = "".join(f", {pair[index]} AS {name}" for name, pair in pairs.items())
+        return f"struct('{target}' AS target, {target} AS label{picked})"
 
-    return rows.select("*", F.inline(F.array(side(0, "next_high"), side(1, "next_low"))))
+    return rows.selectExpr("*", f"inline(array({side(0, 'next_high')}, {side(1, 'next_low')}))")

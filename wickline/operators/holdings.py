@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.json_values import json_string
 from wickline.operators.bars import first_rows
-from wickline.sources.json_text import succeeded, with_response_body
+from wickline.sources.json_text import LATEST_FIRST, succeeded, with_response_body
 
 
 def _account_entries(account_responses: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def account_positions(account_responses: DataFrame, position_responses: DataFram
     missing or unusable; an older one is not used instead, as it may be out of date.
     """
     accounts = _account_entries(account_responses).select("account_number").dropna().distinct()
-    latest = first_rows(position_responses, ["account_number"], [F.desc("fetched_at"), F.desc("payload_id")])
+    latest = first_rows(position_responses, ["account_number"], LATEST_FIRST)
     snapshots = accounts.join(latest, "account_number", "left")
     positions = with_response_body(snapshots, "positions array<struct<symbol variant>>").select(
         "account_number",

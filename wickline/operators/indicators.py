@@ -1,83 +1,101 @@
 """Indicators over a trailing number of bars, as native window expressions.
 
-Each step takes rows with a ``close_px`` and a window from :meth:`Series.windowed`, and adds its columns.
-A value is null unless every bar it reads exists and has a close.
+A value is null unless every bar it reads exists and has a close. Each indicator is written as three lists
+of columns, where a list may use the ones before it. That way all indicators share two window passes.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wickline.operators.series import Series
 from wickline.settings import Indicators
 
+_Steps = tuple[dict[str, str], dict[str, str], dict[str, str]]
 
-def _over_full_frame(aggregate: Column, column: str, window: WindowSpec, span: int) -> Column:
-    frame = window.rowsBetween(1 - span, 0)
-    return F.when(F.count(column).over(frame) == span, aggregate.over(frame))
+
+def with_trailing_indicators(series: Series, settings: Indicators = Indicators()) -> Series:
+    """Add all indicators of this module. Spark leaves out those that the caller does not select."""
+
+    def add_all(rows: DataFrame, window: str) -> DataFrame:
+        indicators = [define(window, settings) for define in (_simple_averages, _bands, _relative_strength, _warm_up)]
+        for step in zip(*indicators):
+            rows = rows.selectExpr("*", *[f"{value} AS {name}" for part in step for name, value in part.items()])
+        return rows.drop(*[name for part in chain(*indicators) for name in part if name.startswith("_")])
+
+    return series.windowed(add_all, before=settings.lookback)
 
 
-def add_simple_averages(rows: DataFrame, window: WindowSpec, settings: Indicators = Indicators()) -> DataFrame:
+def _last(span: int, window: str) -> str:
+    return f"OVER ({window} ROWS {span - 1} PRECEDING)"
+
+
+def _of_closes(aggregate: str, span: int, window: str) -> str:
+    return f"if(count(close_px) {_last(span, window)} = {span}, {aggregate}(close_px) {_last(span, window)}, NULL)"
+
+
+def _simple_averages(window: str, settings: Indicators) -> _Steps:
     """``sma_N`` for each span.
 
     Spark adds up a sliding frame anew for every row. So only the spans' common divisor slides, and the
     wider sums are put together from earlier values of that narrow one.
     """
     stride = math.gcd(*settings.sma_spans)
-    parts = {f"_part_{lag}": F.lag("_part", lag).over(window) for lag in range(stride, max(settings.sma_spans), stride)}
-    names = ["_part", *parts]
-    averages = {
-        column: F.expr(" + ".join(names[: span // stride])) / span
-        for column, span in zip(settings.sma_columns, settings.sma_spans)
-    }
-    narrow = rows.withColumn("_part", _over_full_frame(F.sum("close_px"), "close_px", window, stride))
-    return narrow.withColumns(parts).withColumns(averages).drop(*names)
-
-
-def add_bollinger_bands(rows: DataFrame, window: WindowSpec, settings: Indicators = Indicators()) -> DataFrame:
-    """``middle_bb``, the sample deviation ``std_N``, and ``upper_bb`` and ``lower_bb`` around the middle."""
-    span = settings.bollinger_span
-    spread = F.col(f"std_{span}") * settings.bollinger_deviations
-    moments = {
-        f"std_{span}": _over_full_frame(F.stddev_samp("close_px"), "close_px", window, span),
-        "middle_bb": _over_full_frame(F.avg("close_px"), "close_px", window, span),
-    }
-    bands = {"upper_bb": F.col("middle_bb") + spread, "lower_bb": F.col("middle_bb") - spread}
-    return rows.withColumns(moments).withColumns(bands)
 
+    def average(span: int) -> str:
+        return f"({' + '.join(f'_sum_{lag}' for lag in range(0, span, stride))}) / {span}"
 
-def add_relative_strength(rows: DataFrame, window: WindowSpec, settings: Indicators = Indicators()) -> DataFrame:
-    """``delta``, ``gain``, ``loss`` and the index from their plain means, which is null while the price is flat.
+    return (
+        {"_sum_0": _of_closes("sum", stride, window)},
+        {f"_sum_{lag}": f"lag(_sum_0, {lag}) OVER ({window})" for lag in range(stride, max(settings.sma_spans), stride)},
+        dict(zip(settings.sma_columns, map(average, settings.sma_spans))),
+    )
 
-    ``rsi`` needs every change in its span. ``rsi_filled`` counts a missing change as none.
-    """
-    frame = window.rowsBetween(1 - settings.rsi_span, 0)
-    delta = F.col("delta")
-    parts = {"gain": F.when(delta <= 0, 0.0).otherwise(delta), "loss": F.when(delta >= 0, 0.0).otherwise(-delta)}
-    totals = {
-        "_gains": F.sum("gain").over(frame),
-        "_losses": F.sum("loss").over(frame),
-        "_changes": F.count("delta").over(frame),
-        "_bars": F.count("*").over(frame),
-    }
-    index = 100 * F.try_divide("_gains", F.col("_gains") + F.col("_losses"))
-    indexes = {
-        "rsi": F.when(F.col("_changes") == settings.rsi_span, index),
-        "rsi_filled": F.when(F.col("_bars") == settings.rsi_span, index),
-    }
-    changes = rows.withColumn("delta", F.col("close_px") - F.lag("close_px").over(window)).withColumns(parts)
-    return changes.withColumns(totals).withColumns(indexes).drop(*totals)
 
+def _bands(window: str, settings: Indicators) -> _Steps:
+    """Bollinger bands: ``middle_bb``, the sample deviation ``std_N``, and ``upper_bb`` and ``lower_bb``."""
+    span = settings.bollinger_span
+    spread = f"{settings.bollinger_deviations}D * std_{span}"
+    return (
+        {f"std_{span}": _of_closes("stddev_samp", span, window), "middle_bb": _of_closes("avg", span, window)},
+        {},
+        {"upper_bb": f"middle_bb + {spread}", "lower_bb": f"middle_bb - {spread}"},
+    )
 
-def with_trailing_indicators(series: Series, settings: Indicators = Indicators()) -> Series:
-    """All of the above on one shuffle and sort. Spark leaves out whatever the caller does not select."""
 
-    def add_all(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        for add in (add_simple_averages, add_bollinger_bands, add_relative_strength):
-            rows = add(rows, window, settings)
-        return rows
+def _relative_strength(window: str, settings: Indicators) -> _Steps:
+    """``delta``, ``gain``, ``loss`` and the index from their plain means, which is null while the price is flat.
 
-    return series.windowed(add_all, before=settings.lookback)
+    ``rsi`` needs every change in its span. ``rsi_filled`` counts a missing change as none.
+    """
+    span, recent = settings.rsi_span, _last(settings.rsi_span, window)
+    gain, loss = "if(delta <= 0, 0, delta)", "if(delta >= 0, 0, -delta)"
+    index = "100 * try_divide(_gains, _gains + _losses)"
+    return (
+        {"delta": f"close_px - lag(close_px) OVER ({window})"},
+        {
+            "_gains": f"sum({gain}) {recent}",
+            "_losses": f"sum({loss}) {recent}",
+            "_changes": f"count(delta) {recent}",
+            "_bars": f"count(*) {recent}",
+        },
+        {
+            "gain": gain,
+            "loss": loss,
+            "rsi": f"if(_changes = {span}, {index}, NULL)",
+            "rsi_filled": f"if(_bars = {span}, {index}, NULL)",
+        },
+    )
+
+
+def _warm_up(window: str, settings: Indicators) -> _Steps:
+    """``warmed_up``: whether all averages and bands exist, told from a running count without computing them."""
+    span = max(*settings.sma_spans, settings.bollinger_span)
+    return (
+        {"_closes": f"count(close_px) OVER ({window} ROWS UNBOUNDED PRECEDING)"},
+        {"warmed_up": f"_closes - lag(_closes, {span}, 0) OVER ({window}) = {span}"},
+        {},
+    )

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.intervals import DURATIONS, Durations, lookback_start, try_duration
-from wickline.functions.times import EXCHANGE_ZONE, MICROS, add_seconds, instant, iso_text
+from wickline.functions.intervals import DURATIONS, Durations, duration_map, lookback_start, try_duration
+from wickline.functions.times import EXCHANGE_ZONE, add_seconds, floor_time, instant, iso_text
 from wickline.operators.bars import catalog_by_symbol, series_extents
 from wickline.operators.symbols import catalog_symbols
 from wickline.schemas import FEED, SERIES
@@ -20,11 +20,11 @@ FETCH_BARS = 2_000
 
 
 def _in_range() -> Column:
-    return (F.col("start_ts") >= F.col("range_start")) & (F.col("start_ts") < F.col("range_end"))
+    return F.expr("start_ts >= range_start AND start_ts < range_end")
 
 
 def _with_range_texts(plan: DataFrame, zone: str, micros: bool) -> DataFrame:
-    texts = {"start_text": iso_text("range_start", zone, micros), "end_text": iso_text("range_end", zone, micros)}
+    texts = {f"{bound}_text": iso_text(F.col(f"range_{bound}"), zone, micros) for bound in ("start", "end")}
     return plan.select(*SERIES, "symbol_id", "range_start", "range_end").withColumns(texts)
 
 
@@ -32,7 +32,7 @@ def plan_backfill(
     catalog: DataFrame, stored: DataFrame, now: datetime, durations: Durations = DURATIONS, bars: int = BACKFILL_BARS
 ) -> DataFrame:
     """The range to request for every catalog symbol and interval of ``durations`` that has no ``stored`` row."""
-    intervals = F.explode(F.lit(list(durations)).cast("array<string>"))
+    intervals = F.explode(F.map_keys(duration_map(durations)))
     wanted = catalog_symbols(catalog).withColumn("bar_interval", intervals)
     missing = wanted.join(stored.select(*SERIES).distinct(), list(SERIES), "left_anti")
     start = lookback_start(instant(now), try_duration("bar_interval", durations), bars)
@@ -72,8 +72,7 @@ def check_requests(requests: DataFrame, durations: Durations = DURATIONS, named:
 
 def _stretch(moment: str, durations: Durations, bars: int) -> Column:
     """Time in steps of one lookback. A request overlaps two such stretches, however long the series is."""
-    micros = F.unix_micros(moment)
-    return micros - F.pmod(micros, F.greatest(try_duration("bar_interval", durations) * bars * MICROS, F.lit(1)))
+    return floor_time(moment, F.greatest(try_duration("bar_interval", durations) * bars, F.lit(1)))
 
 
 def _by_stretch(requests: DataFrame, durations: Durations, bars: int) -> DataFrame:

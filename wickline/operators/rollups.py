@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.intervals import DURATIONS, ONE_DAY, ONE_MINUTE, Durations, try_duration
+from wickline.functions.intervals import DURATIONS, ONE_DAY, ONE_MINUTE, Durations, duration_map, try_duration
 from wickline.functions.rows import all_present, any_differs
 from wickline.functions.times import DAY, HOUR, add_seconds, floor_time, trading_day
 from wickline.operators.bars import current_bars
@@ -21,16 +21,16 @@ def at_interval(rows: DataFrame, interval: str = ONE_MINUTE) -> DataFrame:
     return rows.where(F.col("bar_interval") == interval)
 
 
-def combined_values(order: Column) -> list[Column]:
+def combined_values(order: str = "start_ts") -> list[Column]:
     """Aggregates that merge bars, each skipping nulls. ``vwap`` is the plain mean, not weighted by volume."""
     return [
-        F.min("low_px").alias("low_px"),
-        F.max("high_px").alias("high_px"),
-        F.min_by("open_px", F.when(F.col("open_px").isNotNull(), order)).alias("open_px"),
-        F.max_by("close_px", F.when(F.col("close_px").isNotNull(), order)).alias("close_px"),
-        F.try_sum(F.coalesce("volume", F.lit(0))).alias("volume"),
-        F.avg("vwap").alias("vwap"),
-        F.count("*").alias("bars"),
+        F.expr("min(low_px) AS low_px"),
+        F.expr("max(high_px) AS high_px"),
+        F.expr(f"min_by(open_px, {order}) FILTER (WHERE open_px IS NOT NULL) AS open_px"),
+        F.expr(f"max_by(close_px, {order}) FILTER (WHERE close_px IS NOT NULL) AS close_px"),
+        F.expr("try_sum(coalesce(volume, 0)) AS volume"),
+        F.expr("avg(vwap) AS vwap"),
+        F.expr("count(*) AS bars"),
     ]
 
 
@@ -41,7 +41,7 @@ def closing_hour() -> Column:
 
 def roll_up_hours(bars: DataFrame) -> DataFrame:
     """Hourly bars from bars of one interval. Hours left with a missing value are dropped."""
-    hours = bars.groupBy("symbol", closing_hour()).agg(*combined_values(F.struct("end_ts", "start_ts")))
+    hours = bars.groupBy("symbol", closing_hour()).agg(*combined_values("struct(end_ts, start_ts)"))
     return hours.where(all_present(VALUES))
 
 
@@ -61,7 +61,7 @@ def wider_intraday(durations: Durations) -> Durations:
 def roll_up_intraday(bars: DataFrame, durations: Durations = DURATIONS) -> DataFrame:
     """Bars of every interval between a minute and a day, from the minute bars."""
     wider = wider_intraday(durations)
-    minutes = at_interval(bars).withColumn("targets", F.lit(list(wider)).cast("array<string>"))
+    minutes = at_interval(bars).withColumn("targets", F.map_keys(duration_map(wider)))
     return _roll_up_to_targets(minutes, wider)
 
 
@@ -75,7 +75,7 @@ def _roll_up_to_targets(minutes: DataFrame, durations: Durations) -> DataFrame:
     stretches = minutes.withColumn("stretch", floor_time("start_ts", math.lcm(*durations.values())))
     copies = stretches.repartition("symbol", "stretch").withColumn("bar_interval", F.explode("targets"))
     buckets = copies.groupBy(*SERIES, "stretch", floor_time("start_ts", width).alias("bucket"))
-    rolled = buckets.agg(*combined_values(F.col("start_ts")))
+    rolled = buckets.agg(*combined_values())
     return rolled.withColumns({"start_ts": F.col("bucket"), "end_ts": add_seconds("bucket", width)}).select(*BAR, "bars")
 
 
@@ -90,7 +90,7 @@ def roll_up_calendar(bars: DataFrame) -> DataFrame:
     periods = F.when(F.col("bar_interval") == ONE_MINUTE, F.array(period("day"))).otherwise(from_days)
     dated = bars.where(F.col("bar_interval").isin(ONE_MINUTE, ONE_DAY)).withColumn("day", trading_day("start_ts"))
     grouped = dated.select("*", F.inline(periods)).groupBy("symbol", "period", "period_start")
-    return grouped.agg(*combined_values(F.col("start_ts")))
+    return grouped.agg(*combined_values())
 
 
 def reconcile_rollups(bars: DataFrame, durations: Durations = DURATIONS) -> DataFrame:

@@ -11,18 +11,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import whole_quotient
 from wickline.functions.times import DAY, floor_time
-from wickline.session import block_rows, materialize
+from wickline.session import block_rows, materialize, task_count
 
 BLOCK = "_block"
 _POSITION = "_position"
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 RowStep = Callable[[DataFrame], DataFrame]
-WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
+WindowStep = Callable[[DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -45,17 +46,18 @@ class Series:
         ``prepare`` turns a series' raw rows into at most as many rows with a unique ``ts``. Passing it here
         lets the count skip it, and lets short series run it on the shuffle that they need anyway.
         """
-        keys, size = list(keys), block_rows(rows.sparkSession)
-        members = rows.select(*keys)
-        long_keys = members.groupBy(*keys).count().where(F.col("count") > size).select(*keys)
-        if long_keys.isEmpty():
-            return cls(tuple(keys), members, prepare(rows.repartition(*keys)), None, size)
-
-        long_keys = materialize(long_keys)
-        short = prepare(rows.join(long_keys, keys, "left_anti").repartition(*keys))
+        keys, members, size = list(keys), rows.selectExpr(*keys), block_rows(rows.sparkSession)
+        counts = members.groupBy(*keys).count()
+        short_rows, long_series = counts.selectExpr(f"sum(if(count > {size}, 0, count))", f"any(count > {size})").first()
+        tasks = task_count(rows.sparkSession, short_rows or 0, least=4_000, usual=1_000_000)
+        if not long_series:
+            return cls(tuple(keys), members, prepare(rows.repartition(tasks, *keys)), None, size)
+
+        long_keys = materialize(counts.where(f"count > {size}").drop("count"))
+        short = prepare(rows.join(long_keys, keys, "left_anti").repartition(tasks, *keys))
         long = prepare(rows.join(long_keys, keys, "left_semi"))
         by_day = long.withColumns({BLOCK: floor_time("ts", DAY), "_item": F.lit(True)})
-        numbered = _rank_across_blocks(by_day, keys).select(*long.columns, (F.col("row_no") - 1).alias(_POSITION))
+        numbered = _rank_across_blocks(by_day, keys).selectExpr(*long.columns, f"row_no - 1 AS {_POSITION}")
         return cls(tuple(keys), members, short, _in_blocks(materialize(numbered), size), size)
 
     def rows(self) -> DataFrame:
@@ -72,70 +74,72 @@ class Series:
         return self.map(lambda rows: rows.join(wanted.distinct(), wanted.columns, "left_semi"))
 
     def windowed(self, step: WindowStep, before: int = 0, after: int = 0) -> Series:
-        """Apply a step that adds window columns reading at most ``before`` earlier and ``after`` later rows."""
-        short = step(self.short, Window.partitionBy(*self.keys).orderBy("ts"))
+        """Apply a step that adds window columns reading at most ``before`` earlier and ``after`` later rows.
+
+        The step gets the rows and the ``PARTITION BY ... ORDER BY ...`` clause to use on them.
+        """
+        short = step(self.short, _window(self.keys))
         if self.long is None:
             return replace(self, short=short)
 
-        def block_at(distance: int) -> Column:
-            return whole_quotient(F.greatest(F.col(_POSITION) + distance, F.lit(0)), self.block_size)
+        def block_at(distance: int) -> str:
+            return f"greatest({_POSITION} + {distance}, 0) div {self.block_size}"
 
-        overlapping = self.long.withColumn(BLOCK, F.explode(F.sequence(block_at(-after), block_at(before))))
-        computed = step(overlapping, Window.partitionBy(*self.keys, BLOCK).orderBy("ts"))
-        return replace(self, short=short, long=computed.where(F.col(BLOCK) == block_at(0)))
+        overlapping = self.long.withColumn(BLOCK, F.expr(f"explode(sequence({block_at(-after)}, {block_at(before)}))"))
+        computed = step(overlapping, _window([*self.keys, BLOCK]))
+        return replace(self, short=short, long=computed.where(f"{BLOCK} = {block_at(0)}"))
 
-    def ranked(self, item: Column) -> Series:
-        """Relate each row to those rows of its series where ``item`` is not null, however far apart they lie.
+    def ranked(self, counted: str, item: str) -> Series:
+        """Relate each row to the rows of its series that meet the condition ``counted``, however far they lie.
 
-        Adds ``row_no``, their count up to this row; ``series_rows``, their total; and ``next_item``.
+        Adds ``row_no``, their number up to this row; ``series_rows``, their total; and ``next_item``, the
+        value of the expression ``item`` on the next of them.
         """
-        marked = self.map(lambda rows: rows.withColumn("_item", item))
+        marked = self.map(lambda rows: rows.selectExpr("*", f"if({counted}, {item}, NULL) AS _item"))
         short = _rank_within(marked.short, self.keys)
         long = None if marked.long is None else _rank_across_blocks(marked.long, self.keys)
         return replace(self, short=short, long=long).map(lambda rows: rows.drop("_item"))
 
-    def only_ranked(self, counted: Column) -> Series:
+    def only_ranked(self, counted: str) -> Series:
         """Keep the rows that :meth:`ranked` counted, so that later windows step from one of them to the next."""
         kept = self.map(lambda rows: rows.where(counted))
         if kept.long is None:
             return kept
-        return replace(kept, long=_in_blocks(kept.long.withColumn(_POSITION, F.col("row_no") - 1), self.block_size))
+        return replace(kept, long=_in_blocks(kept.long.withColumn(_POSITION, F.expr("row_no - 1")), self.block_size))
+
+
+def _window(keys: Sequence[str], order: str = "ts") -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
 
 
 def _in_blocks(rows: DataFrame, size: int) -> DataFrame:
-    return rows.withColumn(BLOCK, whole_quotient(F.col(_POSITION), size))
+    return rows.withColumn(BLOCK, F.expr(f"{_POSITION} div {size}"))
 
 
 def _rank_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy("ts")
-    items = F.count("_item")
-    return rows.withColumns(
-        {
-            "row_no": items.over(window.rowsBetween(Window.unboundedPreceding, 0)),
-            "series_rows": items.over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "next_item": F.expr("lead(_item) IGNORE NULLS").over(window),
-        }
+    window = _window(keys)
+    return rows.selectExpr(
+        "*",
+        f"count(_item) OVER ({window} {_SO_FAR}) AS row_no",
+        f"count(_item) OVER ({window} {_ALL}) AS series_rows",
+        f"lead(_item) IGNORE NULLS OVER ({window}) AS next_item",
     )
 
 
 def _rank_across_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    blocks = rows.groupBy(*keys, BLOCK).agg(
-        F.count("_item").alias("items"),
-        F.min_by("_item", F.when(F.col("_item").isNotNull(), F.col("ts"))).alias("first_item"),
+    block, window = [*keys, BLOCK], _window(keys, BLOCK)
+    summaries = rows.groupBy(*block).agg(
+        F.expr("count(_item) AS items"), F.expr("min_by(_item, ts) FILTER (WHERE _item IS NOT NULL) AS first_item")
     )
-    window = Window.partitionBy(*keys).orderBy(BLOCK)
-    items = F.sum("items")
-    surroundings = blocks.select(
-        *keys,
-        BLOCK,
-        (items.over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("items")).alias("_earlier"),
-        items.over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
-        F.expr("lead(first_item) IGNORE NULLS").over(window).alias("_later"),
+    surroundings = summaries.selectExpr(
+        *block,
+        f"sum(items) OVER ({window} {_SO_FAR}) - items AS _earlier",
+        f"sum(items) OVER ({window} {_ALL}) AS _total",
+        f"lead(first_item) IGNORE NULLS OVER ({window}) AS _later",
     )
     across = {
-        "row_no": F.col("row_no") + F.col("_earlier"),
-        "series_rows": F.col("_total"),
-        "next_item": F.coalesce("next_item", "_later"),
+        "row_no": F.expr("row_no + _earlier"),
+        "series_rows": F.expr("_total"),
+        "next_item": F.expr("coalesce(next_item, _later)"),
     }
-    joined = _rank_within(rows, [*keys, BLOCK]).join(surroundings, [*keys, BLOCK])
-    return joined.withColumns(across).drop("_earlier", "_total", "_later")
+    return _rank_within(rows, block).join(surroundings, block).withColumns(across).drop("_earlier", "_total", "_later")

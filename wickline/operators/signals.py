@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.text import alert_payload
@@ -25,22 +25,21 @@ def with_no_change_forecast(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"pred_high": F.col("high_px"), "pred_low": F.col("low_px")})
 
 
-def with_flags(rows: DataFrame, margin_bp: int | Column = Strategy.margin_bp) -> DataFrame:
-    """``sell`` if the next high beats the band by over the margin, ``buy`` if the next low does. Both may hold."""
-    margin = F.lit(margin_bp)
-    return rows.withColumns(
-        {
-            "sell": F.col("next_high") > F.col("pred_high") * ((10_000 + margin) / 10_000),
-            "buy": F.col("next_low") < F.col("pred_low") * ((10_000 - margin) / 10_000),
-        }
+def with_flags(rows: DataFrame, margin_bp: int | str = Strategy.margin_bp) -> DataFrame:
+    """``sell`` if the next high beats the band by over the margin, ``buy`` if the next low does. Both may hold.
+
+    The margin is a number of basis points, or the name of a column that has them.
+    """
+    return rows.selectExpr(
+        "*",
+        f"next_high > pred_high * ((10000 + {margin_bp}) / 10000) AS sell",
+        f"next_low < pred_low * ((10000 - {margin_bp}) / 10000) AS buy",
     )
 
 
 def list_signals(flagged: DataFrame) -> DataFrame:
     """One row per flag that is set, with its ``side`` and that side's ``actual`` and ``predicted`` price."""
-    sides = per_target(
-        flagged, side=(F.lit("sell"), F.lit("buy")), fires=("sell", "buy"), predicted=("pred_high", "pred_low")
-    )
+    sides = per_target(flagged, side=("'sell'", "'buy'"), fires=("sell", "buy"), predicted=("pred_high", "pred_low"))
     return sides.where("fires").withColumnRenamed("label", "actual").drop("target", "fires")
 
 
@@ -58,7 +57,7 @@ def latest_checks(flagged: DataFrame, margin_bp: int = Strategy.margin_bp) -> Da
 
 def sweep_margins(rows: DataFrame, margins_bp: Sequence[int] = SWEEP_MARGINS_BP) -> DataFrame:
     """Per interval and margin, how many rows and series would signal."""
-    flagged = with_flags(rows.withColumn("margin_bp", F.explode(F.lit(list(margins_bp)))), F.col("margin_bp"))
+    flagged = with_flags(rows.withColumn("margin_bp", F.explode(F.lit(list(margins_bp)))), "margin_bp")
     counts = {
         "holdout_rows": F.count("*"),
         "sells": F.count_if("sell"),
@@ -75,9 +74,9 @@ def sweep_margins(rows: DataFrame, margins_bp: Sequence[int] = SWEEP_MARGINS_BP)
 def follow_through(features: Series, strategy: Strategy = Strategy(), horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """How the close moved over each horizon after a baseline signal, entering at the close of the breaching bar."""
 
-    def add_later_closes(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        exits = F.array(*[F.lead("close_px", 1 + horizon).over(window) for horizon in horizons])
-        return rows.withColumns({"entry": F.lead("close_px").over(window), "exits": exits})
+    def add_later_closes(rows: DataFrame, window: str) -> DataFrame:
+        entry, *exits = (f"lead(close_px, {1 + horizon}) OVER ({window})" for horizon in (0, *horizons))
+        return rows.selectExpr("*", f"{entry} AS entry", f"array({', '.join(exits)}) AS exits")
 
     rows = features.windowed(add_later_closes, after=1 + max(horizons)).rows()
     exits = F.explode(F.map_from_arrays(F.lit(list(horizons)), "exits")).alias("horizon", "exit")
@@ -90,12 +89,12 @@ def follow_through(features: Series, strategy: Strategy = Strategy(), horizons:
     )
 
 
-def forecast_errors(rows: DataFrame, **yardsticks: tuple[str, str]) -> DataFrame:
+def forecast_errors(rows: DataFrame, keys: Sequence[str] = SERIES, **yardsticks: tuple[str, str]) -> DataFrame:
     """Per series and target: the holdout errors, and the unweighted mean of the training folds' absolute errors.
 
     Each keyword names the (high, low) columns of another forecast, whose holdout error is added under that name.
     """
-    model = [*SERIES, "target"]
+    model = [*keys, "target"]
     forecasts = {"mae": ("pred_high", "pred_low"), **yardsticks}
     parts = per_target(rows.where(F.col("split").isNotNull()), **forecasts).groupBy(*model, "split", "fold")
     parts = parts.agg(

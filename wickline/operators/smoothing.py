@@ -16,8 +16,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from wickline.batches import in_time_order
 from wickline.operators.series import BLOCK, Series
 from wickline.settings import Indicators
 
@@ -49,18 +51,17 @@ def _state_columns(settings: Indicators) -> tuple[str, ...]:
 
 def _smooth_groups(rows: DataFrame, keys: Sequence[str], settings: Indicators) -> DataFrame:
     kept = rows.drop(START_STATE).schema
-    names, added = kept.names, _state_columns(settings)
+    schema = StructType([*kept, *[StructField(name, DoubleType()) for name in _state_columns(settings)]])
+    names, arrow_schema = kept.names, to_arrow_schema(schema)
 
     def smooth(group: pa.Table) -> pa.Table:
-        group = group.sort_by("ts")
+        group = in_time_order(group)
         states = _states(group["close_px"].to_numpy(), _start_of(group, settings), settings)
-        columns = [pa.array(values, from_pandas=True) for values in states]
-        return pa.table([*group.select(names).columns, *columns], names=[*names, *added])
+        added = [pa.array(values, from_pandas=True) for values in states]
+        return pa.table([*group.select(names).columns, *added], schema=arrow_schema)
 
-    schema = StructType([*kept, *[StructField(name, DoubleType()) for name in added]])
-    smoothed = rows.groupBy(*keys).applyInArrow(smooth, schema)
-    macd = F.col("macd_fast") - F.col("macd_slow")
-    return smoothed.withColumns({"macd": macd, "macd_hist": macd - F.col("macd_signal")})
+    lines = ("macd_fast - macd_slow AS macd", "macd_fast - macd_slow - macd_signal AS macd_hist")
+    return rows.groupBy(*keys).applyInArrow(smooth, schema).selectExpr("*", *lines)
 
 
 def _block_starts(rows: DataFrame, keys: Sequence[str], settings: Indicators) -> DataFrame:
@@ -69,7 +70,7 @@ def _block_starts(rows: DataFrame, keys: Sequence[str], settings: Indicators) ->
     vector = pa.list_(pa.float64())
 
     def summarize(block: pa.Table) -> pa.Table:
-        closes = block.sort_by("ts")["close_px"].to_numpy()
+        closes = in_time_order(block)["close_px"].to_numpy()
         summary = block.select(blocks).slice(0, 1)
         summary = summary.append_column(START_STATE, pa.array([_start_of(block, settings)], vector))
         return summary.append_column("effect", pa.array([_effect(closes, settings)], vector))

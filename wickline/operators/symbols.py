@@ -39,7 +39,7 @@ def search_symbols(searches: DataFrame, directory: DataFrame) -> DataFrame:
 
 def best_hits(hits: DataFrame) -> DataFrame:
     """Each prefix's first hit. The shortest ticker wins, so an exact match always does."""
-    return first_rows(hits, ["prefix"], [F.length("symbol"), "symbol", "symbol_id"])
+    return first_rows(hits, ["prefix"], "length(symbol), symbol, symbol_id")
 
 
 def catalog_records(watchlists: DataFrame, directory: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ Each changes the store in a single write, so a stop leaves every series wholly a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.intervals import DURATIONS, Durations
 from wickline.functions.rows import any_differs
 from wickline.operators import requests as ranges
 from wickline.operators.bars import current_bars, first_rows, is_timed, with_finite_values
-from wickline.schemas import BAR, BAR_KEY, CANDLE, FEED, SERIES, VALUES
+from wickline.schemas import BAR, BAR_KEY, CANDLE, FEED, SERIES, SERIES_DDL, VALUES
 from wickline.session import materialize
 from wickline.sources.candle_csv import parse_lines
 from wickline.sources.candle_responses import (
@@ -29,22 +31,21 @@ from wickline.sources.workspace import Workspace
 
 UNTIMED = "untimed_candles"
 
-
-def _has_reason() -> Column:
-    return F.col("reason").isNotNull()
+_USABLE = "reason IS NULL"
+_REJECTED = "reason IS NOT NULL"
 
 
 def load_history(workspace: Workspace, candles: DataFrame) -> DataFrame:
     """Make the current version of every bar in ``candles`` the store. Rows without both times are set aside."""
-    workspace.reject(UNTIMED, candles.where(~is_timed()).withColumn("reason", F.lit("no_time")))
-    return workspace.store.replace(current_bars(candles))
+    with workspace.rejecting(UNTIMED, candles.where(~is_timed()).selectExpr("*", "'no_time' AS reason")):
+        return workspace.store.replace(current_bars(candles))
 
 
 def import_candle_files(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Write the typed lines of candle files to ``imported_candles``, and set bad files and lines aside."""
     parsed = materialize(parse_lines(lines))
-    workspace.reject("candle_files", parsed.where(_has_reason()).select("file_name", "line_no", "line", "reason"))
-    return workspace.table("imported_candles").replace(parsed.where(~_has_reason()).select(*SERIES, "line_no", *CANDLE))
+    with workspace.rejecting("candle_files", parsed.where(_REJECTED).select("file_name", "line_no", "line", "reason")):
+        return workspace.table("imported_candles").replace(parsed.where(_USABLE).select(*SERIES, "line_no", *CANDLE))
 
 
 def store_imported_candles(workspace: Workspace, imported: DataFrame) -> DataFrame:
@@ -60,23 +61,25 @@ def judge_responses(workspace: Workspace, responses: DataFrame) -> DataFrame:
     return verdicts.select("payload_id", *FEED, "verdict", "elements")
 
 
-def receive_candles(workspace: Workspace, responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+@contextmanager
+def _receiving(workspace: Workspace, responses: DataFrame, wanted: DataFrame | None = None) -> Iterator[DataFrame]:
     """Parse the responses for the ``wanted`` ids and intervals, or all, once; and report what is unusable."""
     relevant = responses if wanted is None else ranges.responses_for(responses, wanted)
     received = materialize(flatten_candles(gate_responses(relevant)))
-    workspace.reject("feed", rejections(received))
-    return received
+    with workspace.rejecting("feed", rejections(received)):
+        yield received
 
 
 def build_feed(workspace: Workspace, responses: DataFrame) -> DataFrame:
     """Write the newest version of every candle that the broker has sent to ``feed``."""
-    return workspace.table("feed", key=[*FEED, "start_ts"]).replace(newest_candles(receive_candles(workspace, responses)))
+    with _receiving(workspace, responses) as received:
+        return workspace.table("feed", key=[*FEED, "start_ts"]).replace(newest_candles(received))
 
 
 def stored_series(workspace: Workspace) -> DataFrame:
     """The keys of all stored rows. A series also exists if its history held only untimed rows."""
-    stored, untimed = workspace.store.read().select(*SERIES), workspace.rejected(UNTIMED)
-    return stored.union(untimed.read().select(*SERIES)) if untimed.exists() else stored
+    stored, untimed = workspace.store.read().select(*SERIES), workspace.rejected(UNTIMED, SERIES_DDL)
+    return stored.union(untimed.read())
 
 
 def backfill(
@@ -84,8 +87,8 @@ def backfill(
 ) -> DataFrame:
     """Load the history of every catalog symbol that has no series yet at ``intervals``. Returns the added bars."""
     plan = materialize(ranges.plan_backfill(catalog, stored_series(workspace), now, intervals))
-    feed = newest_candles(receive_candles(workspace, responses, plan))
-    return workspace.store.append(ranges.serve_plan(plan, feed))
+    with _receiving(workspace, responses, plan) as received:
+        return workspace.store.append(ranges.serve_plan(plan, newest_candles(received)))
 
 
 def update(workspace: Workspace, catalog: DataFrame, responses: DataFrame, now: datetime) -> DataFrame:
@@ -95,58 +98,60 @@ def update(workspace: Workspace, catalog: DataFrame, responses: DataFrame, now:
     :func:`apply_corrections`.
     """
     plan = materialize(ranges.plan_update(workspace.store.read(), catalog, now))
-    unreachable = plan.where(F.col("symbol_id").isNull())
-    workspace.reject("update", unreachable.select(*SERIES, F.lit("no_id").alias("reason")))
-    feed = newest_candles(receive_candles(workspace, responses, plan))
-    return workspace.store.upsert(ranges.serve_plan(plan, feed))
+    unreachable = plan.where("symbol_id IS NULL").selectExpr(*SERIES, "'no_id' AS reason")
+    with workspace.rejecting("update", unreachable), _receiving(workspace, responses, plan) as received:
+        return workspace.store.upsert(ranges.serve_plan(plan, newest_candles(received)))
 
 
 def apply_corrections(workspace: Workspace, catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """Take over the feed's new and changed candles of stored series, however old. Returns the change log."""
     series = materialize(ranges.identified_series(stored_series(workspace), catalog))
-    incoming = newest_candles(receive_candles(workspace, responses, series)).join(series, list(FEED))
-    pairs = incoming.alias("new").join(workspace.store.read().alias("old"), list(BAR_KEY), "left")
-    changes = pairs.where(any_differs("new", "old", ["end_ts", *VALUES])).select(
-        "new.*",
-        F.when(F.col("old.end_ts").isNull(), "inserted").otherwise("updated").alias("outcome"),
-        F.col("old.close_px").alias("old_close_px"),
-        F.col("old.volume").alias("old_volume"),
-    )
-    log = workspace.table("corrections").replace(changes)
-    workspace.store.upsert(log)
+    with _receiving(workspace, responses, series) as received:
+        incoming = newest_candles(received).join(series, list(FEED))
+        pairs = incoming.alias("new").join(workspace.store.read().alias("old"), list(BAR_KEY), "left")
+        changes = pairs.where(any_differs("new", "old", ["end_ts", *VALUES])).selectExpr(
+            "new.*",
+            "if(old.end_ts IS NULL, 'inserted', 'updated') AS outcome",
+            "old.close_px AS old_close_px",
+            "old.volume AS old_volume",
+        )
+        log = workspace.table("corrections").replace(changes)
+        workspace.store.upsert(log)
     return log.select(*BAR, "outcome", "old_close_px", "old_volume")
 
 
 def merge_revisions(workspace: Workspace, candles: DataFrame, catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """Write ``revisions``: stored and fetched candles without exact repeats, so every version stays on record."""
     series = materialize(ranges.identified_series(candles, catalog))
-    incoming = receive_candles(workspace, responses, series).where(is_accepted()).join(series, list(FEED))
-    merged = with_finite_values(candles).select(*BAR).union(incoming.select(*BAR)).distinct()
-    return workspace.table("revisions").replace(merged)
+    with _receiving(workspace, responses, series) as received:
+        incoming = received.where(is_accepted()).join(series, list(FEED))
+        merged = with_finite_values(candles).select(*BAR).union(incoming.select(*BAR)).distinct()
+        return workspace.table("revisions").replace(merged)
 
 
-def valid_requests(workspace: Workspace, requests: DataFrame, durations: Durations, named: bool = False) -> DataFrame:
-    """The requests that can be served. The others are reported."""
-    checked = ranges.check_requests(requests, durations, named)
-    workspace.reject("requests", checked.where(_has_reason()))
-    return checked.where(~_has_reason()).drop("reason")
+@contextmanager
+def _serving(
+    workspace: Workspace, checked: DataFrame, responses: DataFrame
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The valid ones of the ``checked`` requests, and the feed of their series. The others are reported."""
+    valid = checked.where(_USABLE).drop("reason")
+    with workspace.rejecting("requests", checked.where(_REJECTED)), _receiving(workspace, responses, valid) as received:
+        yield valid, newest_candles(received)
 
 
 def fetch_ranges(
     workspace: Workspace, requests: DataFrame, responses: DataFrame, durations: Durations = DURATIONS
 ) -> DataFrame:
     """Each request's recent candles, without touching the store."""
-    valid = valid_requests(workspace, requests, durations)
-    feed = newest_candles(receive_candles(workspace, responses, valid))
-    return ranges.serve_requests(valid, feed, durations).select("request_id", *FEED, *CANDLE)
+    with _serving(workspace, ranges.check_requests(requests, durations), responses) as (valid, feed):
+        return ranges.serve_requests(valid, feed, durations).select("request_id", *FEED, *CANDLE)
 
 
 def download_series(
     workspace: Workspace, requests: DataFrame, responses: DataFrame, durations: Durations = DURATIONS
 ) -> DataFrame:
     """Replace each requested series by a fresh download; its last request that finds candles counts."""
-    valid = valid_requests(workspace, requests, durations, named=True)
-    feed = newest_candles(receive_candles(workspace, responses, valid))
-    fruitful = ranges.requests_with_candles(valid, feed, durations, ranges.DOWNLOAD_BARS)
-    winners = first_rows(fruitful, SERIES, [F.desc("request_id")])
-    return workspace.store.swap(ranges.serve_requests(winners, feed, durations, ranges.DOWNLOAD_BARS))
+    with _serving(workspace, ranges.check_requests(requests, durations, named=True), responses) as (valid, feed):
+        fruitful = ranges.requests_with_candles(valid, feed, durations, ranges.DOWNLOAD_BARS)
+        winners = first_rows(fruitful, SERIES, "request_id DESC")
+        return workspace.store.swap(ranges.serve_requests(winners, feed, durations, ranges.DOWNLOAD_BARS))

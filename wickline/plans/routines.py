@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from wickline.functions.intervals import ONE_MINUTE, choose_intervals
 from wickline.operators.bars import series_of_bars
 from wickline.operators.rollups import hourly_series_of_bars
-from wickline.plans.ingest import backfill, update
+from wickline.plans.ingest import backfill, import_candle_files, store_imported_candles, update
 from wickline.plans.predict import raise_hourly_alerts, report_bands
-from wickline.plans.universe import export_portfolio, sync_catalog
+from wickline.plans.universe import export_portfolio, import_symbol_documents, sync_catalog
 from wickline.settings import Strategy
 from wickline.sources.inputs import Inputs
 from wickline.sources.workspace import Workspace
@@ -35,6 +35,15 @@ def onboard(
     return report_bands(workspace, series_of_bars(workspace.store.read()), catalog, strategy)
 
 
+def import_and_report(
+    workspace: Workspace, candle_lines: DataFrame, documents: DataFrame, strategy: Strategy = Strategy()
+) -> DataFrame:
+    """The first run from existing files: import candle files and symbol documents, then write the band report."""
+    import_symbol_documents(workspace, documents)
+    store_imported_candles(workspace, import_candle_files(workspace, candle_lines))
+    return report_bands(workspace, series_of_bars(workspace.store.read()), workspace.catalog.read(), strategy)
+
+
 def update_and_report(
     workspace: Workspace, catalog: DataFrame, responses: DataFrame, now: datetime, strategy: Strategy = Strategy()
 ) -> DataFrame:

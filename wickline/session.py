@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.sources import folders
@@ -20,7 +24,10 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Jobs chain many small plans, and streams rebuild theirs for every batch. These make that cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -39,6 +46,25 @@ def fit_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(FIT_ROWS, "1000000"))
 
 
+def task_count(spark: SparkSession, work: int, least: int, usual: int) -> int:
+    """Tasks for work that is heavier than its bytes suggest to Spark.
+
+    Every core gets one if each has ``least`` work. Beyond that, every core gets up to 32 of about the
+    ``usual`` size.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, work // least), cores * min(32, work // (usual * cores)))
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
+    """Run an independent Spark job beside the block, which ends when both are done and fails if either does."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job))
+        yield
+        running.result()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the cluster's shared checkpoint folder, removed when the application ends."""
     return folders.make_temporary(spark, f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}")

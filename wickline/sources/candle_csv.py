@@ -15,7 +15,7 @@ from wickline.functions.text import series_file_name, series_of_file
 from wickline.functions.times import iso_options, parse_instant
 from wickline.operators.bars import is_timed
 from wickline.schemas import CANDLE, CANDLE_FIELDS, SERIES
-from wickline.sources.text_files import read_lines, write_files
+from wickline.sources.text_files import read_lines, split_lines, write_files
 
 HEADER = ",".join(CANDLE_FIELDS.values())
 
@@ -24,10 +24,9 @@ _PARSERS = {"start_ts": parse_instant, "end_ts": parse_instant, "volume": parse_
 
 def lines_of_texts(files: DataFrame, durations: Durations | None = DURATIONS) -> DataFrame:
     """The numbered lines of files given as ``file_name`` and ``csv_text``, each with its file's layout."""
-    lines = F.split(F.nullif("csv_text", F.lit("")), r"\r?\n")
-    described = _with_layout(files.select("file_name", lines.alias("lines")), F.col("lines")[0], durations)
-    numbered = described.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
-    return numbered.withColumn("line_no", F.coalesce("line_no", F.lit(0)) + 1).drop("lines")
+    texts = files.select("file_name", split_lines("csv_text").alias("lines"))
+    numbered = _with_layout(texts, F.col("lines")[0], durations).selectExpr("*", "posexplode(lines) AS (line_no, line)")
+    return numbered.withColumn("line_no", F.col("line_no") + 1).drop("lines")
 
 
 def lines_of_folder(spark: SparkSession, folder: str, durations: Durations | None = DURATIONS) -> DataFrame:

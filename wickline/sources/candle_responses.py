@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.json_values import json_instant, json_number, json_whole_number
 from wickline.operators.bars import first_rows, is_timed
 from wickline.schemas import CANDLE, CANDLE_FIELDS, FEED
-from wickline.sources.json_text import succeeded, with_evaluated, with_response_body
+from wickline.sources.json_text import LATEST_FIRST, succeeded, with_evaluated, with_response_body
 
 ACCEPTED = "accepted"
 FAILURES = ("http_error", "malformed")
@@ -23,7 +25,7 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
-    return F.col("verdict") == ACCEPTED
+    return F.expr(f"verdict = '{ACCEPTED}'")
 
 
 def gate_responses(responses: DataFrame) -> DataFrame:
@@ -32,21 +34,22 @@ def gate_responses(responses: DataFrame) -> DataFrame:
     A response is accepted if every stored column occurs in one of its candles, even as null. Otherwise the
     verdict is the first of ``http_error``, ``malformed``, ``no_candles`` and ``missing_column`` that applies.
     """
-
-    def occurs(field: str) -> Column:
-        return F.exists("body.candles", lambda candle: candle[field].isNotNull())
-
-    elements = F.coalesce(F.array_size("body.candles"), F.lit(0))
+    parsed = with_response_body(responses, f"candles array<struct<{_ELEMENT_SCHEMA}>>")
+    sized = parsed.selectExpr("*", "body.candles", "coalesce(array_size(body.candles), 0) AS elements")
+    all_occur = " AND ".join(f"exists(candles, c -> c.`{field}` IS NOT NULL)" for field in CANDLE_FIELDS.values())
     verdict = (
         F.when(~succeeded(), "http_error")
-        .when(F.col("body").isNull(), "malformed")
-        .when(elements == 0, "no_candles")
-        .when(F.array_contains(F.array(*map(occurs, CANDLE_FIELDS.values())), False), "missing_column")
-        .otherwise(ACCEPTED)
+        .when(F.expr("body IS NULL"), "malformed")
+        .when(F.expr("elements = 0"), "no_candles")
+        .when(F.expr(all_occur), ACCEPTED)
+        .otherwise("missing_column")
     )
-    parsed = with_response_body(responses, f"candles array<struct<{_ELEMENT_SCHEMA}>>")
-    judged = with_evaluated(parsed, "verdict", verdict)
-    return judged.withColumns({"elements": elements, "candles": F.col("body.candles")}).drop("body")
+    return with_evaluated(sized, "verdict", verdict).drop("body")
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {name: _READERS.get(name, json_number)(F.col("candle")[field]) for name, field in CANDLE_FIELDS.items()}
 
 
 def flatten_candles(gated: DataFrame) -> DataFrame:
@@ -54,26 +57,19 @@ def flatten_candles(gated: DataFrame) -> DataFrame:
 
     A response without candles keeps one row, whose ``pos`` is null.
     """
-    typed = {name: _READERS.get(name, json_number)(F.col("candle")[field]) for name, field in CANDLE_FIELDS.items()}
-    elements = gated.select("*", F.posexplode_outer("candles").alias("pos", "candle"))
-    return elements.withColumns(typed).drop("json_text", "candles", "candle")
+    elements = gated.selectExpr("*", "posexplode_outer(candles) AS (pos, candle)")
+    return elements.withColumns(_typed_columns()).drop("json_text", "candles", "candle")
 
 
 def newest_candles(flat: DataFrame) -> DataFrame:
     """The feed: the last fetched version of every accepted candle that has both times."""
-    newest_first = [F.desc("fetched_at"), F.desc("payload_id"), F.desc("pos")]
-    usable = flat.where(is_accepted() & is_timed())
-    return first_rows(usable, [*FEED, "start_ts"], newest_first).select(*FEED, *CANDLE, "payload_id", "fetched_at")
+    newest = first_rows(flat.where(is_accepted() & is_timed()), [*FEED, "start_ts"], f"{LATEST_FIRST}, pos DESC")
+    return newest.selectExpr(*FEED, *CANDLE, "payload_id", "fetched_at")
 
 
 def rejections(flat: DataFrame) -> DataFrame:
-    """What the feed leaves out and why: whole responses, and single candles with an unreadable time."""
-    left_out = flat.where(F.when(is_accepted(), ~is_timed()).otherwise(F.coalesce("pos", F.lit(0)) == 0))
-    return left_out.select(
-        "payload_id",
-        F.when(is_accepted(), F.col("pos")).alias("pos"),
-        *FEED,
-        "fetched_at",
-        "http_status",
-        F.when(is_accepted(), "unreadable_time").otherwise(F.col("verdict")).alias("reason"),
-    ).distinct()
+    """What the feed leaves out and why: whole responses, and at ``pos`` single candles with an unreadable time."""
+    accepted = is_accepted()
+    reason = F.when(accepted, "unreadable_time").otherwise(F.col("verdict"))
+    left_out = flat.where(~(accepted & is_timed())).withColumns({"pos": F.when(accepted, F.col("pos")), "reason": reason})
+    return left_out.selectExpr("payload_id", "pos", *FEED, "fetched_at", "http_status", "reason").distinct()

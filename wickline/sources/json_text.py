@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HTTP_OK = 200
+LATEST_FIRST = "fetched_at DESC, payload_id DESC"
 
 _END = "end_of_text"
 
@@ -23,11 +24,11 @@ def with_json_object(rows: DataFrame, text: Column, fields: str) -> DataFrame:
     """
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')))
     parsed = with_evaluated(rows, "body", enclosed.try_cast(f"array<struct<{fields}, {_END} boolean>>"))
-    return parsed.withColumn("body", F.when((F.size("body") == 2) & F.get("body", 1)[_END], F.get("body", 0)))
+    return parsed.withColumn("body", F.expr(f"if(size(body) = 2 AND get(body, 1).{_END}, get(body, 0), NULL)"))
 
 
 def succeeded() -> Column:
-    return F.col("http_status").eqNullSafe(HTTP_OK)
+    return F.expr(f"http_status <=> {HTTP_OK}")
 
 
 def with_response_body(responses: DataFrame, fields: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.json_values import json_boolean, json_string, json_whole_number
 from wickline.functions.rows import all_present
 from wickline.operators.bars import first_rows
-from wickline.sources.json_text import with_json_object, with_response_body
+from wickline.sources.json_text import LATEST_FIRST, with_json_object, with_response_body
 
 # Each catalog column, the broker's key for it and how its value is read.
 _FIELDS = (
@@ -34,7 +34,7 @@ def first_search_hits(responses: DataFrame) -> DataFrame:
     parsed = with_response_body(responses, f"symbols array<struct<{_RECORD_SCHEMA}>>")
     hits = parsed.withColumn("hit", F.get("body.symbols", 0)).where(F.col("hit").isNotNull())
     typed = hits.select("requested", "payload_id", "fetched_at", *_instrument(F.col("hit")))
-    return first_rows(typed, ["requested"], [F.desc("fetched_at"), F.desc("payload_id")]).drop("fetched_at")
+    return first_rows(typed, ["requested"], LATEST_FIRST).drop("fetched_at")
 
 
 def parse_symbol_documents(documents: DataFrame) -> DataFrame:

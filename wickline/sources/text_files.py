@@ -20,9 +20,14 @@ from wickline.sources import folders
 
 def read_whole_files(spark: SparkSession, folder: str, name: str, text: str) -> DataFrame:
     """One row per file of a folder of small documents, in the columns ``name`` and ``text``."""
-    scan = spark.read.text(folders.literal(folder), wholetext=True)
-    contents = scan.select(_file_name("_metadata.file_path"), "value")
-    return _listed_files(scan).join(contents, "file_name", "left").fillna("").toDF(name, text)
+    scan = spark.read.text(folders.literal(folder), wholetext=True).where("_metadata.file_size > 0")
+    files = scan.select(_reported_name("_metadata.file_name"), "value")
+    return files.union(_unscanned_files(spark, folder)).toDF(name, text)
+
+
+def split_lines(text: Column | str) -> Column:
+    """The lines of a text, which end at LF or CRLF. An empty text has one null line."""
+    return F.coalesce(F.split(F.nullif(text, F.lit("")), r"\r?\n"), F.array(F.lit(None)))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,33 +36,42 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Spark splits large files between tasks. Lines are numbered within each split, then moved up by the
     sizes of the splits before.
     """
-    scan = spark.read.text(folders.literal(folder), lineSep="\n")
-    split = ["file_name", "first_byte"]
     lines = materialize(
-        scan.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("first_byte"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        spark.read.text(folders.literal(folder), lineSep="\n").selectExpr(
+            "_metadata.file_name",
+            "_metadata.file_block_start AS first_byte",
+            "monotonically_increasing_id() AS serial",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
     )
+    split = ["file_name", "first_byte"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("first_byte"))
-    shifts = sizes.select(*split, _file_name("file_name").alias("name"), (last_line - F.col("last_serial")).alias("shift"))
-    numbered = lines.join(shifts, split).select("name", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
-    empty = _listed_files(scan).toDF("name").join(shifts, "name", "left_anti").withColumn("line_no", F.lit(1))
-    return numbered.unionByName(empty, allowMissingColumns=True).withColumnRenamed("name", "file_name")
+    shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("first_byte")) - F.col("last_serial")
+    shifts = sizes.select(*split, _reported_name("file_name").alias("name"), shift.alias("shift"))
+    scanned = lines.join(shifts, split).selectExpr("name AS file_name", "serial + shift AS line_no", "line")
+    others = _unscanned_files(spark, folder).select("name", F.posexplode(split_lines("text")))
+    return scanned.union(others.selectExpr("name", "pos + 1", "col"))
+
+
+def _reported_name(column: str) -> Column:
+    """Spark reports a name as part of a URI, and the name on disk may itself be escaped by :func:`write_files`."""
+    return unescape_file_name(unescape_file_name(F.col(column)))
 
 
-def _file_name(uri: str) -> Column:
-    """Spark reports a URI, and the name on disk may itself be escaped by :func:`write_files`."""
-    return unescape_file_name(unescape_file_name(F.substring_index(uri, "/", -1))).alias("file_name")
+def _unscanned_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's readers pass over empty files and names that begin with a dot or underscore, as a ticker may."""
+    location = folders.qualified(spark, folder)
+    file_system, root = _resolve(location)
+    listing = file_system.get_file_info(pafs.FileSelector(root))
+    names = [file.base_name for file in listing if file.is_file and (not file.size or file.base_name[0] in "._")]
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            with _resolve(location)[0].open_input_file(f"{root}/{name}") as file:
+                yield pa.record_batch({"name": [name], "text": [file.read().decode(errors="replace")]})
 
-def _listed_files(scan: DataFrame) -> DataFrame:
-    """The listing that Spark planned the scan with. Unlike the scan, it includes empty files."""
-    listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    return scan.sparkSession.createDataFrame(listing).select(_file_name("uri"))
+    files = spark.createDataFrame(zip(names), "name string").mapInArrow(read, "name string, text string")
+    return files.withColumn("name", unescape_file_name(F.col("name"))).where(F.lit(bool(names)))
 
 
 def write_files(

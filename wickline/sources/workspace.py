@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wickline.schemas import BAR_DDL, BAR_KEY, INPUT_TABLES, SERIES
-from wickline.session import scratch_folder
+from wickline.session import meanwhile, scratch_folder
 from wickline.sources.table import Table
 
 # Besides the bar, the store records where it came from: imported history, a response or a download request.
@@ -47,10 +48,14 @@ class Workspace:
         """The symbol catalog: one instrument record per text that a user typed."""
         return self.table("catalog", INPUT_TABLES["symbol_catalog"], key=["requested"])
 
-    def rejected(self, name: str) -> Table:
+    def rejected(self, name: str, schema: str | None = None) -> Table:
         """What a job set aside, each row with its ``reason``."""
-        return self.table(f"rejected/{name}")
+        return self.table(f"rejected/{name}", schema)
 
     def reject(self, name: str, rows: DataFrame) -> None:
         """Record what this run set aside, in place of what the last run did."""
         self.rejected(name).replace(rows)
+
+    def rejecting(self, name: str, rows: DataFrame) -> AbstractContextManager[None]:
+        """:meth:`reject` while the block does the job's main work."""
+        return meanwhile(self.spark, lambda: self.reject(name, rows))
