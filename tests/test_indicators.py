@@ -60,7 +60,8 @@ def test_values_worked_out_by_hand(candles, configure, block_rows):
 
 
 def features_in_pandas(bars: pd.DataFrame) -> pd.DataFrame:
-    frame, close = bars.set_index("start_ts")[list(VALUES)], bars.set_index("start_ts").close_px
+    frame = bars.set_index("start_ts").sort_index()[list(VALUES)]
+    close = frame.close_px
 
     def smoothed(values: pd.Series, span: int) -> pd.Series:
         return values.ewm(span=span, adjust=False).mean()

@@ -24,7 +24,7 @@ def operators(plan: str) -> list[str]:
 
 def test_features_of_short_series_take_one_shuffle_and_one_python_pass(spark, odd, capsys):
     steps = operators(plan_of(features.feature_frame(spark, odd.folder), capsys))
-    assert [steps.count(name) for name in ("Scan", "Exchange", "Sort", "FlatMapGroupsInArrow")] == [1, 1, 1, 1]
+    assert [steps.count(name) for name in ("Scan", "Exchange", "Sort", "Window", "ArrowEvalPython")] == [1, 1, 1, 4, 1]
 
 
 def test_work_without_exponential_averages_stays_in_the_jvm_and_skips_unused_indicators(spark, odd, capsys):
@@ -40,7 +40,7 @@ def test_no_window_holds_more_than_a_block_and_its_overlap(odd, configure):
     configure(BLOCK_ROWS, 50)
     rows = series_of_candles(odd["candles"]).windowed(add_size, before=7, after=3).rows()
     hot = rows.where("symbol = 'HOT' AND bar_interval = 'OneMinute'")
-    assert tuple(hot.selectExpr("count(*)", "max(place)").first()) == (HOT_BARS, 57)
+    assert tuple(hot.selectExpr("count(*)", "max(place)").first()) == (HOT_BARS, 10 + 7)
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd, capsys):

@@ -22,12 +22,6 @@ def consecutive_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -
     return (group for _, group in groupby(slices(), lambda part: [part[key][0].as_py() for key in keys]))
 
 
-def in_time_order(rows: pa.Table) -> pa.Table:
-    """``rows`` sorted by ``ts``. They mostly are already, but Spark does not promise it within a group."""
-    times = rows["ts"].to_numpy()
-    return rows if (times[:-1] <= times[1:]).all() else rows.sort_by("ts")
-
-
 def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The struct column ``features`` as an array with one line per feature."""
     return np.array([np.asarray(field) for field in rows["features"].flatten()], np.float32)

@@ -35,8 +35,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1)
 
 def current_bars(candles: DataFrame) -> DataFrame:
     """The version with the highest ``row_id`` of every bar that has both times, taken whole."""
-    newest = [F.expr(f"max_by({column}, row_id) AS {column}") for column in ("end_ts", *VALUES, "row_id")]
-    return with_finite_values(candles.where(is_timed()).groupBy(*BAR_KEY).agg(*newest))
+    return with_finite_values(first_rows(candles.where(is_timed()), BAR_KEY, "row_id DESC"))
 
 
 def on_start_axis(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -10,7 +10,7 @@ from wickline.functions.rows import all_present
 from wickline.operators.indicators import with_trailing_indicators
 from wickline.operators.series import Series
 from wickline.operators.smoothing import with_smoothed_indicators
-from wickline.schemas import LABELS, VALUES
+from wickline.schemas import VALUES
 from wickline.settings import Indicators, Strategy
 
 TRAIN = "train"
@@ -18,7 +18,7 @@ HOLDOUT = "holdout"
 
 
 def labelled_bars(series: Series, settings: Indicators = Indicators()) -> Series:
-    """Every bar with its trailing indicators, whether it is ``complete``, and the labels of the next complete bar.
+    """Every bar with its trailing indicators, whether it is ``complete``, and its labels as ``next_item``.
 
     Exponential averages exist wherever a close does, so they have no say in this. That lets all window
     work share one shuffle before the rows leave the JVM.
@@ -30,13 +30,13 @@ def labelled_bars(series: Series, settings: Indicators = Indicators()) -> Series
         with_trailing_indicators(series, settings)
         .map(lambda rows: rows.withColumns(judged).drop(*by_products))
         .ranked("complete", "struct(ts AS target_ts, high_px AS next_high, low_px AS next_low)")
-        .map(lambda rows: rows.selectExpr("* EXCEPT (next_item)", "next_item.*"))
     )
 
 
 def trailing_features(series: Series, settings: Indicators = Indicators()) -> Series:
     """The rows of :func:`feature_rows` without the exponential columns, for work that can stay in the JVM."""
-    return labelled_bars(series, settings).only_ranked("complete")
+    complete = labelled_bars(series, settings).only_ranked("complete")
+    return complete.map(lambda rows: rows.selectExpr("* EXCEPT (next_item)", "next_item.*"))
 
 
 def feature_rows(series: Series, settings: Indicators = Indicators()) -> DataFrame:
@@ -46,7 +46,7 @@ def feature_rows(series: Series, settings: Indicators = Indicators()) -> DataFra
     are null on a series' last row.
     """
     rows = with_smoothed_indicators(labelled_bars(series, settings), settings).rows().where("complete")
-    return rows.selectExpr(*series.keys, "ts", *settings.features, *LABELS, "row_no", "series_rows")
+    return rows.selectExpr(*series.keys, "ts", *settings.features, "next_item.*", "row_no", "series_rows")
 
 
 def is_newest() -> Column:

@@ -1,101 +1,99 @@
 """Indicators over a trailing number of bars, as native window expressions.
 
-A value is null unless every bar it reads exists and has a close. Each indicator is written as three lists
-of columns, where a list may use the ones before it. That way all indicators share two window passes.
+Spark aggregates a sliding frame anew for every row, outside generated code. It is several times faster to
+put the recent closes side by side with ``lag`` and do plain arithmetic on them. A value is null unless
+every bar it reads exists and has a close. Until the end, NaN stands in for null: it spreads the same way,
+and without null checks the generated code stays small enough for the JVM to compile.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import chain
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from wickline.operators.series import Series
 from wickline.settings import Indicators
 
-_Steps = tuple[dict[str, str], dict[str, str], dict[str, str]]
+_NAN = "double('NaN')"
 
 
 def with_trailing_indicators(series: Series, settings: Indicators = Indicators()) -> Series:
-    """Add all indicators of this module. Spark leaves out those that the caller does not select."""
+    """Add simple averages, Bollinger bands and relative strength. Spark leaves out what is not selected.
+
+    ``warmed_up`` tells from a running count, without computing them, whether all averages and bands exist.
+    """
+    # Wide averages are put together from earlier sums over the spans' common divisor.
+    stride, widest = math.gcd(*settings.sma_spans), max(*settings.sma_spans, settings.bollinger_span)
+    closes = [f"_close_{lag}" for lag in range(max(stride, settings.bollinger_span, settings.rsi_span + 1))]
+    sums = [f"_sum_{index}" for index in range(max(settings.sma_spans) // stride)]
 
     def add_all(rows: DataFrame, window: str) -> DataFrame:
-        indicators = [define(window, settings) for define in (_simple_averages, _bands, _relative_strength, _warm_up)]
-        for step in zip(*indicators):
-            rows = rows.selectExpr("*", *[f"{value} AS {name}" for part in step for name, value in part.items()])
-        return rows.drop(*[name for part in chain(*indicators) for name in part if name.startswith("_")])
+        recent = rows.selectExpr("*", f"coalesce(close_px, {_NAN}) AS {closes[0]}").selectExpr(
+            "*",
+            *_lags(closes, 1, window),
+            f"count(close_px) OVER ({window} ROWS UNBOUNDED PRECEDING) AS _closes",
+            f"row_number() OVER ({window}) AS _bars",
+        )
+        narrow = recent.selectExpr(
+            *rows.columns,
+            *_bollinger_bands(closes[: settings.bollinger_span], settings.bollinger_deviations),
+            *_relative_strength(closes[: settings.rsi_span + 1]),
+            f"{_total(closes[:stride])} AS {sums[0]}",
+            "_closes",
+        )
+        warmed_up = f"_closes - lag(_closes, {widest}, 0) OVER ({window}) = {widest} AS warmed_up"
+        return narrow.selectExpr("*", *_lags(sums, stride, window), warmed_up).selectExpr(
+            f"* EXCEPT (_closes, {', '.join(sums)})",
+            *[f"nanvl({_total(sums[: span // stride])}, NULL) / {span} AS sma_{span}" for span in settings.sma_spans],
+        )
 
     return series.windowed(add_all, before=settings.lookback)
 
 
-def _last(span: int, window: str) -> str:
-    return f"OVER ({window} ROWS {span - 1} PRECEDING)"
+def _lags(names: Sequence[str], stride: int, window: str) -> list[str]:
+    """Each later name as the first one's value, ``stride`` rows further back than the name before."""
+    lags = enumerate(names[1:], start=1)
+    return [f"lag({names[0]}, {index * stride}, {_NAN}) OVER ({window}) AS {name}" for index, name in lags]
 
 
-def _of_closes(aggregate: str, span: int, window: str) -> str:
-    return f"if(count(close_px) {_last(span, window)} = {span}, {aggregate}(close_px) {_last(span, window)}, NULL)"
+def _total(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms)})"
 
 
-def _simple_averages(window: str, settings: Indicators) -> _Steps:
-    """``sma_N`` for each span.
+def _bollinger_bands(closes: Sequence[str], deviations: float) -> list[str]:
+    """``middle_bb``, the sample deviation ``std_N``, and ``upper_bb`` and ``lower_bb`` around the middle.
 
-    Spark adds up a sliding frame anew for every row. So only the spans' common divisor slides, and the
-    wider sums are put together from earlier values of that narrow one.
+    Measuring from the newest close avoids cancellation, and makes the deviation of equal closes exactly 0.
     """
-    stride = math.gcd(*settings.sma_spans)
-
-    def average(span: int) -> str:
-        return f"({' + '.join(f'_sum_{lag}' for lag in range(0, span, stride))}) / {span}"
-
-    return (
-        {"_sum_0": _of_closes("sum", stride, window)},
-        {f"_sum_{lag}": f"lag(_sum_0, {lag}) OVER ({window})" for lag in range(stride, max(settings.sma_spans), stride)},
-        dict(zip(settings.sma_columns, map(average, settings.sma_spans))),
-    )
-
-
-def _bands(window: str, settings: Indicators) -> _Steps:
-    """Bollinger bands: ``middle_bb``, the sample deviation ``std_N``, and ``upper_bb`` and ``lower_bb``."""
-    span = settings.bollinger_span
-    spread = f"{settings.bollinger_deviations}D * std_{span}"
-    return (
-        {f"std_{span}": _of_closes("stddev_samp", span, window), "middle_bb": _of_closes("avg", span, window)},
-        {},
-        {"upper_bb": f"middle_bb + {spread}", "lower_bb": f"middle_bb - {spread}"},
-    )
-
-
-def _relative_strength(window: str, settings: Indicators) -> _Steps:
+    span, (newest, *others) = len(closes), closes
+    offsets = [f"({close} - {newest})" for close in others]
+    squares = _total(f"{offset} * {offset}" for offset in offsets)
+    return [
+        f"nanvl(sqrt(({squares} - pow({_total(offsets)}, 2) / {span}) / {span - 1}), NULL) AS std_{span}",
+        f"nanvl({newest} + {_total(offsets)} / {span}, NULL) AS middle_bb",
+        f"middle_bb + {deviations}D * std_{span} AS upper_bb",
+        f"middle_bb - {deviations}D * std_{span} AS lower_bb",
+    ]
+
+
+def _relative_strength(closes: Sequence[str]) -> list[str]:
     """``delta``, ``gain``, ``loss`` and the index from their plain means, which is null while the price is flat.
 
     ``rsi`` needs every change in its span. ``rsi_filled`` counts a missing change as none.
     """
-    span, recent = settings.rsi_span, _last(settings.rsi_span, window)
-    gain, loss = "if(delta <= 0, 0, delta)", "if(delta >= 0, 0, -delta)"
-    index = "100 * try_divide(_gains, _gains + _losses)"
-    return (
-        {"delta": f"close_px - lag(close_px) OVER ({window})"},
-        {
-            "_gains": f"sum({gain}) {recent}",
-            "_losses": f"sum({loss}) {recent}",
-            "_changes": f"count(delta) {recent}",
-            "_bars": f"count(*) {recent}",
-        },
-        {
-            "gain": gain,
-            "loss": loss,
-            "rsi": f"if(_changes = {span}, {index}, NULL)",
-            "rsi_filled": f"if(_bars = {span}, {index}, NULL)",
-        },
-    )
-
-
-def _warm_up(window: str, settings: Indicators) -> _Steps:
-    """``warmed_up``: whether all averages and bands exist, told from a running count without computing them."""
-    span = max(*settings.sma_spans, settings.bollinger_span)
-    return (
-        {"_closes": f"count(close_px) OVER ({window} ROWS UNBOUNDED PRECEDING)"},
-        {"warmed_up": f"_closes - lag(_closes, {span}, 0) OVER ({window}) = {span}"},
-        {},
-    )
+
+    def index(changes: Sequence[str]) -> str:
+        twice_the_gains = _total(f"({change} + abs({change}))" for change in changes)
+        return f"50 * try_divide({twice_the_gains}, {_total(f'abs({change})' for change in changes)})"
+
+    changes = [f"({later} - {earlier})" for later, earlier in pairwise(closes)]
+    return [
+        f"nanvl({changes[0]}, NULL) AS delta",
+        "if(delta <= 0, 0, delta) AS gain",
+        "if(delta >= 0, 0, -delta) AS loss",
+        f"nanvl({index(changes)}, NULL) AS rsi",
+        f"if(_bars >= {len(changes)}, {index([f'nanvl({change}, 0D)' for change in changes])}, NULL) AS rsi_filled",
+    ]

@@ -1,13 +1,14 @@
 """Ordered work on series of any length.
 
 A window over a series puts all of it in one task, and one symbol may hold a third of the store. So
-:class:`Series` counts rows first. Series within the session's block size are shuffled once and handled
+:class:`Series` counts rows first. Series within the session's limit are shuffled once and handled
 whole. Longer ones are numbered and cut into blocks that run in parallel; what a block needs from the
 others comes from a few overlapping rows, or from a pass over one summary row per block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -46,14 +47,16 @@ class Series:
         ``prepare`` turns a series' raw rows into at most as many rows with a unique ``ts``. Passing it here
         lets the count skip it, and lets short series run it on the shuffle that they need anyway.
         """
-        keys, members, size = list(keys), rows.selectExpr(*keys), block_rows(rows.sparkSession)
-        counts = members.groupBy(*keys).count()
-        short_rows, long_series = counts.selectExpr(f"sum(if(count > {size}, 0, count))", f"any(count > {size})").first()
-        tasks = task_count(rows.sparkSession, short_rows or 0, least=4_000, usual=1_000_000)
-        if not long_series:
+        keys, members, limit = list(keys), rows.selectExpr(*keys), block_rows(rows.sparkSession)
+        # Blocks stay well under the limit, as hashing puts several of them in one task.
+        size = math.ceil(limit / 5)
+        counts = members.groupBy(*keys).count().selectExpr("*", f"count > {limit} AS is_long")
+        short_rows, any_long = counts.selectExpr("sum(if(is_long, 0, count))", "any(is_long)").first()
+        tasks = task_count(rows.sparkSession, short_rows or 0, least=4_000, usual=150_000)
+        if not any_long:
             return cls(tuple(keys), members, prepare(rows.repartition(tasks, *keys)), None, size)
 
-        long_keys = materialize(counts.where(f"count > {size}").drop("count"))
+        long_keys = materialize(counts.where("is_long").select(*keys))
         short = prepare(rows.join(long_keys, keys, "left_anti").repartition(tasks, *keys))
         long = prepare(rows.join(long_keys, keys, "left_semi"))
         by_day = long.withColumns({BLOCK: floor_time("ts", DAY), "_item": F.lit(True)})
@@ -142,4 +145,5 @@ def _rank_across_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         "series_rows": F.expr("_total"),
         "next_item": F.expr("coalesce(next_item, _later)"),
     }
-    return _rank_within(rows, block).join(surroundings, block).withColumns(across).drop("_earlier", "_total", "_later")
+    ranked = _rank_within(rows, block).join(surroundings, block, "left")
+    return ranked.withColumns(across).drop("_earlier", "_total", "_later")

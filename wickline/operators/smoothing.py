@@ -1,43 +1,45 @@
 """Exponential averages and MACD over each series' whole history.
 
-No window function states their recurrence, so each short series or block goes through one Arrow pass.
-A block continues from the *state* that the bars before it left: every running average, the MACD signal,
-and how many closes have been missing since the last one. A block changes that state by an affine map.
-Blocks work out their maps in parallel, and chaining a series' maps gives every block its exact start.
+No window function states their recurrence, so the closes, and only they, stream through an Arrow function.
+Each stretch of bars continues from the *state* that the bars before it left: every running average, the MACD
+signal, and how many closes have been missing since the last one. A block of a long series changes that
+state by an affine map. Blocks work out their maps in parallel, and chaining a series' maps gives every
+block its exact start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from wickline.batches import in_time_order
 from wickline.operators.series import BLOCK, Series
 from wickline.settings import Indicators
 
-START_STATE = "start_state"
+START = "start_state"
 
 
-def with_smoothed_indicators(series: Series, settings: Indicators = Indicators()) -> Series:
+def with_smoothed_indicators(
+    series: Series, settings: Indicators = Indicators(), starts: DataFrame | None = None
+) -> Series:
     """Add ``ema_N`` for each span, ``macd``, ``macd_signal`` and ``macd_hist``.
 
-    An average starts at the first close and is carried over missing ones. If the rows have a
-    ``start_state`` column, a series resumes from that :func:`state_after` its previous bar.
+    An average starts at the first close and is carried over missing ones. A series with a row in ``starts``
+    resumes from its ``start_state`` instead, the :func:`state_after` its previous bar.
     """
-    short = _smooth_groups(series.short, series.keys, settings)
+    keys, blocks = list(series.keys), [*series.keys, BLOCK]
+    short = _smooth(_with_starts(series.short, keys, starts), keys, settings)
     if series.long is None:
         return replace(series, short=short)
-    blocks = [*series.keys, BLOCK]
-    started = series.long.drop(START_STATE).join(_block_starts(series.long, series.keys, settings), blocks)
-    return replace(series, short=short, long=_smooth_groups(started, blocks, settings))
+    started = _with_starts(series.long, blocks, _block_starts(series.long, keys, starts, settings))
+    return replace(series, short=short, long=_smooth(started, blocks, settings))
 
 
 def state_after(settings: Indicators) -> Column:
@@ -49,48 +51,65 @@ def _state_columns(settings: Indicators) -> tuple[str, ...]:
     return (*settings.ema_columns, "macd_fast", "macd_slow", "macd_signal", "missing_closes")
 
 
-def _smooth_groups(rows: DataFrame, keys: Sequence[str], settings: Indicators) -> DataFrame:
-    kept = rows.drop(START_STATE).schema
-    schema = StructType([*kept, *[StructField(name, DoubleType()) for name in _state_columns(settings)]])
-    names, arrow_schema = kept.names, to_arrow_schema(schema)
+def _as_state(saved: list | None, settings: Indicators) -> np.ndarray:
+    return np.array(saved or [None] * (len(_state_columns(settings)) - 1) + [0], dtype=float)
+
 
-    def smooth(group: pa.Table) -> pa.Table:
-        group = in_time_order(group)
-        states = _states(group["close_px"].to_numpy(), _start_of(group, settings), settings)
-        added = [pa.array(values, from_pandas=True) for values in states]
-        return pa.table([*group.select(names).columns, *added], schema=arrow_schema)
+def _with_starts(rows: DataFrame, keys: list[str], starts: DataFrame | None) -> DataFrame:
+    if starts is None:
+        return rows.selectExpr("*", f"CAST(NULL AS array<double>) AS {START}")
+    return rows.join(starts, keys, "left")
 
-    lines = ("macd_fast - macd_slow AS macd", "macd_fast - macd_slow - macd_signal AS macd_hist")
-    return rows.groupBy(*keys).applyInArrow(smooth, schema).selectExpr("*", *lines)
 
+def _smooth(rows: DataFrame, keys: Sequence[str], settings: Indicators) -> DataFrame:
+    """Run the recurrence along each key's rows.
 
-def _block_starts(rows: DataFrame, keys: Sequence[str], settings: Indicators) -> DataFrame:
+    The function reads a window's row number, so it runs on that window's output and in its order, which
+    it checks. Being marked as not deterministic keeps Spark from moving later filters in front of it.
+    """
+    names = _state_columns(settings)
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names), F.ArrowUDFType.SCALAR_ITER)
+    def running_averages(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        state, last_place = None, 0
+        for places, closes, saved in batches:
+            places, closes = places.to_numpy(), closes.to_numpy(zero_copy_only=False)
+            if not ((places == 1) | (np.diff(places, prepend=last_place) == 1)).all():
+                raise RuntimeError("the bars of a series did not arrive in order")
+            stretches, last_place = [], places[-1]
+            for first, end in pairwise(np.union1d(np.flatnonzero(places == 1), [0, len(places)])):
+                if places[first] == 1:
+                    state = _as_state(json.loads(saved[first].as_py() or "null"), settings)
+                stretches.append(_states(closes[first:end], state, settings))
+                state = stretches[-1][:, -1]
+            yield pa.StructArray.from_arrays([pa.array(own, from_pandas=True) for own in np.hstack(stretches)], names)
+
+    # The start travels as text, because Spark is slow to pass a mostly null array column to Arrow.
+    states = running_averages.asNondeterministic()("_place", "close_px", F.expr(f"if(_place = 1, to_json({START}), NULL)"))
+    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("ts")))
+    smoothed = placed.withColumn("_state", states).selectExpr(f"* EXCEPT (_place, _state, {START})", "_state.*")
+    return smoothed.selectExpr("*", "macd_fast - macd_slow AS macd", "macd_fast - macd_slow - macd_signal AS macd_hist")
+
+
+def _block_starts(rows: DataFrame, keys: list[str], starts: DataFrame | None, settings: Indicators) -> DataFrame:
     """One row per block with the state before its first bar."""
     blocks = [*keys, BLOCK]
-    vector = pa.list_(pa.float64())
 
     def summarize(block: pa.Table) -> pa.Table:
-        closes = in_time_order(block)["close_px"].to_numpy()
-        summary = block.select(blocks).slice(0, 1)
-        summary = summary.append_column(START_STATE, pa.array([_start_of(block, settings)], vector))
-        return summary.append_column("effect", pa.array([_effect(closes, settings)], vector))
+        effect = _effect(block.sort_by("ts")["close_px"].to_numpy(), settings)
+        return block.select(blocks).slice(0, 1).append_column("effect", pa.array([effect]))
 
     def chain(summaries: pa.Table) -> pa.Table:
         summaries = summaries.sort_by(BLOCK)
-        starts = [_start_of(summaries, settings)]
+        states = [_as_state(summaries[START][0].as_py(), settings)]
         for effect in summaries["effect"].to_numpy()[:-1]:
-            starts.append(_apply_effect(effect, starts[-1], settings))
-        return summaries.select(blocks).append_column(START_STATE, pa.array(starts, vector))
+            states.append(_apply_effect(effect, states[-1], settings))
+        return summaries.select(blocks).append_column(START, pa.array(states))
 
-    start_schema = f"{rows.select(*blocks).schema.toDDL()}, {START_STATE} array<double>"
-    needed = rows.select(*blocks, "ts", "close_px", *{START_STATE}.intersection(rows.columns))
-    effects = needed.groupBy(*blocks).applyInArrow(summarize, f"{start_schema}, effect array<double>")
-    return effects.groupBy(*keys).applyInArrow(chain, start_schema)
-
-
-def _start_of(group: pa.Table, settings: Indicators) -> np.ndarray:
-    saved = group[START_STATE][0].as_py() if START_STATE in group.column_names else None
-    return np.array(saved or [None] * (len(_state_columns(settings)) - 1) + [0], dtype=float)
+    block_schema = rows.select(*blocks).schema.toDDL()
+    by_block = rows.select(*blocks, "ts", "close_px").groupBy(*blocks)
+    effects = _with_starts(by_block.applyInArrow(summarize, f"{block_schema}, effect array<double>"), keys, starts)
+    return effects.groupBy(*keys).applyInArrow(chain, f"{block_schema}, {START} array<double>")
 
 
 def _average(values: np.ndarray, span: int, start: float, missing: float) -> np.ndarray:

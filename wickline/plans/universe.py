@@ -34,7 +34,8 @@ def export_portfolio(workspace: Workspace, account_responses: DataFrame, positio
     cells = held.select(F.to_csv(F.struct("symbol"), verbatim).alias("text"))
     if held.isEmpty():
         cells = workspace.spark.createDataFrame([("",)], "text string")
-    write_files(cells.withColumn("file_name", F.lit(PORTFOLIO_FILE)), workspace.path("watchlists"), ["text"], separator=",")
+    named = cells.withColumn("file_name", F.lit(PORTFOLIO_FILE))
+    write_files(named, F.col("text"), workspace.path("watchlists"), ["text"], separator=",")
     return held
 
 

@@ -6,16 +6,18 @@ neither, so files are read as numbered lines and split by their own header.
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.intervals import DURATIONS, Durations
+from wickline.functions.intervals import DURATIONS, Durations, try_duration
 from wickline.functions.numbers import parse_number, parse_whole_number
 from wickline.functions.text import series_file_name, series_of_file
 from wickline.functions.times import iso_options, parse_instant
 from wickline.operators.bars import is_timed
 from wickline.schemas import CANDLE, CANDLE_FIELDS, SERIES
-from wickline.sources.text_files import read_lines, split_lines, write_files
+from wickline.sources.text_files import lines_of_whole_files, read_lines, write_files
 
 HEADER = ",".join(CANDLE_FIELDS.values())
 
@@ -24,49 +26,51 @@ _PARSERS = {"start_ts": parse_instant, "end_ts": parse_instant, "volume": parse_
 
 def lines_of_texts(files: DataFrame, durations: Durations | None = DURATIONS) -> DataFrame:
     """The numbered lines of files given as ``file_name`` and ``csv_text``, each with its file's layout."""
-    texts = files.select("file_name", split_lines("csv_text").alias("lines"))
-    numbered = _with_layout(texts, F.col("lines")[0], durations).selectExpr("*", "posexplode(lines) AS (line_no, line)")
-    return numbered.withColumn("line_no", F.col("line_no") + 1).drop("lines")
+    return lines_of_whole_files(files.select("file_name", "csv_text"), partial(_with_layout, durations=durations))
 
 
 def lines_of_folder(spark: SparkSession, folder: str, durations: Durations | None = DURATIONS) -> DataFrame:
     """The same for files on disk, of any size. Without ``durations`` every interval name is taken."""
-    lines = read_lines(spark, folder)
-    described = _with_layout(lines.where(F.col("line_no") == 1), F.col("line"), durations)
-    return described.drop("line_no", "line").join(lines, "file_name")
+    return read_lines(spark, folder, partial(_with_layout, durations=durations))
 
 
-def _with_layout(files: DataFrame, header: Column, durations: Durations | None) -> DataFrame:
+def _with_layout(files: DataFrame, durations: Durations | None) -> DataFrame:
     """Add the series, the header's ``width``, the ``positions`` of the candle columns and any ``file_fault``."""
     symbol, interval = series_of_file("file_name")
-    fits = symbol != "" if durations is None else interval.isin(list(durations)) & (symbol != "")
-    names, wanted = F.split(header, ","), F.lit(list(CANDLE_FIELDS.values()))
+    fits = symbol != "" if durations is None else try_duration(interval, durations).isNotNull() & (symbol != "")
+    header, wanted = F.col("header"), F.split(F.lit(HEADER), ",")
+    names = F.split(header, ",")
     each_once = F.forall(wanted, lambda field: F.size(names) - F.size(F.array_remove(names, field)) == 1)
-    return files.withColumns(
-        {
-            "symbol": F.when(fits, symbol),
-            "bar_interval": F.when(fits, interval),
-            "width": F.size(names),
-            "positions": F.transform(wanted, lambda field: (F.array_position(names, field) - 1).cast("int")),
-            "file_fault": F.when(~fits, "bad_name").when(header.isNull(), "empty").when(~each_once, "bad_header"),
-        }
-    )
+    layout = {
+        "symbol": F.when(fits, symbol),
+        "bar_interval": F.when(fits, interval),
+        "width": F.size(names),
+        "positions": F.transform(wanted, lambda field: (F.array_position(names, field) - 1).cast("int")),
+        "file_fault": F.when(~fits, "bad_name").when(header.isNull(), "empty").when(~each_once, "bad_header"),
+    }
+    return files.withColumns(layout).drop("header")
+
+
+@cache
+def _cells_and_values() -> tuple[dict[str, Column], dict[str, Column]]:
+    cells = {name: F.expr(f"trim(get(cells, positions[{index}]))") for index, name in enumerate(CANDLE_FIELDS)}
+    return cells, {name: _PARSERS.get(name, parse_number)(F.col(name)) for name in CANDLE_FIELDS}
 
 
 def _is_data_line() -> Column:
-    return (F.col("line_no") > 1) & (F.col("line") != "")
+    return F.expr("line_no > 1 AND line <> ''")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed candles. Rows with a ``reason`` stand for a rejected line, or as line 1 for a rejected file."""
     faulty = F.col("file_fault").isNotNull()
     considered = lines.where(F.when(faulty, F.col("line_no") == 1).otherwise(_is_data_line()))
-    cells = {name: F.trim(F.get("cells", F.col("positions")[index])) for index, name in enumerate(CANDLE_FIELDS)}
-    typed = {name: _PARSERS.get(name, parse_number)(F.col(name)) for name in CANDLE_FIELDS}
+    cells, typed = _cells_and_values()
     line_fault = F.when(F.size("cells") != F.col("width"), "field_count").when(~is_timed(), "unreadable_time")
     parsed = considered.withColumn("cells", F.split("line", ",")).withColumns(cells).withColumns(typed)
-    reason = F.coalesce("file_fault", line_fault).alias("reason")
-    return parsed.select(*SERIES, "file_name", "line_no", *CANDLE, reason, F.when(reason.isNotNull(), F.col("line")).alias("line"))
+    reason = F.coalesce("file_fault", line_fault)
+    rejected_line = F.when(reason.isNotNull(), F.col("line")).alias("line")
+    return parsed.select(*SERIES, "file_name", "line_no", *CANDLE, reason.alias("reason"), rejected_line)
 
 
 def inventory(lines: DataFrame) -> DataFrame:
@@ -82,9 +86,5 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 def write_candle_files(bars: DataFrame, folder: str) -> DataFrame:
     """Write each series in time order and without loss of precision. Returns the file names."""
-    lines = bars.select(
-        series_file_name(*SERIES).alias("file_name"),
-        "start_ts",
-        F.to_csv(F.struct(*CANDLE), iso_options()).alias("text"),
-    )
-    return write_files(lines, folder, order=["start_ts"], header=f"{HEADER}\n")
+    named = bars.select(series_file_name(*SERIES).alias("file_name"), *CANDLE)
+    return write_files(named, F.to_csv(F.struct(*CANDLE), iso_options()), folder, ["start_ts"], header=f"{HEADER}\n")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -25,32 +25,40 @@ def read_whole_files(spark: SparkSession, folder: str, name: str, text: str) ->
     return files.union(_unscanned_files(spark, folder)).toDF(name, text)
 
 
-def split_lines(text: Column | str) -> Column:
-    """The lines of a text, which end at LF or CRLF. An empty text has one null line."""
-    return F.coalesce(F.split(F.nullif(text, F.lit("")), r"\r?\n"), F.array(F.lit(None)))
+def lines_of_whole_files(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """:func:`read_lines` for files given as two columns, their name and their text."""
+    lines = F.coalesce(F.split(F.nullif("text", F.lit("")), r"\r?\n"), F.array(F.lit(None)))
+    texts = files.toDF("file_name", "text").select("file_name", lines.alias("lines"))
+    described = describe(texts.selectExpr("*", "lines[0] AS header"))
+    return described.selectExpr("*", "posexplode(lines)").selectExpr("* EXCEPT (lines, pos, col)", "pos + 1 AS line_no", "col AS line")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line``; an empty file gives one null line.
+def read_lines(spark: SparkSession, folder: str, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every ``line`` with its ``line_no`` from 1 and the columns of its file; an empty file gives one null line.
 
+    ``describe`` makes those columns from ``file_name`` and the first line, ``header``, and keeps any others.
     Spark splits large files between tasks. Lines are numbered within each split, then moved up by the
     sizes of the splits before.
     """
     lines = materialize(
         spark.read.text(folders.literal(folder), lineSep="\n").selectExpr(
-            "_metadata.file_name",
+            "_metadata.file_name AS file",
             "_metadata.file_block_start AS first_byte",
             "monotonically_increasing_id() AS serial",
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
     )
-    split = ["file_name", "first_byte"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("first_byte")) - F.col("last_serial")
-    shifts = sizes.select(*split, _reported_name("file_name").alias("name"), shift.alias("shift"))
-    scanned = lines.join(shifts, split).selectExpr("name AS file_name", "serial + shift AS line_no", "line")
-    others = _unscanned_files(spark, folder).select("name", F.posexplode(split_lines("text")))
-    return scanned.union(others.selectExpr("name", "pos + 1", "col"))
+    split, in_file = ["file", "first_byte"], Window.partitionBy("file").orderBy("first_byte")
+    splits = materialize(lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("serial").alias("serial")))
+    splits = splits.join(lines.select("serial", "line"), "serial").select(
+        *split,
+        _reported_name("file").alias("file_name"),
+        F.first("line").over(in_file).alias("header"),
+        (F.sum("lines").over(in_file) - F.col("lines") - F.col("serial") + 1).alias("shift"),
+    )
+    scanned = lines.join(materialize(describe(splits)), split).withColumn("line_no", F.col("serial") + F.col("shift"))
+    others = lines_of_whole_files(_unscanned_files(spark, folder), describe)
+    return scanned.select(*others.columns).union(others)
 
 
 def _reported_name(column: str) -> Column:
@@ -75,9 +83,9 @@ def _unscanned_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_files(
-    items: DataFrame, folder: str, order: Sequence[str], header: str = "", separator: str = "\n"
+    items: DataFrame, text: Column, folder: str, order: Sequence[str], header: str = "", separator: str = "\n"
 ) -> DataFrame:
-    """Write each ``file_name``'s ``text`` items, in ``order``, as one file in place of any of that name.
+    """Write the ``text`` of each ``file_name``'s items, in ``order``, as one file in place of any of that name.
 
     Spark's own writers cannot name their files. Here the items are sorted across the cluster and every
     task stages its stretch of each file; only the joining of those pieces is left to one task per file.
@@ -101,7 +109,7 @@ def write_files(
         _join_pieces(staging, paths, target, pieces["stored_name"][0].as_py(), header, separator)
         return pieces.select(["file_name"]).slice(0, 1)
 
-    keyed = ordered.select("file_name", F.struct(*order).alias("order"), "text")
+    keyed = ordered.select("file_name", F.struct(*order).alias("order"), text.alias("text"))
     pieces = keyed.mapInArrow(stage, keyed.drop("text").withColumn("piece", F.lit("")).schema)
     files = pieces.withColumn("stored_name", escape_file_name(F.col("file_name")))
     # A row here stands for a whole piece, so Spark would otherwise merge all of them into one task.
