@@ -10,7 +10,7 @@ ALERT_TITLE = "Alert for %s"
 ALERT_TEXT = "The actual low value is less than %s%% of the predicted value for %s."
 ALERT_COLOR = 16711680
 
-_SERIES_FILE = r"(?s)\A(.+)_([^_]*)\.csv\z"
+_SERIES_FILE = r"(?s)\A(.*)_([^_]*)\.csv\z"
 
 
 def strip_space(text: Column) -> Column:

@@ -239,7 +239,7 @@ class _ClusterRows:
     def _save(self, blocks: DataFrame) -> None:
         """Continue from a written copy of ``blocks``, and let go of the copy before."""
         with self._held.pop_all():
-            folder = self._held.enter_context(folders.temporary(self._spark, f"{self._folder}/{self._trees}"))
+            folder = self._held.enter_context(folders.temporary(self._spark, self._folder, f"tree-{self._trees}"))
             blocks.write.mode("append").parquet(folder)
             self._blocks = self._spark.read.schema(_BLOCK_DDL).parquet(folder).coalesce(self._tasks).persist()
             self._held.callback(self._blocks.unpersist)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from wickline.batches import feature_matrix
 from wickline.models.model import Model
-from wickline.session import block_rows
+from wickline.session import block_rows, materialize
 
 TARGETS = ("next_high", "next_low")
 
@@ -51,7 +51,7 @@ def _apply(rows: DataFrame, models: DataFrame, keys: Sequence[str], predict: Cal
     kept_names, arrow_schema = kept.names, to_arrow_schema(schema)
 
     piece_rows = min(_PIECE_ROWS, block_rows(rows.sparkSession))
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
+    counts = materialize(rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("pieces")))
     salt = F.pmod(F.xxhash64("ts", "features"), "pieces").alias("piece")
     pieces = rows.join(counts, keys, "left").select(*rows.columns, salt)
     copies = models.where(F.col("model").isNotNull()).join(counts, keys, "left")

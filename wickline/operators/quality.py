@@ -27,7 +27,7 @@ def late_rows(candles: DataFrame) -> DataFrame:
     """The keys of stored rows that start before a row of their series stored earlier."""
     timed = candles.where(is_timed()).select(*BAR_KEY, "row_id")
     versions = timed.groupBy(*BAR_KEY).agg(F.min("row_id").alias("row_id"), F.max("row_id").alias("last_row_id"))
-    overtaken = with_overtaker(versions, SERIES, "start_ts").where(F.col("last_row_id") > F.col("overtaker"))
+    overtaken = with_overtaker(versions, SERIES, "start_ts", arrivals=timed).where("last_row_id > overtaker")
     suspects = timed.join(overtaken.select(*BAR_KEY, "overtaker"), list(BAR_KEY))
     return suspects.where(F.col("row_id") > F.col("overtaker")).drop("overtaker")
 

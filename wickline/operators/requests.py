@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.intervals import DURATIONS, Durations, duration_map, lookback_start, try_duration
-from wickline.functions.times import EXCHANGE_ZONE, add_seconds, floor_time, instant, iso_text
+from wickline.functions.times import EXCHANGE_ZONE, MICROS, add_seconds, instant, iso_text
 from wickline.operators.bars import catalog_by_symbol, series_extents
 from wickline.operators.symbols import catalog_symbols
 from wickline.schemas import FEED, SERIES
@@ -18,6 +18,8 @@ BACKFILL_BARS = 100_000
 DOWNLOAD_BARS = 20_000
 FETCH_BARS = 2_000
 
+_STRETCHES_PER_RANGE = 32
+
 
 def _in_range() -> Column:
     return F.expr("start_ts >= range_start AND start_ts < range_end")
@@ -53,7 +55,7 @@ def identified_series(stored: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def responses_for(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     """Only the responses for the ids and intervals of ``wanted``, so that no others get parsed."""
-    return responses.join(wanted.select(*FEED).distinct(), list(FEED), "left_semi")
+    return responses.join(wanted.select(*FEED), list(FEED), "left_semi")
 
 
 def serve_plan(plan: DataFrame, feed: DataFrame) -> DataFrame:
@@ -71,14 +73,15 @@ def check_requests(requests: DataFrame, durations: Durations = DURATIONS, named:
 
 
 def _stretch(moment: str, durations: Durations, bars: int) -> Column:
-    """Time in steps of one lookback. A request overlaps two such stretches, however long the series is."""
-    return floor_time(moment, F.greatest(try_duration("bar_interval", durations) * bars, F.lit(1)))
+    """The number of the stretch of time that holds ``moment``, where a stretch is a fixed share of the lookback."""
+    seconds = F.greatest(try_duration("bar_interval", durations) * bars, F.lit(1)) / _STRETCHES_PER_RANGE
+    return F.floor(F.unix_micros(moment) / (seconds * MICROS))
 
 
 def _by_stretch(requests: DataFrame, durations: Durations, bars: int) -> DataFrame:
     start = add_seconds("requested_at", -try_duration("bar_interval", durations) * bars)
     ranges = requests.withColumns({"range_start": start, "range_end": F.col("requested_at")})
-    overlapped = F.array(_stretch("range_start", durations, bars), _stretch("range_end", durations, bars))
+    overlapped = F.sequence(_stretch("range_start", durations, bars), _stretch("range_end", durations, bars))
     return ranges.withColumn("stretch", F.explode(overlapped))
 
 
@@ -87,7 +90,8 @@ def serve_requests(
 ) -> DataFrame:
     """One row per request and candle that starts within ``bars`` intervals before ``requested_at``.
 
-    Joining by stretch keeps a much-requested series from pairing every request with its whole history.
+    Joining by stretch pairs a request with little more than its own candles, and spreads a much-requested
+    series over many tasks.
     """
     candles = feed.withColumn("stretch", _stretch("start_ts", durations, bars))
     pairs = candles.join(_by_stretch(requests, durations, bars), [*FEED, "stretch"])
@@ -97,7 +101,7 @@ def serve_requests(
 def requests_with_candles(requests: DataFrame, feed: DataFrame, durations: Durations, bars: int) -> DataFrame:
     """The requests that :func:`serve_requests` would give a row, possibly repeated, without forming those rows.
 
-    A range covers the end of one stretch and the start of the next, so it holds a candle exactly if it
+    A range reaches at least one end of every stretch that it overlaps, so it holds a candle exactly if it
     holds the first or last candle of one of them.
     """
     stretches = feed.groupBy(*FEED, _stretch("start_ts", durations, bars).alias("stretch"))

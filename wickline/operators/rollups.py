@@ -15,6 +15,7 @@ from wickline.operators.series import Series
 from wickline.schemas import BAR, BAR_KEY, PRICES, SERIES, VALUES
 
 SYMBOL = ("symbol",)
+_STRETCH = ("symbol", "stretch")
 
 
 def at_interval(rows: DataFrame, interval: str = ONE_MINUTE) -> DataFrame:
@@ -61,22 +62,22 @@ def wider_intraday(durations: Durations) -> Durations:
 def roll_up_intraday(bars: DataFrame, durations: Durations = DURATIONS) -> DataFrame:
     """Bars of every interval between a minute and a day, from the minute bars."""
     wider = wider_intraday(durations)
-    minutes = at_interval(bars).withColumn("targets", F.map_keys(duration_map(wider)))
-    return _roll_up_to_targets(minutes, wider)
+    minutes = _in_stretches(at_interval(bars), wider).repartition(*_STRETCH)
+    return _roll_up_to_targets(minutes.withColumn("targets", F.map_keys(duration_map(wider))), wider).drop("stretch")
 
 
-def _roll_up_to_targets(minutes: DataFrame, durations: Durations) -> DataFrame:
-    """Roll each minute bar into the intervals that its ``targets`` name.
+def _in_stretches(bars: DataFrame, durations: Durations) -> DataFrame:
+    """No bucket straddles a multiple of all the widths, so bars can be shuffled once by that stretch of time."""
+    return bars.withColumn("stretch", floor_time("start_ts", math.lcm(*durations.values())))
+
 
-    No bucket straddles a multiple of all the widths, so minutes are shuffled once by that stretch of time
-    and only then copied for each interval.
-    """
+def _roll_up_to_targets(minutes: DataFrame, durations: Durations) -> DataFrame:
+    """Roll each minute bar into the intervals that its ``targets`` name, within its stretch."""
     width = try_duration("bar_interval", durations)
-    stretches = minutes.withColumn("stretch", floor_time("start_ts", math.lcm(*durations.values())))
-    copies = stretches.repartition("symbol", "stretch").withColumn("bar_interval", F.explode("targets"))
-    buckets = copies.groupBy(*SERIES, "stretch", floor_time("start_ts", width).alias("bucket"))
-    rolled = buckets.agg(*combined_values())
-    return rolled.withColumns({"start_ts": F.col("bucket"), "end_ts": add_seconds("bucket", width)}).select(*BAR, "bars")
+    copies = minutes.withColumn("bar_interval", F.explode("targets"))
+    rolled = copies.groupBy(*SERIES, "stretch", floor_time("start_ts", width).alias("bucket")).agg(*combined_values())
+    timed = rolled.withColumns({"start_ts": F.col("bucket"), "end_ts": add_seconds("bucket", width)})
+    return timed.select(*BAR, "bars", "stretch")
 
 
 def roll_up_calendar(bars: DataFrame) -> DataFrame:
@@ -96,9 +97,9 @@ def roll_up_calendar(bars: DataFrame) -> DataFrame:
 def reconcile_rollups(bars: DataFrame, durations: Durations = DURATIONS) -> DataFrame:
     """Per stored intraday series, how many bars disagree with the same symbol's minute bars."""
     wider = wider_intraday(durations)
-    stored = bars.where(F.col("bar_interval").isin(list(wider)))
-    targets = stored.groupBy("symbol").agg(F.collect_set("bar_interval").alias("targets"))
-    derived = _roll_up_to_targets(at_interval(bars).join(targets, "symbol"), wider)
+    stored = _in_stretches(bars.where(F.col("bar_interval").isin(list(wider))), wider)
+    targets = stored.groupBy(*_STRETCH).agg(F.collect_set("bar_interval").alias("targets"))
+    derived = _roll_up_to_targets(_in_stretches(at_interval(bars), wider).join(targets, list(_STRETCH)), wider)
     compared = F.col("derived.bars").isNotNull()
     pairs = stored.alias("stored").join(derived.alias("derived"), list(BAR_KEY), "left")
     return pairs.groupBy(*SERIES).agg(

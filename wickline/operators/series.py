@@ -74,7 +74,7 @@ class Series:
 
     def among(self, wanted: DataFrame) -> Series:
         """Only the series that match a row of ``wanted``, whose columns are some of the keys."""
-        return self.map(lambda rows: rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+        return self.map(lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
 
     def windowed(self, step: WindowStep, before: int = 0, after: int = 0) -> Series:
         """Apply a step that adds window columns reading at most ``before`` earlier and ``after`` later rows.
@@ -103,6 +103,19 @@ class Series:
         long = None if marked.long is None else _rank_across_blocks(marked.long, self.keys)
         return replace(self, short=short, long=long).map(lambda rows: rows.drop("_item"))
 
+    def with_extremes(self, **values: str) -> Series:
+        """Add ``NAME_min`` and ``NAME_max``: the extremes of each named expression over the row's whole series."""
+        extremes = {f"{name}_{end}": (end, value) for name, value in values.items() for end in ("min", "max")}
+        in_series = [f"{end}({value}) OVER ({_window(self.keys)} {_ALL}) AS {name}" for name, (end, value) in extremes.items()]
+        short = self.short.selectExpr("*", *in_series)
+        if self.long is None:
+            return replace(self, short=short)
+        block, window = [*self.keys, BLOCK], _window(self.keys, BLOCK)
+        in_block = [F.expr(f"{end}({value}) AS {name}") for name, (end, value) in extremes.items()]
+        across = [f"{end}({name}) OVER ({window} {_ALL}) AS {name}" for name, (end, _) in extremes.items()]
+        summaries = self.long.groupBy(*block).agg(*in_block).selectExpr(*block, *across)
+        return replace(self, short=short, long=self.long.join(summaries, block, "left"))
+
     def only_ranked(self, counted: str) -> Series:
         """Keep the rows that :meth:`ranked` counted, so that later windows step from one of them to the next."""
         kept = self.map(lambda rows: rows.where(counted))

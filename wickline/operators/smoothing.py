@@ -69,8 +69,8 @@ def _smooth(rows: DataFrame, keys: Sequence[str], settings: Indicators) -> DataF
     """
     names = _state_columns(settings)
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in names), F.ArrowUDFType.SCALAR_ITER)
-    def running_averages(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def running_averages(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         state, last_place = None, 0
         for places, closes, saved in batches:
             places, closes = places.to_numpy(), closes.to_numpy(zero_copy_only=False)

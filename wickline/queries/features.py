@@ -16,6 +16,7 @@ from wickline.plans.feature_table import refresh_features
 from wickline.plans.ingest import update
 from wickline.queries import AS_OF, stored_history, workspace_with_store
 from wickline.schemas import LABELS, SERIES
+from wickline.session import meanwhile
 from wickline.settings import Indicators
 from wickline.sources.inputs import Inputs
 
@@ -74,8 +75,9 @@ def feature_frame_refresh(spark: SparkSession, folder: str, now: datetime = AS_O
     """The rows that a candle update adds to a saved feature table or gives new labels."""
     inputs = Inputs(spark, folder)
     workspace = workspace_with_store(inputs)
-    refresh_features(workspace, workspace.store.read())
-    update(workspace, inputs["symbol_catalog"], inputs["candle_payloads"], now)
+    before = workspace.store.read()
+    with meanwhile(spark, lambda: update(workspace, inputs["symbol_catalog"], inputs["candle_payloads"], now)):
+        refresh_features(workspace, before)
     changes = refresh_features(workspace, workspace.store.read())
     return changes.where(F.col("outcome").isin("inserted", "relabelled"))
 
@@ -93,7 +95,7 @@ def series_readiness(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_range_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each series has left the prices it was trained on, which makes its signals unreliable."""
-    return profiles.range_drift(trainable(trailing_features(stored_history(spark, folder)).rows()))
+    return profiles.range_drift(trailing_features(stored_history(spark, folder)))
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ FIT_ROWS = "spark.wickline.fitRows"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split a hot symbol's share of a join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object may repeat a key; the last value counts.
@@ -30,6 +33,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(options: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works on any other session."""
@@ -66,12 +71,30 @@ def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the cluster's shared checkpoint folder, removed when the application ends."""
-    return folders.make_temporary(spark, f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    """A new folder in the cluster's shared checkpoint folder.
+
+    It is removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
+    return folders.create(spark, _scope.get() or _shared_folder(spark), label, remove_at_exit=_scope.get() is None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's scratch data when it ends, so that a long-running application does not pile it up."""
+    with folders.temporary(spark, _shared_folder(spark), "scope") as path:
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space, so that reuse survives the loss of executors."""
+    """Compute ``rows`` once into shared scratch space, so that reuse survives the loss of executors.
+
+    This also helps the small side of a join. Spark then knows its true size, and can broadcast it if it is
+    small enough or else split hot keys, which it cannot do against an aggregate.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(path)

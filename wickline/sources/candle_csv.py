@@ -30,14 +30,14 @@ def lines_of_texts(files: DataFrame, durations: Durations | None = DURATIONS) ->
 
 
 def lines_of_folder(spark: SparkSession, folder: str, durations: Durations | None = DURATIONS) -> DataFrame:
-    """The same for files on disk, of any size. Without ``durations`` every interval name is taken."""
+    """The same for files on disk, of any size. Without ``durations`` any symbol and interval will do."""
     return read_lines(spark, folder, partial(_with_layout, durations=durations))
 
 
 def _with_layout(files: DataFrame, durations: Durations | None) -> DataFrame:
     """Add the series, the header's ``width``, the ``positions`` of the candle columns and any ``file_fault``."""
     symbol, interval = series_of_file("file_name")
-    fits = symbol != "" if durations is None else try_duration(interval, durations).isNotNull() & (symbol != "")
+    fits = interval != "" if durations is None else try_duration(interval, durations).isNotNull() & (symbol != "")
     header, wanted = F.col("header"), F.split(F.lit(HEADER), ",")
     names = F.split(header, ",")
     each_once = F.forall(wanted, lambda field: F.size(names) - F.size(F.array_remove(names, field)) == 1)

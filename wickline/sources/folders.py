@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -25,27 +26,28 @@ def literal(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that fit a wildcard pattern, in order; none if there is no such folder."""
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths under ``folder`` that fit a wildcard pattern, from last to first; none if there is no such folder."""
     file_system, location = _open(spark, f"{literal(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or ()))
 
 
-def make_temporary(spark: SparkSession, path: str) -> str:
-    """Create a folder that did not exist, and have it removed when the application ends."""
+def create(spark: SparkSession, parent: str, label: str, remove_at_exit: bool = False) -> str:
+    """Create a folder with a new, unique name in ``parent``."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
     file_system, location = _open(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if remove_at_exit:
+        file_system.deleteOnExit(location)
     return path
 
 
 @contextmanager
-def temporary(spark: SparkSession, path: str) -> Iterator[str]:
-    """Create a folder that did not exist, and remove it again at the end of the block."""
-    file_system, location = _open(spark, make_temporary(spark, path))
+def temporary(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """:func:`create` a folder, and remove it again at the end of the block."""
+    path = create(spark, parent, label)
     try:
         yield path
     finally:
+        file_system, location = _open(spark, path)
         file_system.delete(location, True)

@@ -24,12 +24,11 @@ class _Commit(NamedTuple):
     path: str
     number: int
     kind: str
-    batch: int | None
 
     @classmethod
     def at(cls, path: str) -> _Commit:
-        number, kind, *batch = path.rpartition("/")[2].split("-")
-        return cls(path, int(number), kind, int(batch[0]) if batch else None)
+        number, kind = path.rpartition("/")[2].split("-")[:2]
+        return cls(path, int(number), kind)
 
 
 @dataclass
@@ -73,15 +72,15 @@ class Table:
         return self.replace(self.read())
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return any(self._commits())
 
     def has_batch(self, batch: int) -> bool:
-        return any(commit.batch == batch for commit in self._commits())
+        return any(self._commits(f"*-{batch}"))
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for the owner's retention policy to remove."""
         live = self._live_commits()
-        return [commit.path for commit in self._started() if live and commit.number < live[0].number]
+        return [commit.path for commit in self._commits(marker="") if live and commit.number < live[0].number]
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
@@ -105,10 +104,10 @@ class Table:
             self.schema = rows.schema
         else:
             rows = rows.to(StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema.toNullable())
-        done = [] if batch is None else [commit for commit in self._commits() if commit.batch == batch]
+        done = [] if batch is None else list(self._commits(f"*-{batch}"))
         if done:
             return self._scan(done)
-        number = max((commit.number for commit in self._started()), default=0) + 1
+        number = next((started.number for started in self._commits(marker="")), 0) + 1
         path = f"{self.path}/{number:0{_DIGITS}d}-{kind}" + ("" if batch is None else f"-{batch}")
         ordered = rows.sortWithinPartitions(*self.key) if self.key else rows
         ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
@@ -122,14 +121,16 @@ class Table:
         folder = F.substring_index("_metadata.file_path", "/", -2)
         return self._scan(commits).withColumn("_commit", F.substring(folder, 1, _DIGITS).cast("bigint"))
 
-    def _started(self, marker: str = "") -> list[_Commit]:
-        paths = folders.matching(self.spark, self.path, f"{'[0-9]' * _DIGITS}-*{marker}")
-        return [_Commit.at(path.removesuffix(marker)) for path in paths]
-
-    def _commits(self) -> list[_Commit]:
-        return self._started("/_SUCCESS")
+    def _commits(self, pattern: str = "*", marker: str = "/_SUCCESS") -> Iterator[_Commit]:
+        """The finished writes, newest first; without a ``marker``, also those that were only started."""
+        paths = folders.matching(self.spark, self.path, f"{'[0-9]' * _DIGITS}-{pattern}{marker}")
+        return (_Commit.at(path.removesuffix(marker)) for path in paths)
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        first = max((index for index, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[first:]
+        """The last replacement and the changes since, oldest first."""
+        live = []
+        for commit in self._commits():
+            live.append(commit)
+            if commit.kind == "replace":
+                break
+        return live[::-1]

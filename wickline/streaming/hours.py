@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.times import HOUR
+from wickline.functions.times import HOUR, floor_time
 from wickline.operators.arrival import in_order_rows
 from wickline.operators.bars import current_bars, is_timed, with_finite_values
 from wickline.operators.rollups import at_interval, closing_hour, roll_up_hours
@@ -66,22 +66,22 @@ def emit_closed_hours(workspace: Workspace, candles: DataFrame, every: str | Non
     """Append each hour once, when its symbol has a candle in a later hour. Repeats and late candles are dropped.
 
     Symbols stop trading at different times, so each has its own progress rather than a common watermark.
-    The state is the candles of each symbol's open hour.
+    The state is the candles of each symbol's open hour, with their latest end as ``mark``.
     """
-    open_hours = workspace.table("open_hours", INPUT_TABLES["candles"])
+    open_hours = workspace.table("open_hours", f"{INPUT_TABLES['candles']}, mark timestamp")
 
     def step(rows: DataFrame, batch: int) -> None:
         if open_hours.has_batch(batch):
             return
         waiting = open_hours.read()
-        marks = waiting.groupBy("symbol").agg(F.max("end_ts").alias("mark"))
-        ahead = rows.join(marks, "symbol", "left").where(F.col("mark").isNull() | (F.col("end_ts") > F.col("mark")))
-        accepted = with_finite_values(in_order_rows(ahead.drop("mark"), ["symbol"], "end_ts"))
-        minutes = materialize(accepted.unionByName(waiting))
-
-        latest = minutes.groupBy("symbol").agg(F.max(closing_hour()).alias("open_hour"))
-        dated, closed = minutes.join(latest, "symbol"), closing_hour() < F.col("open_hour")
-        closed_hours_table(workspace).append(roll_up_hours(dated.where(closed)), batch)
-        open_hours.replace(dated.where(~closed), batch)
+        marks = waiting.where("end_ts = mark").select("symbol", "mark")
+        ahead = rows.join(marks, "symbol", "left").where("mark IS NULL OR end_ts > mark").drop("mark")
+        accepted = with_finite_values(in_order_rows(ahead, ["symbol"], "end_ts"))
+        minutes = materialize(accepted.unionByName(waiting.drop("mark")))
+
+        marked = minutes.join(materialize(minutes.groupBy("symbol").agg(F.max("end_ts").alias("mark"))), "symbol")
+        closed = F.col("end_ts") < floor_time("mark", HOUR)
+        closed_hours_table(workspace).append(roll_up_hours(marked.where(closed)), batch)
+        open_hours.replace(marked.where(~closed), batch)
 
     return start(workspace, "closed_hours", at_interval(candles).where(is_timed()), step, every)
