@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,7 +44,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
         left, right = actual[name], expected[name]
         if pa.types.is_floating(left.type):
             assert left.is_null().equals(right.is_null()), f"{name} is null in other rows"
-            pd.testing.assert_series_equal(left.to_pandas(), right.to_pandas(), rtol=tolerance, atol=tolerance, obj=name)
+            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=tolerance, atol=tolerance, err_msg=name)
         else:
             different = [] if left.equals(right) else [pair for pair in zip(left, right) if pair[0] != pair[1]]
             assert not different, f"{name} differs in {len(different)} rows, first {different[0]}"

@@ -46,7 +46,9 @@ def bar(symbol: str, start: datetime, close: float | None, interval: str = "OneM
     return {"symbol": symbol, "bar_interval": interval, **times, **values, "volume": 100, "vwap": price} | changes
 
 
-def wave(symbol: str, count: int, interval: str = "OneMinute", step: timedelta = MINUTE, start: datetime = START) -> list:
+def wave(
+    symbol: str, count: int, interval: str = "OneMinute", step: timedelta = MINUTE, start: datetime = START
+) -> list[dict]:
     """Bars whose price swings regularly with a little noise, so that a model has something to learn."""
     noise = random.Random(symbol)
     closes = (round(50 + 8 * math.sin(index / 4) + noise.gauss(0, 0.3), 2) for index in range(count))

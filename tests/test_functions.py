@@ -19,7 +19,7 @@ def apply(spark):
 
 
 def test_only_iso_text_with_an_offset_is_an_instant(apply):
-    same = ["2024-03-11T09:30:00.000000-04:00", "2024-03-11T13:30:00Z", "2024-03-11T19:00+05:30", "2024-03-11T14:30:00+01"]
+    same = [f"2024-03-11T{time}" for time in ("09:30:00.000000-04:00", "13:30:00Z", "19:00+05:30", "14:30:00+01")]
     others = ["2024-03-11T13:30:00", "2024-03-11 13:30:00Z", "2024-02-30T00:00:00Z", "2024-03-11T13:30:00Z\n", "", None]
     assert apply(times.parse_instant, same + others) == [datetime(2024, 3, 11, 13, 30, tzinfo=UTC)] * 4 + [None] * 6
 
@@ -42,7 +42,8 @@ def test_a_time_without_a_zone_is_refused():
 
 def test_a_lookback_stops_at_1900(apply):
     end = times.instant(datetime(2024, 1, 3, tzinfo=UTC))
-    starts = apply(lambda name: intervals.lookback_start(end, intervals.try_duration(name), 2880), ["OneMinute", "OneYear"])
+    names = ["OneMinute", "OneYear"]
+    starts = apply(lambda name: intervals.lookback_start(end, intervals.try_duration(name), 2880), names)
     assert starts == [datetime(2024, 1, 1, tzinfo=UTC), intervals.EARLIEST_REQUEST]
 
 
@@ -73,4 +74,5 @@ def test_file_names_survive_escaping(apply):
 def test_an_alert_is_json_that_names_its_margin(apply):
     (payload,) = apply(lambda symbol: text.alert_payload(symbol, 250), ['A"%s'])
     description = 'The actual low value is less than 97.5% of the predicted value for A"%s.'
-    assert json.loads(payload) == {"embeds": [{"title": 'Alert for A"%s', "description": description, "color": 0xFF0000}]}
+    embed = {"title": 'Alert for A"%s', "description": description, "color": 0xFF0000}
+    assert json.loads(payload) == {"embeds": [embed]}

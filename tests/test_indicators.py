@@ -20,7 +20,13 @@ from wickline.settings import Indicators
 
 NAN = np.nan
 SHORT_SPANS = Indicators(
-    sma_spans=(2, 3), ema_spans=(3, 4), bollinger_span=3, rsi_span=3, macd_fast_span=3, macd_slow_span=7, macd_signal_span=3
+    sma_spans=(2, 3),
+    ema_spans=(3, 4),
+    bollinger_span=3,
+    rsi_span=3,
+    macd_fast_span=3,
+    macd_slow_span=7,
+    macd_signal_span=3,
 )
 
 
@@ -36,7 +42,8 @@ def closing_at(symbol: str, closes: list) -> list[dict]:
 @pytest.mark.parametrize("block_rows", [1000, 1])
 def test_values_worked_out_by_hand(candles, configure, block_rows):
     configure(BLOCK_ROWS, block_rows)
-    closes = {"mixed": [10, 11, 12, 11, 13], "gap": [10, None, 20], "up": [1, 2, 3, 4], "down": [4, 3, 2, 1], "flat": [0.1] * 4}
+    closes = {"mixed": [10, 11, 12, 11, 13], "gap": [10, None, 20]}
+    closes |= {"up": [1, 2, 3, 4], "down": [4, 3, 2, 1], "flat": [0.1] * 4}
     series = series_of_candles(candles([row for item in closes.items() for row in closing_at(*item)]))
     series = smoothing.with_smoothed_indicators(with_trailing_indicators(series, SHORT_SPANS), SHORT_SPANS)
     result = to_pandas(series.rows()).set_index("symbol")
@@ -139,13 +146,15 @@ def test_hours_are_cut_by_the_end_and_skip_missing_values(candles):
     rows = [ending(29), ending(30, open_px=None, vwap=10.0, volume=1), ending(31, open_px=3.0, vwap=20.0, volume=9)]
     hours = to_pandas(roll_up_hours(candles([*rows, ending(151, volume=None), ending(211, vwap=None)])))
     assert hours.ts.dt.hour.tolist() == [14, 15, 17]
-    assert hours[["bars", "open_px", "vwap", "volume"]].values.tolist() == [[1, 5, 5, 100], [2, 3, 15, 10], [1, 5, 5, 0]]
+    values = hours[["bars", "open_px", "vwap", "volume"]].values.tolist()
+    assert values == [[1, 5, 5, 100], [2, 3, 15, 10], [1, 5, 5, 0]]
 
 
 def test_flags_are_strict_and_only_a_latest_buy_alerts(spark):
     actual = [("A", 1, 102.0, 98.0), ("A", 2, 101.0, 99.0), ("B", 2, 102.0, 100.0), ("C", 2, 100.0, 98.9)]
     rows = spark.createDataFrame(actual, ["symbol", "row_no", "next_high", "next_low"])
     flagged = with_flags(rows.selectExpr("*", "100D AS pred_high", "100D AS pred_low", "3 AS series_rows"))
-    assert to_pandas(flagged)[["sell", "buy"]].values.tolist() == [[True, True], [False, False], [True, False], [False, True]]
+    flags = to_pandas(flagged)[["sell", "buy"]].values.tolist()
+    assert flags == [[True, True], [False, False], [True, False], [False, True]]
     checks = to_pandas(latest_checks(flagged))
     assert checks.alert.tolist() == checks.payload.notna().tolist() == [False, False, True]

@@ -74,7 +74,8 @@ def test_a_fold_is_tested_with_a_model_of_the_right_rows(rows, hot, validate, fi
     assert all(own.tolist() == folds for _, own in report.groupby([*SERIES, "target"]).fold)
     tested, used = hot[hot.fold == 3], hot[hot.split == "train"].query(fitted_on)
     row = report.set_index([*SERIES, "target", "fold"]).loc[(*HOT, "next_high", 3)]
-    assert (row.fit_rows, row.test_rows, row.test_from, row.test_to) == (len(used), len(tested), *tested.ts.iloc[[0, -1]])
+    assert (row.fit_rows, row.test_rows) == (len(used), len(tested))
+    assert (row.test_from, row.test_to) == (tested.ts.min(), tested.ts.max())
     assert row.mae == pytest.approx(high_errors(high_model(rows, fitted_on), tested).mean())
     assert row.mean_mae == pytest.approx((tested.next_high - used.next_high.mean()).abs().mean())
 
@@ -85,7 +86,8 @@ def test_evaluation_combines_holdout_and_fold_errors(rows, hot):
     folds = to_pandas(validation.cross_validate(rows, STRATEGY)).groupby(key).mae.mean()
     np.testing.assert_allclose(report.avg_mae_cv, folds)
     row, errors = report.loc[(*HOT, "next_high")], high_errors(high_model(rows, "true"), holdout)
-    assert (row.holdout_rows, row.mae, row.rmse) == pytest.approx((len(holdout), errors.mean(), (errors**2).mean() ** 0.5))
+    assert row.holdout_rows == len(holdout)
+    assert (row.mae, row.rmse) == pytest.approx((errors.mean(), (errors**2).mean() ** 0.5))
     assert row.baseline_mae == pytest.approx((holdout.next_high - holdout.high_px).abs().mean())
     assert row.mae < row.baseline_mae < row.mean_mae
 
@@ -102,7 +104,7 @@ def test_error_curves_run_from_the_mean_to_the_whole_model(rows, models):
 
 
 def test_a_refresh_refits_exactly_the_series_whose_training_rows_changed(spark, workspace):
-    def refresh(**series: list[dict]) -> pd.DataFrame:
+    def refresh(**series: list[dict]) -> dict[str, str]:
         candles = spark.createDataFrame(to_arrow("candles", numbered(sum(series.values(), []))))
         refreshed = model_table.refresh_models(workspace, series_of_candles(candles), STRATEGY)
         fresh = bands.fit_band_models(bands.model_input(series_of_candles(candles)), SERIES, STRATEGY)

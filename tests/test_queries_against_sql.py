@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import importlib
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -10,25 +12,37 @@ from tests.compare import assert_same, run_sql
 from wickline.session import BLOCK_ROWS
 
 
-def _cases() -> list:
-    cases = []
+def _queries_with_sql() -> Iterator[tuple[str, tuple[Callable, str]]]:
     for area in ("universe", "ingest", "history", "features", "baselines", "streams"):
         queries, statements = (vars(importlib.import_module(f"wickline.queries.{area}{end}")) for end in ("", "_sql"))
         for name, query in queries.items():
             if callable(query) and name.upper() in statements:
-                cases.append(pytest.param(query, statements[name.upper()], id=name))
-    return cases
+                yield name, (query, statements[name.upper()])
 
 
-@pytest.mark.parametrize(("query", "statement"), _cases())
-def test_on_sample_tables(spark, data_dir, query, statement):
-    folder = str(data_dir / "sf0.01")
-    assert_same(query(spark, folder), run_sql(statement, folder))
+CASES = dict(_queries_with_sql())
 
 
-@pytest.mark.parametrize(("query", "statement"), _cases())
-def test_on_odd_rows_with_long_series_cut_into_blocks(spark, odd, configure, query, statement):
-    configure(BLOCK_ROWS, 210)
-    expected = run_sql(statement, odd.folder)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd) -> Iterator[dict[tuple[str, str], Future]]:
+    """Both results of every selected case. One small query leaves most cores idle, so several run at a time."""
+    in_blocks = spark.newSession()
+    in_blocks.conf.set(BLOCK_ROWS, "210")
+    setups = {"sample": (spark, str(data_dir / "sf0.01")), "odd_rows_in_small_blocks": (in_blocks, odd.folder)}
+
+    def run(tables: str, name: str) -> tuple:
+        (session, folder), (query, statement) = setups[tables], CASES[name]
+        return query(session, folder).toArrow(), run_sql(statement, folder)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("tables", ["sample", "odd_rows_in_small_blocks"])
+def test_query_equals_its_sql(results, tables, name):
+    actual, expected = results[tables, name].result()
     assert expected.num_rows
-    assert_same(query(spark, odd.folder), expected)
+    assert_same(actual, expected)

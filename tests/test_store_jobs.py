@@ -46,7 +46,8 @@ def test_a_stopped_update_loses_nothing_and_a_repeated_one_adds_nothing(odd, loa
 
 def test_a_backfill_skips_series_with_any_row_and_those_it_has_loaded(odd, loaded):
     def backfill():
-        return ingest.backfill(loaded, odd["symbol_catalog"], odd["candle_payloads"], choose_intervals(["OneMinute"]), AS_OF)
+        minutes = choose_intervals(["OneMinute"])
+        return ingest.backfill(loaded, odd["symbol_catalog"], odd["candle_payloads"], minutes, AS_OF)
 
     assert dict(backfill().groupBy("symbol").count().collect()) == {"NEW": 260}
     assert backfill().isEmpty()
@@ -102,9 +103,9 @@ def test_the_feature_table_follows_growth_corrections_and_removals(odd, workspac
         assert_same(feature_table.read_features(workspace), rebuilt)
         return set(map(tuple, changes.select("symbol", "outcome").distinct().collect()))
 
-    bars, start = current_bars(odd["candles"]), F.col("start_ts")
-    refresh(bars.where((start < instant(START + 470 * MINUTE)) | (F.col("symbol") != "HOT")))
+    bars, start, others = current_bars(odd["candles"]), F.col("start_ts"), F.col("symbol") != "HOT"
+    refresh(bars.where((start < instant(START + 470 * MINUTE)) | others))
     assert refresh(bars) == {("HOT", "inserted"), ("HOT", "relabelled")}
-    corrected = bars.where((start != instant(START + 650 * MINUTE)) | (F.col("symbol") != "HOT")).where("symbol <> 'DAY'")
+    corrected = bars.where((start != instant(START + 650 * MINUTE)) | others).where("symbol <> 'DAY'")
     assert refresh(corrected) == {("HOT", "removed"), ("HOT", "relabelled"), ("HOT", "revised"), ("DAY", "removed")}
     assert refresh(corrected) == set()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -71,7 +72,8 @@ def test_ingest_keeps_the_newest_fetch_whenever_it_lands(odd, workspace, run_in_
 
     ingest.load_history(workspace, odd["candles"])
     run_in_batches("candle_payloads", odd_tables.candle_payloads(), (1, 20), start, fail_before="store")
-    assert_same(workspace.store.read().select(*BAR, "payload_id"), run_sql(streams_sql.STREAM_CANDLE_INGEST, odd.folder))
+    stored = workspace.store.read().select(*BAR, "payload_id")
+    assert_same(stored, run_sql(streams_sql.STREAM_CANDLE_INGEST, odd.folder))
     assert workspace.rejected("ingest").read().where("reason = 'malformed'").count() == 8
 
 
@@ -88,7 +90,7 @@ def test_live_hours_equal_the_batch_rollup_in_any_order_of_arrival(odd, workspac
     rows = odd_tables.candles()
     if shuffled:
         random.Random(0).shuffle(rows)
-    run_in_batches("candles", rows, CANDLE_CUTS[1:], lambda candles: hours.maintain_live_hours(workspace, candles), "minutes")
+    run_in_batches("candles", rows, CANDLE_CUTS[1:], partial(hours.maintain_live_hours, workspace), "live_minutes")
     assert_same(hours.read_live_hours(workspace), run_sql(streams_sql.STREAM_HOURLY_BARS, odd.folder))
 
 
@@ -118,7 +120,8 @@ def test_band_checks_equal_scoring_in_a_batch(odd, workspace, run_in_batches):
 
     accepted = materialize(in_order_rows(odd["candles"].where(is_timed()), SERIES, "start_ts"))
     rows = materialize(pack_features(feature_rows(series_of_candles(accepted))))
-    unseen = rows.join(models.select(*SERIES, "train_to").distinct(), list(SERIES)).where("train_to < ts AND ts < target_ts")
+    trained = models.select(*SERIES, "train_to").distinct()
+    unseen = rows.join(trained, list(SERIES)).where("train_to < ts AND ts < target_ts")
     expected = materialize(with_flags(score(unseen, models, SERIES)).select(*SERIES, *BAND))
     assert_same(features.band_table(workspace).read(), expected, tolerance=0)
     assert not expected.where("buy").isEmpty()
@@ -133,7 +136,8 @@ def test_the_alert_loop_ends_where_the_batch_job_does_and_alerts_once_per_hour(s
 
     ingest.load_history(workspace, odd["candles"])
     run_in_batches("candle_payloads", odd_tables.candle_payloads(), (10,), start, fail_before="rejected/hourly_bands")
-    in_batch = predict.raise_hourly_alerts(Workspace.temporary(spark), hourly_series_of_bars(workspace.store.read()), always)
+    stored_hours = hourly_series_of_bars(workspace.store.read())
+    in_batch = predict.raise_hourly_alerts(Workspace.temporary(spark), stored_hours, always)
     assert_same(predict.read_hourly_checks(workspace, always), in_batch)
     alerts = predict.alert_table(workspace).read().collect()
     assert len(alerts) == len({alert.target_ts for alert in alerts}) == 2

@@ -85,9 +85,10 @@ def test_histograms_count_exactly_over_several_slabs(stride):
 
 def test_a_model_does_not_depend_on_those_it_is_bundled_with():
     random = np.random.default_rng(0)
-    bins, residual = random.integers(256, size=(5, 900), dtype=np.uint8), random.integers(-9999, 9999, 900).astype(float)
-    together = boost(BinnedRows(bins, np.repeat([0, 1, 2], 300), residual), 3, 5, Boosting(trees=30))[1]
-    (alone,) = boost(BinnedRows(bins[:, 300:600].copy(), np.zeros(300, int), residual[300:600]), 1, 5, Boosting(trees=30))
+    bins, settings = random.integers(256, size=(5, 900), dtype=np.uint8), Boosting(trees=30)
+    residual = random.integers(-9999, 9999, 900).astype(float)
+    together = boost(BinnedRows(bins, np.repeat([0, 1, 2], 300), residual), 3, 5, settings)[1]
+    (alone,) = boost(BinnedRows(bins[:, 300:600].copy(), np.zeros(300, int), residual[300:600]), 1, 5, settings)
     assert all(map(np.array_equal, together, alone))
 
 
@@ -98,7 +99,8 @@ def test_on_unseen_rows_the_default_cuts_do_as_well_as_all_cuts(examples):
         model = Model.from_bytes(fitted(examples(only=(features, labels)), settings)["only"]["model"])
         return np.abs(model.predict(unseen) - truth).mean()
 
-    assert error(Boosting()) <= error(Boosting(first_cuts=255, later_cuts=255)) < np.abs(truth - labels.mean()).mean() / 7
+    every_cut = Boosting(first_cuts=255, later_cuts=255)
+    assert error(Boosting()) <= error(every_cut) < np.abs(truth - labels.mean()).mean() / 7
 
 
 def test_the_training_error_never_rises_and_gains_go_to_telling_features(examples):

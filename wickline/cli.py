@@ -38,6 +38,13 @@ QUERIES = {
 
 _OPTIONS = {
     "--workspace": {"required": True, "help": "the folder in which jobs keep their tables"},
+    "--location": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "PATH"),
+        "help": "keep one table, such as store, catalog, report or alerts, outside the workspace",
+    },
     "--inputs": {"required": True, "help": "the folder of input tables"},
     "--folder": {"required": True, "help": "the folder of files to read or write"},
     "--now": {"type": datetime.fromisoformat, "help": "the current time with an offset; the clock's by default"},
@@ -301,8 +308,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         if "--workspace" in options:
-            elsewhere = "keep one table, such as store, catalog, report or alerts, outside the workspace"
-            command.add_argument("--location", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help=elsewhere)
+            command.add_argument("--location", **_OPTIONS["--location"])
     return parser
 
 

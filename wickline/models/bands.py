@@ -57,7 +57,9 @@ def fit_band_models(rows: DataFrame, keys: Sequence[str], strategy: Strategy = S
     return fit_models(per_target(rows.where(in_split(TRAIN))), [*keys, "target"], strategy.boosting)
 
 
-def holdout_bands(rows: DataFrame, models: DataFrame, keys: Sequence[str], strategy: Strategy = Strategy()) -> DataFrame:
+def holdout_bands(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], strategy: Strategy = Strategy()
+) -> DataFrame:
     """The holdout rows with their predicted band and flags. Nothing keeps the two predictions from crossing."""
     return with_flags(score(rows.where(in_split(HOLDOUT)), models, keys), strategy.margin_bp)
 

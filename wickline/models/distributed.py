@@ -45,9 +45,10 @@ def fit_across_cluster(examples: DataFrame, keys: list[str], schema: StructType,
     summaries = _summarize(examples, keys).orderBy("train_rows", *keys).toLocalIterator()
     for precision, alike in groupby(summaries, _precision):
         for wave in batched(alike, WAVE_MODELS):
-            records = pa.Table.from_pylist(_fit_wave(examples, keys, wave, precision, settings), to_arrow_schema(schema))
-            spark.createDataFrame(records, schema).write.mode("append").parquet(finished)
-    return spark.read.schema(schema).parquet(finished)
+            records = _fit_wave(examples, keys, wave, precision, settings)
+            models = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+            models.write.mode("append").parquet(finished)
+    return spark.read.schema(schema).parquet(folders.literal(finished))
 
 
 def _precision(summary: Row) -> type:
@@ -241,6 +242,7 @@ class _ClusterRows:
         with self._held.pop_all():
             folder = self._held.enter_context(folders.temporary(self._spark, self._folder, f"tree-{self._trees}"))
             blocks.write.mode("append").parquet(folder)
-            self._blocks = self._spark.read.schema(_BLOCK_DDL).parquet(folder).coalesce(self._tasks).persist()
+            saved = self._spark.read.schema(_BLOCK_DDL).parquet(folders.literal(folder))
+            self._blocks = saved.coalesce(self._tasks).persist()
             self._held.callback(self._blocks.unpersist)
             self._steps: list[Callable] = []

@@ -24,9 +24,9 @@ from wickline.settings import Boosting
 
 # Effort is measured in rows. Searching a model's splits costs about as much as this many of them.
 _MODEL_EFFORT = 400
+_LEAST_TASK_EFFORT = 4_000
 _TASK_EFFORT = 30_000
 _BUNDLE_EFFORT = 60_000
-_HEAVY_EFFORT = 8_000
 
 
 def fit_models(examples: DataFrame, keys: Sequence[str], settings: Boosting = Boosting()) -> DataFrame:
@@ -58,12 +58,13 @@ def _measure(sizes: DataFrame, keys: list[str], limit: int, count: int) -> tuple
     top = groups.orderBy(F.desc("effort"), "hash").take(count + 1)
     if not top:
         return 0, 0, []
-    return top[0].effort, top[0].largest, [group.hash for group in top[1:] if group.effort >= _HEAVY_EFFORT]
+    heavy = max(_LEAST_TASK_EFFORT, top[0].effort / (4 * count))
+    return top[0].effort, top[0].largest, [group.hash for group in top[1:] if group.effort >= heavy]
 
 
 def _spread(examples: DataFrame, keys: list[str], total_effort: int, heavy: list[int]) -> DataFrame:
     """Partition by effort, which bytes understate. The heaviest groups get tasks of their own, and start first."""
-    shared = task_count(examples.sparkSession, total_effort, least=_HEAVY_EFFORT // 2, usual=_TASK_EFFORT)
+    shared = task_count(examples.sparkSession, total_effort, least=_LEAST_TASK_EFFORT, usual=_TASK_EFFORT)
     group = F.xxhash64(*keys)
     own = F.array_position(F.lit(heavy).cast("array<bigint>"), group)
     task = F.when(own > 0, own - 1).otherwise(len(heavy) + F.pmod(group, F.lit(shared)))

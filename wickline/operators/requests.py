@@ -38,7 +38,8 @@ def plan_backfill(
     wanted = catalog_symbols(catalog).withColumn("bar_interval", intervals)
     missing = wanted.join(stored.select(*SERIES).distinct(), list(SERIES), "left_anti")
     start = lookback_start(instant(now), try_duration("bar_interval", durations), bars)
-    return _with_range_texts(missing.withColumns({"range_start": start, "range_end": instant(now)}), "UTC", micros=False)
+    ranges = missing.withColumns({"range_start": start, "range_end": instant(now)})
+    return _with_range_texts(ranges, "UTC", micros=False)
 
 
 def plan_update(bars: DataFrame, catalog: DataFrame, now: datetime) -> DataFrame:

@@ -106,13 +106,13 @@ class Series:
     def with_extremes(self, **values: str) -> Series:
         """Add ``NAME_min`` and ``NAME_max``: the extremes of each named expression over the row's whole series."""
         extremes = {f"{name}_{end}": (end, value) for name, value in values.items() for end in ("min", "max")}
-        in_series = [f"{end}({value}) OVER ({_window(self.keys)} {_ALL}) AS {name}" for name, (end, value) in extremes.items()]
-        short = self.short.selectExpr("*", *in_series)
+        over = f"OVER ({_window(self.keys)} {_ALL})"
+        short = self.short.selectExpr("*", *[f"{end}({of}) {over} AS {name}" for name, (end, of) in extremes.items()])
         if self.long is None:
             return replace(self, short=short)
-        block, window = [*self.keys, BLOCK], _window(self.keys, BLOCK)
-        in_block = [F.expr(f"{end}({value}) AS {name}") for name, (end, value) in extremes.items()]
-        across = [f"{end}({name}) OVER ({window} {_ALL}) AS {name}" for name, (end, _) in extremes.items()]
+        block, over = [*self.keys, BLOCK], f"OVER ({_window(self.keys, BLOCK)} {_ALL})"
+        in_block = [F.expr(f"{end}({of}) AS {name}") for name, (end, of) in extremes.items()]
+        across = [f"{end}({name}) {over} AS {name}" for name, (end, _) in extremes.items()]
         summaries = self.long.groupBy(*block).agg(*in_block).selectExpr(*block, *across)
         return replace(self, short=short, long=self.long.join(summaries, block, "left"))
 

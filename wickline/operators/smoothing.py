@@ -85,7 +85,8 @@ def _smooth(rows: DataFrame, keys: Sequence[str], settings: Indicators) -> DataF
             yield pa.StructArray.from_arrays([pa.array(own, from_pandas=True) for own in np.hstack(stretches)], names)
 
     # The start travels as text, because Spark is slow to pass a mostly null array column to Arrow.
-    states = running_averages.asNondeterministic()("_place", "close_px", F.expr(f"if(_place = 1, to_json({START}), NULL)"))
+    start = F.expr(f"if(_place = 1, to_json({START}), NULL)")
+    states = running_averages.asNondeterministic()("_place", "close_px", start)
     placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("ts")))
     smoothed = placed.withColumn("_state", states).selectExpr(f"* EXCEPT (_place, _state, {START})", "_state.*")
     return smoothed.selectExpr("*", "macd_fast - macd_slow AS macd", "macd_fast - macd_slow - macd_signal AS macd_hist")

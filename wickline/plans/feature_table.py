@@ -36,23 +36,30 @@ def refresh_features(workspace: Workspace, bars: DataFrame, settings: Indicators
     keys, table = list(SERIES), _table(workspace, settings)
     states = workspace.table("feature_state", f"{state_ddl(settings)}, checksum bigint")
     saved, bars = states.read(), on_start_axis(bars)
+    progress = materialize(_progress(bars, saved, settings))
+    intact = progress.where("last_ts IS NOT NULL").drop("checksum")
 
-    digest, seen = row_digest(["ts", *VALUES]), F.col("ts") <= F.col("last_ts")
-    progress = bars.join(saved.select(*keys, "last_ts", "checksum"), keys, "left").groupBy(*keys, "last_ts", "checksum")
-    progress = progress.agg(F.bit_xor(F.when(seen, digest)).alias("seen"), F.bit_xor(digest).alias("whole"))
-    resume_after = F.when(F.col("seen") == F.col("checksum"), F.col("last_ts")).alias("last_ts")
-    progress = materialize(progress.select(*keys, resume_after, F.col("whole").alias("checksum")))
-    intact = progress.where(F.col("last_ts").isNotNull()).select(*keys, "last_ts")
-
-    unseen = bars.join(intact, keys, "left").where(F.col("last_ts").isNull() | ~seen).drop("last_ts")
-    continued = Continuation.of(unseen, saved.join(intact, keys, "left_semi"), settings)
+    unseen = bars.join(intact, keys, "left").where("last_ts IS NULL OR ts > last_ts").drop("last_ts")
+    continued = Continuation.of(unseen, saved.drop("checksum").join(intact, keys, "left_semi"), settings)
     outdated = read_features(workspace, settings).join(intact, keys, "left_anti")
     relabelled = continued.relabelled().withColumn("outcome", F.lit("relabelled"))
+
+    # The state goes last: after a stop between the two writes, the same rows are simply written again.
     changes = table.upsert(_differences(outdated, continued.added()).unionByName(relabelled))
     states.replace(continued.state().join(progress.drop("last_ts"), keys))
     return changes
 
 
+def _progress(bars: DataFrame, saved: DataFrame, settings: Indicators) -> DataFrame:
+    """Per series: the ``checksum`` of all its bars, and the saved ``last_ts`` if the bars up to it are unchanged."""
+    digests = bars.select(*SERIES, "ts", F.xxhash64(row_digest(["ts", *VALUES]), F.lit(repr(settings))).alias("digest"))
+    marked = digests.join(saved.selectExpr(*SERIES, "last_ts", "checksum AS expected"), list(SERIES), "left")
+    return marked.groupBy(*SERIES).agg(
+        F.expr("if(bit_xor(digest) FILTER (WHERE ts <= last_ts) = max(expected), max(last_ts), NULL) AS last_ts"),
+        F.expr("bit_xor(digest) AS checksum"),
+    )
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     values = [column for column in new.columns if column not in _KEY]
     sides = [rows.select(*_KEY, F.struct(*values).alias(name)) for name, rows in (("old", old), ("new", new))]
@@ -62,4 +69,5 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(~F.col("old.target_ts").eqNullSafe(F.col("new.target_ts")), "relabelled")
         .when(F.col("old") != F.col("new"), "revised")
     )
-    return sides[0].join(sides[1], _KEY, "full").select(*_KEY, "new.*", outcome.alias("outcome")).dropna(subset="outcome")
+    pairs = sides[0].join(sides[1], _KEY, "full")
+    return pairs.select(*_KEY, "new.*", outcome.alias("outcome")).where("outcome IS NOT NULL")

@@ -55,12 +55,18 @@ def _bands(series: Series, strategy: Strategy) -> tuple[DataFrame, DataFrame]:
 
 def _skipped(expected: DataFrame, rows: DataFrame, reported: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``expected`` series without a reported row: ``too_short`` to be among ``rows``, or else ``failed``."""
-    stages = [frame.select(*keys, F.lit(stage).alias("stage")) for stage, frame in enumerate((expected, rows, reported))]
-    reached = stages[0].union(stages[1]).union(stages[2]).groupBy(*keys).agg(F.max("stage").alias("stage"))
-    return reached.select(*keys, F.get(F.lit(["too_short", "failed"]), "stage").alias("reason")).dropna(subset="reason")
 
+    def at(stage: int, frame: DataFrame) -> DataFrame:
+        return frame.selectExpr(*keys, f"{stage} AS stage")
 
-def report_bands(workspace: Workspace, series: Series, catalog: DataFrame, strategy: Strategy = Strategy()) -> DataFrame:
+    reached = at(0, expected).union(at(1, rows)).union(at(2, reported)).groupBy(*keys)
+    reasons = reached.agg(F.expr("CASE max(stage) WHEN 0 THEN 'too_short' WHEN 1 THEN 'failed' END AS reason"))
+    return reasons.where("reason IS NOT NULL")
+
+
+def report_bands(
+    workspace: Workspace, series: Series, catalog: DataFrame, strategy: Strategy = Strategy()
+) -> DataFrame:
     """Write ``report``: every catalogued series' actual and predicted holdout bands, flags and title."""
     records = catalog_by_symbol(catalog, "requested", "description")
     rows, bands = _bands(series.among(records.select("symbol")), strategy)
@@ -81,8 +87,8 @@ def raise_hourly_alerts(workspace: Workspace, hours: Series, strategy: Strategy
     rows, bands = _bands(hours, for_hours(strategy))
     bands = _hourly_band_table(workspace).swap(bands.select("symbol", *BAND, "row_no", "series_rows"))
     checks = latest_checks(bands, strategy.margin_bp).select(*HOURLY_CHECK)
-    alert_table(workspace).append_missing(checks.where("alert"))
-    workspace.reject("hourly_bands", _skipped(hours.members, rows, bands, hours.keys))
+    with workspace.rejecting("hourly_bands", _skipped(hours.members, rows, bands, hours.keys)):
+        alert_table(workspace).append_missing(checks.where("alert"))
     return checks
 
 

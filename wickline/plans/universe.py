@@ -40,7 +40,7 @@ def export_portfolio(workspace: Workspace, account_responses: DataFrame, positio
 
 
 def sync_catalog(workspace: Workspace, watchlists: DataFrame, directory: DataFrame) -> DataFrame:
-    """File every listed ticker's first search hit in the catalog. Returns the catalog with each record's ``outcome``."""
+    """File every listed ticker's first search hit in the catalog, and return it with each record's ``outcome``."""
     catalog = workspace.catalog
     before = catalog.read()
     filed = with_upsert_outcome(catalog.upsert(catalog_records(watchlists, directory)).select("requested"), before)

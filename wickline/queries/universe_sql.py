@@ -38,7 +38,9 @@ snapshots AS (
     SELECT account_number, {json_array(RESPONSE_BODY, "positions")} AS items FROM position_payloads
     QUALIFY row_number() OVER (PARTITION BY account_number ORDER BY fetched_at DESC, payload_id DESC) = 1
 ),
-positions AS (SELECT account_number, generate_subscripts(items, 1)::INT - 1 AS pos, unnest(items) AS item FROM snapshots)
+positions AS (
+    SELECT account_number, generate_subscripts(items, 1)::INT - 1 AS pos, unnest(items) AS item FROM snapshots
+)
 SELECT account_number, pos, {json_typed("item", "symbol", "VARCHAR")} AS symbol, items IS NOT NULL AS fetched
 FROM accounts LEFT JOIN snapshots USING (account_number) LEFT JOIN positions USING (account_number)
 """

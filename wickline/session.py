@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +64,7 @@ def task_count(spark: SparkSession, work: int, least: int, usual: int) -> int:
 def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
     """Run an independent Spark job beside the block, which ends when both are done and fails if either does."""
     with ThreadPoolExecutor(max_workers=1) as pool:
-        running = pool.submit(inheritable_thread_target(spark)(job))
+        running = pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
         yield
         running.result()
 
@@ -97,8 +96,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(folders.literal(path))
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new folder and mark it as complete. Dictionaries are kept for text; on prices they only cost time."""
+    options = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
+    options |= {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    rows.write.options(**options).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -70,6 +70,6 @@ def newest_candles(flat: DataFrame) -> DataFrame:
 def rejections(flat: DataFrame) -> DataFrame:
     """What the feed leaves out and why: whole responses, and at ``pos`` single candles with an unreadable time."""
     accepted = is_accepted()
-    reason = F.when(accepted, "unreadable_time").otherwise(F.col("verdict"))
-    left_out = flat.where(~(accepted & is_timed())).withColumns({"pos": F.when(accepted, F.col("pos")), "reason": reason})
+    pos, reason = F.when(accepted, F.col("pos")), F.when(accepted, "unreadable_time").otherwise(F.col("verdict"))
+    left_out = flat.where(~(accepted & is_timed())).withColumns({"pos": pos, "reason": reason})
     return left_out.selectExpr("payload_id", "pos", *FEED, "fetched_at", "http_status", "reason").distinct()

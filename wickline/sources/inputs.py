@@ -22,11 +22,7 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{folders.literal(self.folder)}/{name}.parquet")
-        if name in _PARSED_TABLES:
-            cores = self.spark.sparkContext.defaultParallelism
-            if len(rows.inputFiles()) < cores:
-                return rows.repartition(cores, _PARSED_TABLES[name])
-        return rows
+        return self._spread(name, rows) if name in _PARSED_TABLES and len(rows.inputFiles()) < self._cores else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it, oldest first."""
@@ -34,7 +30,8 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a pattern, because a file stream accepts no plain path to a single file.
-        return reader.parquet(f"{folders.literal(self.folder)}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{folders.literal(self.folder)}/{{{name}.parquet}}")
+        return self._spread(name, rows) if name in _PARSED_TABLES else rows
 
     def durations(self) -> dict[str, int]:
         """Seconds per interval name, as the broker lists them."""
@@ -42,3 +39,11 @@ class Inputs:
         if len(listed) > MAX_INTERVALS:
             raise ValueError(f"bar_intervals lists over {MAX_INTERVALS} names; is it the right table?")
         return dict(listed)
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give every core a share of the parsing, where a few files would occupy only a few."""
+        return rows.repartition(self._cores, _PARSED_TABLES[name])

@@ -7,7 +7,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickline.session import write_parquet
 from wickline.sources import folders
 
 _DIGITS = 10
@@ -41,7 +42,7 @@ class Table:
 
     spark: SparkSession
     path: str
-    schema: StructType | str | None = None
+    schema: str | None = None
     key: Sequence[str] = ()
     group: Sequence[str] = ()
 
@@ -92,6 +93,8 @@ class Table:
         rows = self._numbered(commits)
         for kind, columns in (("upsert", self.key), ("swap", self.group)):
             changes = [commit for commit in commits[1:] if commit.kind == kind]
+            if changes and not columns:
+                raise ValueError(f"{self.path} has changes to merge; open it with the columns that it was written by")
             if changes:
                 latest = self._numbered(changes).groupBy(*columns).agg(F.max("_commit").alias("_latest"))
                 same = [F.col(f"old.{column}") == F.col(f"new.{column}") for column in columns]
@@ -101,16 +104,15 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> DataFrame:
         if self.schema is None:
-            self.schema = rows.schema
+            self.schema = rows.schema.toNullable().toDDL()
         else:
-            rows = rows.to(StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema.toNullable())
+            rows = rows.to(StructType.fromDDL(self.schema))
         done = [] if batch is None else list(self._commits(f"*-{batch}"))
         if done:
             return self._scan(done)
         number = next((started.number for started in self._commits(marker="")), 0) + 1
         path = f"{self.path}/{number:0{_DIGITS}d}-{kind}" + ("" if batch is None else f"-{batch}")
-        ordered = rows.sortWithinPartitions(*self.key) if self.key else rows
-        ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        write_parquet(rows.sortWithinPartitions(*self.key) if self.key else rows, path)
         return self._scan([_Commit.at(path)])
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:

@@ -30,7 +30,8 @@ def lines_of_whole_files(files: DataFrame, describe: Callable[[DataFrame], DataF
     lines = F.coalesce(F.split(F.nullif("text", F.lit("")), r"\r?\n"), F.array(F.lit(None)))
     texts = files.toDF("file_name", "text").select("file_name", lines.alias("lines"))
     described = describe(texts.selectExpr("*", "lines[0] AS header"))
-    return described.selectExpr("*", "posexplode(lines)").selectExpr("* EXCEPT (lines, pos, col)", "pos + 1 AS line_no", "col AS line")
+    exploded = described.selectExpr("*", "posexplode(lines)")
+    return exploded.selectExpr("* EXCEPT (lines, pos, col)", "pos + 1 AS line_no", "col AS line")
 
 
 def read_lines(spark: SparkSession, folder: str, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -7,7 +7,6 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wickline.schemas import BAR_DDL, BAR_KEY, INPUT_TABLES, SERIES
 from wickline.session import meanwhile, scratch_folder
@@ -33,9 +32,7 @@ class Workspace:
     def path(self, name: str) -> str:
         return self.locations.get(name, f"{self.root}/{name}")
 
-    def table(
-        self, name: str, schema: StructType | str | None = None, key: Sequence[str] = (), group: Sequence[str] = ()
-    ) -> Table:
+    def table(self, name: str, schema: str | None = None, key: Sequence[str] = (), group: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.path(name), schema, key, group)
 
     @property
