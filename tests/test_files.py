@@ -72,3 +72,8 @@ def test_the_portfolio_is_one_csv_line_that_replaces_the_last(odd, workspace, co
 
     universe.export_portfolio(workspace, odd["account_payloads"], odd["position_payloads"].limit(0))
     assert files_in(workspace.path("watchlists")) == {universe.PORTFOLIO_FILE: "\n"}
+
+
+def test_an_empty_store_exports_an_empty_folder(spark, odd, tmp_path):
+    candle_csv.write_candle_files(odd["candles"].limit(0), str(tmp_path / "out"))
+    assert candle_csv.lines_of_folder(spark, str(tmp_path / "out")).isEmpty()

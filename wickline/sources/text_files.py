@@ -94,6 +94,8 @@ def write_files(
     """
     spark = items.sparkSession
     staging, target = (folders.qualified(spark, path) for path in (scratch_folder(spark, "pieces"), folder))
+    target_system, target_path = _resolve(target)
+    target_system.create_dir(target_path)
     ordered = items.repartitionByRange("file_name", *order).sortWithinPartitions("file_name", *order)
 
     def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +124,6 @@ def _join_pieces(staging: str, pieces: list[str], target: str, name: str, header
     """Build the file under a hidden name and then rename it, so that nobody sees it half written."""
     staged, _ = _resolve(staging)
     file_system, folder = _resolve(target)
-    file_system.create_dir(folder)
     unfinished = f"{folder}/.{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as file:
         for index, path in enumerate(pieces):
