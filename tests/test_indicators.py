@@ -158,3 +158,10 @@ def test_flags_are_strict_and_only_a_latest_buy_alerts(spark):
     assert flags == [[True, True], [False, False], [True, False], [False, True]]
     checks = to_pandas(latest_checks(flagged))
     assert checks.alert.tolist() == checks.payload.notna().tolist() == [False, False, True]
+
+
+def test_a_full_block_forgets_the_state_before_it():
+    spans, closes = Indicators(), np.linspace(5, 50, 50_000)
+    before = np.array([1e9] * 8 + [3])
+    after = smoothing._apply_effect(smoothing._effect(closes, spans), before, spans)
+    np.testing.assert_allclose(after, smoothing._states(closes, before, spans)[:, -1], rtol=1e-10)

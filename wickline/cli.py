@@ -300,6 +300,7 @@ def query(run: _Run) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickline")
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark option")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in _COMMANDS.items():
         name, purpose = function.__name__.replace("_", "-"), function.__doc__
@@ -314,7 +315,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    result = options.function(_Run(SparkSession.getActiveSession() or build_session(), options))
+    spark = SparkSession.getActiveSession() or build_session(dict(options.conf))
+    result = options.function(_Run(spark, options))
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif options.output:

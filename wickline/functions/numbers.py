@@ -16,8 +16,9 @@ def finite(value: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite double that plain decimal text names."""
-    return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+    """The finite double that plain decimal text names. Spark alone would also take ``1d`` and ``0x1p3``."""
+    plain = (F.right(text, F.lit(1)) <= "9") & ~text.contains("x") & ~text.contains("X")
+    return F.when(plain, finite(text.try_cast("double")))
 
 
 def parse_whole_number(text: Column) -> Column:

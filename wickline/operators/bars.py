@@ -33,9 +33,13 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1)
     return ranked.where(f"_rank <= {count}").drop("_rank")
 
 
-def current_bars(candles: DataFrame) -> DataFrame:
-    """The version with the highest ``row_id`` of every bar that has both times, taken whole."""
-    return with_finite_values(first_rows(candles.where(is_timed()), BAR_KEY, "row_id DESC"))
+def current_bars(candles: DataFrame, by_series: bool = False) -> DataFrame:
+    """The version with the highest ``row_id`` of every bar that has both times, taken whole.
+
+    Spark sorts faster by time first. ``by_series`` sorts by series first, for callers that need that order next.
+    """
+    key = BAR_KEY if by_series else ("start_ts", *SERIES)
+    return with_finite_values(first_rows(candles.where(is_timed()), key, "row_id DESC"))
 
 
 def on_start_axis(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -50,7 +54,7 @@ def series_of_bars(bars: DataFrame, keys: Sequence[str] = SERIES) -> Series:
 
 def series_of_candles(candles: DataFrame) -> Series:
     """Series from raw history, in which a bar may have many versions."""
-    return Series.of(candles, SERIES, lambda rows: on_start_axis(current_bars(rows)))
+    return Series.of(candles, SERIES, lambda rows: on_start_axis(current_bars(rows, by_series=True)))
 
 
 def series_extents(bars: DataFrame) -> DataFrame:

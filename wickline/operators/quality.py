@@ -9,8 +9,9 @@ from wickline.functions.numbers import whole_quotient
 from wickline.functions.rows import all_present
 from wickline.functions.times import MICROS, trading_day
 from wickline.operators.arrival import with_overtaker
-from wickline.operators.bars import current_bars, is_timed
+from wickline.operators.bars import is_timed, with_finite_values
 from wickline.schemas import BAR_KEY, PRICES, SERIES, VALUES
+from wickline.session import materialize
 
 
 def _is_impossible() -> Column:
@@ -23,30 +24,33 @@ def _is_impossible() -> Column:
     )
 
 
-def late_rows(candles: DataFrame) -> DataFrame:
-    """The keys of stored rows that start before a row of their series stored earlier."""
-    timed = candles.where(is_timed()).select(*BAR_KEY, "row_id")
-    versions = timed.groupBy(*BAR_KEY).agg(F.min("row_id").alias("row_id"), F.max("row_id").alias("last_row_id"))
-    overtaken = with_overtaker(versions, SERIES, "start_ts", arrivals=timed).where("last_row_id > overtaker")
-    suspects = timed.join(overtaken.select(*BAR_KEY, "overtaker"), list(BAR_KEY))
-    return suspects.where(F.col("row_id") > F.col("overtaker")).drop("overtaker")
-
-
 def audit_candles(candles: DataFrame) -> DataFrame:
-    """Per series, the rows that are untimed, superseded or late, and the bars that are incomplete or impossible."""
-    stored = candles.groupBy(*SERIES).agg(
-        F.count("*").alias("stored_rows"), F.count_if(~is_timed()).alias("untimed_rows")
+    """Per series, the rows that are untimed, superseded or late, and the bars that are incomplete or impossible.
+
+    A row is late if it starts before a row of its series that was stored earlier.
+    """
+    faults = {"incomplete_bars": ~all_present(VALUES), "impossible_bars": _is_impossible()}
+    timed = with_finite_values(candles.where(is_timed())).withColumns(faults)
+    bars = timed.groupBy(*BAR_KEY).agg(
+        F.min("row_id").alias("row_id"),
+        F.max("row_id").alias("last_row_id"),
+        *[F.max_by(fault, "row_id").alias(fault) for fault in faults],
     )
-    bars = current_bars(candles).groupBy(*SERIES)
-    bars = bars.agg(
-        F.count("*").alias("bars"),
-        F.count_if(~all_present(VALUES)).alias("incomplete_bars"),
-        F.count_if(_is_impossible()).alias("impossible_bars"),
+
+    # Only the few bars with a late version keep their own row, to have those versions counted afterwards.
+    suspect = {name: F.when(F.expr("last_row_id > overtaker"), F.col(name)) for name in ("start_ts", "overtaker")}
+    groups = with_overtaker(bars, SERIES, "start_ts", arrivals=timed).withColumns(suspect).groupBy(*SERIES, *suspect)
+    groups = materialize(groups.agg(F.count("*").alias("bars"), *[F.count_if(fault).alias(fault) for fault in faults]))
+    judged = candles.join(groups.select(*SERIES, *suspect), list(BAR_KEY), "left")
+    rows = judged.groupBy(*SERIES).agg(
+        F.count("*").alias("stored_rows"),
+        F.count_if(~is_timed()).alias("untimed_rows"),
+        F.count_if(is_timed() & F.expr("row_id > overtaker")).alias("late_rows"),
     )
-    late = late_rows(candles).groupBy(*SERIES).agg(F.count("*").alias("late_rows"))
-    counts = stored.join(bars, list(SERIES), "left").join(late, list(SERIES), "left").fillna(0)
-    superseded = (F.col("stored_rows") - F.col("untimed_rows") - F.col("bars")).alias("superseded_rows")
-    return counts.select(*stored.columns, superseded, "bars", "late_rows", "incomplete_bars", "impossible_bars")
+    winners = groups.groupBy(*SERIES).agg(*[F.sum(count).alias(count) for count in ("bars", *faults)])
+    superseded = "stored_rows - untimed_rows - bars AS superseded_rows"
+    counts = rows.join(winners, list(SERIES), "left").fillna(0)
+    return counts.selectExpr(*SERIES, "stored_rows", "untimed_rows", superseded, "bars", "late_rows", *faults)
 
 
 def find_gaps(bars: DataFrame) -> DataFrame:

@@ -51,6 +51,10 @@ def _state_columns(settings: Indicators) -> tuple[str, ...]:
     return (*settings.ema_columns, "macd_fast", "macd_slow", "macd_signal", "missing_closes")
 
 
+def _spans(settings: Indicators) -> tuple[int, ...]:
+    return (*settings.ema_spans, settings.macd_fast_span, settings.macd_slow_span)
+
+
 def _as_state(saved: list | None, settings: Indicators) -> np.ndarray:
     return np.array(saved or [None] * (len(_state_columns(settings)) - 1) + [0], dtype=float)
 
@@ -133,8 +137,7 @@ def _first_present(values: np.ndarray) -> int:
 def _states(closes: np.ndarray, start: np.ndarray, settings: Indicators) -> np.ndarray:
     """The state after each close, with one row per state column."""
     *starts, signal_start, missing = start
-    spans = (*settings.ema_spans, settings.macd_fast_span, settings.macd_slow_span)
-    averages = [_average(closes, span, own, missing) for span, own in zip(spans, starts)]
+    averages = [_average(closes, span, own, missing) for span, own in zip(_spans(settings), starts)]
     signal = _average(averages[-2] - averages[-1], settings.macd_signal_span, signal_start, 0)
     index = np.arange(len(closes))
     last_present = np.maximum.accumulate(np.where(np.isnan(closes), -1 - missing, index))
@@ -147,12 +150,15 @@ def _effect(closes: np.ndarray, settings: Indicators) -> np.ndarray:
     The first close is kept apart because its weight depends on the closes missing before the block.
     """
     first, size = _first_present(closes), len(_state_columns(settings))
-    rest = closes[first + 1 :]
-    offset, matrix = np.zeros(size), np.eye(size)
-    if len(rest):
-        offset = _states(rest, np.zeros(size), settings)[:, -1]
-        matrix = np.column_stack([_states(rest * 0, unit, settings)[:, -1] for unit in matrix])
-        matrix[-1] = 0
+    rest, slowest = closes[first + 1 :], max(*_spans(settings), settings.macd_signal_span)
+
+    def end(values: np.ndarray, start: np.ndarray) -> np.ndarray:
+        return _states(values, start, settings)[:, -1] if len(values) else start
+
+    # After a full block so little of the start is left that its matrix need not be worked out.
+    offset, matrix = end(rest, np.zeros(size)), np.zeros((size, size))
+    if (1 - 2 / (slowest + 1)) ** np.count_nonzero(~np.isnan(rest)) > 1e-100:
+        matrix[:-1] = np.column_stack([end(rest * 0, unit)[:-1] for unit in np.eye(size)])
     return np.concatenate([[first, closes[first]], offset, matrix.ravel()])
 
 

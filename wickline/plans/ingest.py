@@ -38,7 +38,7 @@ _REJECTED = "reason IS NOT NULL"
 def load_history(workspace: Workspace, candles: DataFrame) -> DataFrame:
     """Make the current version of every bar in ``candles`` the store. Rows without both times are set aside."""
     with workspace.rejecting(UNTIMED, candles.where(~is_timed()).selectExpr("*", "'no_time' AS reason")):
-        return workspace.store.replace(current_bars(candles))
+        return workspace.store.replace(current_bars(candles, by_series=True))
 
 
 def import_candle_files(workspace: Workspace, lines: DataFrame) -> DataFrame:

@@ -120,8 +120,11 @@ class Table:
         return reader.parquet(*[folders.literal(commit.path) for commit in commits])
 
     def _numbered(self, commits: Sequence[_Commit]) -> DataFrame:
-        folder = F.substring_index("_metadata.file_path", "/", -2)
-        return self._scan(commits).withColumn("_commit", F.substring(folder, 1, _DIGITS).cast("bigint"))
+        """The commits' rows with their number. For the first, which has most rows, it need not be read from paths."""
+        first, *later = commits
+        rows = self._scan([first]).selectExpr("*", f"{first.number}L AS _commit")
+        number = f"bigint(left(substring_index(_metadata.file_path, '/', -2), {_DIGITS}))"
+        return rows.union(self._scan(later).selectExpr("*", number)) if later else rows
 
     def _commits(self, pattern: str = "*", marker: str = "/_SUCCESS") -> Iterator[_Commit]:
         """The finished writes, newest first; without a ``marker``, also those that were only started."""
