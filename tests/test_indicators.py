@@ -101,6 +101,36 @@ def test_features_equal_pandas_even_in_blocks_narrower_than_a_window(odd, config
     np.testing.assert_allclose(actual[expected.columns], expected, rtol=1e-10, atol=1e-10)
 
 
+def stepwise_average(values: list[float], span: int) -> list[float]:
+    average, weight, new, averages = NAN, 1.0, 2 / (span + 1), []
+    for value in values:
+        weight *= 1 - new
+        if not np.isnan(value):
+            average, weight = value if np.isnan(average) else (weight * average + new * value) / (weight + new), 1.0
+        averages.append(average)
+    return averages
+
+
+def test_many_ragged_series_are_the_same_whole_in_blocks_and_in_tiny_batches(candles, configure):
+    def ragged(seed: int) -> list[dict]:
+        random = np.random.default_rng(seed)
+        minutes = np.cumsum(random.choice([1, 1, 1, 900, 50_000], size=random.integers(1, 60)))
+        closes = random.choice([NAN, 1.5, 1.5, 2.25, 40.0], size=len(minutes), p=random.dirichlet([1] * 5))
+        return [bar(f"S{seed}", START + int(minute) * MINUTE, close) for minute, close in zip(minutes, closes)]
+
+    rows = [row for seed in range(150) for row in ragged(seed)]
+    table = candles(rows)
+    whole = feature_rows(series_of_candles(table), SHORT_SPANS).toArrow()
+    stepped = pd.DataFrame(rows).set_index(["symbol", "start_ts"]).close_px.groupby("symbol")
+    for span in SHORT_SPANS.ema_spans:
+        actual = whole.to_pandas().set_index(["symbol", "ts"])[f"ema_{span}"]
+        np.testing.assert_allclose(actual, stepped.transform(stepwise_average, span)[actual.index], rtol=1e-12)
+
+    configure(BLOCK_ROWS, 20)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    assert_same(feature_rows(series_of_candles(table), SHORT_SPANS), whole, tolerance=1e-12)
+
+
 def test_input_order_later_bars_and_other_series_change_no_feature(candles):
     def features(rows: list[dict]):
         return feature_rows(series_of_candles(candles(rows))).select("symbol", "row_no", *Indicators().features)

@@ -53,11 +53,12 @@ def fit_rows(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, work: int, least: int, usual: int) -> int:
     """Tasks for work that is heavier than its bytes suggest to Spark.
 
-    Every core gets one if each has ``least`` work. Beyond that, every core gets up to 32 of about the
-    ``usual`` size.
+    Every core gets one if each has ``least`` work. Beyond that tasks have about the ``usual`` size, until
+    there are 32 per core or as many as the session's shuffle partitions, whichever is more.
     """
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, work // least), cores * min(32, work // (usual * cores)))
+    most = max(32 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(cores, work // least), min(most, work // (usual * cores) * cores))
 
 
 @contextmanager

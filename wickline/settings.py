@@ -21,6 +21,12 @@ class Indicators:
     macd_slow_span: int = 26
     macd_signal_span: int = 9
 
+    def __post_init__(self) -> None:
+        macd_spans = (self.macd_fast_span, self.macd_slow_span, self.macd_signal_span)
+        spans = (*self.sma_spans, *self.ema_spans, self.bollinger_span, self.rsi_span, *macd_spans)
+        if not self.sma_spans or min(spans) < 2:
+            raise ValueError("there must be a simple average, and every span must be at least 2")
+
     @property
     def sma_columns(self) -> tuple[str, ...]:
         return tuple(f"sma_{span}" for span in self.sma_spans)

@@ -60,13 +60,13 @@ class Table:
             rows = rows.join(self.read(), list(self.key), "left_anti").select(*rows.columns)
         return self.append(rows)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows, one per key, in place of any with the same key."""
-        return self._write(rows, "upsert", batch)
+        return self._write(rows, "upsert")
 
     def swap(self, rows: DataFrame) -> DataFrame:
         """Add rows in place of all rows of the same groups."""
-        return self._write(rows, "swap", None)
+        return self._write(rows, "swap")
 
     def compact(self) -> DataFrame:
         """Fold all changes into one folder, which spares readers the merge."""
@@ -102,7 +102,7 @@ class Table:
                 rows = rows.alias("old").join(latest.alias("new"), outdated, "left_anti")
         return rows.drop("_commit")
 
-    def _write(self, rows: DataFrame, kind: str, batch: int | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, batch: int | None = None) -> DataFrame:
         if self.schema is None:
             self.schema = rows.schema.toNullable().toDDL()
         else:
