@@ -8,6 +8,7 @@ space every few trees, so a lost executor costs only the replay of the trees sin
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from itertools import batched, groupby
@@ -24,7 +25,7 @@ from wickline.batches import consecutive_groups, feature_matrix
 from wickline.functions.numbers import whole_quotient
 from wickline.models.model import OVERFLOW, label_unit, model_columns, to_bins
 from wickline.models.trees import BINS, BinnedRows, boost
-from wickline.session import scratch_folder
+from wickline.session import materialize, scratch_folder
 from wickline.settings import Boosting
 from wickline.sources import folders
 
@@ -42,15 +43,30 @@ def fit_across_cluster(examples: DataFrame, keys: list[str], schema: StructType,
     """The model rows of every group of ``examples``. Unlike most operators, this runs its jobs at once."""
     spark = examples.sparkSession
     finished = scratch_folder(spark, "models")
-    summaries = _summarize(examples, keys).orderBy("train_rows", *keys).toLocalIterator()
-    for precision, alike in groupby(summaries, _precision):
-        for wave in batched(alike, WAVE_MODELS):
-            records = _fit_wave(examples, keys, wave, precision, settings)
-            models = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-            models.write.mode("append").parquet(finished)
+    for members, summaries in _buckets(examples, keys):
+        for precision, alike in groupby(summaries.orderBy("train_rows", *keys).toLocalIterator(), _precision):
+            for wave in batched(alike, WAVE_MODELS):
+                records = _fit_wave(members, keys, wave, precision, settings)
+                models = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+                models.write.mode("append").parquet(finished)
     return spark.read.schema(schema).parquet(folders.literal(finished))
 
 
+def _buckets(examples: DataFrame, keys: list[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The examples and summaries of about one wave of groups at a time, so that no wave reads all examples."""
+    spark, summaries = examples.sparkSession, materialize(_summarize(examples, keys))
+    count = math.ceil(summaries.count() / (0.8 * WAVE_MODELS))
+    if count <= 1:
+        yield examples, summaries
+        return
+    bucket, path = F.pmod(F.xxhash64(*keys), F.lit(count)), f"{scratch_folder(spark, 'examples')}/rows"
+    bucketed = examples.withColumn("bucket", bucket)
+    bucketed.write.partitionBy("bucket").parquet(path)
+    written = spark.read.schema(bucketed.schema).parquet(folders.literal(path))
+    for number in range(count):
+        yield written.where(F.col("bucket") == number), summaries.where(bucket == number)
+
+
 def _precision(summary: Row) -> type:
     """Single precision is faster, and is what tasks use, but it counts rows exactly only so far."""
     return np.float32 if summary.train_rows < _SINGLE_PRECISION_ROWS else np.float64

@@ -10,10 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wickline.models.trees import Trees
+from wickline.models.trees import LABEL_STEPS, Trees
 
-# Labels are learnt in whole steps of their range divided by this: about the precision of a float.
-_LABEL_STEPS = 2**22
 _PREDICT_ROWS = 128
 
 MODEL_DDL = (
@@ -26,7 +24,7 @@ OVERFLOW = "labels_overflow"
 
 def label_unit(least: float, greatest: float, deviation: float) -> float | None:
     """The step in which labels of this spread are learnt; None if they are too large to square."""
-    return ((greatest - least) / _LABEL_STEPS or 1.0) if math.isfinite(deviation) else None
+    return ((greatest - least) / LABEL_STEPS or 1.0) if math.isfinite(deviation) else None
 
 
 def to_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:

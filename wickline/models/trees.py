@@ -18,6 +18,9 @@ from wickline.settings import Boosting
 
 BINS = 256
 
+# Labels are learnt in whole steps of their range divided by this: about the precision of a float.
+LABEL_STEPS = 2**22
+
 # One pass adds up residuals and counts rows at once: a row's weight is its residual plus ``ONE_ROW``.
 # Both parts stay exact in a double for up to ``_SLAB_ROWS`` rows.
 ONE_ROW = 2.0**-15

@@ -9,7 +9,7 @@ from wickline.functions.rows import row_digest
 from wickline.operators.bars import on_start_axis
 from wickline.operators.incremental import Continuation, feature_ddl, state_ddl
 from wickline.schemas import SERIES, SERIES_DDL, VALUES
-from wickline.session import materialize
+from wickline.session import materialize, meanwhile
 from wickline.settings import Indicators
 from wickline.sources.table import Table
 from wickline.sources.workspace import Workspace
@@ -40,13 +40,16 @@ def refresh_features(workspace: Workspace, bars: DataFrame, settings: Indicators
     intact = progress.where("last_ts IS NOT NULL").drop("checksum")
 
     unseen = bars.join(intact, keys, "left").where("last_ts IS NULL OR ts > last_ts").drop("last_ts")
+    # The new bars are read several times, and are usually a small part of the store.
+    unseen = materialize(unseen) if states.exists() else bars
     continued = Continuation.of(unseen, saved.drop("checksum").join(intact, keys, "left_semi"), settings)
     outdated = read_features(workspace, settings).join(intact, keys, "left_anti")
     relabelled = continued.relabelled().withColumn("outcome", F.lit("relabelled"))
 
     # The state goes last: after a stop between the two writes, the same rows are simply written again.
-    changes = table.upsert(_differences(outdated, continued.added()).unionByName(relabelled))
-    states.replace(continued.state().join(progress.drop("last_ts"), keys))
+    with meanwhile(workspace.spark, lambda: materialize(continued.state())) as state:
+        changes = table.upsert(_differences(outdated, continued.added()).unionByName(relabelled))
+    states.replace(state.result().join(progress.drop("last_ts"), keys))
     return changes
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
@@ -16,6 +16,7 @@ from wickline.sources import folders
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BLOCK_ROWS = "spark.wickline.blockRows"
 FIT_ROWS = "spark.wickline.fitRows"
+MAX_CHANGES = "spark.wickline.maxChanges"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -50,6 +51,11 @@ def fit_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(FIT_ROWS, "1000000"))
 
 
+def max_changes(spark: SparkSession) -> int:
+    """The most changes that a table leaves for its readers to merge. With one more, it compacts itself."""
+    return int(spark.conf.get(MAX_CHANGES, "300"))
+
+
 def task_count(spark: SparkSession, work: int, least: int, usual: int) -> int:
     """Tasks for work that is heavier than its bytes suggest to Spark.
 
@@ -62,11 +68,11 @@ def task_count(spark: SparkSession, work: int, least: int, usual: int) -> int:
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
+def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[Future]:
     """Run an independent Spark job beside the block, which ends when both are done and fails if either does."""
     with ThreadPoolExecutor(max_workers=1) as pool:
         running = pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
-        yield
+        yield running
         running.result()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.session import write_parquet
+from wickline.session import max_changes, write_parquet
 from wickline.sources import folders
 
 _DIGITS = 10
@@ -62,11 +62,11 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows, one per key, in place of any with the same key."""
-        return self._write(rows, "upsert")
+        return self._change(rows, "upsert")
 
     def swap(self, rows: DataFrame) -> DataFrame:
         """Add rows in place of all rows of the same groups."""
-        return self._write(rows, "swap")
+        return self._change(rows, "swap")
 
     def compact(self) -> DataFrame:
         """Fold all changes into one folder, which spares readers the merge."""
@@ -83,13 +83,13 @@ class Table:
         live = self._live_commits()
         return [commit.path for commit in self._commits(marker="") if live and commit.number < live[0].number]
 
+    def versions(self) -> DataFrame:
+        """The current rows and those that changes have displaced since the last compaction, which needs no merge."""
+        return self._numbered(self._live_commits()).drop("_commit")
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
         commits = self._live_commits()
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._numbered(commits)
         for kind, columns in (("upsert", self.key), ("swap", self.group)):
             changes = [commit for commit in commits[1:] if commit.kind == kind]
@@ -102,6 +102,12 @@ class Table:
                 rows = rows.alias("old").join(latest.alias("new"), outdated, "left_anti")
         return rows.drop("_commit")
 
+    def _change(self, rows: DataFrame, kind: str) -> DataFrame:
+        written = self._write(rows, kind)
+        if len(self._live_commits()) > 1 + max_changes(self.spark):
+            self.compact()
+        return written
+
     def _write(self, rows: DataFrame, kind: str, batch: int | None = None) -> DataFrame:
         if self.schema is None:
             self.schema = rows.schema.toNullable().toDDL()
@@ -121,6 +127,10 @@ class Table:
 
     def _numbered(self, commits: Sequence[_Commit]) -> DataFrame:
         """The commits' rows with their number. For the first, which has most rows, it need not be read from paths."""
+        if not commits and self.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        if not commits:
+            return self.spark.createDataFrame([], self.schema).limit(0)
         first, *later = commits
         rows = self._scan([first]).selectExpr("*", f"{first.number}L AS _commit")
         number = f"bigint(left(substring_index(_metadata.file_path, '/', -2), {_DIGITS}))"

@@ -47,7 +47,9 @@ def maintain_live_hours(workspace: Workspace, candles: DataFrame, every: str | N
         # A revision that moves a bar's end also changes the hour that the bar leaves.
         hours = F.explode(F.array_compact(F.array(closing_hour(), "old_ts"))).alias("ts")
         touched = winners.select("symbol", hours).distinct()
-        nearby = within_span(stored, "end_ts", winners.select(hours), HOUR).withColumn("ts", closing_hour())
+        # Only a filter on the key also spares the merge, so the hours are first turned into a range of starts.
+        starts = within_span(minutes.versions(), "end_ts", winners.select(hours), HOUR).select("start_ts")
+        nearby = within_span(stored, "start_ts", starts).withColumn("ts", closing_hour())
         standing = nearby.join(touched, _HOUR, "left_semi").join(winners, _MINUTE, "left_anti")
         members = standing.select(*stored.columns).union(winners.select(*stored.columns))
 
