@@ -9,20 +9,21 @@ space every few trees, so a lost executor costs only the replay of the trees sin
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from itertools import batched, groupby
+from functools import partial
+from itertools import batched, chain, groupby
 from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wickline.batches import consecutive_groups, feature_matrix
-from wickline.functions.numbers import whole_quotient
 from wickline.models.model import OVERFLOW, label_unit, model_columns, to_bins
 from wickline.models.trees import BINS, BinnedRows, boost
 from wickline.session import materialize, scratch_folder
@@ -35,9 +36,12 @@ WAVE_MODELS = 256
 _TREES_PER_SAVE = 5
 _TASKS_ADDED_DIRECTLY = 16
 _SINGLE_PRECISION_ROWS = 2**24
-_BLOCK_DDL = "model bigint, bins binary, residual binary"
+_BLOCK_DDL = "model bigint, values binary, residual binary"
 _SUM_DDL = "slot bigint, total array<double>"
 
+_Batches = Iterator[pa.RecordBatch]
+_Parts = Iterator[tuple[int, np.ndarray]]
+
 
 def fit_across_cluster(examples: DataFrame, keys: list[str], schema: StructType, settings: Boosting) -> DataFrame:
     """The model rows of every group of ``examples``. Unlike most operators, this runs its jobs at once."""
@@ -98,12 +102,17 @@ def _fit_wave(examples: DataFrame, keys: list[str], wave: tuple[Row, ...], preci
         [(*group[: len(keys)], model, group.label_mean, unit_of[group]) for model, group in enumerate(groups)],
         f"{examples.select(*keys).schema.toDDL()}, model bigint, mean double, unit double",
     )
-    residual = F.rint((F.col("label") - F.col("mean")) / F.col("unit")).alias("residual")
-    members = examples.join(F.broadcast(numbered), keys).select("model", "ts", "features", residual)
+    members = examples.join(F.broadcast(numbered), keys)
+    members = members.selectExpr("model", "ts", "features", "rint((label - mean) / unit) AS residual")
     names = examples.schema["features"].dataType.names
-    cuts = _exact_cuts(members).reshape(len(groups), len(names), BINS - 1)
+    blocks = materialize(_to_blocks(members))
+    cuts = _exact_cuts(blocks, [group.train_rows for group in groups], len(names))
+
+    def binned(batches: _Batches) -> _Batches:
+        for model, features, residual in _unpacked(batches, np.float32):
+            yield _block(model, to_bins(features, cuts[model]), residual)
 
-    with _ClusterRows(_to_blocks(members, cuts), len(groups), precision) as rows:
+    with _ClusterRows(blocks.mapInArrow(binned, _BLOCK_DDL), len(groups), precision) as rows:
         grown = boost(rows, len(groups), len(names), settings)
         squared_errors = rows.squared_errors()
     return failed + [
@@ -114,80 +123,84 @@ def _fit_wave(examples: DataFrame, keys: list[str], wave: tuple[Row, ...], preci
     ]
 
 
-def _exact_cuts(members: DataFrame) -> np.ndarray:
-    """The 255 quantiles of every model's features, in that order.
-
-    Distinct values are ranked within narrow bands of magnitude and then across the bands' totals. A band
-    holds under a million different floats, however many rows there are.
-    """
-    feature, band = ["model", "feature"], ["model", "feature", "band"]
-    values = members.select("model", F.posexplode(F.array("features.*")).alias("feature", "value"))
-    magnitude = F.coalesce(F.floor((F.least(F.log2(F.abs("value")), F.lit(128.0)) + 150) * 16), F.lit(0))
-    counts = values.groupBy(*feature, "value").count().withColumn("band", F.signum("value") * magnitude)
-
-    rows = F.sum("count")
-    bands = counts.groupBy(*band).agg(rows.alias("count"))
-    bands = bands.select(
-        *band,
-        (rows.over(Window.partitionBy(*feature).orderBy("band")) - F.col("count")).alias("below_band"),
-        rows.over(Window.partitionBy(*feature)).alias("all_rows"),
-    )
-    up_to = F.col("below_band") + rows.over(Window.partitionBy(*band).orderBy("value"))
-    # Quantile k is the value at rank ``k * all_rows // BINS``, counted from 0.
-    quantiles = counts.join(bands, band).select(
-        *feature,
-        "value",
-        whole_quotient(up_to * BINS - 1, F.col("all_rows")).alias("last"),
-        whole_quotient(F.greatest((up_to - F.col("count")) * BINS - 1, F.lit(0)), F.col("all_rows")).alias("before"),
-    )
-    cuts = quantiles.where(F.col("last") > F.col("before")).toArrow()
-    cuts = cuts.sort_by([(name, "ascending") for name in (*feature, "last")])
-    return np.repeat(cuts["value"].to_numpy(), cuts["last"].to_numpy() - cuts["before"].to_numpy())
+def _to_blocks(members: DataFrame) -> DataFrame:
+    """Spread the rows evenly, with few models per task, and pack each batch of one model's rows into a single row."""
 
+    def pack(batches: _Batches) -> _Batches:
+        for part in chain.from_iterable(consecutive_groups(batches, ["model"])):
+            yield _block(part["model"][0].as_py(), feature_matrix(part), part["residual"].to_numpy())
 
-def _to_blocks(members: DataFrame, cuts: np.ndarray) -> DataFrame:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in consecutive_groups(batches, ["model"]):
-            for part in parts:
-                model = part["model"][0].as_py()
-                yield _block(model, to_bins(feature_matrix(part), cuts[model]), part["residual"].to_numpy())
-
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    spread = members.repartitionByRange(cores, "model", F.xxhash64("ts", "features"))
+    spread = members.repartitionByRange(_cores(members), "model", F.xxhash64("ts", "features"))
     return spread.sortWithinPartitions("model").mapInArrow(pack, _BLOCK_DDL)
 
 
-def _block(model: int, bins: np.ndarray, residual: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"model": [model], "bins": [bins.tobytes()], "residual": [residual.astype("<i4").tobytes()]})
+def _block(model: int, values: np.ndarray, residual: np.ndarray) -> pa.RecordBatch:
+    packed = {"values": [values.tobytes()], "residual": [residual.astype(np.int32).tobytes()]}
+    return pa.record_batch({"model": [model], **packed})
 
 
-def _replayed(batches: Iterator[pa.RecordBatch], steps: list[Callable]) -> Iterator[tuple[int, BinnedRows]]:
-    """Each saved block and its model, brought up to date with the steps taken since."""
+def _unpacked(batches: _Batches, kind: type) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for model, bins, residual in zip(*batch.columns):
-            residual = np.frombuffer(residual.as_buffer(), "<i4").astype(float)
-            bins = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(residual))
-            rows = BinnedRows(bins, np.full(len(residual), model.as_py()), residual, np.float64)
-            for step in steps:
-                step(rows)
-            yield model.as_py(), rows
+        for model, values, residual in zip(*batch.columns):
+            residual = np.frombuffer(residual.as_buffer(), np.int32).astype(float)
+            yield model.as_py(), np.frombuffer(values.as_buffer(), kind).reshape(-1, len(residual)), residual
 
 
-def _added_by_slot(parts: Iterator[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    totals = {}
-    for slot, part in parts:
-        totals[slot] = totals.get(slot, 0) + part
-    return totals
+def _replayed(batches: _Batches, steps: list[Callable]) -> Iterator[tuple[int, BinnedRows]]:
+    """Each block of bins and its model, brought up to date with the steps taken since it was saved."""
+    for model, bins, residual in _unpacked(batches, np.uint8):
+        rows = BinnedRows(bins, np.full(len(residual), model), residual, np.float64)
+        for step in steps:
+            step(rows)
+        yield model, rows
 
 
-def _to_batch(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
-    columns = [pa.array(totals.keys(), pa.int64()), pa.array(totals.values(), pa.list_(pa.float64()))]
-    return pa.record_batch(columns, names=["slot", "total"])
+def _exact_cuts(blocks: DataFrame, sizes: list[int], features: int) -> np.ndarray:
+    """The 255 quantiles of every model's features, without sorting or shuffling the rows.
 
+    A quantile is the greatest float that has at most its rank of values below it. Each job counts the
+    values below three candidates, which settles two more of its 32 bits.
+    """
+    ranks = np.array(sizes).reshape(-1, 1, 1, 1) * np.arange(1, BINS)[:, None] // BINS
+    found = np.full((len(sizes), features, BINS - 1), -(2**31))
+
+    def count_below(batches: _Batches, shift: int) -> _Parts:
+        for model, values, _ in _unpacked(batches, np.float32):
+            candidates = found[model][..., None] + (np.arange(1, 4) << shift)
+            yield model, np.ravel([*map(np.searchsorted, np.sort(_in_float_order(values.view(np.int32))), candidates)])
+
+    for shift in range(30, -1, -2):
+        below = _add_up(blocks, partial(count_below, shift=shift)).reshape(*found.shape, -1)
+        found += (below <= ranks).sum(axis=-1) << shift
+    return _in_float_order(found.astype(np.int32)).view(np.float32)
 
-def _from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        yield from zip(batch["slot"].to_pylist(), batch["total"].to_numpy(zero_copy_only=False))
+
+def _in_float_order(bits: np.ndarray) -> np.ndarray:
+    """From the bits of floats to integers that sort as the floats do, and back."""
+    return bits ^ ((bits >> 31) & 0x7FFFFFFF)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _add_up(blocks: DataFrame, measure: Callable[[_Batches], _Parts]) -> np.ndarray:
+    """One job that adds up, slot by slot, the vectors that ``measure`` gives for the blocks."""
+
+    def totals(parts: _Parts) -> _Batches:
+        sums = defaultdict(float)
+        for slot, part in parts:
+            sums[slot] = sums[slot] + part
+        yield from (pa.record_batch({"slot": [slot], "total": [sums[slot]]}) for slot in sorted(sums))
+
+    def parts_of(batches: _Batches) -> _Parts:
+        for batch in batches:
+            yield from zip(batch["slot"].to_pylist(), batch["total"].to_numpy(zero_copy_only=False))
+
+    sums = blocks.coalesce(_cores(blocks)).mapInArrow(lambda batches: totals(measure(batches)), _SUM_DDL)
+    if _cores(blocks) > _TASKS_ADDED_DIRECTLY:
+        sums = sums.repartition("slot").mapInArrow(lambda batches: totals(parts_of(batches)), _SUM_DDL)
+    return np.array([total for _, total in parts_of(totals(parts_of(sums.toArrow().to_batches())))])
 
 
 class _ClusterRows:
@@ -196,7 +209,6 @@ class _ClusterRows:
     def __init__(self, blocks: DataFrame, models: int, precision: type):
         self._spark, self._models, self._precision = blocks.sparkSession, models, precision
         self._folder = scratch_folder(self._spark, "residuals")
-        self._tasks = self._spark.sparkContext.defaultParallelism
         self._held, self._trees = ExitStack(), 0
         self._save(blocks)
 
@@ -218,47 +230,36 @@ class _ClusterRows:
         if self._trees % _TREES_PER_SAVE == 0:
             steps = self._steps
 
-            def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def advance(batches: _Batches) -> _Batches:
                 return (_block(model, rows.bins, rows.residual) for model, rows in _replayed(batches, steps))
 
             self._save(self._blocks.mapInArrow(advance, _BLOCK_DDL))
 
     def histograms(self, nodes: np.ndarray, level_size: int) -> np.ndarray:
-        choose_cuts, owners = self._cuts, nodes // (level_size // self._models)
+        steps, choose_cuts, owners = self._steps, self._cuts, nodes // (level_size // self._models)
 
-        def count(model: int, rows: BinnedRows) -> Iterator[tuple[int, np.ndarray]]:
-            slots = np.flatnonzero(owners == model)
-            if len(slots):
-                choose_cuts(rows)
-                yield from zip(slots.tolist(), np.hstack(rows.histograms(nodes[slots], level_size)))
+        def count(batches: _Batches) -> _Parts:
+            for model, rows in _replayed(batches, steps):
+                slots = np.flatnonzero(owners == model)
+                if len(slots):
+                    choose_cuts(rows)
+                    yield from zip(slots.tolist(), np.hstack(rows.histograms(nodes[slots], level_size)))
 
-        return np.array(np.hsplit(self._add_up(count), 2), self._precision)
+        return np.array(np.hsplit(_add_up(self._blocks, count), 2), self._precision)
 
     def squared_errors(self) -> np.ndarray:
-        return self._add_up(lambda model, rows: [(model, np.square(rows.residual).sum(keepdims=True))])[:, 0]
-
-    def _add_up(self, measure: Callable) -> np.ndarray:
-        """Add up, slot by slot, the vectors that ``measure`` gives for each block."""
         steps = self._steps
 
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _to_batch(_added_by_slot(part for block in _replayed(batches, steps) for part in measure(*block)))
-
-        def per_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _to_batch(_added_by_slot(_from_batches(batches)))
+        def square(batches: _Batches) -> _Parts:
+            return ((model, np.square(rows.residual).sum(keepdims=True)) for model, rows in _replayed(batches, steps))
 
-        sums = self._blocks.mapInArrow(per_task, _SUM_DDL)
-        if self._tasks > _TASKS_ADDED_DIRECTLY:
-            sums = sums.repartition("slot").mapInArrow(per_slot, _SUM_DDL)
-        totals = _added_by_slot(_from_batches(sums.toArrow().to_batches()))
-        return np.array([totals[slot] for slot in range(len(totals))])
+        return _add_up(self._blocks, square)[:, 0]
 
     def _save(self, blocks: DataFrame) -> None:
         """Continue from a written copy of ``blocks``, and let go of the copy before."""
         with self._held.pop_all():
             folder = self._held.enter_context(folders.temporary(self._spark, self._folder, f"tree-{self._trees}"))
             blocks.write.mode("append").parquet(folder)
-            saved = self._spark.read.schema(_BLOCK_DDL).parquet(folders.literal(folder))
-            self._blocks = saved.coalesce(self._tasks).persist()
+            self._blocks = self._spark.read.schema(_BLOCK_DDL).parquet(folders.literal(folder)).persist()
             self._held.callback(self._blocks.unpersist)
             self._steps: list[Callable] = []
