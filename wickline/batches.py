@@ -22,6 +22,11 @@ def consecutive_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -
     return (group for _, group in groupby(slices(), lambda part: [part[key][0].as_py() for key in keys]))
 
 
+def without_repeats(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One row per ``key`` of each batch."""
+    return (batch.take(np.unique(batch[key], return_index=True)[1]) for batch in batches)
+
+
 def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The struct column ``features`` as an array with one line per feature."""
     return np.array([np.asarray(field) for field in rows["features"].flatten()], np.float32)

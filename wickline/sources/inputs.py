@@ -11,8 +11,8 @@ from wickline.sources import folders
 
 MAX_INTERVALS = 1000
 
-# Tables that take far longer to parse than to read, and a column that spreads their rows evenly.
-_PARSED_TABLES = {"candle_payloads": "payload_id", "candle_files": "file_name"}
+# These take far longer to parse than to read, so a few files of them are worth spreading over all cores.
+_PARSED_TABLES = ("candle_payloads", "candle_files")
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,8 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{folders.literal(self.folder)}/{name}.parquet")
-        return self._spread(name, rows) if name in _PARSED_TABLES and len(rows.inputFiles()) < self._cores else rows
+        few_files = name in _PARSED_TABLES and len(rows.inputFiles()) < self._cores
+        return rows.repartition(self._cores) if few_files else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it, oldest first."""
@@ -31,7 +32,7 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a pattern, because a file stream accepts no plain path to a single file.
         rows = reader.parquet(f"{folders.literal(self.folder)}/{{{name}.parquet}}")
-        return self._spread(name, rows) if name in _PARSED_TABLES else rows
+        return rows.repartition(self._cores) if name in _PARSED_TABLES else rows
 
     def durations(self) -> dict[str, int]:
         """Seconds per interval name, as the broker lists them."""
@@ -43,7 +44,3 @@ class Inputs:
     @property
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Give every core a share of the parsing, where a few files would occupy only a few."""
-        return rows.repartition(self._cores, _PARSED_TABLES[name])

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.batches import without_repeats
 from wickline.functions.intervals import ONE_MINUTE
 from wickline.functions.json_values import json_instant
 from wickline.operators.requests import identified_series
@@ -89,8 +92,9 @@ def track_freshness(workspace: Workspace, responses: DataFrame, every: str | Non
     ends = F.transform("candles", lambda candle: json_instant(candle[CANDLE_FIELDS["end_ts"]]))
     last_end = F.when(is_accepted(), F.array_max(ends)).alias("last_end")
     verdicts = gate_responses(responses).select("payload_id", *FEED, "fetched_at", "verdict", last_end)
-    status = distinct_responses(verdicts).groupBy(*FEED)
-    status = status.agg(
+    # A stream drops duplicates only after its shuffle, so most copies are dropped before it here.
+    verdicts = distinct_responses(verdicts.mapInArrow(partial(without_repeats, key="payload_id"), verdicts.schema))
+    status = verdicts.groupBy(*FEED).agg(
         F.count("*").alias("responses"),
         F.count_if(is_accepted()).alias("accepted"),
         F.count_if(F.col("verdict").isin(*FAILURES)).alias("failed"),
