@@ -65,6 +65,12 @@ def test_scoring_in_pieces_equals_the_reloaded_model(rows, models, hot, configur
     assert scored[scored.symbol == "HOT"].pred_high.tolist() == expected.tolist()
 
 
+def test_models_refuse_other_features_than_their_own(rows, models):
+    fewer = rows.withColumn("features", F.col("features").dropFields("vwap"))
+    with pytest.raises(Exception, match="trained on other features"):
+        bands.holdout_bands(fewer, models, SERIES).count()
+
+
 @pytest.mark.parametrize(
     ("validate", "fitted_on", "folds"),
     [(validation.cross_validate, "fold != 3", [1, 2, 3, 4, 5]), (validation.walk_forward, "fold < 3", [2, 3, 4, 5])],

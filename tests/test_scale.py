@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import DataFrame
 
-from tests.odd_tables import HOT_BARS
-from wickline.operators.bars import series_of_candles
+from tests.compare import assert_same
+from tests.odd_tables import HOT_BARS, MINUTE, START, bar, numbered, to_arrow, wave
+from wickline.operators.bars import current_bars, newest_bars, recent_bars, series_marks, series_of_candles
 from wickline.queries import baselines, features, history, universe
 from wickline.session import BLOCK_ROWS
 from wickline.sources.candle_responses import flatten_candles, gate_responses, newest_candles
@@ -43,6 +45,21 @@ def test_no_window_holds_more_than_a_block_and_its_overlap(odd, configure):
     assert tuple(hot.selectExpr("count(*)", "max(place)").first()) == (HOT_BARS, 10 + 7)
 
 
+def test_a_short_tail_of_each_series_gives_its_newest_bars_and_its_mark(spark):
+    chance = random.Random(0)
+
+    def any_version(symbol: str) -> dict:
+        start, end = (START + chance.randrange(8) * MINUTE for _ in range(2))
+        return bar(symbol, start, chance.random(), end_ts=end)
+
+    erratic = [any_version(f"S{chance.randrange(300)}") for _ in range(1500)]
+    candles = spark.createDataFrame(to_arrow("candles", numbered(wave("LONG", 2000) + erratic)))
+    tails, bars = recent_bars(candles), current_bars(candles)
+    assert tails.where("symbol = 'LONG'").count() < 20
+    for summarize in (newest_bars, series_marks):
+        assert_same(summarize(tails), summarize(bars))
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd, capsys):
     assert "EqualTo(bar_interval,OneMinute)" in plan_of(history.hourly_bars(spark, odd.folder), capsys)
     read = re.search("ReadSchema: (.*)", plan_of(features.simple_moving_averages(spark, odd.folder), capsys))[1]

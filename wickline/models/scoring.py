@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +44,12 @@ def score_stages(rows: DataFrame, models: DataFrame, keys: Sequence[str], stages
     return _apply(rows, models, keys, predict, "pred_high array<double>, pred_low array<double>")
 
 
+def _model_for(features: Sequence[str]) -> Column:
+    """The saved model, which knows features only by their position and so must not be given others."""
+    same = F.array_join("feature_use.feature", ",") == ",".join(features)
+    return F.when(same, F.col("model")).otherwise(F.raise_error("the models were trained on other features"))
+
+
 def _apply(rows: DataFrame, models: DataFrame, keys: Sequence[str], predict: Callable, added: str) -> DataFrame:
     """Split each key's rows into pieces of bounded size, and meet every piece with a copy of the key's models."""
     keys, kept = list(keys), rows.drop("features").schema
@@ -59,7 +65,7 @@ def _apply(rows: DataFrame, models: DataFrame, keys: Sequence[str], predict: Cal
         *[F.col(key).alias(f"model_{key}") for key in keys],
         F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("model_piece"),
         "target",
-        "model",
+        _model_for(rows.schema["features"].dataType.names).alias("model"),
     )
 
     def apply(piece: pa.Table, saved: pa.Table) -> pa.Table:

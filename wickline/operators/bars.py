@@ -12,6 +12,7 @@ from wickline.functions.numbers import finite
 from wickline.functions.rows import all_present
 from wickline.operators.series import Series
 from wickline.schemas import BAR, BAR_KEY, DETAILS, PRICES, SERIES, VALUES
+from wickline.session import materialize
 
 
 def is_timed() -> Column:
@@ -42,6 +43,23 @@ def current_bars(candles: DataFrame, by_series: bool = False) -> DataFrame:
     return with_finite_values(first_rows(candles.where(is_timed()), key, "row_id DESC"))
 
 
+def recent_bars(candles: DataFrame) -> DataFrame:
+    """A tail of each series' :func:`current_bars` that holds its two newest bars and the one that ends last.
+
+    A first pass bounds the tail, so the rest of the history is never shuffled. Two different starts, the
+    latest of an even and of an odd hash, bound the two newest. The row stored last is always current, and
+    any bar that ends later cannot start more than the longest span before that row's end.
+    """
+    timed = candles.where(is_timed())
+    halves = [
+        f"coalesce(max(start_ts) FILTER (WHERE pmod(xxhash64(start_ts), 2) = {half}), min(start_ts))" for half in (0, 1)
+    ]
+    longest_span = "max(unix_micros(end_ts) - unix_micros(start_ts))"
+    before_last_end = f"timestamp_micros(unix_micros(max_by(end_ts, row_id)) - {longest_span})"
+    tails = timed.groupBy(*SERIES).agg(F.expr(f"least({', '.join(halves)}, {before_last_end}) AS tail_start"))
+    return current_bars(timed.join(materialize(tails), list(SERIES)).where("start_ts >= tail_start").drop("tail_start"))
+
+
 def on_start_axis(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Bars as the indicators take them: ``ts`` is the start, and the end plays no part."""
     return bars.selectExpr(*keys, "start_ts AS ts", *VALUES)
@@ -57,11 +75,9 @@ def series_of_candles(candles: DataFrame) -> Series:
     return Series.of(candles, SERIES, lambda rows: on_start_axis(current_bars(rows, by_series=True)))
 
 
-def series_extents(bars: DataFrame) -> DataFrame:
-    """Each series' size and span. ``last_end`` is the mark from which an update continues."""
-    return bars.groupBy(*SERIES).agg(
-        F.count("*").alias("bars"), F.min("start_ts").alias("first_start"), F.max("end_ts").alias("last_end")
-    )
+def series_marks(bars: DataFrame) -> DataFrame:
+    """Each series' ``last_end``, from which an update continues. :func:`recent_bars` are enough for this."""
+    return bars.groupBy(*SERIES).agg(F.max("end_ts").alias("last_end"))
 
 
 def catalog_by_symbol(catalog: DataFrame, *columns: str) -> DataFrame:
@@ -71,7 +87,9 @@ def catalog_by_symbol(catalog: DataFrame, *columns: str) -> DataFrame:
 
 def describe_series(bars: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every series' extent with its catalog record, if it has one."""
-    extents = series_extents(bars)
+    extents = bars.groupBy(*SERIES).agg(
+        F.count("*").alias("bars"), F.min("start_ts").alias("first_start"), F.max("end_ts").alias("last_end")
+    )
     records = catalog_by_symbol(catalog, "requested", "symbol_id", *DETAILS)
     return extents.join(records, "symbol", "left").select(
         *extents.columns, F.col("requested").isNotNull().alias("has_metadata"), "symbol_id", *DETAILS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.intervals import DURATIONS, Durations, duration_map, lookback_start, try_duration
 from wickline.functions.times import EXCHANGE_ZONE, MICROS, add_seconds, instant, iso_text
-from wickline.operators.bars import catalog_by_symbol, series_extents
+from wickline.operators.bars import catalog_by_symbol, series_marks
 from wickline.operators.symbols import catalog_symbols
 from wickline.schemas import FEED, SERIES
 
@@ -44,7 +44,7 @@ def plan_backfill(
 
 def plan_update(bars: DataFrame, catalog: DataFrame, now: datetime) -> DataFrame:
     """The range from each series' last end to ``now``. ``symbol_id`` is null where the catalog gives none."""
-    marks = series_extents(bars).join(catalog_by_symbol(catalog, "symbol_id"), "symbol", "left")
+    marks = series_marks(bars).join(catalog_by_symbol(catalog, "symbol_id"), "symbol", "left")
     ranges = marks.withColumns({"range_start": F.col("last_end"), "range_end": instant(now)})
     return _with_range_texts(ranges, EXCHANGE_ZONE, micros=True)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.rows import all_present, any_differs
 from wickline.functions.text import strip_space
-from wickline.operators.bars import first_rows, series_extents
+from wickline.operators.bars import first_rows, series_marks
 from wickline.schemas import DETAILS, INSTRUMENT
 
 
@@ -102,7 +102,7 @@ def audit_catalog(catalog: DataFrame, directory: DataFrame) -> DataFrame:
 def measure_coverage(watchlists: DataFrame, catalog: DataFrame, bars: DataFrame) -> DataFrame:
     """Per list: how many of its tickers are in the catalog and the store, and where its stalest series ends."""
     filed = catalog.select(F.col("requested").alias("symbol"), "requested")
-    stored = series_extents(bars).groupBy("symbol").agg(F.count("*").alias("series"), F.min("last_end").alias("mark"))
+    stored = series_marks(bars).groupBy("symbol").agg(F.count("*").alias("series"), F.min("last_end").alias("mark"))
     tickers = listed_tickers(watchlists).join(filed, "symbol", "left").join(stored, "symbol", "left")
     lists = watchlists.select("list_name").join(tickers, "list_name", "left")
     return lists.groupBy("list_name").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import quality, rollups
-from wickline.operators.bars import current_bars, describe_series, newest_bars
+from wickline.operators.bars import current_bars, describe_series, newest_bars, recent_bars
 from wickline.operators.profiles import move_quantiles
 from wickline.queries import stored_history
 from wickline.sources.inputs import Inputs
@@ -22,7 +22,7 @@ def series_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_candles(spark: SparkSession, folder: str) -> DataFrame:
     """The newest bar of every series and the change of its close."""
-    return newest_bars(_bars(spark, folder))
+    return newest_bars(recent_bars(Inputs(spark, folder)["candles"]))
 
 
 def candle_quality_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.intervals import choose_intervals
 from wickline.operators import requests
-from wickline.operators.bars import current_bars
+from wickline.operators.bars import current_bars, recent_bars
 from wickline.plans import ingest
 from wickline.queries import AS_OF, workspace_with_store
 from wickline.schemas import BAR, CANDLE, FEED, SERIES
@@ -68,7 +68,7 @@ def backfill_request_plan(spark: SparkSession, folder: str, now: datetime = AS_O
 def update_request_plan(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The range that each stored series must request to catch up."""
     inputs = Inputs(spark, folder)
-    plan = requests.plan_update(current_bars(inputs["candles"]), inputs["symbol_catalog"], now)
+    plan = requests.plan_update(recent_bars(inputs["candles"]), inputs["symbol_catalog"], now)
     return plan.where(F.col("symbol_id").isNotNull())
 
 

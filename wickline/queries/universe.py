@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import symbols
-from wickline.operators.bars import current_bars
+from wickline.operators.bars import recent_bars
 from wickline.plans import universe
 from wickline.queries import workspace_with_catalog
 from wickline.sources.inputs import Inputs
@@ -39,7 +39,7 @@ def watchlist_resolution(spark: SparkSession, folder: str) -> DataFrame:
 def watchlist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each watchlist is catalogued and stored, and how stale its oldest series is."""
     inputs = Inputs(spark, folder)
-    return symbols.measure_coverage(inputs["watchlists"], inputs["symbol_catalog"], current_bars(inputs["candles"]))
+    return symbols.measure_coverage(inputs["watchlists"], inputs["symbol_catalog"], recent_bars(inputs["candles"]))
 
 
 def symbol_prefix_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,6 @@ class Workspace:
         """Record what this run set aside, in place of what the last run did."""
         self.rejected(name).replace(rows)
 
-    def rejecting(self, name: str, rows: DataFrame) -> AbstractContextManager[None]:
+    def rejecting(self, name: str, rows: DataFrame) -> AbstractContextManager:
         """:meth:`reject` while the block does the job's main work."""
         return meanwhile(self.spark, lambda: self.reject(name, rows))
