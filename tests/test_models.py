@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, to_pandas
 from tests.odd_tables import numbered, to_arrow, wave
 from wickline.models import bands, validation
-from wickline.models.model import Model
+from wickline.models.model import OVERFLOW, Model
 from wickline.models.scoring import TARGETS
 from wickline.operators.bars import series_of_candles
-from wickline.plans import model_table
+from wickline.plans import model_table, predict
 from wickline.schemas import SERIES
 from wickline.session import BLOCK_ROWS, FIT_ROWS, materialize
 from wickline.settings import Boosting, Strategy
@@ -124,6 +124,17 @@ def test_a_refresh_refits_exactly_the_series_whose_training_rows_changed(spark,
     assert outcomes == {"A": "kept", "B": "retrained", "C": "retrained", "D": "created"}
 
 
+def test_a_series_that_cannot_be_fitted_is_reported_and_the_others_finish(spark, odd, workspace):
+    absurd = [row | {"high_px": row["high_px"] * 1e300} for row in wave("HOT", 220)]
+    series = series_of_candles(spark.createDataFrame(to_arrow("candles", numbered(absurd + wave("JUST", 220)))))
+    report = predict.report_bands(workspace, series, odd["symbol_catalog"], STRATEGY)
+    assert {row.symbol for row in report.collect()} == {"JUST"}
+    assert workspace.rejected("report").read().collect() == [(*HOT, "failed")]
+
+    assert model_table.train_models(workspace, bands.model_input(series), STRATEGY).count() == 3
+    assert workspace.rejected("models").read().collect() == [(*HOT, "next_high", OVERFLOW)]
+
+
 def test_the_forecast_scores_the_newest_row_with_the_saved_models(odd, workspace, rows, hot):
     model_table.train_models(workspace, rows, STRATEGY)
     newest = model_table.newest_rows(series_of_candles(odd["candles"]))

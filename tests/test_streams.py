@@ -23,7 +23,7 @@ from wickline.operators.signals import with_flags
 from wickline.plans import ingest, model_table, predict
 from wickline.queries import streams_sql
 from wickline.schemas import BAND, BAR, SERIES
-from wickline.session import materialize
+from wickline.session import CHECKPOINT_DIR, materialize
 from wickline.settings import Boosting, Strategy
 from wickline.sources.inputs import Inputs
 from wickline.sources.table import Table
@@ -94,6 +94,24 @@ def test_live_hours_equal_the_batch_rollup_in_any_order_of_arrival(odd, workspac
     assert_same(hours.read_live_hours(workspace), run_sql(streams_sql.STREAM_HOURLY_BARS, odd.folder))
 
 
+def test_a_continuous_stream_follows_new_files_and_leaves_no_scratch_data(spark, workspace, tmp_path):
+    rows, scratch = odd_tables.numbered(odd_tables.wave("A", 100)), spark.conf.get(CHECKPOINT_DIR)
+    landed, before = tmp_path / "candles.parquet", set(os.listdir(scratch))
+    landed.mkdir()
+    query = hours.maintain_live_hours(workspace, Inputs(spark, str(tmp_path)).stream("candles"), every="1 second")
+    try:
+        for end in (50, 100):
+            odd_tables.write("candles", rows[end - 50 : end], tmp_path / "unfinished")
+            (tmp_path / "unfinished").rename(landed / f"{end}.parquet")
+            # The first wait may end on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert hours.read_live_hours(workspace).groupBy().sum("bars").first()[0] == end
+    finally:
+        query.stop()
+    assert set(os.listdir(scratch)) == before
+
+
 def test_an_hour_is_emitted_once_when_it_closes(odd, workspace, run_in_batches):
     def start(candles):
         return hours.emit_closed_hours(workspace, candles)
