@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
+# Ends the name of a file that is still being written, or whose writer was stopped. Readers skip such files.
+UNFINISHED = ".wickline-unfinished"
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +38,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or ()))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create(spark: SparkSession, parent: str, label: str, remove_at_exit: bool = False) -> str:
     """Create a folder with a new, unique name in ``parent``."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"
@@ -51,3 +63,20 @@ def temporary(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     finally:
         file_system, location = _open(spark, path)
         file_system.delete(location, True)
+
+
+def arrow_location(location: str) -> tuple[pafs.FileSystem, str]:
+    """PyArrow's file system and path for a :func:`qualified` location. Tasks use it, as they cannot reach Hadoop's."""
+    if location.startswith("file:"):
+        return pafs.LocalFileSystem(), os.path.normpath(location.removeprefix("file:"))
+    return pafs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
+@contextmanager
+def whole_file(location: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file in a :func:`qualified` folder. It gets its name only once the block has completed it."""
+    file_system, folder = arrow_location(location)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED}"
+    with file_system.open_output_stream(unfinished) as file:
+        yield file
+    file_system.move(unfinished, f"{folder}/{name}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from wickline.schemas import INPUT_TABLES
 from wickline.sources import folders
@@ -13,6 +13,19 @@ MAX_INTERVALS = 1000
 
 # These take far longer to parse than to read, so a few files of them are worth spreading over all cores.
 _PARSED_TABLES = ("candle_payloads", "candle_files")
+_LEAST_TASK_BYTES = 512 << 10
+_SPLIT_BYTES = 128 << 20
+
+
+def read_spread(reader: DataFrameReader, path: str) -> DataFrame:
+    """Read Parquet whose rows are costly to work on. If it is too small to occupy all cores, deal it out to them."""
+    rows = reader.parquet(folders.literal(path))
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, len(rows.inputFiles())
+    if files >= cores or (size := folders.size(spark, path)) > cores * _SPLIT_BYTES:
+        return rows
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > files else rows
 
 
 @dataclass(frozen=True)
@@ -21,9 +34,8 @@ class Inputs:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{folders.literal(self.folder)}/{name}.parquet")
-        few_files = name in _PARSED_TABLES and len(rows.inputFiles()) < self._cores
-        return rows.repartition(self._cores) if few_files else rows
+        reader, path = self.spark.read.schema(INPUT_TABLES[name]), f"{self.folder}/{name}.parquet"
+        return read_spread(reader, path) if name in _PARSED_TABLES else reader.parquet(folders.literal(path))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it, oldest first."""

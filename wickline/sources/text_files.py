@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import shutil
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.fs as pafs
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,13 +69,13 @@ def _reported_name(column: str) -> Column:
 def _unscanned_files(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's readers pass over empty files and names that begin with a dot or underscore, as a ticker may."""
     location = folders.qualified(spark, folder)
-    file_system, root = _resolve(location)
-    listing = file_system.get_file_info(pafs.FileSelector(root))
+    file_system, root = folders.arrow_location(location)
+    listing = [file for file in file_system.get_file_info(FileSelector(root)) if folders.UNFINISHED not in file.base_name]
     names = [file.base_name for file in listing if file.is_file and (not file.size or file.base_name[0] in "._")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            with _resolve(location)[0].open_input_file(f"{root}/{name}") as file:
+            with folders.arrow_location(location)[0].open_input_file(f"{root}/{name}") as file:
                 yield pa.record_batch({"name": [name], "text": [file.read().decode(errors="replace")]})
 
     files = spark.createDataFrame(zip(names), "name string").mapInArrow(read, "name string, text string")
@@ -94,12 +93,12 @@ def write_files(
     """
     spark = items.sparkSession
     staging, target = (folders.qualified(spark, path) for path in (scratch_folder(spark, "pieces"), folder))
-    target_system, target_path = _resolve(target)
+    target_system, target_path = folders.arrow_location(target)
     target_system.create_dir(target_path)
     ordered = items.repartitionByRange("file_name", *order).sortWithinPartitions("file_name", *order)
 
     def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _resolve(staging)
+        file_system, root = folders.arrow_location(staging)
         for runs in consecutive_groups(batches, ["file_name"]):
             path = f"{root}/{uuid.uuid4().hex}"
             with file_system.open_output_stream(path) as piece:
@@ -121,20 +120,10 @@ def write_files(
 
 
 def _join_pieces(staging: str, pieces: list[str], target: str, name: str, header: str, separator: str) -> None:
-    """Build the file under a hidden name and then rename it, so that nobody sees it half written."""
-    staged, _ = _resolve(staging)
-    file_system, folder = _resolve(target)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(unfinished) as file:
+    staged, _ = folders.arrow_location(staging)
+    with folders.whole_file(target, name) as file:
         for index, path in enumerate(pieces):
             file.write((separator if index else header).encode())
             with staged.open_input_stream(path) as piece:
                 shutil.copyfileobj(piece, file)
         file.write(b"\n")
-    file_system.move(unfinished, f"{folder}/{name}")
-
-
-def _resolve(location: str) -> tuple[pafs.FileSystem, str]:
-    if location.startswith("file:"):
-        return pafs.LocalFileSystem(), os.path.normpath(location.removeprefix("file:"))
-    return pafs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
