@@ -1,9 +1,10 @@
-"""A page as blocks of text, each under the path of block-level elements that leads to it from the root."""
+"""A page as blocks of text, each in one of a tree of block-level elements."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -11,11 +12,13 @@ from typing import NamedTuple
 # HTML elements by the part they play in a page's text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 # The open elements that a start tag ends, if their own end tags were left out.
 _IMPLIED_ENDS = {
@@ -38,11 +41,13 @@ _FURNITURE_NAMES = frozenset(
 )
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NAME_WITH_DIGITS = re.compile(r"\b[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
+# Python refuses to read thousands of digits, and eight are enough to name any character or none.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Step(NamedTuple):
-    """The last element of a path. ``role`` is "header", "furniture" or empty."""
+class Element(NamedTuple):
+    """``role`` is "header", "furniture" or empty."""
 
     parent: int
     tag: str
@@ -51,25 +56,46 @@ class Step(NamedTuple):
 
 
 class Block(NamedTuple):
-    path: int
+    element: int
     text: str
     link_chars: int
 
 
 @dataclass
 class Page:
-    """Paths are numbered so that each comes after its parent; 0 is the root. Blocks are in page order."""
+    """Elements and blocks are in page order, so each element comes after its parent; 0 is the root."""
 
-    paths: list[Step] = field(default_factory=lambda: [Step(0, "", (), "")])
+    title: str = ""
+    elements: list[Element] = field(default_factory=lambda: [Element(0, "", (), "")])
     blocks: list[Block] = field(default_factory=list)
 
+    def where(self, test: Callable[[Element], bool]) -> set[int]:
+        return {number for number, element in enumerate(self.elements) if test(element)}
+
+    def below(self, roots: set[int]) -> set[int]:
+        """``roots`` and all elements within them."""
+        found = set(roots)
+        for number, element in enumerate(self.elements if roots else ()):
+            if element.parent in found:
+                found.add(number)
+        return found
+
+    def above(self, leaves: Iterable[int]) -> set[int]:
+        """``leaves`` and all elements around them."""
+        found = set()
+        for number in leaves:
+            while number not in found:
+                found.add(number)
+                number = self.elements[number].parent
+        return found
+
 
 def read_page(html: str) -> Page:
     """Parse any text, however broken its markup. Unseen content, such as scripts and hidden elements, is left out."""
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    reader.end_block()
+    reader.handle_endtag("")
     return reader.page
 
 
@@ -77,16 +103,15 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.page = Page()
-        self._numbers: dict[Step, int] = {}
-        # The open elements, each with its path, or None if its content is unseen.
+        # The open tags, each with the block-level element that its text belongs to, or None if that is unseen.
         self._open: list[tuple[str, int | None]] = [("", 0)]
-        self._depths: Counter[str] = Counter()
+        self._depths = Counter([""])
         self._parts: list[str] = []
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr"):
-            self.end_block()
+            self._end_block()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         if tag in _BLOCKS:
@@ -98,17 +123,16 @@ class _Reader(HTMLParser):
         names = _names(attributes)
         role = "furniture" if tag in _FURNITURE or _FURNITURE_NAMES.intersection(names) else ""
         role = role or ("header" if tag == "header" or _HEADER_NAMES.intersection(names) else "")
-        path = self._open[-1][1]
+        element, elements = self._open[-1][1], self.page.elements
         if tag in _UNSEEN or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
-            path = None
-        elif tag in _BLOCKS and path is not None:
-            self.end_block()
-            step = Step(path, "main" if attributes.get("role") == "main" else tag, names, role)
-            if (path := self._numbers.setdefault(step, len(self.page.paths))) == len(self.page.paths):
-                self.page.paths.append(step)
+            element = None
+        elif tag in _BLOCKS and element is not None:
+            self._end_block()
+            elements.append(Element(element, "main" if attributes.get("role") == "main" else tag, names, role))
+            element = len(elements) - 1
         elif role == "furniture" and not self._depths["pre"] + self._depths["code"]:
-            path = None
-        self._open.append((tag, path))
+            element = None
+        self._open.append((tag, element))
         self._depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,25 +140,29 @@ class _Reader(HTMLParser):
             return
         closed = None
         while closed != tag:
-            closed, path = self._open[-1]
-            if closed in _BLOCKS and path is not None:
-                self.end_block()
+            if (closed := self._open[-1][0]) in _BLOCKS or not closed:
+                self._end_block()
             self._depths[self._open.pop()[0]] -= 1
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1][1] is not None:
+        tag, element = self._open[-1]
+        if element is not None:
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._depths["a"] else 0
+        elif tag == "title":
+            self.page.title = self.page.title or " ".join(data.split())
 
-    def end_block(self) -> None:
-        if self._parts and (path := self._open[-1][1]) is not None:
+    def _end_block(self) -> None:
+        if self._parts and (element := self._open[-1][1]) is not None:
             if text := " ".join("".join(self._parts).split()):
-                self.page.blocks.append(Block(path, text, min(self._link_chars, len(text))))
+                self.page.blocks.append(Block(element, text, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
 
     def _end_implied(self, tag: str) -> None:
+        if self._open[-1][0] == "p":
+            self.handle_endtag("p")
         ended = ("p", *_IMPLIED_ENDS.get(tag, ()), *(HEADINGS if tag == "p" or tag in HEADINGS else ()))
-        while (path := self._open[-1][1]) and (inner := self.page.paths[path].tag) in ended:
+        while (element := self._open[-1][1]) and (inner := self.page.elements[element].tag) in ended:
             self.handle_endtag(inner)
 
 

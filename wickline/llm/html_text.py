@@ -13,16 +13,17 @@ Menus and notices have little (Wu, Li, Hu and Wu, "Web News Extraction via Path
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.frames import Corpus
-from wickline.llm.html_blocks import HEADINGS, Page, read_page
+from wickline.llm.html_blocks import HEADINGS, read_page
+from wickline.llm.html_hints import priors
 
 _PUNCTUATION = re.compile("[.,;:!?،؟।、。！，？]")
-_OUTSIDE_DISCOUNT = 0.03
 _DIV_DISCOUNT = 0.25
 
 
@@ -49,99 +50,68 @@ def extract_main_text(
 def main_text(html: str, threshold: float = 0.3) -> str:
     """The main text of one page."""
     page = read_page(html)
-    blocks, chars, marks, linked = ([0] * len(page.paths) for _ in range(4))
-    for path, text, link_chars in page.blocks:
-        blocks[path] += 1
-        chars[path] += len(text)
-        marks[path] += len(_PUNCTUATION.findall(text))
-        linked[path] += link_chars
-
-    priors = _priors(page)
-    weights, fused = list(priors), [0.0] * len(page.paths)
-    for path, step in enumerate(page.paths):
-        if blocks[path]:
-            weights[path] *= 1 if step.tag in HEADINGS else 1 - (linked[path] / chars[path]) ** 2
-            # The geometric mean of characters and punctuation, each as a total and per block.
-            fused[path] = weights[path] * (chars[path] * (marks[path] + 1) / blocks[path]) ** 0.5
-
-    least = threshold * max(fused)
-    scores = _smoothed(page, fused, weights)
-    return "\n".join(block.text for block in page.blocks if scores[block.path] >= least > 0)
-
-
-def _priors(page: Page) -> list[float]:
-    """What the markup alone says of each path: 0 for furniture, little outside the headline's element, else 1."""
-    paths = page.paths
-    filled = dict.fromkeys(block.path for block in page.blocks)
-    in_story = _below(page, {path for path, step in enumerate(paths) if step.tag in ("article", "main")})
-    headlines = [path for path in filled if paths[path].tag == "h1"]
-
-    # A form, or a name like "has-sidebar", may wrap the whole story. It then says nothing.
-    wrappers = _above(page, {*headlines, *(path for path, step in enumerate(paths) if step.tag == "main")})
-    wrappers &= _above(page, {path for path in filled if paths[path].tag == "p"})
-    wrappers = {path for path in wrappers if paths[path].tag not in ("aside", "footer", "nav")}
-    furniture = _below(page, {path for path, step in enumerate(paths) if step.role == "furniture"} - wrappers)
-    headers = {path for path, step in enumerate(paths) if step.role == "header"}
-    in_header = _below(page, headers - (wrappers & _above(page, {paths[path].parent for path in in_story}) - in_story))
-    # Of a story's own header, the headings belong to it.
-    furniture |= {path for path in in_header if path not in in_story or paths[path].tag not in HEADINGS}
-
-    body = {path for path in filled if path not in furniture and paths[path].tag not in HEADINGS}
-    with_body = _above(page, {path for path in body if paths[path].tag == "p"} or body)
-    headlines = sorted((path for path in headlines if path not in furniture), key=lambda path: path not in in_story)
-    anchor = headlines[0] if headlines else min(in_story & with_body, default=0)
-    while anchor and (anchor not in with_body or _is_part_of_article(page, anchor, in_story)):
-        anchor = paths[anchor].parent
-    inside = _below(page, {anchor})
-    return [0 if path in furniture else 1 if path in inside else _OUTSIDE_DISCOUNT for path in range(len(paths))]
-
-
-def _is_part_of_article(page: Page, path: int, in_story: set[int]) -> bool:
-    return path in in_story and page.paths[path].tag not in ("article", "main")
-
-
-def _smoothed(page: Page, fused: list[float], weights: list[float]) -> list[float]:
+    paths, numbers, path_of = [], {}, [0] * len(page.elements)
+    for number, (element, prior) in enumerate(zip(page.elements, priors(page), strict=True)):
+        step = (path_of[element.parent], element.tag, element.names, prior)
+        path_of[number] = numbers.setdefault(step, len(paths))
+        paths += [_Path(*step)] if path_of[number] == len(paths) else []
+
+    owners = [paths[path_of[block.element]] for block in page.blocks]
+    for path, block in zip(owners, page.blocks, strict=True):
+        path.blocks += 1
+        path.chars += len(block.text)
+        path.marks += len(_PUNCTUATION.findall(block.text))
+        path.link_chars += block.link_chars
+
+    for path in paths:
+        path.fuse()
+    best = max(path.score for path in paths)
+    _smooth(paths, owners, best)
+    kept = (block for block, path in zip(page.blocks, owners, strict=True) if path.score >= threshold * best > 0)
+    return "\n".join(block.text for block in kept)
+
+
+@dataclass
+class _Path:
+    """The last step of a path, and what its blocks add up to."""
+
+    parent: int
+    tag: str
+    names: tuple[str, ...]
+    weight: float
+    blocks: int = 0
+    chars: int = 0
+    marks: int = 0
+    link_chars: int = 0
+    score: float = 0
+
+    def fuse(self) -> None:
+        """The geometric mean of characters and punctuation, each as a total and per block."""
+        if self.blocks:
+            self.weight *= 1 if self.tag == "h1" else 1 - (self.link_chars / self.chars) ** 2
+            self.score = self.weight * (self.chars * (self.marks + 1) / self.blocks) ** 0.5
+
+
+def _smooth(paths: list[_Path], owners: list[_Path], best: float) -> None:
     """A path lends its score to all others in its parent element, or in its whole article if it is in one.
 
     Outside articles, the loan shrinks with every ``div`` it enters, as that usually starts something else. A heading
-    also borrows from the block that follows it.
+    also borrows from the block that follows it, and a top heading from the best path.
     """
-    paths = page.paths
     articles, loans = [0] * len(paths), [0.0] * len(paths)
-    for path, step in enumerate(paths):
-        articles[path] = path if step.tag == "article" else articles[step.parent]
-        region = articles[path] or step.parent
-        region = paths[region].parent if paths[region].tag == "section" and not paths[region].names else region
-        loans[region] = max(loans[region], fused[path])
-
-    scores = list(fused)
-    for path, step in enumerate(paths):
-        apart = step.tag == "article" or not articles[path] and (step.tag == "div" or step.tag == "section" and step.names)
-        loans[path] = max(loans[path], loans[step.parent] * (_DIV_DISCOUNT if apart else 1))
-        scores[path] = max(fused[path], loans[path] * weights[path])
+    for number, path in enumerate(paths):
+        articles[number] = number if path.tag == "article" else articles[path.parent]
+        region = articles[number] or path.parent
+        region = paths[region].parent if paths[region].tag == "section" else region
+        loans[region] = max(loans[region], path.score)
+
+    for number, path in enumerate(paths):
+        apart = path.tag == "article" or (path.tag == "div" and not articles[number])
+        loans[number] = max(loans[number], loans[path.parent] * (_DIV_DISCOUNT if apart else 1))
+        path.score = max(path.score, loans[number] * path.weight)
 
     following = 0.0
-    for block in reversed(page.blocks):
-        if paths[block.path].tag in HEADINGS:
-            borrowed = max(fused) if paths[block.path].tag == "h1" else following
-            scores[block.path] = max(scores[block.path], borrowed * weights[block.path])
-        following = scores[block.path]
-    return scores
-
-
-def _below(page: Page, roots: set[int]) -> set[int]:
-    """``roots`` and all paths that run through them."""
-    found = set(roots)
-    for path, step in enumerate(page.paths):
-        if step.parent in found:
-            found.add(path)
-    return found
-
-
-def _above(page: Page, leaves: set[int]) -> set[int]:
-    """``leaves`` and all paths that lead to them."""
-    found = set(leaves)
-    for path in reversed(range(len(page.paths))):
-        if path in found:
-            found.add(page.paths[path].parent)
-    return found
+    for path in reversed(owners):
+        if path.tag in HEADINGS:
+            path.score = max(path.score, (best if path.tag == "h1" else following) * path.weight)
+        following = path.score
