@@ -91,7 +91,10 @@ class Words:
 
     @staticmethod
     def of(texts: pa.StringArray) -> Words:
-        """``codes`` index the vocabulary, text after text, and ``counts`` are the words in each text."""
+        """``codes`` index the vocabulary, text after text, and ``counts`` are the words in each text.
+
+        The vocabulary may also hold an empty word, which no code names.
+        """
         split = pc.ascii_split_whitespace(texts)
         encoded = split.flatten().dictionary_encode()
         codes = np.asarray(encoded.indices)

@@ -35,8 +35,10 @@ from wickline.llm.arrays import (
 from wickline.llm.frames import Corpus, stage
 from wickline.llm.ordinal import Features, fit_cumulative_logit
 
-# A shape that all words of a text have counts as much as this many words.
-_SHAPE_WEIGHT = 8.0
+# A word counts 1 in a short text, and less with the square root of a longer one's length. A shape that all words of a
+# text have counts this much.
+_SHORT_WORDS = 100
+_SHAPE_WEIGHT = 32.0
 _STEM_LETTERS = 4
 _BYTE_CLASSES = (
     string.ascii_lowercase.encode() + bytes(range(128, 256)),
@@ -163,6 +165,7 @@ def _features(texts: pa.StringArray, bits: int) -> Features:
     for members in _BYTE_CLASSES:
         classes[list(members)] = members[0]
     data, bounds = raw_bytes(words.vocabulary)
+    data = np.append(data, np.uint8(0))
     ends = classes[data[bounds[:-1]]] << 9 | classes[data[bounds[1:] - 1]] << 1
     repeats = (places > 0) & (words.codes == np.roll(words.codes, 1))
 
@@ -176,5 +179,6 @@ def _features(texts: pa.StringArray, bits: int) -> Features:
     firsts = np.flatnonzero(run_starts(keys))
     counts, keys = np.diff(firsts, append=len(keys)), keys[firsts].view(np.int64)
     rows = keys >> (bits + 1)
-    values = np.where(keys & 1, _SHAPE_WEIGHT * counts / words.counts[rows], 1)
+    presence = np.sqrt(_SHORT_WORDS / np.maximum(words.counts, _SHORT_WORDS))
+    values = np.where(keys & 1, _SHAPE_WEIGHT * counts / words.counts[rows], presence[rows])
     return Features(rows, (keys >> 1 & (1 << bits) - 1).astype(np.int32), values.astype(np.float32))
