@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,8 +9,9 @@ import pytest
 from tests.compare import assert_same
 from wickline.models import distributed
 from wickline.models.model import OVERFLOW, Model
+from wickline.models.splits import HistogramRows, SortedRows
 from wickline.models.training import fit_models
-from wickline.models.trees import BinnedRows, boost
+from wickline.models.trees import Splits, boost
 from wickline.session import FIT_ROWS
 from wickline.settings import Boosting
 
@@ -59,48 +62,66 @@ def exhaustive_tree(features: np.ndarray, residuals: np.ndarray, depth: int) ->
     return prediction
 
 
-def test_with_every_cut_the_model_equals_an_exhaustive_search(examples):
-    features, labels = sample(80, 1)
-    expected = np.full(80, labels.mean())
-    for _ in range(8):
-        expected += exhaustive_tree(features, labels - expected, 4)
-    row = fitted(examples(only=(features, labels)), Boosting(trees=8, depth=4, first_cuts=255, later_cuts=255))["only"]
-    np.testing.assert_allclose(Model.from_bytes(row["model"]).predict(features), expected, atol=1e-4)
-    assert row["train_rmse"] == pytest.approx(np.sqrt(np.mean((labels - expected) ** 2)), abs=1e-4)
+def test_with_the_default_settings_the_model_equals_an_exhaustive_search(examples):
+    (features, labels), settings = sample(80, 1), Boosting()
+    expected = [np.full(80, labels.mean())]
+    for _ in range(settings.trees):
+        expected.append(expected[-1] + exhaustive_tree(features, labels - expected[-1], settings.depth))
+    row = fitted(examples(only=(features, labels)), settings)["only"]
+    stages = Model.from_bytes(row["model"]).predict_stages(features, range(settings.trees + 1))
+    np.testing.assert_allclose(stages, expected, rtol=0, atol=1e-9)
+    assert row["train_rmse"] == pytest.approx(np.sqrt(np.mean((labels - expected[-1]) ** 2)), abs=1e-9)
 
 
-@pytest.mark.parametrize("stride", [1, 2, 16, 37, 255])
-def test_histograms_count_exactly_over_several_slabs(stride):
-    random = np.random.default_rng(stride)
+def test_histograms_count_exactly_over_several_slabs():
+    random = np.random.default_rng(0)
     bins, model = random.integers(256, size=(3, 70_000), dtype=np.uint8), random.integers(2, size=70_000)
-    residual, offsets = random.integers(-(2**22), 2**22, 70_000).astype(float), random.integers(stride, size=3)
-    rows = BinnedRows(bins, model, residual, np.float64)
-    rows.choose_cuts(offsets, stride)
-    sums, counts = rows.histograms(np.array([1, 0]), 2)[:, 0]
-    cuts = offsets[:, None] + stride * np.arange(254 // stride + 2)
-    sides = [(own <= cut) & (model == 1) for own, own_cuts in zip(bins, cuts) for cut in own_cuts]
-    assert sums[: len(sides)].tolist() == [residual[side].sum() for side in sides]
-    assert (counts[: len(sides)] * 2**15).tolist() == [side.sum() for side in sides]
+    residual = random.integers(-(2**35), 2**35, 70_000)
+    rows = HistogramRows(bins, model, residual.astype(float))
+    rows.begin_tree(np.ones(2))
+    found = rows.histograms(np.array([1, 0]), 2)[0].ravel()
+    sides = [(own <= cut) & (model == 1) for own in bins for cut in range(256)]
+    assert found.real.tolist() == [residual[side].sum() for side in sides]
+    assert found.imag.tolist() == [side.sum() for side in sides]
 
 
-def test_a_model_does_not_depend_on_those_it_is_bundled_with():
+@pytest.mark.parametrize("search", [SortedRows, HistogramRows])
+def test_a_model_depends_neither_on_the_search_nor_on_row_order_nor_on_those_it_is_bundled_with(search):
     random = np.random.default_rng(0)
-    bins, settings = random.integers(256, size=(5, 900), dtype=np.uint8), Boosting(trees=30)
-    residual = random.integers(-9999, 9999, 900).astype(float)
-    together = boost(BinnedRows(bins, np.repeat([0, 1, 2], 300), residual), 3, 5, settings)[1]
-    (alone,) = boost(BinnedRows(bins[:, 300:600].copy(), np.zeros(300, int), residual[300:600]), 1, 5, settings)
+    bins, settings = random.integers([[256], [256], [9], [2], [1]], size=(5, 900), dtype=np.uint8), Boosting(trees=30)
+    residual, own = random.normal(size=900) * np.repeat([1e9, 1, 1e-9], 300), 300 + random.permutation(300)
+    together = boost(search(bins, np.repeat([0, 1, 2], 300), residual), settings)[1]
+    (alone,) = boost(SortedRows(bins.take(own, axis=1), np.zeros(300, int), residual[own]), settings)
     assert all(map(np.array_equal, together, alone))
 
 
-def test_on_unseen_rows_the_default_cuts_do_as_well_as_all_cuts(examples):
+def test_on_unseen_rows_the_model_is_far_better_than_the_mean(examples):
     (features, labels), (unseen, truth) = sample(3000, 2), sample(500, 3)
+    model = Model.from_bytes(fitted(examples(only=(features, labels)), Boosting())["only"]["model"])
+    assert np.abs(model.predict(unseen) - truth).mean() < np.abs(truth - labels.mean()).mean() / 7
+
+
+def with_one_absurd_label() -> dict:
+    features, labels = sample(400, 4)
+    return {str(absurd): (features, np.concatenate([[absurd], labels[1:]])) for absurd in (999_999.99, 99_999_999)}
 
-    def error(settings: Boosting) -> float:
-        model = Model.from_bytes(fitted(examples(only=(features, labels)), settings)["only"]["model"])
-        return np.abs(model.predict(unseen) - truth).mean()
 
-    every_cut = Boosting(first_cuts=255, later_cuts=255)
-    assert error(Boosting()) <= error(every_cut) < np.abs(truth - labels.mean()).mean() / 7
+def test_one_absurd_label_does_not_spoil_the_other_predictions(examples):
+    unseen, truth = sample(500, 3)
+    rows = fitted(examples(clean=sample(400, 4), **with_one_absurd_label()), Boosting())
+    errors = {name: np.median(abs(Model.from_bytes(row["model"]).predict(unseen) - truth)) for name, row in rows.items()}
+    assert max(errors.values()) < 2 * errors["clean"]
+
+
+def test_all_targets_share_one_shuffle_and_get_the_models_they_would_get_alone(examples, capsys):
+    rows, settings = examples(first=sample(60, 7), second=sample(90, 8)).selectExpr("*", "-label AS other"), Boosting(trees=9)
+    both = fit_models(rows, ["name"], settings, ["label", "other"])
+    found = {(row.name, row.target): row.model for row in both.collect()}
+    both.explain("formatted")
+    assert "rowCount=150" in capsys.readouterr().out
+    for target in ("label", "other"):
+        alone = fit_models(rows, ["name"], settings, [target]).collect()
+        assert [found[row.name, target] for row in alone] == [row.model for row in alone]
 
 
 def test_the_training_error_never_rises_and_gains_go_to_telling_features(examples):
@@ -149,16 +170,24 @@ def test_partitioning_and_order_do_not_matter(examples):
     assert fitted(rows.repartition(7).sortWithinPartitions("label"), settings) == fitted(rows.coalesce(1), settings)
 
 
-@pytest.mark.parametrize(("tasks_added_directly", "trees"), [(1000, 7), (0, 2)])
-def test_fitting_across_the_cluster_grows_the_same_trees(examples, configure, monkeypatch, tasks_added_directly, trees):
-    rows = examples(large=sample(1500, 9), **odd_groups())
-    settings = Boosting(trees=trees, depth=3, first_cuts=12)
+def test_fitting_across_the_cluster_grows_the_same_trees_in_overlapping_waves(examples, configure, monkeypatch):
+    rows = examples(large=sample(2500, 9), **odd_groups(), **with_one_absurd_label())
+    settings = Boosting(trees=6, depth=3)
     in_tasks = fitted(rows, settings)
+    best_splits, searches = distributed._ClusterRows.best_splits, []
+
+    def watched(self, nodes, *arguments):
+        searches.append(threading.get_ident())
+        found = best_splits(self, nodes, *arguments)
+        assert np.shape(found) == (len(Splits._fields), len(nodes))
+        return found
+
     configure(FIT_ROWS, 50)
-    monkeypatch.setattr(distributed, "WAVE_MODELS", 3)
-    monkeypatch.setattr(distributed, "_TASKS_ADDED_DIRECTLY", tasks_added_directly)
+    monkeypatch.setattr(distributed, "WAVE_GROUPS", 5)
+    monkeypatch.setattr(distributed._ClusterRows, "best_splits", watched)
     spread = fitted(rows.repartition(5), settings)
 
+    assert np.count_nonzero(np.diff(searches)) > 2
     assert spread.pop("overflowing")["error"] == in_tasks.pop("overflowing")["error"]
     for name, row in in_tasks.items():
         ours, theirs = Model.from_bytes(spread[name].pop("model")), Model.from_bytes(row.pop("model"))

@@ -6,7 +6,7 @@ of that range is flagged on nearly every bar. :func:`pooled_bands` avoids this b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from wickline.operators.features import (
     TRAIN,
     feature_rows,
     in_split,
-    per_target,
     trailing_features,
     trainable,
     with_split,
@@ -31,6 +30,9 @@ from wickline.settings import Indicators, Strategy
 _KEPT_PRICES = ("high_px", "low_px", "close_px")
 _NOT_PRICES = ("volume", "rsi")
 
+# Like :func:`fit_band_models`. A job passes one that also reports the fits that fail.
+Fit = Callable[[DataFrame, Sequence[str], Strategy], DataFrame]
+
 
 def pack_features(rows: DataFrame, indicators: Indicators = Indicators(), relative: bool = False) -> DataFrame:
     """Gather the feature columns into the struct ``features``, with prices divided by the close if ``relative``.
@@ -54,7 +56,7 @@ def model_input(series: Series, strategy: Strategy = Strategy()) -> DataFrame:
 
 def fit_band_models(rows: DataFrame, keys: Sequence[str], strategy: Strategy = Strategy()) -> DataFrame:
     """A model per key and ``target``, from the training rows alone."""
-    return fit_models(per_target(rows.where(in_split(TRAIN))), [*keys, "target"], strategy.boosting)
+    return fit_models(rows.where(in_split(TRAIN)), keys, strategy.boosting, TARGETS)
 
 
 def holdout_bands(
@@ -70,13 +72,13 @@ def predict_bands(series: Series, strategy: Strategy = Strategy()) -> DataFrame:
     return holdout_bands(rows, fit_band_models(rows, series.keys, strategy), series.keys, strategy)
 
 
-def pooled_bands(series: Series, strategy: Strategy = Strategy()) -> DataFrame:
+def pooled_bands(series: Series, strategy: Strategy = Strategy(), fit: Fit = fit_band_models) -> DataFrame:
     """Bands from one pair of models per interval, learnt from all its series on prices relative to the close."""
     interval, close = ["bar_interval"], F.col("close_px")
     rows = with_split(feature_rows(series, strategy.indicators), strategy).where(close > 0)
     rows = materialize(pack_features(rows, strategy.indicators, relative=True))
     relative = rows.withColumns({target: F.col(target) / close for target in TARGETS})
-    models = fit_band_models(relative, interval, strategy).where(F.col("train_rows") >= strategy.folds)
+    models = fit(relative, interval, strategy).where(F.col("train_rows") >= strategy.folds)
     scored = score(rows.where(in_split(HOLDOUT)), models, interval)
     in_prices = scored.withColumns({side: F.col(side) * close for side in ("pred_high", "pred_low")})
     return with_flags(in_prices, strategy.margin_bp)

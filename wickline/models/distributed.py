@@ -1,19 +1,19 @@
 """Fitting models whose training rows are too many for one task.
 
-The rows stay partitioned, as blocks of one-byte bins. For each level of each tree, one Spark job adds up
-the blocks' histograms, from which the splits are chosen. Only histograms and finished models leave the
-executors, and their size does not depend on the number of rows. Residuals are saved to shared scratch
-space every few trees, so a lost executor costs only the replay of the trees since.
+The rows stay partitioned, as blocks of one-byte bins with a residual per target. For each level of each tree, one Spark
+job shuffles the blocks' histograms by node, adds them up and chooses each node's split on the executors. Only those
+splits leave them, a few numbers per node. Residuals are saved to shared scratch space every few trees, so a lost
+executor costs only the replay of the trees since.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import batched, chain, product
 from operator import methodcaller
 
 import numpy as np
@@ -24,42 +24,53 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wickline.batches import consecutive_groups, feature_matrix
-from wickline.models.model import OVERFLOW, label_unit, model_columns, to_bins
-from wickline.models.trees import BINS, BinnedRows, boost
-from wickline.session import materialize, scratch_folder
+from wickline.models.model import OVERFLOW, model_columns, to_bins
+from wickline.models.splits import HistogramRows, best_of_histograms
+from wickline.models.trees import BINS, Splits, boost, last_bit
+from wickline.session import materialize, scratch_folder, scratch_scope, side_by_side
 from wickline.settings import Boosting
 from wickline.sources import folders
 
-# Models share their jobs in waves of this many, which bounds what is broadcast and collected.
-WAVE_MODELS = 256
+# Groups share their jobs in waves of this many, which bounds what is broadcast and collected. Several waves run at
+# once, so that the cluster has work while one of them waits for its next job.
+WAVE_GROUPS = 64
+WAVES_AT_ONCE = 4
 
 _TREES_PER_SAVE = 5
-_TASKS_ADDED_DIRECTLY = 16
-_SINGLE_PRECISION_ROWS = 2**24
-_BLOCK_DDL = "model bigint, values binary, residual binary"
-_SUM_DDL = "slot bigint, total array<double>"
+_BLOCK_DDL = "group bigint, rows bigint, values binary, residuals binary"
 
 _Batches = Iterator[pa.RecordBatch]
 _Parts = Iterator[tuple[int, np.ndarray]]
 
 
-def fit_across_cluster(examples: DataFrame, keys: list[str], schema: StructType, settings: Boosting) -> DataFrame:
+def fit_across_cluster(
+    examples: DataFrame, keys: list[str], targets: Sequence[str], schema: StructType, settings: Boosting
+) -> DataFrame:
     """The model rows of every group of ``examples``. Unlike most operators, this runs its jobs at once."""
     spark = examples.sparkSession
     finished = scratch_folder(spark, "models")
-    for members, summaries in _buckets(examples, keys):
-        for precision, alike in groupby(summaries.orderBy("train_rows", *keys).toLocalIterator(), _precision):
-            for wave in batched(alike, WAVE_MODELS):
-                records = _fit_wave(members, keys, wave, precision, settings)
-                models = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-                models.write.mode("append").parquet(finished)
-    return spark.read.schema(schema).parquet(folders.literal(finished))
 
+    def fit_bucket(number: int, members: DataFrame, summaries: DataFrame) -> None:
+        for index, wave in enumerate(batched(summaries.orderBy(*keys).toLocalIterator(), WAVE_GROUPS)):
+            with scratch_scope(spark):
+                records = pa.Table.from_pylist(_fit_wave(members, keys, targets, wave, settings), to_arrow_schema(schema))
+            spark.createDataFrame(records, schema).write.parquet(f"{finished}/{number}-{index}")
 
-def _buckets(examples: DataFrame, keys: list[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    buckets = enumerate(_buckets(examples, keys, targets))
+    side_by_side(spark, [partial(fit_bucket, number, *bucket) for number, bucket in buckets], WAVES_AT_ONCE)
+    return spark.read.schema(schema).parquet(f"{folders.literal(finished)}/*")
+
+
+def _buckets(examples: DataFrame, keys: list[str], targets: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The examples and summaries of about one wave of groups at a time, so that no wave reads all examples."""
-    spark, summaries = examples.sparkSession, materialize(_summarize(examples, keys))
-    count = math.ceil(summaries.count() / (0.8 * WAVE_MODELS))
+    summaries = examples.groupBy(*keys).agg(
+        F.count("*").alias("train_rows"),
+        F.unix_micros(F.min("ts")).alias("train_from"),
+        F.unix_micros(F.max("ts")).alias("train_to"),
+        F.array(*map(F.stddev_pop, targets)).alias("deviations"),
+    )
+    spark, summaries = examples.sparkSession, materialize(summaries)
+    count = math.ceil(summaries.count() / (0.8 * WAVE_GROUPS))
     if count <= 1:
         yield examples, summaries
         return
@@ -71,107 +82,89 @@ def _buckets(examples: DataFrame, keys: list[str]) -> Iterator[tuple[DataFrame,
         yield written.where(F.col("bucket") == number), summaries.where(bucket == number)
 
 
-def _precision(summary: Row) -> type:
-    """Single precision is faster, and is what tasks use, but it counts rows exactly only so far."""
-    return np.float32 if summary.train_rows < _SINGLE_PRECISION_ROWS else np.float64
-
-
-def _summarize(examples: DataFrame, keys: list[str]) -> DataFrame:
-    """Each group's size and label statistics. The mean is summed in decimals, so that row order cannot sway it."""
-    exact = F.col("label").try_cast("decimal(38,18)")
-    exact_mean = F.when(F.count(exact) == F.count("*"), F.try_sum(exact).cast("double") / F.count("*"))
-    return examples.groupBy(*keys).agg(
-        F.count("*").alias("train_rows"),
-        F.unix_micros(F.min("ts")).alias("train_from"),
-        F.unix_micros(F.max("ts")).alias("train_to"),
-        F.coalesce(exact_mean, F.avg("label")).alias("label_mean"),
-        F.stddev_pop("label").alias("label_std"),
-        F.min("label").alias("least"),
-        F.max("label").alias("greatest"),
-    )
-
-
-def _fit_wave(examples: DataFrame, keys: list[str], wave: tuple[Row, ...], precision: type, settings: Boosting) -> list:
-    unit_of = {group: label_unit(group.least, group.greatest, group.label_std) for group in wave}
-    failed = [group.asDict() | {"error": OVERFLOW} for group in wave if unit_of[group] is None]
-    groups = [group for group in wave if unit_of[group] is not None]
-    if not groups:
-        return failed
-
+def _fit_wave(
+    examples: DataFrame, keys: list[str], targets: Sequence[str], wave: tuple[Row, ...], settings: Boosting
+) -> list[dict]:
+    """The model of group ``g`` and target ``t`` is number ``g * len(targets) + t``. One that must fail learns zeros."""
     numbered = examples.sparkSession.createDataFrame(
-        [(*group[: len(keys)], model, group.label_mean, unit_of[group]) for model, group in enumerate(groups)],
-        f"{examples.select(*keys).schema.toDDL()}, model bigint, mean double, unit double",
+        [(*group[: len(keys)], number, [*map(math.isfinite, group.deviations)]) for number, group in enumerate(wave)],
+        f"{examples.select(*keys).schema.toDDL()}, group bigint, usable array<boolean>",
     )
-    members = examples.join(F.broadcast(numbered), keys)
-    members = members.selectExpr("model", "ts", "features", "rint((label - mean) / unit) AS residual")
-    names = examples.schema["features"].dataType.names
-    blocks = materialize(_to_blocks(members))
-    cuts = _exact_cuts(blocks, [group.train_rows for group in groups], len(names))
+    labels = {name: F.when(F.col("usable")[index], F.col(name)).otherwise(0.0) for index, name in enumerate(targets)}
+    blocks = materialize(_to_blocks(examples.join(F.broadcast(numbered), keys).withColumns(labels), targets))
+    names, sizes = examples.schema["features"].dataType.names, np.array([group.train_rows for group in wave])
+    cuts = _exact_cuts(blocks, sizes, len(names))
 
     def binned(batches: _Batches) -> _Batches:
-        for model, features, residual in _unpacked(batches, np.float32):
-            yield _block(model, to_bins(features, cuts[model]), residual)
+        for group, features, residuals in _unpacked(batches, np.float32):
+            yield _block(group, to_bins(features, cuts[group]), residuals)
+
+    with _ClusterRows(blocks.mapInArrow(binned, _BLOCK_DDL)) as rows:
+        means = rows.take_off_means(sizes.repeat(len(targets)))
+        grown = boost(rows, settings)
+        errors = np.sqrt(rows.total(lambda own: np.square(own.residual)) / sizes.repeat(len(targets)))
 
-    with _ClusterRows(blocks.mapInArrow(binned, _BLOCK_DDL), len(groups), precision) as rows:
-        grown = boost(rows, len(groups), len(names), settings)
-        squared_errors = rows.squared_errors()
-    return failed + [
-        group.asDict()
-        | model_columns(trees, own_cuts, group.label_mean, unit_of[group], names)
-        | {"train_rmse": unit_of[group] * np.sqrt(squared_error / group.train_rows)}
-        for group, trees, own_cuts, squared_error in zip(groups, grown, cuts, squared_errors)
-    ]
+    records = []
+    for model, (number, index) in enumerate(product(range(len(wave)), range(len(targets)))):
+        deviation = wave[number].deviations[index]
+        fitted = model_columns(grown[model], cuts[number], means[model], names) | {"train_rmse": errors[model]}
+        record = wave[number].asDict() | {"target": targets[index], "label_mean": means[model], "label_std": deviation}
+        records.append(record | (fitted if math.isfinite(deviation) else {"label_mean": None, "error": OVERFLOW}))
+    return records
 
 
-def _to_blocks(members: DataFrame) -> DataFrame:
-    """Spread the rows evenly, with few models per task, and pack each batch of one model's rows into a single row."""
+def _to_blocks(members: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Spread the rows evenly, with few groups per task, and pack each batch of one group's rows into a single row."""
 
     def pack(batches: _Batches) -> _Batches:
-        for part in chain.from_iterable(consecutive_groups(batches, ["model"])):
-            yield _block(part["model"][0].as_py(), feature_matrix(part), part["residual"].to_numpy())
+        for part in chain.from_iterable(consecutive_groups(batches, ["group"])):
+            yield _block(part["group"][0].as_py(), feature_matrix(part), np.array(part.select(targets).columns))
 
-    spread = members.repartitionByRange(_cores(members), "model", F.xxhash64("ts", "features"))
-    return spread.sortWithinPartitions("model").mapInArrow(pack, _BLOCK_DDL)
+    spread = members.repartitionByRange(_cores(members), "group", F.xxhash64("ts", "features"))
+    return spread.sortWithinPartitions("group").mapInArrow(pack, _BLOCK_DDL)
 
 
-def _block(model: int, values: np.ndarray, residual: np.ndarray) -> pa.RecordBatch:
-    packed = {"values": [values.tobytes()], "residual": [residual.astype(np.int32).tobytes()]}
-    return pa.record_batch({"model": [model], **packed})
+def _block(group: int, values: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
+    packed = {"values": [values.tobytes()], "residuals": [residuals.tobytes()]}
+    return pa.record_batch({"group": [group], "rows": [values.shape[1]], **packed})
 
 
 def _unpacked(batches: _Batches, kind: type) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for model, values, residual in zip(*batch.columns):
-            residual = np.frombuffer(residual.as_buffer(), np.int32).astype(float)
-            yield model.as_py(), np.frombuffer(values.as_buffer(), kind).reshape(-1, len(residual)), residual
+        for group, rows, values, residuals in zip(*batch.columns):
+            values, residuals = np.frombuffer(values.as_buffer(), kind), np.frombuffer(residuals.as_buffer())
+            yield group.as_py(), values.reshape(-1, rows.as_py()), residuals.reshape(-1, rows.as_py())
 
 
-def _replayed(batches: _Batches, steps: list[Callable]) -> Iterator[tuple[int, BinnedRows]]:
-    """Each block of bins and its model, brought up to date with the steps taken since it was saved."""
-    for model, bins, residual in _unpacked(batches, np.uint8):
-        rows = BinnedRows(bins, np.full(len(residual), model), residual, np.float64)
-        for step in steps:
+def _replayed(batches: _Batches, steps: list[Callable]) -> Iterator[tuple[int, dict[int, HistogramRows]]]:
+    """Each block's group and its rows by model, brought up to date with the steps taken since it was saved."""
+    for group, bins, residuals in _unpacked(batches, np.uint8):
+        numbered = enumerate(residuals, group * len(residuals))
+        by_model = {model: HistogramRows(bins, np.full(len(own), model), own) for model, own in numbered}
+        for rows, step in product(by_model.values(), steps):
             step(rows)
-        yield model, rows
+        yield group, by_model
 
 
-def _exact_cuts(blocks: DataFrame, sizes: list[int], features: int) -> np.ndarray:
-    """The 255 quantiles of every model's features, without sorting or shuffling the rows.
+def _exact_cuts(blocks: DataFrame, sizes: np.ndarray, features: int) -> np.ndarray:
+    """The 255 quantiles of every group's features, without sorting or shuffling the rows.
 
     A quantile is the greatest float that has at most its rank of values below it. Each job counts the
     values below three candidates, which settles two more of its 32 bits.
     """
-    ranks = np.array(sizes).reshape(-1, 1, 1, 1) * np.arange(1, BINS)[:, None] // BINS
+    ranks = sizes.reshape(-1, 1, 1) * np.arange(1, BINS)[:, None] // BINS
     found = np.full((len(sizes), features, BINS - 1), -(2**31))
 
     def count_below(batches: _Batches, shift: int) -> _Parts:
-        for model, values, _ in _unpacked(batches, np.float32):
-            candidates = found[model][..., None] + (np.arange(1, 4) << shift)
-            yield model, np.ravel([*map(np.searchsorted, np.sort(_in_float_order(values.view(np.int32))), candidates)])
+        for group, values, _ in _unpacked(batches, np.float32):
+            candidates = found[group][..., None] + (np.arange(1, 4) << shift)
+            yield group, np.ravel([*map(np.searchsorted, np.sort(_in_float_order(values.view(np.int32))), candidates)])
+
+    def next_bits(group: int, below: np.ndarray) -> np.ndarray:
+        return (below.reshape(features, BINS - 1, -1) <= ranks[group]).sum(axis=-1)
 
     for shift in range(30, -1, -2):
-        below = _add_up(blocks, partial(count_below, shift=shift)).reshape(*found.shape, -1)
-        found += (below <= ranks).sum(axis=-1) << shift
+        found += _add_up(blocks, partial(count_below, shift=shift), next_bits).astype(int).reshape(found.shape) << shift
     return _in_float_order(found.astype(np.int32)).view(np.float32)
 
 
@@ -184,30 +177,46 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _add_up(blocks: DataFrame, measure: Callable[[_Batches], _Parts]) -> np.ndarray:
-    """One job that adds up, slot by slot, the vectors that ``measure`` gives for the blocks."""
+def _add_up(
+    blocks: DataFrame,
+    measure: Callable[[_Batches], _Parts],
+    conclude: Callable[[int, np.ndarray], np.ndarray] = lambda _, total: total,
+) -> np.ndarray:
+    """One job that adds up, slot by slot, the vectors that ``measure`` gives for the blocks.
+
+    Only what ``conclude`` makes of each slot's total is collected, in the order of the slots.
+    """
 
-    def totals(parts: _Parts) -> _Batches:
+    def totals(parts: _Parts) -> dict[int, np.ndarray]:
         sums = defaultdict(float)
         for slot, part in parts:
             sums[slot] = sums[slot] + part
-        yield from (pa.record_batch({"slot": [slot], "total": [sums[slot]]}) for slot in sorted(sums))
+        return sums
+
+    def as_batch(slot: int, vector: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"slot": [slot], "vector": [np.asarray(vector, float).tobytes()]})
 
     def parts_of(batches: _Batches) -> _Parts:
         for batch in batches:
-            yield from zip(batch["slot"].to_pylist(), batch["total"].to_numpy(zero_copy_only=False))
+            yield from zip(batch["slot"].to_pylist(), map(np.frombuffer, batch["vector"].to_pylist()))
 
-    sums = blocks.coalesce(_cores(blocks)).mapInArrow(lambda batches: totals(measure(batches)), _SUM_DDL)
-    if _cores(blocks) > _TASKS_ADDED_DIRECTLY:
-        sums = sums.repartition("slot").mapInArrow(lambda batches: totals(parts_of(batches)), _SUM_DDL)
-    return np.array([total for _, total in parts_of(totals(parts_of(sums.toArrow().to_batches())))])
+    def partial_sums(batches: _Batches) -> _Batches:
+        return (as_batch(*entry) for entry in totals(measure(batches)).items())
+
+    def conclusions(batches: _Batches) -> _Batches:
+        return (as_batch(slot, conclude(slot, total)) for slot, total in totals(parts_of(batches)).items())
+
+    schema = "slot bigint, vector binary"
+    sums = blocks.coalesce(_cores(blocks)).mapInArrow(partial_sums, schema).repartition("slot")
+    concluded = sums.mapInArrow(conclusions, schema).toArrow().sort_by("slot")
+    return np.array([vector for _, vector in parts_of(concluded.to_batches())])
 
 
 class _ClusterRows:
-    """:class:`BinnedRows` for rows on the cluster: steps are noted here, and tasks take them on their blocks."""
+    """Training rows on the cluster: steps are noted here, and tasks take them on their blocks."""
 
-    def __init__(self, blocks: DataFrame, models: int, precision: type):
-        self._spark, self._models, self._precision = blocks.sparkSession, models, precision
+    def __init__(self, blocks: DataFrame):
+        self._spark = blocks.sparkSession
         self._folder = scratch_folder(self._spark, "residuals")
         self._held, self._trees = ExitStack(), 0
         self._save(blocks)
@@ -218,8 +227,34 @@ class _ClusterRows:
     def __exit__(self, *error: object) -> None:
         self._held.close()
 
-    def choose_cuts(self, offsets: np.ndarray, stride: int) -> None:
-        self._cuts = methodcaller("choose_cuts", offsets, stride)
+    def total(self, values: Callable[[HistogramRows], np.ndarray]) -> np.ndarray:
+        """Each model's sum of ``values`` over its rows."""
+        return self._measure(lambda model, rows: [(model, values(rows).sum(keepdims=True))])[:, 0]
+
+    def masses(self) -> np.ndarray:
+        return self.total(HistogramRows.masses)
+
+    def take_off_means(self, sizes: np.ndarray) -> np.ndarray:
+        """Turn labels into residuals, by way of a tree that has only a root. Returns each model's mean."""
+        units = last_bit(self.masses())
+        self.begin_tree(units)
+        means = self.total(lambda rows: rows.term) * units / sizes
+        self.finish_tree(means)
+        return means
+
+    def begin_tree(self, last_bits: np.ndarray) -> None:
+        self._steps.append(methodcaller("begin_tree", last_bits))
+
+    def best_splits(self, nodes: np.ndarray, sizes: np.ndarray, penalty: float) -> Splits:
+        def count(model: int, rows: HistogramRows) -> _Parts:
+            own = nodes[nodes >> rows.level == model]
+            return zip(own.tolist(), rows.histograms(own, len(sizes)).view(float) if len(own) else ())
+
+        def choose(node: int, histogram: np.ndarray) -> np.ndarray:
+            return np.ravel(best_of_histograms(np.array([node]), [histogram.view(complex)], penalty))
+
+        columns = self._measure(count, choose).T
+        return Splits(*columns[:3].astype(int), *columns[3:])
 
     def descend(self, feature: np.ndarray, cut: np.ndarray) -> None:
         self._steps.append(methodcaller("descend", feature, cut))
@@ -231,29 +266,21 @@ class _ClusterRows:
             steps = self._steps
 
             def advance(batches: _Batches) -> _Batches:
-                return (_block(model, rows.bins, rows.residual) for model, rows in _replayed(batches, steps))
+                for group, by_model in _replayed(batches, steps):
+                    bins, residuals = zip(*((rows.bins, rows.residual) for rows in by_model.values()))
+                    yield _block(group, bins[0], np.array(residuals))
 
             self._save(self._blocks.mapInArrow(advance, _BLOCK_DDL))
 
-    def histograms(self, nodes: np.ndarray, level_size: int) -> np.ndarray:
-        steps, choose_cuts, owners = self._steps, self._cuts, nodes // (level_size // self._models)
-
-        def count(batches: _Batches) -> _Parts:
-            for model, rows in _replayed(batches, steps):
-                slots = np.flatnonzero(owners == model)
-                if len(slots):
-                    choose_cuts(rows)
-                    yield from zip(slots.tolist(), np.hstack(rows.histograms(nodes[slots], level_size)))
-
-        return np.array(np.hsplit(_add_up(self._blocks, count), 2), self._precision)
-
-    def squared_errors(self) -> np.ndarray:
+    def _measure(self, parts: Callable[[int, HistogramRows], _Parts], *conclude: Callable) -> np.ndarray:
         steps = self._steps
 
-        def square(batches: _Batches) -> _Parts:
-            return ((model, np.square(rows.residual).sum(keepdims=True)) for model, rows in _replayed(batches, steps))
+        def measure(batches: _Batches) -> _Parts:
+            for _, by_model in _replayed(batches, steps):
+                for model, rows in by_model.items():
+                    yield from parts(model, rows)
 
-        return _add_up(self._blocks, square)[:, 0]
+        return _add_up(self._blocks, measure, *conclude)
 
     def _save(self, blocks: DataFrame) -> None:
         """Continue from a written copy of ``blocks``, and let go of the copy before."""

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import io
-import math
 import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from wickline.models.trees import LABEL_STEPS, Trees
+from wickline.models.trees import Trees
 
 _PREDICT_ROWS = 128
 
@@ -19,24 +18,19 @@ MODEL_DDL = (
     "train_rmse double, feature_use array<struct<feature: string, splits: bigint, gain_share: double>>, "
     "model binary, error string"
 )
+# The error of a model whose labels are too large to square.
 OVERFLOW = "labels_overflow"
 
 
-def label_unit(least: float, greatest: float, deviation: float) -> float | None:
-    """The step in which labels of this spread are learnt; None if they are too large to square."""
-    return ((greatest - least) / LABEL_STEPS or 1.0) if math.isfinite(deviation) else None
-
-
 def to_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """For each feature value, the number of that feature's ``cuts`` below it."""
     return np.array([np.searchsorted(own, values) for own, values in zip(cuts, features)], np.uint8)
 
 
 class Model(NamedTuple):
-    """Predicts ``mean`` plus ``unit`` times the sum of the leaves that a row reaches."""
+    """Predicts ``mean`` plus the sum of the leaves that a row reaches."""
 
     mean: float
-    unit: float
     feature: np.ndarray
     threshold: np.ndarray
     leaf: np.ndarray
@@ -59,7 +53,6 @@ class Model(NamedTuple):
         """For each stage, what that many of the first trees predict for each row."""
         trees, splits = self.feature.shape
         tree = np.arange(trees)[:, None]
-        counted = (tree.T < np.array(stages)[:, None]).astype(float)
         sums = []
         for values in np.array_split(features, features.shape[1] // _PREDICT_ROWS + 1, axis=1):
             values, row_start = values.T.ravel(), np.arange(values.shape[1]) * len(values)
@@ -67,11 +60,12 @@ class Model(NamedTuple):
             for _ in range(splits.bit_length()):
                 split = tree * splits + node
                 node = 2 * node + 1 + (values.take(row_start + self.feature.take(split)) > self.threshold.take(split))
-            sums.append(counted @ self.leaf[tree, node - splits])
-        return self.mean + self.unit * np.hstack(sums)
+            running = np.pad(self.leaf[tree, node - splits], ((1, 0), (0, 0))).cumsum(axis=0)
+            sums.append(running.take(stages, axis=0, mode="clip"))
+        return self.mean + np.hstack(sums)
 
 
-def model_columns(trees: Trees, cuts: np.ndarray, mean: float, unit: float, names: Sequence[str]) -> dict:
+def model_columns(trees: Trees, cuts: np.ndarray, mean: float, names: Sequence[str]) -> dict:
     """The columns of a model's row that come from its trees."""
     thresholds = np.pad(cuts, ((0, 0), (0, 1)), constant_values=np.inf)[trees.feature, trees.cut]
     real = trees.gain > 0
@@ -80,5 +74,5 @@ def model_columns(trees: Trees, cuts: np.ndarray, mean: float, unit: float, name
     return {
         "trees": len(trees.leaf),
         "feature_use": list(zip(names, splits.tolist(), (gains / (gains.sum() or 1)).tolist())),
-        "model": Model(mean, unit, trees.feature, thresholds, trees.leaf).to_bytes(),
+        "model": Model(mean, trees.feature, thresholds, trees.leaf).to_bytes(),
     }

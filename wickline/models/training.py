@@ -1,12 +1,15 @@
-"""One model per group of examples, for any number of groups of any size.
+"""One model per group of examples and target, for any number of groups of any size.
 
 Groups within the session's fit limit are spread over tasks, each of which fits many at once. Larger
 groups stay partitioned and are fitted across the cluster. Both ways use every row and grow the same trees.
+A row carries the labels of all targets, so it is shuffled and binned once for all of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,42 +20,59 @@ from pyspark.sql.types import StructType
 
 from wickline.batches import consecutive_groups, feature_matrix
 from wickline.models.distributed import fit_across_cluster
-from wickline.models.model import MODEL_DDL, OVERFLOW, label_unit, model_columns, to_bins
-from wickline.models.trees import BINS, BinnedRows, boost
+from wickline.models.model import MODEL_DDL, OVERFLOW, model_columns, to_bins
+from wickline.models.splits import HistogramRows, SortedRows
+from wickline.models.trees import BINS, boost, last_bit
 from wickline.session import fit_rows, materialize, task_count
 from wickline.settings import Boosting
 
-# Effort is measured in rows. Searching a model's splits costs about as much as this many of them.
-_MODEL_EFFORT = 400
+# Up to this many rows, scanning them in order beats histograms. Such models are bundled, as NumPy needs long arrays.
+_SORTED_ROWS = 2_200
+_BUNDLE_ROWS = 6_000
+
+# Effort is measured in rows of a large model. A row of a small one, or one of a large one's first, costs this much more.
+_SORTED_EFFORT = 5
 _LEAST_TASK_EFFORT = 4_000
-_TASK_EFFORT = 30_000
-_BUNDLE_EFFORT = 60_000
+_TASK_EFFORT = 40_000
+
+
+class _Fit(NamedTuple):
+    """A model that is ready to be fitted, and the row that will describe it."""
+
+    record: dict
+    cuts: np.ndarray
+    bins: np.ndarray
+    residual: np.ndarray
 
 
-def fit_models(examples: DataFrame, keys: Sequence[str], settings: Boosting = Boosting()) -> DataFrame:
-    """One row per non-null ``keys`` with the model that learns ``label`` from the struct ``features``.
+def fit_models(
+    examples: DataFrame, keys: Sequence[str], settings: Boosting = Boosting(), targets: Sequence[str] = ("label",)
+) -> DataFrame:
+    """One row per non-null ``keys`` and ``target``, with the model that learns that column from the struct ``features``.
 
     ``ts`` dates the examples. A group that cannot be fitted gets an ``error`` in place of a model.
     """
     keys, spark = list(keys), examples.sparkSession
-    examples = examples.select(*keys, "ts", "features", "label")
-    schema = StructType([*examples.select(*keys).schema, *StructType.fromDDL(MODEL_DDL)])
+    examples = examples.select(*keys, "ts", "features", *targets)
+    schema = StructType([*examples.select(*keys).schema, *StructType.fromDDL(f"target string, {MODEL_DDL}")])
     cores, limit = spark.sparkContext.defaultParallelism, fit_rows(spark)
 
     sizes = examples.groupBy(*keys).count()
     total_effort, largest, heavy = _measure(sizes, keys, limit, cores)
-    if largest <= limit:
-        return _fit_in_tasks(_spread(examples, keys, total_effort, heavy), keys, schema, settings)
 
+    def in_tasks(rows: DataFrame) -> DataFrame:
+        return _fit_in_tasks(_spread(rows, keys, len(targets), total_effort, heavy), keys, targets, schema, settings)
+
+    if largest <= limit:
+        return in_tasks(examples)
     oversized = materialize(sizes.where(F.col("count") > limit).select(*keys))
-    small = _spread(examples.join(oversized, keys, "left_anti"), keys, total_effort, heavy)
-    large = fit_across_cluster(examples.join(oversized, keys, "left_semi"), keys, schema, settings)
-    return _fit_in_tasks(small, keys, schema, settings).unionByName(large)
+    large = fit_across_cluster(examples.join(oversized, keys, "left_semi"), keys, targets, schema, settings)
+    return in_tasks(examples.join(oversized, keys, "left_anti")).unionByName(large)
 
 
 def _measure(sizes: DataFrame, keys: list[str], limit: int, count: int) -> tuple[int, int, list[int]]:
     """In one job: the effort of all groups within ``limit``, the largest size, and the heaviest groups' hashes."""
-    effort = F.when(F.col("count") <= limit, F.col("count") + _MODEL_EFFORT).otherwise(0)
+    effort = F.expr(f"if(count <= {limit}, count + least(count, {_SORTED_ROWS}) * {_SORTED_EFFORT}, 0)")
     groups = sizes.withColumn("hash", F.xxhash64(*keys)).rollup("hash")
     groups = groups.agg(F.sum(effort).alias("effort"), F.max("count").alias("largest"))
     top = groups.orderBy(F.desc("effort"), "hash").take(count + 1)
@@ -62,66 +82,75 @@ def _measure(sizes: DataFrame, keys: list[str], limit: int, count: int) -> tuple
     return top[0].effort, top[0].largest, [group.hash for group in top[1:] if group.effort >= heavy]
 
 
-def _spread(examples: DataFrame, keys: list[str], total_effort: int, heavy: list[int]) -> DataFrame:
-    """Partition by effort, which bytes understate. The heaviest groups get tasks of their own, and start first."""
-    shared = task_count(examples.sparkSession, total_effort, least=_LEAST_TASK_EFFORT, usual=_TASK_EFFORT)
-    group = F.xxhash64(*keys)
-    own = F.array_position(F.lit(heavy).cast("array<bigint>"), group)
-    task = F.when(own > 0, own - 1).otherwise(len(heavy) + F.pmod(group, F.lit(shared)))
-    return examples.repartitionById(len(heavy) + shared, task.cast("int"))
+def _spread(examples: DataFrame, keys: list[str], targets: int, total_effort: int, heavy: list[int]) -> DataFrame:
+    """Partition by effort, which bytes understate.
+
+    The heaviest groups start first, with a task of their own for each target. ``only`` is the index of that target.
+    """
+    shared = task_count(examples.sparkSession, total_effort * targets, least=_LEAST_TASK_EFFORT, usual=_TASK_EFFORT)
+    group, reserved = F.xxhash64(*keys), len(heavy) * targets
+    place = F.array_position(F.lit(heavy).cast("array<bigint>"), group) - 1
+    copies = examples.withColumn("only", F.explode(F.when(place >= 0, F.lit([*range(targets)])).otherwise(F.lit([-1]))))
+    task = F.when(place >= 0, place * targets + F.col("only")).otherwise(reserved + F.pmod(group, F.lit(shared)))
+    return copies.repartitionById(reserved + shared, task.cast("int"))
 
 
-def _fit_in_tasks(examples: DataFrame, keys: list[str], schema: StructType, settings: Boosting) -> DataFrame:
-    arrow_schema = to_arrow_schema(schema)
+def _fit_in_tasks(
+    examples: DataFrame, keys: list[str], targets: Sequence[str], schema: StructType, settings: Boosting
+) -> DataFrame:
+    arrow_schema, names = to_arrow_schema(schema), examples.schema["features"].dataType.names
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Freeing one large array makes the C allocator keep its memory, instead of mapping it anew at every step.
+        np.empty(30 << 20, np.uint8)
         groups = (pa.Table.from_batches(list(parts)) for parts in consecutive_groups(batches, keys))
-        for bundle in _bundles(groups):
-            yield pa.RecordBatch.from_pylist(_fit_bundle(bundle, keys, settings), arrow_schema)
+        for bundle in _bundles(one for group in groups for one in _prepare(group, keys, targets)):
+            yield pa.RecordBatch.from_pylist(_fit_bundle(bundle, names, settings), arrow_schema)
 
-    return examples.sortWithinPartitions(*keys, "ts", "label").mapInArrow(fit, schema)
+    return examples.sortWithinPartitions(*keys, "ts", *targets).mapInArrow(fit, schema)
 
 
-def _bundles(groups: Iterable[pa.Table]) -> Iterator[list[pa.Table]]:
-    """Small groups are fitted together, as NumPy is only fast on long arrays."""
-    bundle, effort = [], 0
-    for group in groups:
-        bundle.append(group)
-        effort += len(group) + _MODEL_EFFORT
-        if effort >= _BUNDLE_EFFORT:
+def _prepare(group: pa.Table, keys: list[str], targets: Sequence[str]) -> Iterator[_Fit]:
+    features = feature_matrix(group)
+    cuts = np.array([np.sort(values)[np.arange(1, BINS) * len(group) // BINS] for values in features])
+    bins, only = to_bins(features, cuts), group["only"][0].as_py()
+    shared = {key: group[key][0].as_py() for key in keys}
+    shared |= {"train_rows": len(group), "train_from": group["ts"][0].value, "train_to": group["ts"][-1].value}
+    for target in targets if only < 0 else [targets[only]]:
+        labels = group[target].to_numpy()
+        with np.errstate(over="ignore", invalid="ignore"):
+            unit = last_bit(np.abs(labels).sum())
+            mean, deviation = np.rint(labels / unit).sum() * unit / len(labels), labels.std()
+        record = shared | {"target": target, "label_mean": mean, "label_std": deviation}
+        yield _Fit(record | {"error": None if math.isfinite(deviation) else OVERFLOW}, cuts, bins, labels - mean)
+
+
+def _bundles(fits: Iterable[_Fit]) -> Iterator[list[_Fit]]:
+    """Small models together; large and failed ones alone."""
+    bundle, rows = [], 0
+    for fit in fits:
+        if fit.record["error"] or len(fit.residual) > _SORTED_ROWS:
+            yield [fit]
+            continue
+        bundle.append(fit)
+        rows += len(fit.residual)
+        if rows >= _BUNDLE_ROWS:
             yield bundle
-            bundle, effort = [], 0
+            bundle, rows = [], 0
     if bundle:
         yield bundle
 
 
-def _fit_bundle(groups: list[pa.Table], keys: list[str], settings: Boosting) -> list[dict]:
-    # Freeing one large array makes the C allocator keep its memory, instead of mapping it anew at every step.
-    np.empty(30 << 20, np.uint8)
-    records, fits = [], []
-    for group in groups:
-        labels, features = group["label"].to_numpy(), feature_matrix(group)
-        with np.errstate(over="ignore", invalid="ignore"):
-            mean, deviation = labels.mean(), labels.std()
-        record = {key: group[key][0].as_py() for key in keys}
-        record |= {"train_rows": len(group), "train_from": group["ts"][0].value, "train_to": group["ts"][-1].value}
-        record |= {"label_mean": mean, "label_std": deviation}
-        records.append(record)
-        unit = label_unit(labels.min(), labels.max(), deviation)
-        if unit is None:
-            record["error"] = OVERFLOW
-            continue
-        cuts = np.sort(features)[:, np.arange(1, BINS) * len(group) // BINS]
-        fits.append((record, unit, cuts, to_bins(features, cuts), (labels - mean) / unit))
-    if not fits:
-        return records
-
-    fitted, units, cuts, bins, steps = zip(*fits)
-    sizes, names = [len(own) for own in steps], groups[0]["features"].type.names
-    model, steps = np.repeat(np.arange(len(fits)), sizes), np.concatenate(steps)
-    rows = BinnedRows(np.hstack(bins), model, np.rint(steps))
-    grown = boost(rows, len(fits), len(names), settings)
-    errors = np.sqrt(np.bincount(model, np.square(rows.residual + steps - np.rint(steps))) / sizes) * units
-    for record, trees, own_cuts, unit, error in zip(fitted, grown, cuts, units, errors):
-        record |= model_columns(trees, own_cuts, record["label_mean"], unit, names) | {"train_rmse": error}
-    return records
+def _fit_bundle(fits: list[_Fit], names: list[str], settings: Boosting) -> list[dict]:
+    records, cuts, bins, residuals = zip(*fits)
+    if records[0]["error"]:
+        return list(records)
+    sizes = [len(own) for own in residuals]
+    search = SortedRows if sizes[0] <= _SORTED_ROWS else HistogramRows
+    rows = search(np.hstack(bins), np.repeat(np.arange(len(fits)), sizes), np.concatenate(residuals))
+    grown = boost(rows, settings)
+    errors = np.sqrt(np.bincount(rows.model, np.square(rows.residual)) / sizes)
+    return [
+        record | model_columns(trees, own_cuts, record["label_mean"], names) | {"train_rmse": error}
+        for record, trees, own_cuts, error in zip(records, grown, cuts, errors)
+    ]

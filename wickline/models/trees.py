@@ -1,16 +1,16 @@
-"""The array arithmetic of histogram gradient boosting (Friedman 2001; Chen and Guestrin 2016).
+"""Gradient boosting of regression trees on binned features (Friedman 2001; Chen and Guestrin 2016).
 
 Several independent models grow side by side. The root of model ``m`` is node ``m``, and node ``i`` of one
-level has the children ``2i`` and ``2i + 1`` on the next.
+level has the children ``2i`` and ``2i + 1`` on the next. Every node weighs every cut of every feature.
 
-Residuals and leaves are whole numbers of a small unit, so their sums are exact in any order. That is why
-a model does not depend on how its rows were ordered, partitioned or bundled with other models.
+Residuals and leaves are doubles. A running sum of doubles rounds its terms to the last bit of the total, and so
+depends on their order. Here each tree's terms are aligned to that bit beforehand (Demmel and Nguyen 2013), which makes
+all sums exact. That is why a model does not depend on how its rows were ordered, partitioned or bundled with others.
 """
 
 from __future__ import annotations
 
-import math
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -18,15 +18,6 @@ from wickline.settings import Boosting
 
 BINS = 256
 
-# Labels are learnt in whole steps of their range divided by this: about the precision of a float.
-LABEL_STEPS = 2**22
-
-# One pass adds up residuals and counts rows at once: a row's weight is its residual plus ``ONE_ROW``.
-# Both parts stay exact in a double for up to ``_SLAB_ROWS`` rows.
-ONE_ROW = 2.0**-15
-_SLAB_ROWS = 2**15 - 1
-_PAIRED_WIDTH = 9
-
 
 class Trees(NamedTuple):
     """Splits in breadth-first order and the bottom level's leaves. A node that does not split sends all rows left."""
@@ -37,122 +28,73 @@ class Trees(NamedTuple):
     leaf: np.ndarray
 
 
-class BinnedRows:
-    """Training rows in one task's memory: ``bins`` by feature and row, and each row's model and residual."""
-
-    def __init__(self, bins: np.ndarray, model: np.ndarray, residual: np.ndarray, precision: type = np.float32):
-        self.bins, self.model, self.residual, self.precision = bins, model, residual, precision
-        self.row = np.arange(len(model))
-        self.node = model
-
-    def choose_cuts(self, offsets: np.ndarray, stride: int) -> None:
-        """Let the next tree cut each feature after bin ``offset`` and every ``stride`` bins from there.
-
-        If that leaves few stretches between cuts, two features share one code and are counted in one pass.
-        """
-        width = _width(stride)
-        codes = self.bins + (stride - 1 - offsets).astype(np.uint16)[:, None]
-        codes //= stride
-        paired = width <= _PAIRED_WIDTH
-        if paired:
-            codes, seconds = codes[::2] * width, codes[1::2]
-            codes[: len(seconds)] += seconds
-        self.codes, self.left_of = codes, _left_of(width, 1 + paired)
-
-    def histograms(self, nodes: np.ndarray, level_size: int) -> np.ndarray:
-        """Residual sums and counts (in ``ONE_ROW``) left of each cut, by node. A feature's last cut has all rows."""
-        cells = len(self.left_of)
-        first_cell = np.full(level_size, -1)
-        first_cell[nodes] = np.arange(len(nodes)) * cells
-        first_cell = first_cell.take(self.node)
-        chosen = np.flatnonzero(first_cell >= 0)
-        slabs = []
-        for start in range(0, len(chosen) or 1, _SLAB_ROWS):
-            rows = chosen[start : start + _SLAB_ROWS]
-            first, weight = first_cell.take(rows), self.residual.take(rows) + ONE_ROW
-            packed = np.empty((len(nodes), len(self.codes), self.left_of.shape[1]))
-            for index, codes in enumerate(self.codes.take(rows, axis=1)):
-                by_code = np.bincount(first + codes, weight, len(nodes) * cells).reshape(-1, cells)
-                np.matmul(by_code, self.left_of, out=packed[:, index])
-            sums = np.floor(packed)
-            slabs.append((sums, np.subtract(packed, sums, out=packed)))
-        both = slabs[0] if len(slabs) == 1 else np.sum(slabs, axis=0)
-        return np.array(both, self.precision).reshape(2, len(nodes), -1)
+class Splits(NamedTuple):
+    """The best cut of some nodes, with the residual sum and the rows left of it and in all. Sums are in last bits."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    merit: np.ndarray
+    left_sum: np.ndarray
+    left_rows: np.ndarray
+    sum: np.ndarray
+    rows: np.ndarray
+
+
+class TrainingRows(Protocol):
+    """The rows of some models, wherever they are kept."""
+
+    def masses(self) -> np.ndarray:
+        """Each model's sum of absolute residuals."""
+
+    def begin_tree(self, last_bits: np.ndarray) -> None:
+        """Put all rows at their roots, and express their residuals in whole ``last_bits`` of their model."""
+
+    def best_splits(self, nodes: np.ndarray, sizes: np.ndarray, penalty: float) -> Splits:
+        """Search ``nodes``, given the number of rows in every node of their level unless it is the first."""
 
     def descend(self, feature: np.ndarray, cut: np.ndarray) -> None:
         """Move every row down one level, given the split of each node."""
-        place = (feature * len(self.row)).take(self.node)
-        place += self.row
-        right = self.bins.take(place) > cut.take(self.node)
-        self.node = np.add(self.node, self.node, out=place)
-        self.node += right
 
     def finish_tree(self, leaf: np.ndarray) -> None:
-        self.residual = self.residual - leaf.take(self.node)
-        self.node = self.model
-
-
-def _width(stride: int) -> int:
-    """How many stretches cuts that lie ``stride`` bins apart can leave."""
-    return (BINS - 2) // stride + 2
+        """Take each row's leaf off its residual."""
 
 
-def _left_of(width: int, features: int) -> np.ndarray:
-    """By code and cut: 1 if the code, which has one digit for each of its features, lies left of the cut."""
-    digits = np.indices((width,) * features).reshape(features, -1, 1)
-    return np.hstack(digits <= np.arange(width)).astype(float)
+def last_bit(mass: np.ndarray) -> np.ndarray:
+    """The unit in whole multiples of which doubles add up exactly, if their absolute values come to ``mass``."""
+    return 2 * np.spacing(mass)
 
 
-def boost(rows: BinnedRows, models: int, features: int, settings: Boosting) -> list[Trees]:
-    """The trees of each model. ``rows`` may be anything with the methods of :class:`BinnedRows`."""
-    random, grown = np.random.default_rng(settings.seed), []
-    for tree in range(settings.trees):
-        stride = math.ceil((BINS - 1) / settings.cuts(tree))
-        grown.append(_grow(rows, models, random.integers(stride, size=features), stride, settings))
+def boost(rows: TrainingRows, settings: Boosting) -> list[Trees]:
+    """The trees of each model."""
+    grown = [_grow(rows, settings) for _ in range(settings.trees)]
     return [Trees(*parts) for parts in zip(*(np.stack(part, axis=1) for part in zip(*grown)))]
 
 
-def _grow(rows: BinnedRows, models: int, offsets: np.ndarray, stride: int, settings: Boosting) -> Trees:
-    """One more tree per model. Only the smaller child of a split is counted; its sibling is the difference."""
-    rows.choose_cuts(offsets, stride)
-    nodes = np.arange(models)
-    histograms = rows.histograms(nodes, models)
-    totals, levels = histograms[:, :, -1], []
+def _grow(rows: TrainingRows, settings: Boosting) -> Trees:
+    """One more tree per model."""
+    last_bits, penalty = last_bit(rows.masses()), settings.l2_penalty
+    rows.begin_tree(last_bits)
+    models = len(last_bits)
+    nodes, totals, levels = np.arange(models), np.zeros((2, models)), []
     for level in range(settings.depth):
         size = models << level
-        splitting, best, gains, right = _best_splits(histograms, settings.l2_penalty * ONE_ROW)
-        nodes, (chosen, step) = nodes[splitting], np.divmod(best, _width(stride))
-        feature, cut, gain = np.zeros(size, np.intp), np.full(size, BINS - 1, np.uint8), np.zeros(size, np.float32)
-        feature[nodes], cut[nodes], gain[nodes] = chosen, offsets[chosen] + step * stride, gains
+        feature, cut, gain = np.zeros(size, np.intp), np.full(size, BINS - 1, np.uint8), np.zeros(size)
+        right = np.zeros((2, size))
+        if len(nodes):
+            best = rows.best_splits(nodes, totals[1], penalty)
+            totals[:, best.node] = best.sum, best.rows
+            weight = best.rows + 2 * penalty
+            gains = best.merit * weight - penalty * np.square(best.sum) / (weight * (best.rows + penalty))
+            best = Splits(*(part[gains > 0] for part in best))
+            feature[best.node], cut[best.node] = best.feature, best.cut
+            gain[best.node] = np.square(np.sqrt(gains[gains > 0]) * last_bits[best.node >> level])
+            right[:, best.node] = best.sum - best.left_sum, best.rows - best.left_rows
         levels.append((feature.astype(np.int16), cut, gain))
         rows.descend(feature, cut)
+        totals = np.stack([totals - right, right], axis=-1).reshape(2, -1)
+        nodes = np.flatnonzero((right[1] > 0).repeat(2) & (totals[1] > 1))
 
-        children = np.zeros((2, size, 2), totals.dtype)
-        children[:, nodes, 1] = right
-        children[:, :, 0] = totals - children[:, :, 1]
-        smaller = 2 * nodes + (2 * right[1] < totals[1].take(nodes))
-        totals = children.reshape(2, -1)
-        if len(nodes) and level + 1 < settings.depth:
-            counted, parents = rows.histograms(smaller, 2 * size), histograms.take(splitting, axis=1)
-            histograms = np.concatenate([counted, np.subtract(parents, counted, out=parents)], axis=1)
-            nodes = np.concatenate([smaller, smaller ^ 1])
-        else:
-            histograms = histograms[:, :0]
-
-    sums, counts = totals.astype(float)
-    leaf = np.trunc(settings.learning_rate * sums / (counts / ONE_ROW + settings.l2_penalty))
-    rows.finish_tree(leaf)
-    splits = (np.hstack([nodes.reshape(models, -1) for nodes in part]) for part in zip(*levels))
-    return Trees(*splits, leaf.reshape(models, -1).astype(np.int32))
-
-
-def _best_splits(left: np.ndarray, penalty: float) -> tuple[np.ndarray, ...]:
-    """The nodes that gain from a split; and for each the best cut's cell, its gain and the totals right of it."""
-    total = left[:, :, -1]
-    sums, counts = total[:, :, None] - left
-    score = np.divide(np.square(sums, out=sums), np.add(counts, penalty, out=counts))
-    score += np.divide(np.square(left[0], out=sums), np.add(left[1], penalty, out=counts), out=sums)
-    node, best = np.arange(len(score)), score.argmax(axis=1)
-    gain, right = score[node, best] - score[:, -1], total - left[:, node, best]
-    splitting = np.flatnonzero((gain > 0) & (right[1] > 0) & (right[1] < total[1]))
-    return splitting, best[splitting], gain[splitting], right.take(splitting, axis=1)
+    leaf = (settings.learning_rate * totals[0] / (totals[1] + penalty)).reshape(models, -1) * last_bits[:, None]
+    rows.finish_tree(leaf.ravel())
+    return Trees(*(np.hstack([nodes.reshape(models, -1) for nodes in part]) for part in zip(*levels)), leaf)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
@@ -25,14 +25,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON object may repeat a key; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs chain many small plans, and streams rebuild theirs for every batch. These make that cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_FIT_BYTES_PER_ROW = 500
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,8 +47,14 @@ def block_rows(spark: SparkSession) -> int:
 
 
 def fit_rows(spark: SparkSession) -> int:
-    """The most training rows that one task fits a model on. Larger models are fitted across the cluster."""
-    return int(spark.conf.get(FIT_ROWS, "1000000"))
+    """The most training rows that one task fits a model on. Larger models are fitted across the cluster.
+
+    Unless it is set, this follows a task's share of the memory given to Python, or else to the whole executor.
+    """
+    memory = spark.conf.get("spark.executor.pyspark.memory", None) or spark.conf.get("spark.executor.memory", "1g")
+    tasks = int(spark.conf.get("spark.executor.cores", "1")) // int(spark.conf.get("spark.task.cpus", "1"))
+    megabytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(memory) // max(tasks, 1)
+    return int(spark.conf.get(FIT_ROWS, str((megabytes << 20) // _FIT_BYTES_PER_ROW)))
 
 
 def max_changes(spark: SparkSession) -> int:
@@ -76,6 +82,17 @@ def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[Future
         running.result()
 
 
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]], at_once: int) -> None:
+    """Run independent Spark jobs, ``at_once`` at a time. After a failure no further ones start."""
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+        try:
+            for job in as_completed(running):
+                job.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the cluster's shared checkpoint folder.
 
@@ -107,11 +124,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folders.literal(path))
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write a new folder and mark it as complete. Dictionaries are kept for text; on prices they only cost time."""
+def write_parquet(rows: DataFrame, path: str, partitioning: Iterable[str] = ()) -> None:
+    """Write a new folder. Dictionaries are kept for text; on prices they only cost time."""
     options = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
-    options |= {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**options).option("parquet.enable.dictionary", False).partitionBy(*partitioning).parquet(path)
+
+
+@contextmanager
+def configured(spark: SparkSession, option: str, value: str) -> Iterator[None]:
+    """Give a session option another value for the length of the block."""
+    before = spark.conf.get(option)
+    spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
 
 
 def _shared_folder(spark: SparkSession) -> str:

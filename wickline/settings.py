@@ -51,29 +51,21 @@ class Indicators:
 class Boosting:
     """Squared-error boosting, starting from the mean label.
 
-    Every feature is cut at 255 quantiles. The first tree weighs ``first_cuts`` evenly spaced ones of each
-    feature. As the residuals turn to noise the number falls to ``later_cuts``, and ``seed`` shifts them from
-    tree to tree, so that the model as a whole can use all. With both at 255 every tree weighs every cut.
+    Every feature is cut at 255 quantiles, and every split weighs all cuts on all rows. Nothing is sampled, so no seed
+    is needed for a model to be repeatable.
     """
 
     trees: int = 200
     depth: int = 6
     learning_rate: float = 0.3
     l2_penalty: float = 1.0
-    first_cuts: int = 128
-    later_cuts: int = 7
-    seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.depth, self.first_cuts, self.later_cuts) < 1:
-            raise ValueError("trees, depth and cuts must be at least 1")
+        if min(self.trees, self.depth) < 1:
+            raise ValueError("trees and depth must be at least 1")
         if not 0 < self.learning_rate <= 1 or self.l2_penalty <= 0:
             raise ValueError("learning_rate must lie in (0, 1] and l2_penalty above 0")
 
-    def cuts(self, tree: int) -> float:
-        """How many cuts per feature the tree with this index weighs."""
-        return max(self.first_cuts * 0.8**tree, self.later_cuts)
-
 
 @dataclass(frozen=True)
 class Strategy:
