@@ -5,12 +5,14 @@ from __future__ import annotations
 import csv
 from pathlib import Path
 
+import pytest
+
 from tests import odd_tables
 from tests.compare import assert_same
 from wickline.operators.bars import current_bars
 from wickline.plans import ingest, universe
 from wickline.schemas import BAR
-from wickline.sources import candle_csv
+from wickline.sources import candle_csv, folders
 from wickline.sources.text_files import read_whole_files
 
 
@@ -77,3 +79,12 @@ def test_the_portfolio_is_one_csv_line_that_replaces_the_last(odd, workspace, co
 def test_an_empty_store_exports_an_empty_folder(spark, odd, tmp_path):
     candle_csv.write_candle_files(odd["candles"].limit(0), str(tmp_path / "out"))
     assert candle_csv.lines_of_folder(spark, str(tmp_path / "out")).isEmpty()
+
+
+def test_a_file_that_a_stopped_task_left_half_written_is_not_read(spark, tmp_path):
+    (tmp_path / ".dotted").write_text("IBM")
+    with pytest.raises(InterruptedError), folders.whole_file(folders.qualified(spark, str(tmp_path)), "torn") as file:
+        file.write(b"AAPL,MS")
+        raise InterruptedError
+    assert len(files_in(tmp_path)) == 2
+    assert universe.read_watchlists(spark, str(tmp_path)).collect() == [(".dotted", "IBM")]

@@ -22,9 +22,15 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_whole_number(text: Column) -> Column:
-    """The 64-bit integer that decimal text names; ``1200.0`` is whole and ``1200.5`` is not."""
-    exact = text.try_cast("decimal(38,18)")
-    written_as_fraction = F.when(text.rlike(_DECIMAL_TEXT) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+    """The 64-bit integer that decimal text names; ``1200.0`` is whole and ``1200.5`` is not.
+
+    A cast would round a tiny fraction away, so the digits decide: the last that is not 0 must lie before the point.
+    """
+    mantissa = F.regexp_extract(text, r"[\d.]+", 0)
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)", 1).try_cast("bigint"), F.lit(0))
+    significant = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
+    whole = (significant == 0) | (significant - F.length(F.substring_index(mantissa, ".", 1)) <= exponent)
+    written_as_fraction = F.when(text.rlike(_DECIMAL_TEXT) & whole, text.try_cast("decimal(38,18)").try_cast("bigint"))
     return F.coalesce(text.try_cast("bigint"), written_as_fraction)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from wickline.functions.times import DAY, HOUR, add_seconds, floor_time, trading
 from wickline.operators.bars import current_bars
 from wickline.operators.series import Series
 from wickline.schemas import BAR, BAR_KEY, PRICES, SERIES, VALUES
+from wickline.session import materialize
 
 SYMBOL = ("symbol",)
 _STRETCH = ("symbol", "stretch")
@@ -23,13 +25,16 @@ def at_interval(rows: DataFrame, interval: str = ONE_MINUTE) -> DataFrame:
 
 
 def combined_values(order: str = "start_ts") -> list[Column]:
-    """Aggregates that merge bars, each skipping nulls. ``vwap`` is the plain mean, not weighted by volume."""
+    """Aggregates that merge bars, each skipping nulls. ``vwap`` is the plain mean, not weighted by volume.
+
+    Volumes are summed in wide decimals, so their sum is null only if the total itself needs over 64 bits.
+    """
     return [
         F.expr("min(low_px) AS low_px"),
         F.expr("max(high_px) AS high_px"),
         F.expr(f"min_by(open_px, {order}) FILTER (WHERE open_px IS NOT NULL) AS open_px"),
         F.expr(f"max_by(close_px, {order}) FILTER (WHERE close_px IS NOT NULL) AS close_px"),
-        F.expr("try_sum(coalesce(volume, 0)) AS volume"),
+        F.expr("try_cast(sum(cast(coalesce(volume, 0) AS decimal(28, 0))) AS bigint) AS volume"),
         F.expr("avg(vwap) AS vwap"),
         F.expr("count(*) AS bars"),
     ]
@@ -47,7 +52,10 @@ def roll_up_hours(bars: DataFrame) -> DataFrame:
 
 
 def hourly_series_of_bars(bars: DataFrame, interval: str = ONE_MINUTE) -> Series:
-    return Series.of(at_interval(bars, interval), SYMBOL, lambda rows: roll_up_hours(rows).drop("bars"))
+    """Tasks roll up what they read, so hours are shuffled rather than the bars."""
+    source = at_interval(bars, interval)
+    hours = Series.of(materialize(roll_up_hours(source).drop("bars")), SYMBOL)
+    return replace(hours, members=source.select(*SYMBOL))
 
 
 def hourly_series_of_candles(candles: DataFrame, interval: str = ONE_MINUTE) -> Series:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ HTTP_OK = 200
 LATEST_FIRST = "fetched_at DESC, payload_id DESC"
 
 _END = "end_of_text"
+# Unknown to whoever wrote the text, so that the text cannot end in it.
+_MARKER = uuid.uuid4().hex
 
 
 def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -21,10 +25,13 @@ def with_json_object(rows: DataFrame, text: Column, fields: str) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. So the text is parsed inside an array that
     ends in a marker, and the marker comes second only if the text held one value and nothing else.
+    An object may repeat a key, and its last value counts; Spark has only a session option for that, which is set here.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')))
-    parsed = with_evaluated(rows, "body", enclosed.try_cast(f"array<struct<{fields}, {_END} boolean>>"))
-    return parsed.withColumn("body", F.expr(f"if(size(body) = 2 AND get(body, 1).{_END}, get(body, 0), NULL)"))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_MARKER}"}}]')))
+    parsed = with_evaluated(rows, "body", enclosed.try_cast(f"array<struct<{fields}, {_END} string>>"))
+    alone = f"size(body) = 2 AND get(body, 1).{_END} = '{_MARKER}'"
+    return parsed.withColumn("body", F.expr(f"if({alone}, get(body, 0), NULL)"))
 
 
 def succeeded() -> Column:
