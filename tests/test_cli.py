@@ -1,13 +1,131 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from tests.compare import assert_same
+from tests import odd_tables
+from tests.compare import assert_same, run_sql
 from wickline.cli import main
+from wickline.plans.feature_table import read_features
+from wickline.plans.model_table import read_models
 from wickline.plans.predict import alert_table
+from wickline.queries import features_sql, ingest_sql, streams_sql, universe_sql
+from wickline.schemas import BAR
 from wickline.sources.workspace import Workspace
+from wickline.streaming import features, feed, hours
 
 NOW = ("--now", "2024-03-15T15:00:00-04:00")
+ALWAYS_BUY = ("--trees", "2", "--margin-bp", "-9000")
+
+
+@pytest.fixture
+def run(odd, workspace):
+    """Runs a command on the workspace, and on the odd input tables unless it takes none."""
+
+    def command(name: str, *options: str, inputs: bool = True) -> None:
+        main([name, "--workspace", workspace.root, *(("--inputs", odd.folder) if inputs else ()), *options])
+
+    return command
+
+
+def stored(workspace: Workspace, *more: str):
+    return workspace.store.read().selectExpr(*BAR, *more)
+
+
+JOBS = {
+    "backfill": (
+        (*NOW, "--intervals", "OneMinute", "ThreeMinutes", "FiveMinutes", "FifteenMinutes"),
+        lambda workspace: stored(workspace, "payload_id").where("payload_id IS NOT NULL"),
+        ingest_sql.CANDLE_BACKFILL,
+    ),
+    "update": (
+        NOW,
+        lambda workspace: stored(workspace, "if(payload_id IS NULL, 'stored', 'fetched') AS origin"),
+        ingest_sql.CANDLE_UPDATE,
+    ),
+    "correct": ((), lambda workspace: workspace.table("corrections").read(), ingest_sql.CANDLE_UPSERT_CORRECTIONS),
+    "download": ((), lambda workspace: stored(workspace, "request_id"), ingest_sql.SERIES_DOWNLOAD_OVERWRITE),
+    "stream-ingest": ((), lambda workspace: stored(workspace, "payload_id"), streams_sql.STREAM_CANDLE_INGEST),
+}
+STREAMS = {
+    "stream-freshness": ((), lambda workspace: feed.status_table(workspace).read(), streams_sql.STREAM_FEED_FRESHNESS),
+    "stream-live-hours": ((), hours.read_live_hours, streams_sql.STREAM_HOURLY_BARS),
+    "stream-closed-hours": ((), lambda own: hours.closed_hours_table(own).read(), streams_sql.STREAM_CLOSED_HOURS),
+    "stream-indicators": ((), lambda own: features.indicator_table(own).read(), streams_sql.STREAM_INDICATORS),
+}
+
+
+@pytest.mark.parametrize("name", JOBS | STREAMS)
+def test_a_command_writes_what_its_statement_gives(odd, workspace, run, name):
+    options, written, statement = (JOBS | STREAMS)[name]
+    if name in JOBS:
+        run("load")
+    run(name, *options)
+    expected = run_sql(statement, odd.folder)
+    assert_same(written(workspace).select(expected.column_names), expected)
+
+
+def test_the_catalog_takes_holdings_typed_tickers_and_documents(odd, workspace, run, tmp_path):
+    def catalog() -> dict[str, str]:
+        return dict(workspace.catalog.read().select("requested", "symbol").collect())
+
+    run("sync-catalog", "--symbols", "AA, HOT,,Z")
+    assert catalog() == {"AA": "AAB", "HOT": "HOT"}
+    run("portfolio")
+    listed = Path(workspace.path("watchlists"), "portfolio.csv").read_text()
+    held = run_sql(universe_sql.PORTFOLIO_WATCHLIST_EXPORT, odd.folder)["symbol"].to_pylist()
+    assert all(symbol in listed.replace('""', '"') for symbol in held)
+    run("sync-catalog", "--folder", workspace.path("watchlists"))
+    assert catalog()["NEW"] == "NEW"
+    (folder := tmp_path / "symbols").mkdir()
+    (folder / "typed.json").write_text('{"symbol": "FILED", "symbolId": 77}')
+    run("import-symbols", "--folder", str(folder), inputs=False)
+    assert catalog()["typed"] == "FILED"
+
+
+def test_one_named_series_is_fetched_downloaded_and_predicted(spark, workspace, run, tmp_path):
+    series = ("--symbol-id", str(2**40), "--symbol", "NAMED", "--interval", "OneMinute", "--now", "2024-03-09T00:00Z")
+    run("fetch", *series, "--output", str(tmp_path / "fetched"))
+    assert spark.read.parquet(str(tmp_path / "fetched")).count() == 260 and not workspace.store.exists()
+    run("download", *series)
+    assert workspace.store.read().groupBy("symbol").count().collect() == [("NAMED", 260)]
+    run("predict-requests", *series, *ALWAYS_BUY)
+    assert workspace.table("request_bands").read().groupBy("symbol_id", "buy").count().collect() == [(2**40, True, 9)]
+    with pytest.raises(ValueError, match="--symbol-id"):
+        run("download", "--symbol", "NAMED")
+
+
+def test_an_export_is_imported_and_compacted_to_the_same_bars(spark, workspace, run, tmp_path):
+    bars = workspace.store.replace(spark.createDataFrame(odd_tables.to_arrow("candles", odd_tables.wave("A", 9))))
+    run("export-candles", "--folder", str(tmp_path / "files"), inputs=False)
+    workspace.store.replace(bars.limit(2))
+    run("import-candles", "--folder", str(tmp_path / "files"), inputs=False)
+    run("compact", inputs=False)
+    assert_same(workspace.store.versions().select(*BAR), bars.select(*BAR))
+
+
+def test_features_models_forecasts_reports_and_alerts_from_a_loaded_store(odd, workspace, run):
+    def symbols(rows) -> set[str]:
+        return {row.symbol for row in rows.select("symbol").distinct().collect()}
+
+    run("load")
+    run("refresh-features", inputs=False)
+    assert_same(read_features(workspace), run_sql(features_sql.FEATURE_FRAME, odd.folder))
+    run("train", "--trees", "2", inputs=False)
+    run("forecast", inputs=False)
+    assert symbols(workspace.table("forecast").read()) == symbols(read_models(workspace).where("trees = 2")) > {"HOT"}
+    run("stream-bands", "--margin-bp", "-9000")
+    assert "HOT" in symbols(features.band_alert_table(workspace).read())
+    run("report", *ALWAYS_BUY, inputs=False)
+    assert "HOT" in symbols(workspace.table("report").read().where("buy"))
+
+
+@pytest.mark.parametrize("name", ["alert", "stream-alert-loop"])
+def test_an_alert_is_raised_from_the_store(workspace, run, name):
+    run("load")
+    run(name, *ALWAYS_BUY, inputs=name != "alert")
+    assert [alert.symbol for alert in alert_table(workspace).read().collect()] == ["A_B.TO"]
 
 
 def test_the_daily_runs_can_be_repeated_and_report_what_they_skip(spark, odd, tmp_path):

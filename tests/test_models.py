@@ -111,8 +111,8 @@ def test_error_curves_run_from_the_mean_to_the_whole_model(rows, models):
 
 def test_a_refresh_refits_exactly_the_series_whose_training_rows_changed(spark, workspace):
     def refresh(**series: list[dict]) -> dict[str, str]:
-        candles = spark.createDataFrame(to_arrow("candles", numbered(sum(series.values(), []))))
-        refreshed = model_table.refresh_models(workspace, series_of_candles(candles), STRATEGY)
+        candles = workspace.store.replace(spark.createDataFrame(to_arrow("candles", numbered(sum(series.values(), [])))))
+        refreshed = model_table.refresh_models(workspace, STRATEGY)
         fresh = bands.fit_band_models(bands.model_input(series_of_candles(candles)), SERIES, STRATEGY)
         assert_same(refreshed.select("symbol", "target", "model"), fresh.select("symbol", "target", "model"))
         return dict(refreshed.select("symbol", "outcome").collect())
@@ -124,6 +124,16 @@ def test_a_refresh_refits_exactly_the_series_whose_training_rows_changed(spark,
     assert outcomes == {"A": "kept", "B": "retrained", "C": "retrained", "D": "created"}
 
 
+def test_without_revisions_a_model_is_kept_while_its_number_of_training_rows_is(spark, workspace):
+    history = numbered(wave("A", 206))
+    workspace.store.replace(spark.createDataFrame(to_arrow("candles", history)))
+    before = model_table.refresh_models(workspace, STRATEGY, revisions=False)
+    workspace.store.upsert(spark.createDataFrame(to_arrow("candles", [history[202] | {"high_px": 99.0}])))
+    after = model_table.refresh_models(workspace, STRATEGY, revisions=False)
+    assert after.select("train_rows", "outcome").collect() == [(5, "kept")] * 2
+    assert_same(after.select("target", "model"), before.select("target", "model"))
+
+
 def test_a_series_that_cannot_be_fitted_is_reported_and_the_others_finish(spark, odd, workspace):
     absurd = [row | {"high_px": row["high_px"] * 1e300} for row in wave("HOT", 220)]
     series = series_of_candles(spark.createDataFrame(to_arrow("candles", numbered(absurd + wave("JUST", 220)))))
@@ -134,6 +144,21 @@ def test_a_series_that_cannot_be_fitted_is_reported_and_the_others_finish(spark,
     assert model_table.train_models(workspace, bands.model_input(series), STRATEGY).count() == 3
     assert workspace.rejected("models").read().collect() == [(*HOT, "next_high", OVERFLOW)]
 
+    fit = model_table.reporting_fit(workspace, "validation")
+    assert {row.symbol for row in validation.walk_forward(bands.model_input(series), STRATEGY, fit).collect()} == {"JUST"}
+    failures = sorted(workspace.rejected("validation").read().collect())
+    assert failures == [(*HOT, fold, "next_high", OVERFLOW) for fold in (2, 3, 4, 5)]
+    assert bands.pooled_bands(series, STRATEGY, model_table.reporting_fit(workspace, "pooled")).isEmpty()
+    assert workspace.rejected("pooled").read().collect() == [("OneMinute", "next_high", OVERFLOW)]
+
+
+def test_one_absurd_close_does_not_spoil_a_pooled_model(spark):
+    history = numbered([row for symbol in "ABC" for row in wave(symbol, 500)])
+    history[204]["close_px"] = 0.0001
+    pooled = to_pandas(bands.pooled_bands(series_of_candles(spark.createDataFrame(to_arrow("candles", history)))))
+    assert (pooled.pred_high / pooled.next_high - 1).abs().median() < 0.01
+    assert pooled.buy.mean() < 0.25
+
 
 def test_the_forecast_scores_the_newest_row_with_the_saved_models(odd, workspace, rows, hot):
     model_table.train_models(workspace, rows, STRATEGY)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tests.odd_tables import MINUTE, START
+from tests.odd_tables import MINUTE, START, bar, element, numbered, response, to_arrow, wave, write
 from wickline.functions.intervals import choose_intervals
 from wickline.functions.times import instant
 from wickline.operators.bars import current_bars, series_of_bars
 from wickline.operators.features import feature_rows
-from wickline.plans import feature_table, ingest, universe
+from wickline.plans import feature_table, ingest, model_table, universe
 from wickline.queries import AS_OF
-from wickline.schemas import BAR_KEY
+from wickline.schemas import BAR_KEY, SERIES
+from wickline.settings import Boosting, Strategy
 
 
 @pytest.fixture
@@ -39,11 +41,74 @@ def test_a_stopped_update_loses_nothing_and_a_repeated_one_adds_nothing(odd, loa
     assert added and loaded.store.read().count() == before.count() + added
     assert reasons(loaded, ingest.UNTIMED) == {"no_time": 2}
     assert {"DAY", "OLD"} < {row.symbol for row in loaded.rejected("update").read().collect()}
-    rejected = {"http_error": 1, "malformed": 8, "no_candles": 3, "missing_column": 1, "unreadable_time": 6}
+    rejected = {"http_error": 2, "malformed": 8, "no_candles": 3, "missing_column": 1, "unreadable_time": 6}
     assert reasons(loaded, "feed") == rejected
     assert ingest.update(loaded, catalog, responses, AS_OF).isEmpty()
 
 
+def spoil(folder: str, pattern: str) -> dict[Path, bytes]:
+    """Deliberately corrupt some Parquet files, so that any job that reads them fails. Returns what they held."""
+    held = {path: path.read_bytes() for path in Path(folder).glob(f"{pattern}/*.parquet")}
+    assert held
+    for path, content in held.items():
+        path.write_bytes(bytes(len(content)))
+    return held
+
+
+def test_a_second_update_reads_neither_old_bars_nor_old_responses(spark, odd, loaded, tmp_path):
+    def with_next_candle(responses, number: int):
+        body = {"candles": [element(bar("HOT", AS_OF + 60 * 24 * 40 * number * MINUTE, 5.0))]}
+        landed = tmp_path / f"{number}.parquet"
+        write("candle_payloads", [response(900 + number, body, symbol_id=1, bar_interval="OneMinute")], landed)
+        unreadable = responses.withColumn("json_text", F.expr("if(payload_id >= 0, raise_error('parsed again'), '')"))
+        return unreadable.union(spark.read.parquet(str(landed)))
+
+    catalog, responses, now = odd["symbol_catalog"], odd["candle_payloads"], AS_OF.replace(year=2025)
+    ingest.update(loaded, catalog, responses, now)
+    spoil(loaded.store.path, "*-replace-*/*/*")
+    for number in (1, 2):
+        responses = with_next_candle(responses, number)
+        assert [row.payload_id for row in ingest.update(loaded, catalog, responses, now).collect()] == [900 + number]
+        spoil(loaded.feed.path, "*/*/month=202403")
+
+
+def test_marks_follow_every_kind_of_change(spark, workspace):
+    def bars(*rows: dict):
+        return spark.createDataFrame(to_arrow("candles", list(rows)))
+
+    store, history = workspace.store, wave("A", 5) + wave("B", 5) + wave("C", 5)
+    shortened, lengthened = history[4] | {"end_ts": START}, history[5] | {"end_ts": AS_OF}
+    changes = [
+        (store.replace, bars(*history)),
+        (store.upsert, bars(shortened, lengthened, history[11], bar("D", START, 1.0))),
+        (store.swap, bars(history[6])),
+    ]
+    for change, rows in changes:
+        change(rows)
+        assert_same(ingest.store_marks(workspace), store.read().groupBy(*SERIES).agg(F.max("end_ts").alias("end_ts")))
+
+
+def test_both_refreshes_read_only_the_series_that_changed(spark, workspace):
+    def refresh() -> tuple[set, dict]:
+        changed = {row.symbol for row in feature_table.refresh_features(workspace).collect()}
+        models = model_table.refresh_models(workspace, Strategy(boosting=Boosting(trees=2)))
+        return changed, dict(models.select("symbol", "outcome").collect())
+
+    rows = numbered(wave("RESTING", 230, "FiveMinutes") + wave("GROWING", 240))
+    workspace.store.replace(spark.createDataFrame(to_arrow("candles", rows[:-10])))
+    assert refresh() == ({"RESTING", "GROWING"}, {"RESTING": "created", "GROWING": "created"})
+    workspace.store.upsert(spark.createDataFrame(to_arrow("candles", rows[-10:])))
+    held = spoil(workspace.root, "*/*/bar_interval=FiveMinutes/*")
+    assert refresh() == ({"GROWING"}, {"RESTING": "kept", "GROWING": "retrained"})
+
+    for path, content in held.items():
+        path.write_bytes(content)
+    workspace.store.upsert(spark.createDataFrame(to_arrow("candles", [rows[100] | {"close_px": None}])))
+    assert refresh() == ({"RESTING"}, {"GROWING": "kept"})
+    rebuilt = feature_rows(series_of_bars(workspace.store.read())).drop("row_no", "series_rows")
+    assert_same(feature_table.read_features(workspace), rebuilt)
+
+
 def test_a_backfill_skips_series_with_any_row_and_those_it_has_loaded(odd, loaded):
     def backfill():
         minutes = choose_intervals(["OneMinute"])
@@ -98,7 +163,8 @@ def test_unusable_accounts_are_reported(odd, workspace):
 
 def test_the_feature_table_follows_growth_corrections_and_removals(odd, workspace):
     def refresh(bars) -> set[tuple]:
-        changes = feature_table.refresh_features(workspace, bars)
+        workspace.store.replace(bars)
+        changes = feature_table.refresh_features(workspace)
         rebuilt = feature_rows(series_of_bars(bars)).drop("row_no", "series_rows")
         assert_same(feature_table.read_features(workspace), rebuilt)
         return set(map(tuple, changes.select("symbol", "outcome").distinct().collect()))

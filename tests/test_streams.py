@@ -7,6 +7,7 @@ import random
 from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +24,7 @@ from wickline.operators.signals import with_flags
 from wickline.plans import ingest, model_table, predict
 from wickline.queries import streams_sql
 from wickline.schemas import BAND, BAR, SERIES
-from wickline.session import CHECKPOINT_DIR, materialize
+from wickline.session import CHECKPOINT_DIR, MAX_CHANGES, materialize
 from wickline.settings import Boosting, Strategy
 from wickline.sources.inputs import Inputs
 from wickline.sources.table import Table
@@ -83,6 +84,7 @@ def test_freshness_counts_a_late_copy_once(odd, workspace, run_in_batches):
 
     run_in_batches("candle_payloads", odd_tables.candle_payloads(), (1, 20), start, fail_before="feed_status")
     assert_same(feed.status_table(workspace).read(), run_sql(streams_sql.STREAM_FEED_FRESHNESS, odd.folder))
+    assert "RocksDB" in Path(workspace.path("checkpoints/freshness"), "offsets", "0").read_text()
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
@@ -128,6 +130,19 @@ def test_indicators_continue_across_batches_and_dropped_rows_are_counted(odd, wo
     assert tuple(tally.first()) == (len(rows), 2, 306)
 
 
+def test_many_batches_leave_few_folders_and_write_only_their_own_state(spark, workspace, run_in_batches, configure):
+    configure(MAX_CHANGES, 1)
+    rows = odd_tables.numbered(odd_tables.wave("RESTING", 205) + odd_tables.wave("BUSY", 260))
+    run_in_batches("candles", rows, (410, 420, 430, 440, 450), partial(features.emit_indicators, workspace), "state")
+    expected = feature_rows(series_of_candles(spark.createDataFrame(odd_tables.to_arrow("candles", rows))))
+    emitted = features.indicator_table(workspace).read()
+    assert_same(emitted, expected.select(emitted.columns))
+
+    assert len({file.partition("/bar_interval=")[0] for file in emitted.inputFiles()}) <= 2
+    states = sorted(Path(workspace.path("live_indicators_state")).glob("0*"))
+    assert len(states) <= 6 and [row.symbol for row in spark.read.parquet(str(states[-1])).collect()] == ["BUSY"]
+
+
 def test_band_checks_equal_scoring_in_a_batch(odd, workspace, run_in_batches):
     def start(candles):
         return features.check_bands(workspace, candles, strategy=STRATEGY)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.intervals import DURATIONS, ONE_MINUTE, choose_intervals
+from wickline.functions.times import instant
 from wickline.operators.bars import series_of_bars
 from wickline.operators.rollups import hourly_series_of_bars
 from wickline.operators.series import Series
@@ -20,6 +21,7 @@ from wickline.plans import feature_table, ingest, model_table, predict, routines
 from wickline.queries import baselines, features, history, models, predictions, streams
 from wickline.queries import ingest as ingest_queries
 from wickline.queries import universe as universe_queries
+from wickline.schemas import INPUT_TABLES
 from wickline.session import build_session
 from wickline.settings import Boosting, Strategy
 from wickline.sources import candle_csv
@@ -47,8 +49,11 @@ _OPTIONS = {
     },
     "--inputs": {"required": True, "help": "the folder of input tables"},
     "--folder": {"required": True, "help": "the folder of files to read or write"},
+    "--symbols": {"help": "tickers separated by commas"},
+    "--symbol-id": {"type": int, "help": "the broker's id of one series, in place of the input table of requests"},
+    "--symbol": {"help": "the ticker to store that series under"},
     "--now": {"type": datetime.fromisoformat, "help": "the current time with an offset; the clock's by default"},
-    "--interval": {"choices": DURATIONS, "default": ONE_MINUTE, "metavar": "NAME", "help": "the bars to roll up"},
+    "--interval": {"choices": DURATIONS, "default": ONE_MINUTE, "metavar": "NAME", "help": "the bars' interval"},
     "--intervals": {"choices": DURATIONS, "default": [ONE_MINUTE], "nargs": "+", "metavar": "NAME"},
     "--trees": {"type": int, "default": Boosting.trees, "help": "trees per model"},
     "--margin-bp": {"type": int, "default": Strategy.margin_bp, "help": "the signal margin in basis points"},
@@ -61,6 +66,7 @@ _OPTIONS = {
 _JOB = ("--workspace", "--inputs")
 _FILES = ("--workspace", "--folder")
 _MODEL = ("--trees", "--margin-bp")
+_REQUEST = (*_JOB, "--symbol-id", "--symbol", "--interval", "--now")
 _STREAM = (*_JOB, "--every", "--files-per-batch")
 
 
@@ -95,6 +101,17 @@ class _Run:
     def responses(self) -> DataFrame:
         return self.inputs["candle_payloads"]
 
+    @property
+    def requests(self) -> DataFrame:
+        """The one request that the options name, or else the input table."""
+        if self.options.symbol_id is None:
+            if self.options.symbol:
+                raise ValueError("--symbol needs --symbol-id")
+            return self.inputs["fetch_requests"]
+        named = (0, self.options.symbol_id, self.options.symbol, self.options.interval, None)
+        request = self.spark.createDataFrame([named], INPUT_TABLES["fetch_requests"])
+        return request.withColumn("requested_at", instant(self.now))
+
     def series(self) -> Series:
         return series_of_bars(self.workspace.store.read())
 
@@ -152,10 +169,13 @@ def search(run: _Run) -> DataFrame:
     return search_symbols(typed, run.inputs["symbol_directory"])
 
 
-@_command(*_JOB, "--folder")
+@_command(*_JOB, "--folder|--symbols")
 def sync_catalog(run: _Run) -> DataFrame:
-    """File the tickers of a folder of watchlists in the catalog."""
-    watchlists = universe.read_watchlists(run.spark, run.options.folder)
+    """File typed tickers, or those of a folder of watchlists, in the catalog."""
+    if run.options.folder:
+        watchlists = universe.read_watchlists(run.spark, run.options.folder)
+    else:
+        watchlists = run.spark.createDataFrame([("typed", run.options.symbols)], INPUT_TABLES["watchlists"])
     return universe.sync_catalog(run.workspace, watchlists, run.inputs["symbol_directory"])
 
 
@@ -197,15 +217,21 @@ def correct(run: _Run) -> DataFrame:
     return ingest.apply_corrections(run.workspace, run.catalog, run.responses)
 
 
-@_command(*_JOB)
+@_command(*_REQUEST, "--output")
+def fetch(run: _Run) -> DataFrame:
+    """Show each requested series' recent candles, without touching the store."""
+    return ingest.fetch_ranges(run.workspace, run.requests, run.responses)
+
+
+@_command(*_REQUEST)
 def download(run: _Run) -> DataFrame:
     """Replace each requested series by a fresh download."""
-    return ingest.download_series(run.workspace, run.inputs["fetch_requests"], run.responses)
+    return ingest.download_series(run.workspace, run.requests, run.responses)
 
 
 @_command("--workspace")
 def compact(run: _Run) -> DataFrame:
-    """Fold the store's changes into one folder, and name the folders that are no longer needed."""
+    """Rewrite the store's changed partitions, and name the folders that are no longer needed."""
     bars = run.workspace.store.compact()
     print(*run.workspace.store.superseded(), sep="\n")
     return bars
@@ -214,13 +240,13 @@ def compact(run: _Run) -> DataFrame:
 @_command("--workspace")
 def refresh_features(run: _Run) -> DataFrame:
     """Bring the saved feature table in line with the store."""
-    return feature_table.refresh_features(run.workspace, run.workspace.store.read())
+    return feature_table.refresh_features(run.workspace)
 
 
 @_command("--workspace", *_MODEL)
 def train(run: _Run) -> DataFrame:
     """Train and save the models of every series whose training rows changed."""
-    return model_table.refresh_models(run.workspace, run.series(), run.strategy).drop("model", "feature_use")
+    return model_table.refresh_models(run.workspace, run.strategy).drop("model", "feature_use")
 
 
 @_command("--workspace")
@@ -242,10 +268,10 @@ def alert(run: _Run) -> DataFrame:
     return predict.raise_hourly_alerts(run.workspace, hourly, run.strategy)
 
 
-@_command(*_JOB, *_MODEL)
+@_command(*_REQUEST, *_MODEL)
 def predict_requests(run: _Run) -> DataFrame:
     """Predict bands for users' requests, without store or catalog."""
-    return predict.predict_requests(run.workspace, run.inputs["fetch_requests"], run.responses, strategy=run.strategy)
+    return predict.predict_requests(run.workspace, run.requests, run.responses, strategy=run.strategy)
 
 
 @_command(*_STREAM)
@@ -307,7 +333,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(function=function, output=None)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            if "|" in option:
+                either = command.add_mutually_exclusive_group(required=True)
+                for alternative in option.split("|"):
+                    either.add_argument(alternative, help=_OPTIONS[alternative]["help"])
+            else:
+                command.add_argument(option, **_OPTIONS[option])
         if "--workspace" in options:
             command.add_argument("--location", **_OPTIONS["--location"])
     return parser

@@ -79,9 +79,14 @@ def _stretch(moment: str, durations: Durations, bars: int) -> Column:
     return F.floor(F.unix_micros(moment) / (seconds * MICROS))
 
 
-def _by_stretch(requests: DataFrame, durations: Durations, bars: int) -> DataFrame:
+def with_ranges(requests: DataFrame, durations: Durations, bars: int) -> DataFrame:
+    """Add ``range_start`` and ``range_end``: the ``bars`` intervals before ``requested_at``."""
     start = add_seconds("requested_at", -try_duration("bar_interval", durations) * bars)
-    ranges = requests.withColumns({"range_start": start, "range_end": F.col("requested_at")})
+    return requests.withColumns({"range_start": start, "range_end": F.col("requested_at")})
+
+
+def _by_stretch(requests: DataFrame, durations: Durations, bars: int) -> DataFrame:
+    ranges = with_ranges(requests, durations, bars)
     overlapped = F.sequence(_stretch("range_start", durations, bars), _stretch("range_end", durations, bars))
     return ranges.withColumn("stretch", F.explode(overlapped))
 

@@ -6,36 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.rows import row_digest
+from wickline.functions.times import DAY, floor_time
 from wickline.operators.bars import on_start_axis
 from wickline.operators.incremental import Continuation, feature_ddl, state_ddl
+from wickline.plans.marks import changed_series, rows_of
 from wickline.schemas import SERIES, SERIES_DDL, VALUES
 from wickline.session import materialize, meanwhile
 from wickline.settings import Indicators
 from wickline.sources.table import Table
-from wickline.sources.workspace import Workspace
+from wickline.sources.workspace import Workspace, by_interval_and_month
 
 _KEY = [*SERIES, "ts"]
 
 
 def _table(workspace: Workspace, settings: Indicators) -> Table:
     labels = "target_ts timestamp, next_high double, next_low double"
-    return workspace.table("features", f"{SERIES_DDL}, {feature_ddl(settings)}, {labels}, outcome string", key=_KEY)
+    schema = f"{SERIES_DDL}, {feature_ddl(settings)}, {labels}, outcome string"
+    return workspace.table("features", schema, _KEY, layout=by_interval_and_month("ts"))
 
 
 def read_features(workspace: Workspace, settings: Indicators = Indicators()) -> DataFrame:
     return _table(workspace, settings).read().where(F.col("outcome") != "removed").drop("outcome")
 
 
-def refresh_features(workspace: Workspace, bars: DataFrame, settings: Indicators = Indicators()) -> DataFrame:
-    """Bring the feature table in line with ``bars``, creating it if need be, and return the rows that changed.
+def refresh_features(workspace: Workspace, settings: Indicators = Indicators()) -> DataFrame:
+    """Bring the feature table in line with the store, creating it if need be, and return the rows that changed.
 
-    A series that only grew continues from its saved state, so the work follows the new bars. One whose
-    earlier bars changed, as a checksum tells, is rebuilt. ``outcome`` is ``inserted``, ``relabelled`` (a
+    Only the series written to since the last refresh are read. One that merely grew continues from its saved state.
+    One whose earlier bars changed, as a checksum tells, is rebuilt. ``outcome`` is ``inserted``, ``relabelled`` (a
     new next row), ``revised`` (other values) or ``removed``.
     """
-    keys, table = list(SERIES), _table(workspace, settings)
-    states = workspace.table("feature_state", f"{state_ddl(settings)}, checksum bigint")
-    saved, bars = states.read(), on_start_axis(bars)
+    keys, table, store = list(SERIES), _table(workspace, settings), workspace.store
+    states = workspace.table("feature_state", f"{state_ddl(settings)}, checksum bigint", SERIES)
+    notes = {"source": store.version(), "settings": repr(settings)}
+    changed = changed_series(store, states, notes["settings"])
+    saved, bars = rows_of(states.read(), changed), on_start_axis(rows_of(store.read(), changed))
     progress = materialize(_progress(bars, saved, settings))
     intact = progress.where("last_ts IS NOT NULL").drop("checksum")
 
@@ -43,23 +48,36 @@ def refresh_features(workspace: Workspace, bars: DataFrame, settings: Indicators
     # The new bars are read several times, and are usually a small part of the store.
     unseen = materialize(unseen) if states.exists() else bars
     continued = Continuation.of(unseen, saved.drop("checksum").join(intact, keys, "left_semi"), settings)
-    outdated = read_features(workspace, settings).join(intact, keys, "left_anti")
+    rebuilt = None if changed is None else changed.join(intact, keys, "left_anti")
+    outdated = rows_of(read_features(workspace, settings), rebuilt).join(intact, keys, "left_anti")
     relabelled = continued.relabelled().withColumn("outcome", F.lit("relabelled"))
 
     # The state goes last: after a stop between the two writes, the same rows are simply written again.
     with meanwhile(workspace.spark, lambda: materialize(continued.state())) as state:
         changes = table.upsert(_differences(outdated, continued.added()).unionByName(relabelled))
-    states.replace(state.result().join(progress.drop("last_ts"), keys))
+    advanced = state.result().join(progress.drop("last_ts"), keys)
+    if changed is None:
+        resting = saved.join(intact, keys, "left_semi").join(advanced, keys, "left_anti")
+        states.replace(advanced.unionByName(resting), **notes)
+    else:
+        states.upsert(advanced, **notes)
     return changes
 
 
 def _progress(bars: DataFrame, saved: DataFrame, settings: Indicators) -> DataFrame:
-    """Per series: the ``checksum`` of all its bars, and the saved ``last_ts`` if the bars up to it are unchanged."""
-    digests = bars.select(*SERIES, "ts", F.xxhash64(row_digest(["ts", *VALUES]), F.lit(repr(settings))).alias("digest"))
-    marked = digests.join(saved.selectExpr(*SERIES, "last_ts", "checksum AS expected"), list(SERIES), "left")
+    """Per series: the ``checksum`` of all its bars, and the saved ``last_ts`` if the bars up to it are unchanged.
+
+    Bars are joined and summed up by day, so that only one row per day meets the others of a hot series.
+    """
+    by_day, digest = [*SERIES, "day"], F.xxhash64(row_digest(["ts", *VALUES]), F.lit(repr(settings)))
+    digests = bars.select(*SERIES, floor_time("ts", DAY).alias("day"), "ts", digest.alias("digest"))
+    last_days = saved.select(*SERIES, floor_time("last_ts", DAY).alias("day"), "last_ts")
+    days = digests.join(last_days, by_day, "left").groupBy(*by_day)
+    days = days.agg(F.expr("bit_xor(digest) AS whole"), F.expr("bit_xor(if(ts > last_ts, 0, digest)) AS known"))
+    marked = days.join(saved.selectExpr(*SERIES, "last_ts", "checksum AS expected"), list(SERIES), "left")
     return marked.groupBy(*SERIES).agg(
-        F.expr("if(bit_xor(digest) FILTER (WHERE ts <= last_ts) = max(expected), max(last_ts), NULL) AS last_ts"),
-        F.expr("bit_xor(digest) AS checksum"),
+        F.expr("if(bit_xor(known) FILTER (WHERE day <= last_ts) = max(expected), max(last_ts), NULL) AS last_ts"),
+        F.expr("bit_xor(whole) AS checksum"),
     )
 
 

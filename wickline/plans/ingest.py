@@ -16,8 +16,9 @@ from wickline.functions.intervals import DURATIONS, Durations
 from wickline.functions.rows import any_differs
 from wickline.operators import requests as ranges
 from wickline.operators.bars import current_bars, first_rows, is_timed, with_finite_values
-from wickline.schemas import BAR, BAR_KEY, CANDLE, FEED, SERIES, SERIES_DDL, VALUES
-from wickline.session import materialize
+from wickline.plans.marks import MARK_DDL, follow_marks
+from wickline.schemas import BAR, BAR_KEY, CANDLE, FEED, FEED_DDL, SERIES, SERIES_DDL, VALUES
+from wickline.session import materialize, meanwhile
 from wickline.sources.candle_csv import parse_lines
 from wickline.sources.candle_responses import (
     distinct_responses,
@@ -27,6 +28,8 @@ from wickline.sources.candle_responses import (
     newest_candles,
     rejections,
 )
+from wickline.sources.json_text import LATEST_FIRST
+from wickline.sources.layout import spans_of
 from wickline.sources.workspace import Workspace
 
 UNTIMED = "untimed_candles"
@@ -61,24 +64,52 @@ def judge_responses(workspace: Workspace, responses: DataFrame) -> DataFrame:
     return verdicts.select("payload_id", *FEED, "verdict", "elements")
 
 
-@contextmanager
-def _receiving(workspace: Workspace, responses: DataFrame, wanted: DataFrame | None = None) -> Iterator[DataFrame]:
-    """Parse the responses for the ``wanted`` ids and intervals, or all, once; and report what is unusable."""
-    relevant = responses if wanted is None else ranges.responses_for(responses, wanted)
-    received = materialize(flatten_candles(gate_responses(relevant)))
-    with workspace.rejecting("feed", rejections(received)):
-        yield received
+def receive(workspace: Workspace, responses: DataFrame) -> None:
+    """Parse the responses that have landed since the last call into the feed, and report what is unusable.
+
+    Ids rise as responses land, so the new ones are a range that the scan can skip to. Should one nevertheless turn up
+    below that range, which their number tells, all are parsed again.
+    """
+    feed, rejected = workspace.feed, workspace.rejected("feed")
+    parsed, parsed_to = feed.noted("parsed") or (0, None)
+    is_new = F.lit(True) if parsed_to is None else F.col("payload_id") > parsed_to
+    ids = responses.select("payload_id").distinct()
+    landed, last, new = ids.agg(F.count("*"), F.max("payload_id"), F.count_if(is_new)).first()
+    if feed.exists() and (landed, last) == (parsed, parsed_to):
+        return
+    received = materialize(flatten_candles(gate_responses(responses.where(is_new | F.lit(landed - new > parsed)))))
+    rejected.append(rejections(received), batch=[landed, last])
+    feed.append(newest_candles(received), parsed=[landed, last])
+
+
+def read_feed(workspace: Workspace, wanted: DataFrame | None = None) -> DataFrame:
+    """The newest version of every received candle, or at least of those in the ``wanted`` series' ranges.
+
+    ``wanted`` has an id, an interval, ``range_start`` and ``range_end``. Only their partitions are read and ranked.
+    """
+    if wanted is None:
+        candles = workspace.feed.read()
+    else:
+        spans = spans_of(wanted, "range_start", "range_end", ["bar_interval"])
+        candles = workspace.feed.read(spans).join(wanted.select(*FEED), list(FEED), "left_semi")
+    return first_rows(candles, [*FEED, "start_ts"], LATEST_FIRST)
 
 
 def build_feed(workspace: Workspace, responses: DataFrame) -> DataFrame:
-    """Write the newest version of every candle that the broker has sent to ``feed``."""
-    with _receiving(workspace, responses) as received:
-        return workspace.table("feed", key=[*FEED, "start_ts"]).replace(newest_candles(received))
+    """Bring ``feed`` up to date, and return the newest version of every candle that the broker has sent."""
+    receive(workspace, responses)
+    return read_feed(workspace)
+
+
+def store_marks(workspace: Workspace) -> DataFrame:
+    """Every stored series with the greatest ``end_ts`` of its bars."""
+    marks = workspace.table("store_marks", f"{SERIES_DDL}, {MARK_DDL}", SERIES)
+    return follow_marks(workspace.store, marks, "end_ts").toDF(*SERIES, "end_ts")
 
 
 def stored_series(workspace: Workspace) -> DataFrame:
-    """The keys of all stored rows. A series also exists if its history held only untimed rows."""
-    stored, untimed = workspace.store.read().select(*SERIES), workspace.rejected(UNTIMED, SERIES_DDL)
+    """The stored series, possibly repeated. One also exists if its history held only untimed rows."""
+    stored, untimed = store_marks(workspace).select(*SERIES), workspace.rejected(UNTIMED, SERIES_DDL)
     return stored.union(untimed.read())
 
 
@@ -86,44 +117,52 @@ def backfill(
     workspace: Workspace, catalog: DataFrame, responses: DataFrame, intervals: Durations, now: datetime
 ) -> DataFrame:
     """Load the history of every catalog symbol that has no series yet at ``intervals``. Returns the added bars."""
-    plan = materialize(ranges.plan_backfill(catalog, stored_series(workspace), now, intervals))
-    with _receiving(workspace, responses, plan) as received:
-        return workspace.store.append(ranges.serve_plan(plan, newest_candles(received)))
+    with meanwhile(workspace.spark, lambda: receive(workspace, responses)):
+        plan = materialize(ranges.plan_backfill(catalog, stored_series(workspace), now, intervals))
+    return workspace.store.append(ranges.serve_plan(plan, read_feed(workspace, plan)))
 
 
 def update(workspace: Workspace, catalog: DataFrame, responses: DataFrame, now: datetime) -> DataFrame:
     """Continue every stored series from its last end up to ``now``. Returns the fetched bars.
 
-    Series without a catalog id are reported and stay as they are. For corrections of earlier bars, see
-    :func:`apply_corrections`.
+    The work follows what is new: no stored bar is read again, and no response is parsed again. Series without a catalog
+    id are reported and stay as they are. For corrections of earlier bars, see :func:`apply_corrections`.
     """
-    plan = materialize(ranges.plan_update(workspace.store.read(), catalog, now))
-    unreachable = plan.where("symbol_id IS NULL").selectExpr(*SERIES, "'no_id' AS reason")
-    with workspace.rejecting("update", unreachable), _receiving(workspace, responses, plan) as received:
-        return workspace.store.upsert(ranges.serve_plan(plan, newest_candles(received)))
+
+    def feed_marks() -> DataFrame:
+        receive(workspace, responses)
+        return follow_marks(workspace.feed, workspace.table("feed_marks", f"{FEED_DDL}, {MARK_DDL}", FEED), "start_ts")
+
+    with meanwhile(workspace.spark, feed_marks) as fed:
+        plan = materialize(ranges.plan_update(store_marks(workspace), catalog, now))
+    # Without this, one series that ended long ago would have all of the feed since then read.
+    due = plan.join(fed.result(), list(FEED)).where("range_start <= mark")
+    with workspace.rejecting("update", plan.where("symbol_id IS NULL").selectExpr(*SERIES, "'no_id' AS reason")):
+        return workspace.store.upsert(ranges.serve_plan(plan, read_feed(workspace, due)))
 
 
 def apply_corrections(workspace: Workspace, catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """Take over the feed's new and changed candles of stored series, however old. Returns the change log."""
-    series = materialize(ranges.identified_series(stored_series(workspace), catalog))
-    with _receiving(workspace, responses, series) as received:
-        incoming = newest_candles(received).join(series, list(FEED))
-        pairs = incoming.alias("new").join(workspace.store.read().alias("old"), list(BAR_KEY), "left")
-        changes = pairs.where(any_differs("new", "old", ["end_ts", *VALUES])).selectExpr(
-            "new.*",
-            "if(old.end_ts IS NULL, 'inserted', 'updated') AS outcome",
-            "old.close_px AS old_close_px",
-            "old.volume AS old_volume",
-        )
-        log = workspace.table("corrections").replace(changes)
-        workspace.store.upsert(log)
+    with meanwhile(workspace.spark, lambda: receive(workspace, responses)):
+        series = materialize(ranges.identified_series(stored_series(workspace), catalog))
+    incoming = read_feed(workspace).join(series, list(FEED))
+    pairs = incoming.alias("new").join(workspace.store.read().alias("old"), list(BAR_KEY), "left")
+    changes = pairs.where(any_differs("new", "old", ["end_ts", *VALUES])).selectExpr(
+        "new.*",
+        "if(old.end_ts IS NULL, 'inserted', 'updated') AS outcome",
+        "old.close_px AS old_close_px",
+        "old.volume AS old_volume",
+    )
+    log = workspace.table("corrections").replace(changes)
+    workspace.store.upsert(log)
     return log.select(*BAR, "outcome", "old_close_px", "old_volume")
 
 
 def merge_revisions(workspace: Workspace, candles: DataFrame, catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """Write ``revisions``: stored and fetched candles without exact repeats, so every version stays on record."""
     series = materialize(ranges.identified_series(candles, catalog))
-    with _receiving(workspace, responses, series) as received:
+    received = materialize(flatten_candles(gate_responses(ranges.responses_for(responses, series))))
+    with workspace.rejecting("revisions", rejections(received)):
         incoming = received.where(is_accepted()).join(series, list(FEED))
         merged = with_finite_values(candles).select(*BAR).union(incoming.select(*BAR)).distinct()
         return workspace.table("revisions").replace(merged)
@@ -131,19 +170,21 @@ def merge_revisions(workspace: Workspace, candles: DataFrame, catalog: DataFrame
 
 @contextmanager
 def _serving(
-    workspace: Workspace, checked: DataFrame, responses: DataFrame
+    workspace: Workspace, checked: DataFrame, responses: DataFrame, durations: Durations, bars: int
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The valid ones of the ``checked`` requests, and the feed of their series. The others are reported."""
+    """The valid ones of the ``checked`` requests, and the feed of their ranges. The others are reported."""
     valid = checked.where(_USABLE).drop("reason")
-    with workspace.rejecting("requests", checked.where(_REJECTED)), _receiving(workspace, responses, valid) as received:
-        yield valid, newest_candles(received)
+    with workspace.rejecting("requests", checked.where(_REJECTED)):
+        receive(workspace, responses)
+        yield valid, read_feed(workspace, ranges.with_ranges(valid, durations, bars))
 
 
 def fetch_ranges(
     workspace: Workspace, requests: DataFrame, responses: DataFrame, durations: Durations = DURATIONS
 ) -> DataFrame:
     """Each request's recent candles, without touching the store."""
-    with _serving(workspace, ranges.check_requests(requests, durations), responses) as (valid, feed):
+    checked = ranges.check_requests(requests, durations)
+    with _serving(workspace, checked, responses, durations, ranges.FETCH_BARS) as (valid, feed):
         return ranges.serve_requests(valid, feed, durations).select("request_id", *FEED, *CANDLE)
 
 
@@ -151,7 +192,8 @@ def download_series(
     workspace: Workspace, requests: DataFrame, responses: DataFrame, durations: Durations = DURATIONS
 ) -> DataFrame:
     """Replace each requested series by a fresh download; its last request that finds candles counts."""
-    with _serving(workspace, ranges.check_requests(requests, durations, named=True), responses) as (valid, feed):
+    checked = ranges.check_requests(requests, durations, named=True)
+    with _serving(workspace, checked, responses, durations, ranges.DOWNLOAD_BARS) as (valid, feed):
         fruitful = ranges.requests_with_candles(valid, feed, durations, ranges.DOWNLOAD_BARS)
         winners = first_rows(fruitful, SERIES, "request_id DESC")
         return workspace.store.swap(ranges.serve_requests(winners, feed, durations, ranges.DOWNLOAD_BARS))

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 from wickline.operators.bars import series_of_candles
 from wickline.operators.series import Series
-from wickline.plans.ingest import load_history
+from wickline.plans.ingest import load_history, receive
+from wickline.session import meanwhile
 from wickline.sources.inputs import Inputs
 from wickline.sources.workspace import Workspace
 
@@ -32,6 +33,14 @@ def workspace_with_store(inputs: Inputs) -> Workspace:
     return workspace
 
 
+def workspace_with_store_and_feed(inputs: Inputs) -> Workspace:
+    """The same with the input responses parsed into its feed, which need not wait for the store."""
+    workspace = Workspace.temporary(inputs.spark)
+    with meanwhile(inputs.spark, lambda: receive(workspace, inputs["candle_payloads"])):
+        load_history(workspace, inputs["candles"])
+    return workspace
+
+
 def workspace_with_catalog(inputs: Inputs) -> Workspace:
     """A temporary workspace whose catalog holds the input catalog."""
     workspace = Workspace.temporary(inputs.spark)

@@ -13,7 +13,7 @@ from wickline.operators.rollups import hourly_series_of_candles
 from wickline.operators.smoothing import with_smoothed_indicators
 from wickline.operators.symbols import listed_tickers
 from wickline.plans.feature_table import refresh_features
-from wickline.plans.ingest import update
+from wickline.plans.ingest import receive, update
 from wickline.queries import AS_OF, stored_history, workspace_with_store
 from wickline.schemas import LABELS, SERIES
 from wickline.session import meanwhile
@@ -75,10 +75,10 @@ def feature_frame_refresh(spark: SparkSession, folder: str, now: datetime = AS_O
     """The rows that a candle update adds to a saved feature table or gives new labels."""
     inputs = Inputs(spark, folder)
     workspace = workspace_with_store(inputs)
-    before = workspace.store.read()
-    with meanwhile(spark, lambda: update(workspace, inputs["symbol_catalog"], inputs["candle_payloads"], now)):
-        refresh_features(workspace, before)
-    changes = refresh_features(workspace, workspace.store.read())
+    with meanwhile(spark, lambda: receive(workspace, inputs["candle_payloads"])):
+        refresh_features(workspace)
+    update(workspace, inputs["symbol_catalog"], inputs["candle_payloads"], now)
+    changes = refresh_features(workspace)
     return changes.where(F.col("outcome").isin("inserted", "relabelled"))
 
 

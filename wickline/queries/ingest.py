@@ -12,10 +12,10 @@ from wickline.functions.intervals import choose_intervals
 from wickline.operators import requests
 from wickline.operators.bars import current_bars, recent_bars
 from wickline.plans import ingest
-from wickline.queries import AS_OF, workspace_with_store
+from wickline.queries import AS_OF, workspace_with_store, workspace_with_store_and_feed
 from wickline.schemas import BAR, CANDLE, FEED, SERIES
 from wickline.sources import candle_csv
-from wickline.sources.candle_responses import distinct_responses, flatten_candles, gate_responses
+from wickline.sources.candle_responses import flatten_candles, gate_responses
 from wickline.sources.inputs import Inputs
 from wickline.sources.workspace import Workspace
 
@@ -40,17 +40,17 @@ def candle_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     target = Workspace.temporary(spark).path("export")
     candle_csv.write_candle_files(current_bars(Inputs(spark, folder)["candles"]), target)
     parsed = candle_csv.parse_lines(candle_csv.lines_of_folder(spark, target, durations=None))
-    return parsed.select(*SERIES, "file_name", "line_no", *CANDLE)
+    return parsed.where("reason IS NULL").select(*SERIES, "file_name", "line_no", *CANDLE)
 
 
 def payload_schema_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each candle response may be merged, and why not."""
-    return ingest.judge_responses(Workspace.temporary(spark), Inputs(spark, folder)["candle_payloads"])
+    return ingest.judge_responses(Workspace.temporary(spark), Inputs(spark, folder).distinct_responses())
 
 
 def payload_candles_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Every candle in a well-formed response as a typed row, in all versions received."""
-    flat = flatten_candles(gate_responses(distinct_responses(Inputs(spark, folder)["candle_payloads"])))
+    flat = flatten_candles(gate_responses(Inputs(spark, folder).distinct_responses()))
     return flat.where(F.col("pos").isNotNull()).select("payload_id", "pos", *FEED, "fetched_at", *CANDLE)
 
 
@@ -82,14 +82,14 @@ def candle_backfill(
 ) -> DataFrame:
     """The bars that a backfill of the missing series adds to the store."""
     inputs = Inputs(spark, folder)
-    chosen, workspace = choose_intervals(intervals, inputs.durations()), workspace_with_store(inputs)
+    chosen, workspace = choose_intervals(intervals, inputs.durations()), workspace_with_store_and_feed(inputs)
     return ingest.backfill(workspace, inputs["symbol_catalog"], inputs["candle_payloads"], chosen, now).select(*BAR)
 
 
 def candle_update(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The store after every series has caught up, telling fetched bars from those stored before."""
     inputs = Inputs(spark, folder)
-    workspace = workspace_with_store(inputs)
+    workspace = workspace_with_store_and_feed(inputs)
     ingest.update(workspace, inputs["symbol_catalog"], inputs["candle_payloads"], now)
     origin = F.when(F.col("payload_id").isNull(), "stored").otherwise("fetched")
     return workspace.store.read().select(*BAR, origin.alias("origin"))
@@ -98,7 +98,8 @@ def candle_update(spark: SparkSession, folder: str, now: datetime = AS_OF) -> Da
 def candle_upsert_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The changes that the broker's new and corrected candles make to the store."""
     inputs = Inputs(spark, folder)
-    return ingest.apply_corrections(workspace_with_store(inputs), inputs["symbol_catalog"], inputs["candle_payloads"])
+    workspace = workspace_with_store_and_feed(inputs)
+    return ingest.apply_corrections(workspace, inputs["symbol_catalog"], inputs["candle_payloads"])
 
 
 def candle_merge_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +117,6 @@ def candle_range_fetch(spark: SparkSession, folder: str) -> DataFrame:
 def series_download_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """The store after each requested series was replaced by a fresh download."""
     inputs = Inputs(spark, folder)
-    workspace = workspace_with_store(inputs)
+    workspace = workspace_with_store_and_feed(inputs)
     ingest.download_series(workspace, inputs["fetch_requests"], inputs["candle_payloads"], inputs.durations())
     return workspace.store.read().select(*BAR, "request_id")

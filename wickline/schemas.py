@@ -27,8 +27,10 @@ CANDLE_FIELDS = {
 }
 
 SERIES_DDL = "symbol string, bar_interval string"
+FEED_DDL = "symbol_id bigint, bar_interval string"
 VALUES_DDL = "low_px double, high_px double, open_px double, close_px double, volume bigint, vwap double"
-BAR_DDL = f"{SERIES_DDL}, start_ts timestamp, end_ts timestamp, {VALUES_DDL}"
+CANDLE_DDL = f"start_ts timestamp, end_ts timestamp, {VALUES_DDL}"
+BAR_DDL = f"{SERIES_DDL}, {CANDLE_DDL}"
 INSTRUMENT_DDL = (
     "symbol_id bigint, symbol string, description string, security_type string, listing_exchange string, "
     "is_tradable boolean, is_quotable boolean, currency string"

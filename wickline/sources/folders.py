@@ -6,7 +6,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -17,7 +17,7 @@ UNFINISHED = ".wickline-unfinished"
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -61,8 +61,42 @@ def temporary(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = _open(spark, path)
-        file_system.delete(location, True)
+        remove(spark, path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself has made."""
+    file_system, location = _open(spark, path)
+    file_system.delete(location, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(text.encode())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file that nobody can see half written."""
+    unfinished = f"{path}.{uuid.uuid4().hex}{UNFINISHED}"
+    write_text(spark, unfinished, text)
+    file_system, location = _open(spark, path)
+    if file_system.exists(location) or not file_system.rename(_open(spark, unfinished)[1], location):
+        raise FileExistsError(f"{path} was written by someone else meanwhile")
 
 
 def arrow_location(location: str) -> tuple[pafs.FileSystem, str]:

@@ -37,6 +37,11 @@ class Inputs:
         reader, path = self.spark.read.schema(INPUT_TABLES[name]), f"{self.folder}/{name}.parquet"
         return read_spread(reader, path) if name in _PARSED_TABLES else reader.parquet(folders.literal(path))
 
+    def distinct_responses(self) -> DataFrame:
+        """The candle responses, each once. The shuffle that drops the copies also spreads them for parsing."""
+        reader = self.spark.read.schema(INPUT_TABLES["candle_payloads"])
+        return reader.parquet(f"{folders.literal(self.folder)}/candle_payloads.parquet").dropDuplicates(["payload_id"])
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it, oldest first."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
@@ -44,7 +49,8 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a pattern, because a file stream accepts no plain path to a single file.
         rows = reader.parquet(f"{folders.literal(self.folder)}/{{{name}.parquet}}")
-        return rows.repartition(self._cores) if name in _PARSED_TABLES else rows
+        tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartition(tasks) if name in _PARSED_TABLES else rows
 
     def durations(self) -> dict[str, int]:
         """Seconds per interval name, as the broker lists them."""
@@ -52,7 +58,3 @@ class Inputs:
         if len(listed) > MAX_INTERVALS:
             raise ValueError(f"bar_intervals lists over {MAX_INTERVALS} names; is it the right table?")
         return dict(listed)
-
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism

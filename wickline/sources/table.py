@@ -1,15 +1,15 @@
-"""A Parquet table that jobs change safely: every write is a new numbered folder.
+"""A Parquet table that jobs change safely: every write is a new folder, which counts once a manifest lists it.
 
-A folder counts once Spark has marked it with ``_SUCCESS``, so a stopped job leaves the table as it was.
-A change writes only its own rows, however large the table is, and nothing is overwritten or removed.
-A table has one writer at a time.
+So a stopped job leaves the table as it was, and a change writes only its own rows. Readers merge the changes, until
+there are so many that the table rewrites the partitions they touched. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,27 +17,23 @@ from pyspark.sql.types import StructType
 
 from wickline.session import max_changes, write_parquet
 from wickline.sources import folders
+from wickline.sources.layout import Layout, Span
+from wickline.sources.manifests import Manifest, Manifests, Segment
 
 _DIGITS = 10
-
-
-class _Commit(NamedTuple):
-    path: str
-    number: int
-    kind: str
-
-    @classmethod
-    def at(cls, path: str) -> _Commit:
-        number, kind = path.rpartition("/")[2].split("-")[:2]
-        return cls(path, int(number), kind)
+_SETTLED = ("replace", "compact")
 
 
 @dataclass
 class Table:
     """``key`` identifies a row for :meth:`upsert`, and ``group`` the rows that :meth:`swap` exchanges together.
 
-    With a ``schema``, written rows are aligned to it: extra columns are dropped and missing ones are null.
-    A stream passes its ``batch`` number with a write, which is skipped if that batch is already in.
+    With a ``schema``, which a ``layout`` needs, written rows lose extra columns and get missing ones as null.
+    Every write returns the rows as written, and takes ``notes`` to be committed with them. A stream notes its
+    ``batch`` number, and its write is skipped if that batch is already in.
+
+    Folders that no longer count are left for the owner to remove, as someone may be reading them. Only a ``private``
+    table, which has no other reader, removes those that this very object wrote.
     """
 
     spark: SparkSession
@@ -45,14 +41,17 @@ class Table:
     schema: str | None = None
     key: Sequence[str] = ()
     group: Sequence[str] = ()
+    layout: Layout | None = None
+    private: bool = False
+    _own: list[Manifest] = field(default_factory=list, init=False, repr=False)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table. Like every write, this returns the rows as written."""
-        return self._write(rows, "replace", batch)
+    def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
+        """Make ``rows`` the whole table."""
+        return self._change(rows, "replace", notes)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Add rows whose keys the table does not hold."""
-        return self._write(rows, "append", batch)
+        return self._change(rows, "append", notes)
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """Add those of ``rows`` whose keys the table does not hold, so that a rerun adds nothing."""
@@ -60,92 +59,148 @@ class Table:
             rows = rows.join(self.read(), list(self.key), "left_anti").select(*rows.columns)
         return self.append(rows)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Add rows, one per key, in place of any with the same key."""
-        return self._change(rows, "upsert")
+        return self._change(rows, "upsert", notes)
 
-    def swap(self, rows: DataFrame) -> DataFrame:
+    def swap(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Add rows in place of all rows of the same groups."""
-        return self._change(rows, "swap")
+        return self._change(rows, "swap", notes)
 
     def compact(self) -> DataFrame:
-        """Fold all changes into one folder, which spares readers the merge."""
-        return self.replace(self.read())
+        """Rewrite the partitions that changes have touched, which spares readers the merge. A swap may touch any."""
+        segments = self._manifests.latest().segments
+        swapped = any(segment.kind == "swap" for segment in segments)
+        touched = {name for segment in segments if swapped or segment.kind not in _SETTLED for name in segment.partitions}
+        untouched = {name for segment in segments for name in segment.partitions} - touched
+        self._write(self._merged(_narrowed(segments, touched)), "compact", {}, _narrowed(segments, untouched))
+        return self.read()
+
+    def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        """The table as it is now, or its rows whose layout time lies in ``spans``. Later writes do not change it."""
+        return self._merged(self._manifests.latest().segments, spans)
+
+    def versions(self) -> DataFrame:
+        """The current rows and those that changes have displaced since the last compaction, which needs no merge."""
+        return self._visible(self._numbered(self._manifests.latest().segments))
+
+    def version(self) -> str | None:
+        """A name for the table's present state, to ask :meth:`changes_since` about later."""
+        written = self._manifests.latest().written
+        return written and written.folder
+
+    def changes_since(self, version: str | None) -> DataFrame | None:
+        """The current rows that were added or upserted after ``version``. None if that is not all that happened."""
+        manifest, changes = version and self._manifests.read(int(version[:_DIGITS])), []
+        if not manifest or manifest.written.folder != version:
+            return None
+        while manifest := self._manifests.read(manifest.number + 1):
+            changes += [] if manifest.written.kind == "compact" else [manifest.written]
+        removed = any(not folders.exists(self.spark, f"{self.path}/{change.folder}") for change in changes)
+        return None if removed or {"replace", "swap"} & {change.kind for change in changes} else self._merged(changes)
 
     def exists(self) -> bool:
-        return any(self._commits())
+        return self.version() is not None
+
+    def noted(self, name: str) -> object:
+        return self._manifests.latest().notes.get(name)
 
     def has_batch(self, batch: int) -> bool:
-        return any(self._commits(f"*-{batch}"))
+        """Spark repeats only the last batch of a stream."""
+        return self.noted("batch") == batch
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for the owner's retention policy to remove."""
-        live = self._live_commits()
-        return [commit.path for commit in self._commits(marker="") if live and commit.number < live[0].number]
-
-    def versions(self) -> DataFrame:
-        """The current rows and those that changes have displaced since the last compaction, which needs no merge."""
-        return self._numbered(self._live_commits()).drop("_commit")
-
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the result."""
-        commits = self._live_commits()
-        rows = self._numbered(commits)
-        for kind, columns in (("upsert", self.key), ("swap", self.group)):
-            changes = [commit for commit in commits[1:] if commit.kind == kind]
+        latest = self._manifests.latest()
+        paths = {path.rpartition("/")[2]: path for path in folders.matching(self.spark, self.path, "[0-9]" * _DIGITS + "-*")}
+        old = paths.keys() - {segment.folder for segment in latest.segments}
+        return sorted(paths[name] for name in old if int(name[:_DIGITS]) <= latest.number)
+
+    @property
+    def _manifests(self) -> Manifests:
+        return Manifests(self.spark, f"{self.path}/_manifests")
+
+    @property
+    def _partitioning(self) -> tuple[str, ...]:
+        return (*self.layout.by, "month") if self.layout else ()
+
+    def _change(self, rows: DataFrame, kind: str, notes: dict) -> DataFrame:
+        self.schema = self.schema or rows.schema.toNullable().toDDL()
+        latest = self._manifests.latest()
+        if "batch" in notes and latest.notes.get("batch") == notes["batch"]:
+            return self._visible(self._scan([Segment(*latest.notes["batch_rows"])]))
+        kept = () if kind == "replace" else latest.segments
+        done = self._write(rows.to(StructType.fromDDL(self.schema)), kind if kept else "replace", notes, kept)
+        if sum(segment.kind not in _SETTLED for segment in done.segments) > max_changes(self.spark):
+            self._expire(done)
+            self.compact()
+        return self._visible(self._scan([done.written]))
+
+    def _write(self, rows: DataFrame, kind: str, notes: dict, kept: Sequence[Segment]) -> Manifest:
+        before, partitioning = self._manifests.latest(), self._partitioning
+        folder = f"{before.number + 1:0{_DIGITS}d}-{kind}-{uuid.uuid4().hex[:8]}"
+        order = list(dict.fromkeys([*partitioning, *self.key]))
+        if self.layout:
+            rows = rows.withColumn("month", self.layout.month(F.col(self.layout.time)))
+            # Files that are to stay hold narrow ranges of keys. A change only needs to make few files.
+            rows = rows.repartitionByRange(*order) if kind in _SETTLED else rows.hint("rebalance", *partitioning)
+        write_parquet(rows.sortWithinPartitions(*order) if order else rows, f"{self.path}/{folder}", partitioning)
+
+        found = folders.matching(self.spark, self.path, folder + "/*=*" * len(partitioning))
+        written = Segment(folder, kind, [path.rpartition(folder)[2] for path in found])
+        notes = before.notes | notes | ({"batch_rows": written} if "batch" in notes else {})
+        self._manifests.commit(manifest := Manifest(before.number + 1, (*kept, written), written, notes))
+        self._own += [manifest] if self.private else []
+        return manifest
+
+    def _expire(self, latest: Manifest) -> None:
+        live = {segment.folder for segment in latest.segments}
+        for manifest in [own for own in self._own if own.written.folder not in live]:
+            folders.remove(self.spark, self._manifests.path(manifest.number))
+            folders.remove(self.spark, f"{self.path}/{manifest.written.folder}")
+            self._own.remove(manifest)
+
+    def _merged(self, segments: Sequence[Segment], spans: Sequence[Span] | None = None) -> DataFrame:
+        wanted = F.lit(True) if spans is None else self.layout.covers(spans)
+        rows = self._numbered(segments).where(wanted)
+        for kind, columns, relevant in (("upsert", self.key, wanted), ("swap", self.group, F.lit(True))):
+            changes = [segment for segment in segments[1:] if segment.kind == kind]
             if changes and not columns:
                 raise ValueError(f"{self.path} has changes to merge; open it with the columns that it was written by")
             if changes:
-                latest = self._numbered(changes).groupBy(*columns).agg(F.max("_commit").alias("_latest"))
+                latest = self._numbered(changes).where(relevant).groupBy(*columns).agg(F.max("_commit").alias("_latest"))
                 same = [F.col(f"old.{column}") == F.col(f"new.{column}") for column in columns]
                 outdated = [*same, F.col("_commit") < F.col("_latest")]
                 rows = rows.alias("old").join(latest.alias("new"), outdated, "left_anti")
-        return rows.drop("_commit")
-
-    def _change(self, rows: DataFrame, kind: str) -> DataFrame:
-        written = self._write(rows, kind)
-        if len(self._live_commits()) > 1 + max_changes(self.spark):
-            self.compact()
-        return written
-
-    def _write(self, rows: DataFrame, kind: str, batch: int | None = None) -> DataFrame:
-        if self.schema is None:
-            self.schema = rows.schema.toNullable().toDDL()
-        else:
-            rows = rows.to(StructType.fromDDL(self.schema))
-        done = [] if batch is None else list(self._commits(f"*-{batch}"))
-        if done:
-            return self._scan(done)
-        number = next((started.number for started in self._commits(marker="")), 0) + 1
-        path = f"{self.path}/{number:0{_DIGITS}d}-{kind}" + ("" if batch is None else f"-{batch}")
-        write_parquet(rows.sortWithinPartitions(*self.key) if self.key else rows, path)
-        return self._scan([_Commit.at(path)])
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*[folders.literal(commit.path) for commit in commits])
-
-    def _numbered(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The commits' rows with their number. For the first, which has most rows, it need not be read from paths."""
-        if not commits and self.schema is None:
+        return self._visible(rows)
+
+    def _numbered(self, segments: Sequence[Segment]) -> DataFrame:
+        """The rows with the number of their write. All changes come after the settled rows, which are most."""
+        settled = [segment for segment in segments if segment.kind in _SETTLED]
+        changes = [segment for segment in segments if segment.kind not in _SETTLED]
+        number = f"bigint(left(substring_index(_metadata.file_path, '/', {-2 - len(self._partitioning)}), {_DIGITS}))"
+        scans = [(own, value) for own, value in ((settled, "0L"), (changes, number)) if own] or [([], "0L")]
+        return reduce(DataFrame.union, (self._scan(own).selectExpr("*", f"{value} AS _commit") for own, value in scans))
+
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+        if not segments and self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        first, *later = commits
-        rows = self._scan([first]).selectExpr("*", f"{first.number}L AS _commit")
-        number = f"bigint(left(substring_index(_metadata.file_path, '/', -2), {_DIGITS}))"
-        return rows.union(self._scan(later).selectExpr("*", number)) if later else rows
-
-    def _commits(self, pattern: str = "*", marker: str = "/_SUCCESS") -> Iterator[_Commit]:
-        """The finished writes, newest first; without a ``marker``, also those that were only started."""
-        paths = folders.matching(self.spark, self.path, f"{'[0-9]' * _DIGITS}-{pattern}{marker}")
-        return (_Commit.at(path.removesuffix(marker)) for path in paths)
-
-    def _live_commits(self) -> list[_Commit]:
-        """The last replacement and the changes since, oldest first."""
-        live = []
-        for commit in self._commits():
-            live.append(commit)
-            if commit.kind == "replace":
-                break
-        return live[::-1]
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        reader = reader.option("basePath", self.path) if segments and self.layout else reader
+        reader = reader.schema(self.schema + ", month int" * bool(self.layout)) if self.schema else reader
+        paths = (f"{self.path}/{one.folder}{name}" for one in segments for name in ([""] if one.whole else one.partitions))
+        rows = reader.parquet(*map(folders.literal, paths))
+        if self.layout:
+            # A folder's name cannot tell an empty text from null.
+            texts = {name: F.coalesce(name, F.lit("")).alias(name) for name in self.layout.by}
+            rows = rows.select(*(texts.get(name, name) for name in StructType.fromDDL(self.schema).names), "month")
+        return rows if segments else rows.limit(0)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("_commit", *self._partitioning[-1:])
+
+
+def _narrowed(segments: Sequence[Segment], partitions: set[str]) -> list[Segment]:
+    """What ``segments`` hold of the given partitions."""
+    own = ((segment, [name for name in segment.partitions if name in partitions]) for segment in segments)
+    return [old._replace(partitions=names, whole=old.whole and names == old.partitions) for old, names in own if names]

@@ -8,14 +8,27 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.schemas import BAR_DDL, BAR_KEY, INPUT_TABLES, SERIES
+from wickline.functions.intervals import DURATIONS
+from wickline.functions.times import DAY
+from wickline.schemas import BAR_DDL, BAR_KEY, CANDLE_DDL, FEED, FEED_DDL, INPUT_TABLES, SERIES
 from wickline.session import meanwhile, scratch_folder
+from wickline.sources.layout import Layout
 from wickline.sources.table import Table
 
 # Besides the bar, the store records where it came from: imported history, a response or a download request.
 STORE_DDL = f"{BAR_DDL}, row_id bigint, payload_id bigint, fetched_at timestamp, request_id bigint"
 
 
+def _lasting(seconds: range) -> str:
+    return f"bar_interval IN {tuple(name for name, own in DURATIONS.items() if own in seconds)}"
+
+
+def by_interval_and_month(time: str) -> Layout:
+    """A partition holds a month of bars of up to five minutes, a year of other intraday bars, or else a decade."""
+    months = f"CASE WHEN {_lasting(range(301))} THEN 1 WHEN {_lasting(range(301, DAY))} THEN 12 ELSE 120 END"
+    return Layout(time, ("bar_interval",), months)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Everything lives in ``root`` under its own name, unless ``locations`` gives that name another path."""
@@ -32,13 +45,19 @@ class Workspace:
     def path(self, name: str) -> str:
         return self.locations.get(name, f"{self.root}/{name}")
 
-    def table(self, name: str, schema: str | None = None, key: Sequence[str] = (), group: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), schema, key, group)
+    def table(self, name: str, schema: str | None = None, key: Sequence[str] = (), **options: object) -> Table:
+        return Table(self.spark, self.path(name), schema, key, **options)
 
     @property
     def store(self) -> Table:
         """The candle store: one row per bar."""
-        return self.table("store", STORE_DDL, key=BAR_KEY, group=SERIES)
+        return self.table("store", STORE_DDL, BAR_KEY, group=SERIES, layout=by_interval_and_month("start_ts"))
+
+    @property
+    def feed(self) -> Table:
+        """The candles of all responses parsed so far. One may be there several times, from different runs."""
+        schema = f"{FEED_DDL}, {CANDLE_DDL}, payload_id bigint, fetched_at timestamp"
+        return self.table("feed", schema, [*FEED, "start_ts", "payload_id"], layout=by_interval_and_month("start_ts"))
 
     @property
     def catalog(self) -> Table:

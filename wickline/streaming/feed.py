@@ -14,9 +14,10 @@ from wickline.functions.json_values import json_instant
 from wickline.operators.requests import identified_series
 from wickline.operators.rollups import at_interval, hourly_series_of_bars
 from wickline.plans.ingest import stored_series
+from wickline.plans.marks import rows_of
 from wickline.plans.predict import raise_hourly_alerts
 from wickline.schemas import BAR_KEY, CANDLE_FIELDS, FEED
-from wickline.session import materialize
+from wickline.session import configured, materialize
 from wickline.settings import Strategy
 from wickline.sources.candle_responses import (
     FAILURES,
@@ -27,10 +28,12 @@ from wickline.sources.candle_responses import (
     newest_candles,
     rejections,
 )
+from wickline.sources.layout import spans_of
 from wickline.sources.table import Table
 from wickline.sources.workspace import Workspace
-from wickline.streaming.runner import start, within_span
+from wickline.streaming.runner import start
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATUS_DDL = (
     "symbol_id bigint, bar_interval string, responses bigint, accepted bigint, failed bigint, "
     "last_fetched_at timestamp, last_end timestamp"
@@ -40,12 +43,12 @@ _STATUS_DDL = (
 def _ingest(workspace: Workspace, series: DataFrame, responses: DataFrame, stream: str, batch: int) -> DataFrame:
     """Store the batch's candles of ``series`` unless a later fetch is stored. Returns them, stored or not."""
     received = materialize(flatten_candles(gate_responses(responses)))
-    workspace.rejected(stream).append(rejections(received), batch)
+    workspace.rejected(stream).append(rejections(received), batch=batch)
     incoming = newest_candles(received).join(series, list(FEED))
 
     fetch = F.struct("fetched_at", "payload_id")
-    fetched = workspace.store.read().where(F.col("payload_id").isNotNull())
-    rivals = within_span(fetched, "start_ts", received.select("start_ts")).select(*BAR_KEY, fetch.alias("stored"))
+    nearby = workspace.store.read(spans_of(received, "start_ts", "start_ts", ["bar_interval"]))
+    rivals = nearby.where(F.col("payload_id").isNotNull()).select(*BAR_KEY, fetch.alias("stored"))
     compared = incoming.join(rivals, list(BAR_KEY), "left")
     workspace.store.upsert(compared.where(F.col("stored").isNull() | (fetch > F.col("stored"))))
     return incoming
@@ -72,9 +75,7 @@ def run_alert_loop(
 
     def step(rows: DataFrame, batch: int) -> None:
         touched = at_interval(_ingest(workspace, series, rows, name, batch), interval).select("symbol").distinct()
-        bars = workspace.store.read()
-        if batch > 0:
-            bars = bars.join(materialize(touched), "symbol", "left_semi")
+        bars = rows_of(workspace.store.read(), materialize(touched) if batch else None)
         raise_hourly_alerts(workspace, hourly_series_of_bars(bars, interval), strategy)
 
     return start(workspace, name, responses, step, every)
@@ -88,6 +89,7 @@ def track_freshness(workspace: Workspace, responses: DataFrame, every: str | Non
     """Keep ``feed_status`` current: per polled series, its responses, failures and latest candle.
 
     A copy of a response may land at any time, so Spark's state keeps every ``payload_id``, and only that.
+    It does so in RocksDB, on disk rather than on the heap.
     """
     ends = F.transform("candles", lambda candle: json_instant(candle[CANDLE_FIELDS["end_ts"]]))
     last_end = F.when(is_accepted(), F.array_max(ends)).alias("last_end")
@@ -101,4 +103,6 @@ def track_freshness(workspace: Workspace, responses: DataFrame, every: str | Non
         F.max("fetched_at").alias("last_fetched_at"),
         F.max("last_end").alias("last_end"),
     )
-    return start(workspace, "freshness", status, lambda changed, _: status_table(workspace).upsert(changed), every)
+    table = status_table(workspace)
+    with configured(status.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKS_DB):
+        return start(workspace, "freshness", status, lambda changed, _: table.upsert(changed), every)

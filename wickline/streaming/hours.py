@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.times import HOUR, floor_time
+from wickline.functions.times import HOUR, add_seconds, floor_time
 from wickline.operators.arrival import in_order_rows
 from wickline.operators.bars import current_bars, is_timed, with_finite_values
 from wickline.operators.rollups import at_interval, closing_hour, roll_up_hours
 from wickline.schemas import INPUT_TABLES, VALUES_DDL
 from wickline.session import materialize
+from wickline.sources.layout import Layout, spans_of
 from wickline.sources.table import Table
 from wickline.sources.workspace import Workspace
-from wickline.streaming.runner import start, within_span
+from wickline.streaming.runner import start
 
 _HOUR_DDL = f"symbol string, ts timestamp, {VALUES_DDL}, bars bigint"
 _HOUR = ["symbol", "ts"]
@@ -22,7 +23,7 @@ _MINUTE = ["symbol", "start_ts"]
 
 
 def _live_table(workspace: Workspace) -> Table:
-    return workspace.table("live_hours", _HOUR_DDL, key=_HOUR)
+    return workspace.table("live_hours", _HOUR_DDL, _HOUR, layout=Layout("ts"))
 
 
 def read_live_hours(workspace: Workspace) -> DataFrame:
@@ -35,11 +36,10 @@ def maintain_live_hours(workspace: Workspace, candles: DataFrame, every: str | N
 
     No watermark is used, since a revision may come at any time; the current minute bars are kept instead.
     """
-    minutes = workspace.table("live_minutes", INPUT_TABLES["candles"], key=_MINUTE)
+    minutes = workspace.table("live_minutes", INPUT_TABLES["candles"], _MINUTE, layout=Layout("start_ts"), private=True)
 
     def step(rows: DataFrame, _: int) -> None:
-        stored = minutes.read()
-        rivals = within_span(stored, "start_ts", rows.select("start_ts"))
+        rivals = minutes.read(spans_of(rows, "start_ts", "start_ts"))
         rivals = rivals.select(*_MINUTE, F.col("row_id").alias("old_row_id"), closing_hour().alias("old_ts"))
         newer = F.col("old_row_id").isNull() | (F.col("row_id") > F.col("old_row_id"))
         winners = materialize(current_bars(rows).join(rivals, _MINUTE, "left").where(newer))
@@ -48,8 +48,10 @@ def maintain_live_hours(workspace: Workspace, candles: DataFrame, every: str | N
         hours = F.explode(F.array_compact(F.array(closing_hour(), "old_ts"))).alias("ts")
         touched = winners.select("symbol", hours).distinct()
         # Only a filter on the key also spares the merge, so the hours are first turned into a range of starts.
-        starts = within_span(minutes.versions(), "end_ts", winners.select(hours), HOUR).select("start_ts")
-        nearby = within_span(stored, "start_ts", starts).withColumn("ts", closing_hour())
+        spans = spans_of(winners.select(hours), "ts", add_seconds("ts", HOUR))
+        ending = minutes.versions().where(F.col("end_ts").between(*spans[0].ends()) if spans else F.lit(False))
+        stored = minutes.read(spans_of(ending, "start_ts", "start_ts"))
+        nearby = stored.withColumn("ts", closing_hour())
         standing = nearby.join(touched, _HOUR, "left_semi").join(winners, _MINUTE, "left_anti")
         members = standing.select(*stored.columns).union(winners.select(*stored.columns))
 
@@ -61,7 +63,7 @@ def maintain_live_hours(workspace: Workspace, candles: DataFrame, every: str | N
 
 
 def closed_hours_table(workspace: Workspace) -> Table:
-    return workspace.table("closed_hours", _HOUR_DDL, key=_HOUR)
+    return workspace.table("closed_hours", _HOUR_DDL, _HOUR, layout=Layout("ts"))
 
 
 def emit_closed_hours(workspace: Workspace, candles: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -70,12 +72,13 @@ def emit_closed_hours(workspace: Workspace, candles: DataFrame, every: str | Non
     Symbols stop trading at different times, so each has its own progress rather than a common watermark.
     The state is the candles of each symbol's open hour, with their latest end as ``mark``.
     """
-    open_hours = workspace.table("open_hours", f"{INPUT_TABLES['candles']}, mark timestamp")
+    schema = f"{INPUT_TABLES['candles']}, mark timestamp"
+    open_hours = workspace.table("open_hours", schema, group=["symbol"], private=True)
 
     def step(rows: DataFrame, batch: int) -> None:
         if open_hours.has_batch(batch):
             return
-        waiting = open_hours.read()
+        waiting = materialize(open_hours.read().join(rows.select("symbol").distinct(), "symbol", "left_semi"))
         marks = waiting.where("end_ts = mark").select("symbol", "mark")
         ahead = rows.join(marks, "symbol", "left").where("mark IS NULL OR end_ts > mark").drop("mark")
         accepted = with_finite_values(in_order_rows(ahead, ["symbol"], "end_ts"))
@@ -83,7 +86,7 @@ def emit_closed_hours(workspace: Workspace, candles: DataFrame, every: str | Non
 
         marked = minutes.join(materialize(minutes.groupBy("symbol").agg(F.max("end_ts").alias("mark"))), "symbol")
         closed = F.col("end_ts") < floor_time("mark", HOUR)
-        closed_hours_table(workspace).append(roll_up_hours(marked.where(closed)), batch)
-        open_hours.replace(marked.where(~closed), batch)
+        closed_hours_table(workspace).append(roll_up_hours(marked.where(closed)), batch=batch)
+        open_hours.swap(marked.where(~closed), batch=batch)
 
     return start(workspace, "closed_hours", at_interval(candles).where(is_timed()), step, every)
