@@ -111,7 +111,8 @@ def test_error_curves_run_from_the_mean_to_the_whole_model(rows, models):
 
 def test_a_refresh_refits_exactly_the_series_whose_training_rows_changed(spark, workspace):
     def refresh(**series: list[dict]) -> dict[str, str]:
-        candles = workspace.store.replace(spark.createDataFrame(to_arrow("candles", numbered(sum(series.values(), [])))))
+        candles = spark.createDataFrame(to_arrow("candles", numbered(sum(series.values(), []))))
+        workspace.store.replace(candles)
         refreshed = model_table.refresh_models(workspace, STRATEGY)
         fresh = bands.fit_band_models(bands.model_input(series_of_candles(candles)), SERIES, STRATEGY)
         assert_same(refreshed.select("symbol", "target", "model"), fresh.select("symbol", "target", "model"))
@@ -145,7 +146,8 @@ def test_a_series_that_cannot_be_fitted_is_reported_and_the_others_finish(spark,
     assert workspace.rejected("models").read().collect() == [(*HOT, "next_high", OVERFLOW)]
 
     fit = model_table.reporting_fit(workspace, "validation")
-    assert {row.symbol for row in validation.walk_forward(bands.model_input(series), STRATEGY, fit).collect()} == {"JUST"}
+    validated = validation.walk_forward(bands.model_input(series), STRATEGY, fit)
+    assert {row.symbol for row in validated.collect()} == {"JUST"}
     failures = sorted(workspace.rejected("validation").read().collect())
     assert failures == [(*HOT, fold, "next_high", OVERFLOW) for fold in (2, 3, 4, 5)]
     assert bands.pooled_bands(series, STRATEGY, model_table.reporting_fit(workspace, "pooled")).isEmpty()

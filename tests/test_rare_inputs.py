@@ -26,7 +26,7 @@ def test_verdicts_on_a_session_without_the_recommended_settings(spark):
 
 def test_a_volume_sum_may_pass_through_more_than_64_bits(spark):
     orders = enumerate(permutations([2**63 - 1, 10, -20]))
-    rows = [bar(str(name), START + n * MINUTE, 1.0, volume=own) for name, order in orders for n, own in enumerate(order)]
+    rows = [bar(str(key), START + n * MINUTE, 1.0, volume=own) for key, order in orders for n, own in enumerate(order)]
     bars = spark.createDataFrame(to_arrow("candles", rows)).coalesce(1)
     for roll_up in (roll_up_hours, roll_up_calendar):
         assert [row.volume for row in roll_up(bars).collect()] == [2**63 - 11] * 6

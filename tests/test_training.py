@@ -109,12 +109,14 @@ def with_one_absurd_label() -> dict:
 def test_one_absurd_label_does_not_spoil_the_other_predictions(examples):
     unseen, truth = sample(500, 3)
     rows = fitted(examples(clean=sample(400, 4), **with_one_absurd_label()), Boosting())
-    errors = {name: np.median(abs(Model.from_bytes(row["model"]).predict(unseen) - truth)) for name, row in rows.items()}
+    predicted = {name: Model.from_bytes(row["model"]).predict(unseen) for name, row in rows.items()}
+    errors = {name: np.median(abs(own - truth)) for name, own in predicted.items()}
     assert max(errors.values()) < 2 * errors["clean"]
 
 
 def test_all_targets_share_one_shuffle_and_get_the_models_they_would_get_alone(examples, capsys):
-    rows, settings = examples(first=sample(60, 7), second=sample(90, 8)).selectExpr("*", "-label AS other"), Boosting(trees=9)
+    rows = examples(first=sample(60, 7), second=sample(90, 8)).selectExpr("*", "-label AS other")
+    settings = Boosting(trees=9)
     both = fit_models(rows, ["name"], settings, ["label", "other"])
     found = {(row.name, row.target): row.model for row in both.collect()}
     both.explain("formatted")

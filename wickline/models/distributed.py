@@ -53,8 +53,9 @@ def fit_across_cluster(
     def fit_bucket(number: int, members: DataFrame, summaries: DataFrame) -> None:
         for index, wave in enumerate(batched(summaries.orderBy(*keys).toLocalIterator(), WAVE_GROUPS)):
             with scratch_scope(spark):
-                records = pa.Table.from_pylist(_fit_wave(members, keys, targets, wave, settings), to_arrow_schema(schema))
-            spark.createDataFrame(records, schema).write.parquet(f"{finished}/{number}-{index}")
+                records = _fit_wave(members, keys, targets, wave, settings)
+            models = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+            models.write.parquet(f"{finished}/{number}-{index}")
 
     buckets = enumerate(_buckets(examples, keys, targets))
     side_by_side(spark, [partial(fit_bucket, number, *bucket) for number, bucket in buckets], WAVES_AT_ONCE)

@@ -1,8 +1,8 @@
 """Two exhaustive searches for a node's best cut, which find the same one.
 
 Many rows are best added up into a histogram per feature. Few rows leave most bins empty, and are best scanned in each
-feature's order. With ``l`` and ``r`` rows on either side, penalty ``p`` and residual sums ``L`` on the left and ``T`` in
-all, the loss falls most at the cut with the greatest *merit*; ties go to the first feature and then the first cut:
+feature's order. With ``l`` and ``r`` rows on either side, penalty ``p`` and residual sums ``L`` on the left and ``T``
+in all, the loss falls most at the cut with the greatest *merit*; ties go to the first feature and then the first cut:
 
     (L - T (l + p) / (l + r + 2p))² / ((l + p) (r + p))
 """
@@ -103,7 +103,8 @@ class SortedRows(BinnedRows):
     """Searches the rows themselves, which are kept in the order of their node and then of each feature in turn."""
 
     def best_splits(self, nodes: np.ndarray, sizes: np.ndarray, penalty: float) -> Splits:
-        self._order, self._order_bins = order, bins = self._narrowed(nodes, len(sizes)) if self.level else self._at_roots
+        order, bins = self._narrowed(nodes, len(sizes)) if self.level else self._at_roots
+        self._order, self._order_bins = order, bins
         node = self.node.take(order[0])
         firsts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
         counts = np.concatenate([firsts[1:], [len(node)]]) - firsts

@@ -30,7 +30,7 @@ from wickline.settings import Boosting
 _SORTED_ROWS = 2_200
 _BUNDLE_ROWS = 6_000
 
-# Effort is measured in rows of a large model. A row of a small one, or one of a large one's first, costs this much more.
+# Effort is measured in rows. Each of a model's first ``_SORTED_ROWS`` rows costs this much more.
 _SORTED_EFFORT = 5
 _LEAST_TASK_EFFORT = 4_000
 _TASK_EFFORT = 40_000
@@ -48,7 +48,7 @@ class _Fit(NamedTuple):
 def fit_models(
     examples: DataFrame, keys: Sequence[str], settings: Boosting = Boosting(), targets: Sequence[str] = ("label",)
 ) -> DataFrame:
-    """One row per non-null ``keys`` and ``target``, with the model that learns that column from the struct ``features``.
+    """Per non-null ``keys`` and ``target``, the model that learns that column from the struct ``features``.
 
     ``ts`` dates the examples. A group that cannot be fitted gets an ``error`` in place of a model.
     """

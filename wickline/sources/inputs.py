@@ -49,7 +49,8 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a pattern, because a file stream accepts no plain path to a single file.
         rows = reader.parquet(f"{folders.literal(self.folder)}/{{{name}.parquet}}")
-        tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         return rows.repartition(tasks) if name in _PARSED_TABLES else rows
 
     def durations(self) -> dict[str, int]:

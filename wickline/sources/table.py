@@ -71,7 +71,7 @@ class Table:
         """Rewrite the partitions that changes have touched, which spares readers the merge. A swap may touch any."""
         segments = self._manifests.latest().segments
         swapped = any(segment.kind == "swap" for segment in segments)
-        touched = {name for segment in segments if swapped or segment.kind not in _SETTLED for name in segment.partitions}
+        touched = {name for one in segments if swapped or one.kind not in _SETTLED for name in one.partitions}
         untouched = {name for segment in segments for name in segment.partitions} - touched
         self._write(self._merged(_narrowed(segments, touched)), "compact", {}, _narrowed(segments, untouched))
         return self.read()
@@ -112,7 +112,8 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for the owner's retention policy to remove."""
         latest = self._manifests.latest()
-        paths = {path.rpartition("/")[2]: path for path in folders.matching(self.spark, self.path, "[0-9]" * _DIGITS + "-*")}
+        written = folders.matching(self.spark, self.path, "[0-9]" * _DIGITS + "-*")
+        paths = {path.rpartition("/")[2]: path for path in written}
         old = paths.keys() - {segment.folder for segment in latest.segments}
         return sorted(paths[name] for name in old if int(name[:_DIGITS]) <= latest.number)
 
@@ -168,7 +169,8 @@ class Table:
             if changes and not columns:
                 raise ValueError(f"{self.path} has changes to merge; open it with the columns that it was written by")
             if changes:
-                latest = self._numbered(changes).where(relevant).groupBy(*columns).agg(F.max("_commit").alias("_latest"))
+                changed = self._numbered(changes).where(relevant)
+                latest = changed.groupBy(*columns).agg(F.max("_commit").alias("_latest"))
                 same = [F.col(f"old.{column}") == F.col(f"new.{column}") for column in columns]
                 outdated = [*same, F.col("_commit") < F.col("_latest")]
                 rows = rows.alias("old").join(latest.alias("new"), outdated, "left_anti")
@@ -188,8 +190,8 @@ class Table:
         reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
         reader = reader.option("basePath", self.path) if segments and self.layout else reader
         reader = reader.schema(self.schema + ", month int" * bool(self.layout)) if self.schema else reader
-        paths = (f"{self.path}/{one.folder}{name}" for one in segments for name in ([""] if one.whole else one.partitions))
-        rows = reader.parquet(*map(folders.literal, paths))
+        names = (one.folder + name for one in segments for name in ([""] if one.whole else one.partitions))
+        rows = reader.parquet(*(folders.literal(f"{self.path}/{name}") for name in names))
         if self.layout:
             # A folder's name cannot tell an empty text from null.
             texts = {name: F.coalesce(name, F.lit("")).alias(name) for name in self.layout.by}

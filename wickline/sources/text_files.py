@@ -70,8 +70,9 @@ def _unscanned_files(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's readers pass over empty files and names that begin with a dot or underscore, as a ticker may."""
     location = folders.qualified(spark, folder)
     file_system, root = folders.arrow_location(location)
-    listing = [file for file in file_system.get_file_info(FileSelector(root)) if folders.UNFINISHED not in file.base_name]
-    names = [file.base_name for file in listing if file.is_file and (not file.size or file.base_name[0] in "._")]
+    listing = (file for file in file_system.get_file_info(FileSelector(root)) if file.is_file)
+    passed_over = (file.base_name for file in listing if not file.size or file.base_name[0] in "._")
+    names = [name for name in passed_over if not name.endswith(folders.UNFINISHED)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
