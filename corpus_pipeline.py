@@ -24,7 +24,8 @@ from wickline.session import scratch_folder, scratch_scope
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no words, or are more likely junk or toxic than clean."""
     corpus = Corpus(docs, "doc_id", "text")
-    return corpus.restore(grade_documents(corpus.rows, quality_model(spark, sf_dir), CLEAN, id_column="id").where("keep"))
+    graded = grade_documents(corpus.rows, quality_model(spark, sf_dir), CLEAN, id_column="id")
+    return corpus.restore(graded.where("keep"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,8 +28,9 @@ def test_groups_equal_those_of_a_dictionary_at_every_digit_boundary(documents):
 
 def test_nulls_ties_repeated_rows_a_hot_group_and_very_long_texts(documents):
     long = prose(0, 150_000)
-    rows = [(1, None), (2, ""), (3, " \t\r\n\x0b\x0c"), (4, long), (5, long + " "), (6, long + "."), (7, long[:-1] + "!")]
-    rows += [(8, "twice"), (8, "twice"), (8, "same id"), (None, "twice"), (None, "un named"), (9, "unnamed"), (None, "z")]
+    rows = list(enumerate([None, "", " \t\r\n\x0b\x0c", long, long + " ", long + ".", long[:-1] + "!"]))
+    rows += [(8, "twice"), (8, "twice"), (8, "same id"), (9, "unnamed")]
+    rows += [(None, "twice"), (None, "un named"), (None, "z")]
     rows += [(number, "a third of all rows") for number in range(100, 400)]
     assert bag(mark_exact_duplicates(documents(rows))) == by_dictionary(rows)
 

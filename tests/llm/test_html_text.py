@@ -18,24 +18,26 @@ ONE = "The river rose overnight, and by morning the lower town, mill and all, st
 TWO = "Engineers had warned of it for years. Their reports, three in all, were filed and, it seems, forgotten."
 STORY = f"<h1>Flood</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
 TEXT = f"Flood\n{ONE}\nYes.\n{TWO}"
-LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name} and more</a></li>' for name in ("Home", "World", "Sport")) + "</ul>"
+LINKS = "<ul>" + "".join(f'<li><a href="/">{name} and more</a></li>' for name in ("Home", "World", "Sport")) + "</ul>"
 CHATTER = "<p>Well, I never! My uncle said so, too, and nobody, but nobody, would listen to him, would they?</p>" * 12
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Gazette</h1><p>All the news.</p></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
-    f"<aside>{CHATTER}</aside></main><footer>Printed here.</footer>",
-    "named_divs": f'<div id="siteHeader">Gazette</div><div class="cookie-notice"><p>{TWO}</p></div><div class="post">{STORY}'
-    f'<div class="ad">Buy boots, now.</div></div><div id="comments">{CHATTER}</div>',
+    "semantic": f"<header><h1>Gazette</h1><p>All the news.</p></header><nav>{LINKS}</nav><main><article>{STORY}"
+    f"</article><aside>{CHATTER}</aside></main><footer>Printed here.</footer>",
+    "named_divs": f'<div id="siteHeader">Gazette</div><div class="cookie-notice"><p>{TWO}</p></div><div class="post">'
+    f'{STORY}<div class="ad">Buy boots, now.</div></div><div id="comments">{CHATTER}</div>',
     "unnamed_divs": f'<div class="x1">{LINKS}</div><div class="k">We use small files.</div><div class="q">{STORY}</div>'
     f'<div class="z"><h3>Readers say</h3>{CHATTER}</div><div class="f">Printed here.</div>',
     "bare_divs": f"<div>{LINKS}</div><div>Buy boots.</div><div>{STORY}</div><div><p>Printed here.</p></div>",
     "divs_as_paragraphs": f"<div>{LINKS}</div><div><h1>Flood</h1><div>{ONE}</div><div>Yes.</div><div>{TWO}</div></div>"
     "<div>Printed here.</div>",
-    "table": f"<table><tr><td>{LINKS}<td><h1>Flood</h1>{ONE}<br><br>Yes.<br>{TWO}<td>Buy boots.<tr><td>Printed here.</table>",
-    "wrapped": f'<form><div class="page has-sidebar"><div>{STORY}</div><div class="sidebar">{CHATTER}</div></div></form>',
-    "split_article": f'<article><header><h1><a href="/">Flood</a></h1><p>By us</p></header><div class="lead"><p>{ONE}</p></div>'
-    f'<form><p>Join us, today.</p></form><div class="rest"><p>Yes.<p>{TWO}</div>{LINKS}<section class="comments">'
-    f"<article>{CHATTER}</article></section></article>",
+    "table": f"<table><tr><td>{LINKS}<td><h1>Flood</h1>{ONE}<br><br>Yes.<br>{TWO}<td>Buy boots."
+    "<tr><td>Printed here.</table>",
+    "wrapped": f'<form><div class="page has-sidebar"><div>{STORY}</div>'
+    f'<div class="sidebar">{CHATTER}</div></div></form>',
+    "split_article": f'<article><header><h1><a href="/">Flood</a></h1><p>By us</p></header><div class="lead"><p>{ONE}'
+    f'</p></div><form><p>Join us, today.</p></form><div class="rest"><p>Yes.<p>{TWO}</div>{LINKS}'
+    f'<section class="comments"><article>{CHATTER}</article></section></article>',
     "comments_in_main": f"<main><div>{STORY}</div><div><h2>Readers say</h2><div>{CHATTER}</div></div></main>",
     "unseen": f'<title>No</title><style>p{{}}</style>{STORY}<script>"<p>{ONE}</p>"</script><!-- <p>{ONE} -->'
     f'<p hidden>{ONE}</p><div style="display: none"><p>{ONE}</div><noscript><p>{ONE}</p></noscript>',
@@ -48,7 +50,7 @@ def test_the_story_is_found_in_every_layout(layout):
 
 
 def test_the_ratios_alone_decide_on_a_page_without_any_hint():
-    page = f'<div class="a">Buy boots</div><div class="b"><p>{ONE}<p>Yes.<p>{TWO}</div><div class="c"><p>Printed here</div>'
+    page = f'<div id="a">Buy boots</div><div id="b"><p>{ONE}<p>Yes.<p>{TWO}</div><div id="c"><p>Printed here</div>'
     assert main_text(page) == f"{ONE}\nYes.\n{TWO}"
     assert main_text(page, threshold=0.01).startswith("Buy boots")
 
@@ -59,7 +61,7 @@ def test_smoothing_keeps_the_short_blocks_beside_the_paragraphs():
 
 
 def test_references_inline_markup_and_white_space():
-    page = "<p> Caf&eacute; &amp;lt;\n\t<b>bo</b>ld&#x1F600;&nbsp; <a href='>'>link</a>, 1 < 2 <span class=ad>Buy</span>"
+    page = "<p> Caf&eacute; &amp;lt;\n\t<b>bo</b>ld&#x1F600;&nbsp; <a href='>'>link</a>, 1 < 2 <i class=ad>Buy</i>"
     assert main_text(page) == "Café &lt; bold😀 link, 1 < 2"
 
 
@@ -71,8 +73,8 @@ def test_any_jumble_of_markup_gives_trimmed_blocks(parts):
 
 def test_null_empty_repeated_deep_and_very_long_pages(spark):
     cases = [(1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav><footer>Us.</footer>", ""), (None, "plain", "plain")]
-    cases += [(4, STORY, TEXT), (4, STORY, TEXT), (5, "<div><b>" * 20_000 + STORY, TEXT), (7, f"a&#{'1' * 5000};", "a�")]
-    cases += [(6, f"<p>{ONE}" * 20_000, "\n".join([ONE] * 20_000))]
+    cases += [(4, STORY, TEXT), (4, STORY, TEXT), (5, "<div><b>" * 20_000 + STORY, TEXT)]
+    cases += [(6, f"<p>{ONE}" * 20_000, "\n".join([ONE] * 20_000)), (7, f"a&#{'1' * 5000};", "a�")]
     pages = spark.createDataFrame([case[:2] for case in cases], "page_id long, html string")
     assert bag(extract_main_text(pages)) == Counter(cases)
 

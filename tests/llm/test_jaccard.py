@@ -48,7 +48,8 @@ def test_links_and_components_equal_those_of_comparing_all_pairs(documents, simi
     assert bag(join.groups()) == expected
     firsts = [sets.index(own) if own else number for number, own in enumerate(sets)]
     assert bag(join.copies()) == Counter(enumerate(firsts))
-    assert bag(join.pairs()) == Counter((a, b, float(scores[a, b])) for a, b in links if (firsts[a], firsts[b]) == (a, b))
+    between_sets = [(a, b, float(scores[a, b])) for a, b in links if (firsts[a], firsts[b]) == (a, b)]
+    assert bag(join.pairs()) == Counter(between_sets)
 
 
 def test_the_threshold_itself_links_and_odd_rows_have_their_place(documents):
@@ -58,8 +59,10 @@ def test_the_threshold_itself_links_and_odd_rows_have_their_place(documents):
     rows += [(11, long + " tail"), (12, long), (None, "nameless"), (1, "another text under a used id")]
     join = JaccardJoin(documents(rows))
     expected = [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6), (7, 7), (8, 7), (8, 7), (None, 7), (9, 9), (10, 10)]
-    assert bag(join.groups(), "doc_id", "component_id") == Counter([*expected, (11, 11), (12, 11), (None, None), (1, 1)])
-    assert bag(join.representatives()) == Counter(row for row in rows if row[0] not in (2, 12) and row[1] != "two words")
+    expected += [(11, 11), (12, 11), (None, None), (1, 1)]
+    assert bag(join.groups(), "doc_id", "component_id") == Counter(expected)
+    staying = [row for row in rows if row[0] not in (2, 12) and row[1] != "two words"]
+    assert bag(join.representatives()) == Counter(staying)
 
 
 def test_near_copies_and_a_common_passage_cost_about_one_comparison_per_document(documents, monkeypatch):

@@ -17,7 +17,7 @@ SCHEMA = "vec_id long, embedding array<double>"
 def by_brute_force(rows: dict[int, list[float]], asking: list[int], count: int) -> Counter:
     expected = Counter()
     for query in asking:
-        scores = [(np.cumsum(np.multiply(rows[query], vector))[-1], key) for key, vector in rows.items() if key != query]
+        scores = [(np.cumsum(np.multiply(rows[query], rows[key]))[-1], key) for key in rows if key != query]
         best = sorted(scores, key=lambda hit: (-hit[0], hit[1]))[:count]
         expected.update((query, rank, key, score) for rank, (score, key) in enumerate(best, 1))
     return expected

@@ -57,10 +57,11 @@ def revealing_terms(texts: list[str], rule: Disclosure) -> list[set[tuple]]:
     def discloses(entity: str, term: str) -> bool:
         both = with_both[entity, term]
         mutual = math.log(len(texts) * len(both) / with_entity[entity] / with_term[term])
-        return len(set(both)) >= rule.min_texts and mutual >= rule.threshold * math.log(len(texts) / with_entity[entity])
+        content = math.log(len(texts) / with_entity[entity])
+        return len(set(both)) >= rule.min_texts and mutual >= rule.threshold * content
 
     flagged = [{term for entity, term in pairs if discloses(entity, term)} for pairs in near]
-    return [{("term", *word.span()) for word in own if word[0].lower() in terms} for own, terms in zip(visible, flagged)]
+    return [{("term", *word.span()) for word in own if word[0].lower() in bad} for own, bad in zip(visible, flagged)]
 
 
 def spans_by_id(result) -> dict[int, set[tuple]]:
@@ -82,7 +83,8 @@ def test_revealing_terms_equal_those_of_counting_in_python(documents):
     for _ in range(400):
         parts = [f"w{int(chance.paretovariate(0.5))}x" for _ in range(chance.randint(0, 14))]
         for person in chance.choices(range(12), k=chance.choice([0, 0, 1, 2])):
-            parts += chance.sample([f"p{person}@example.org", f"Namé{person}x", f"namé{person}x,", f"town{person // 3}x"], 3)
+            traits = [f"p{person}@example.org", f"Namé{person}x", f"namé{person}x,", f"town{person // 3}x"]
+            parts += chance.sample(traits, 3)
         texts.append(" ".join(chance.sample(parts, len(parts))))
     texts += texts[:30]
     expected = revealing_terms(texts, rule)

@@ -42,13 +42,13 @@ def test_held_out_documents_are_graded_as_they_were_labelled(spark, data_dir):
 
 
 def test_odd_ratings_and_odd_texts(spark, documents, capsys):
-    docs = documents([*((number, graded_text(number)) for number in range(150)), (2, graded_text(2)), (None, "nameless")])
+    docs = documents([*((number, graded_text(number)) for number in [*range(150), 2]), (None, "nameless")])
     ratings = [(number, 1 + 2 * (number % 3)) for number in range(150)]
     odd = [(0, 5), (1, None), (None, 9), (999, 9), (2, 5)]
     model, same = (fit_quality_model(docs, spark.createDataFrame(rows, RATINGS)) for rows in (ratings, odd + ratings))
     assert model.grades == (1, 3, 5) and model.thresholds == same.thresholds
 
-    rows = [(1, None), (2, " \n"), (3, prose(7, 100_000)), (None, prose(8, 30)), (4, graded_text(301)), (4, graded_text(301))]
+    rows = [(1, None), (2, " \n"), (3, prose(7, 100_000)), (None, prose(8, 30)), *[(4, graded_text(301))] * 2]
     graded = grade_documents(documents(rows), model, min_grade=4)
     rounded = graded.select("doc_id", F.round("expected_grade"), F.round("tail_probability"), "keep")
     low, middle, high = (1, 0, False), (3, 0, False), (5, 1, True)

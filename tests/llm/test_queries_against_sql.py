@@ -16,7 +16,7 @@ def with_odd_rows(sample, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd_texts")
     for name, key, column in (("documents", "doc_id", "text"), ("pages", "page_id", "html")):
         rows = sample_rows(sample, name)
-        texts = [None, None, "", " ", "é" * 500, "é" * 500, "x" * 999, "x" * 999, *(row[column] for row in rows[:20] * 2)]
+        texts = [None, None, "", " ", *["é" * 500, "x" * 999] * 2, *(row[column] for row in rows[:20] * 2)]
         rows += [{key: -number, column: text} for number, text in enumerate(texts, 1)]
         pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
     return str(folder)

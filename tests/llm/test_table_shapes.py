@@ -57,7 +57,7 @@ def cluttered(documents, sample):
 @pytest.mark.parametrize("name", ADDED)
 def test_other_columns_pass_through_unless_a_result_takes_their_name(steps, cluttered, name):
     (row,) = (result := steps[name](cluttered)).collect()
-    passed = [(column, value) for column, value in zip(cluttered.columns, cluttered.first()) if column.lower() not in ADDED[name]]
+    passed = [pair for pair in zip(cluttered.columns, cluttered.first()) if pair[0].lower() not in ADDED[name]]
     assert result.columns == [column for column, _ in passed] + ADDED[name]
     assert all(value == ours or column == "text" for (column, value), ours in zip(passed, row))
 

@@ -46,7 +46,8 @@ def test_every_payload_comes_back_from_its_own_record_or_the_one_it_refers_to(sp
 def test_bundles_are_plain_warc_to_any_zstandard_decoder(archive):
     count = 0
     for bundle in (archive / "bundles").iterdir():
-        stream = io.BytesIO(zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True).read())
+        decoder = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        stream = io.BytesIO(decoder.read())
         while version := stream.readline():
             head = b"".join(iter(stream.readline, b"\r\n")).decode()
             block = stream.read(int(re.search(r"^Content-Length: (\d+)", head, re.MULTILINE)[1]))
@@ -68,7 +69,8 @@ def test_a_record_is_read_from_its_frame_alone_and_damage_is_noticed(spark, tmp_
 
     entry = read_index(spark, str(tmp_path)).where("page_id = 5")
     assert entry.first().frame == 2 and entry.first().offset > 0
-    assert [record.payload.decode() for record in read_records(spark, str(tmp_path), entry).collect()] == [prose(5, 300)]
+    (record,) = read_records(spark, str(tmp_path), entry).collect()
+    assert record.payload.decode() == prose(5, 300)
     with pytest.raises(Exception, match="decompression error"):
         read_records(spark, str(tmp_path)).collect()
 

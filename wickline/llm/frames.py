@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.session import materialize
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from wickline.session import configured, materialize
 
 
 class Corpus:
@@ -44,10 +42,5 @@ def stage(rows: DataFrame) -> DataFrame:
 
     An operator of many steps then needs the disk of its largest step, not that of all steps together.
     """
-    options = rows.sparkSession.conf
-    before = options.get(_SHUFFLE_CLEANUP)
-    options.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with configured(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         return materialize(rows)
-    finally:
-        options.set(_SHUFFLE_CLEANUP, before)

@@ -34,10 +34,10 @@ _IMPLIED_ENDS = {
 # Words by which classes, ids and ARIA roles commonly name headers and other things that are not the article.
 _HEADER_NAMES = frozenset("header masthead".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer footer login menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply search share sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer login menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply search share sidebar signup social "
+    "sponsor sponsored subscribe toolbar widget".split()
 )
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NAME_WITH_DIGITS = re.compile(r"\b[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")

@@ -6,7 +6,7 @@ Menus and notices have little (Wu, Li, Hu and Wu, "Web News Extraction via Path
 1. *Aggregate* blocks, characters, punctuation and linked characters per path.
 2. *Fuse* the totals and the ratios per block into one score, discounted for links, for markup that names the path as
    page furniture, and for lying outside the element that holds the headline.
-3. *Smooth* the scores over the tree of paths, so that the headings, lists and tables beside the paragraphs share theirs.
+3. *Smooth* the scores over the tree of paths, so that headings, lists and tables beside the paragraphs share theirs.
 4. *Threshold* relative to the best path, and keep all blocks of the paths that pass.
 """
 

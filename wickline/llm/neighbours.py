@@ -156,7 +156,7 @@ def _search(tree: pa.Table, block: pa.Table, neighbours: int, relaxation: float)
     best = _Best(queries, vectors, np.asarray(pc.list_element(tree["ids"], 0)), scales, neighbours + 1)
 
     def visit(start: int, end: int, visitors: np.ndarray, bounds: np.ndarray, homing: bool) -> None:
-        """A negative bound marks the branches that hold a query. The first pass takes those, and the second the rest."""
+        """A negative bound marks the branches that hold a query. The first pass takes those, the second the rest."""
         if not len(visitors):
             return
         if end - start <= _LEAF_ROWS:
@@ -205,8 +205,10 @@ class _Best:
 
         changed, counts = np.unique(visitors[lines], return_counts=True)
         padding = ((0, 0), (0, counts.max()))
-        scores, slots = np.pad(self.scores[changed], padding, constant_values=-np.inf), np.pad(self.slots[changed], padding)
+        scores = np.pad(self.scores[changed], padding, constant_values=-np.inf)
+        slots = np.pad(self.slots[changed], padding)
         owners, places = expand(counts)
         scores[owners, size + places], slots[owners, size + places] = exact, start + columns
         top = np.lexsort((self._ids[slots], -scores))[:, :size]
-        self.scores[changed], self.slots[changed] = np.take_along_axis(scores, top, 1), np.take_along_axis(slots, top, 1)
+        self.scores[changed] = np.take_along_axis(scores, top, 1)
+        self.slots[changed] = np.take_along_axis(slots, top, 1)

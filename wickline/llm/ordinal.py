@@ -63,7 +63,8 @@ def fit_cumulative_logit(
         pull = np.abs(np.bincount(features.buckets, slope[features.rows] * features.values)) - penalty
         pull[list(weights)] = 0
         wanted = np.flatnonzero(pull > 0)
-        gains = pull[wanted] ** 2 / (np.bincount(features.buckets, curve[features.rows] * features.values**2)[wanted] + 1)
+        curvatures = np.bincount(features.buckets, curve[features.rows] * features.values**2)
+        gains = pull[wanted] ** 2 / (curvatures[wanted] + 1)
         for bucket in wanted[np.argsort(-gains, kind="stable")[:_NEW_WEIGHTS]].tolist():
             entries = np.flatnonzero(features.buckets == bucket)
             rows, merged = np.unique(features.rows[entries], return_inverse=True)

@@ -8,7 +8,7 @@ Sanitization", 2016). With ``N`` documents and ``n`` counting those that hold so
     disclosure(c, t) = PMI(c, t) / IC(c) = log(N n(c, t) / (n(c) n(t))) / log(N / n(c))
 
 That is 0 for a term independent of the entity, and 1 for one that never occurs without it. A term over the threshold is
-generalised to its first letters, provided that these are too common to reach the threshold themselves, and else removed.
+generalised to its first letters if these are too common to reach the threshold themselves, and else removed.
 """
 
 from __future__ import annotations
@@ -60,8 +60,8 @@ def sanitise(
     change, in code points of the original text and in order of their starts.
 
     An entity becomes its kind in brackets, like ``[email]``. A revealing term, of kind ``term``, becomes something like
-    ``sm*`` or nothing, throughout each document in which it stands near the entity. So a text without an entity is never
-    changed, and a null text stays null. Entities of different kinds may overlap; each is then listed and replaced.
+    ``sm*`` or nothing, throughout each document in which it stands near the entity. So a text without an entity is
+    never changed, and a null text stays null. Entities of different kinds may overlap; each is listed and replaced.
     """
     corpus = Corpus(docs, id_column, text_column)
     suspect = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
@@ -132,7 +132,7 @@ def _terms(text: Column) -> Column:
 
 def _contexts(marked: DataFrame, window: int) -> DataFrame:
     """One row per distinct text, entity in it and term near that entity, with the ``copies`` of the text."""
-    worded = marked.where("size(entities) > 0").select("key", "entities", F.transform("stretches", _terms).alias("runs"))
+    worded = marked.where("size(entities) > 0").withColumn("runs", F.transform("stretches", _terms))
     counts = F.transform("runs", lambda run: F.size(run))
     places = F.slice(running(counts, lambda a, b: a + b), 2, F.size("entities"))
 

@@ -70,15 +70,16 @@ def write_archive(
     file_system, root = folders.arrow_location(target)
     file_system.create_dir(f"{root}/bundles")
 
-    named = pages.select(F.col(id_column).cast("long"), F.make_valid_utf8(url_column), F.col(html_column).cast("string"))
-    blocks = Blocks(named.toDF("id", "url", "text"), bundle_bytes)
-    payloads = blocks.scan(partial(_large_payloads, revisit_bytes), "row int, id long, url string, digest binary")
-    payloads = stage(payloads)
-    repeated = payloads.groupBy("digest").agg(F.max(F.struct("id", "url", *PLACE)).alias("original"), F.count("*").alias("n"))
-    copies = payloads.join(stage(repeated.where("n > 1")), "digest")
+    columns = (F.col(id_column).cast("long"), F.make_valid_utf8(url_column), F.col(html_column).cast("string"))
+    blocks = Blocks(pages.select(*columns).toDF("id", "url", "text"), bundle_bytes)
+    large = stage(blocks.scan(partial(_large_payloads, revisit_bytes), "row int, id long, url string, digest binary"))
+    original = F.max(F.struct("id", "url", *PLACE)).alias("original")
+    repeated = stage(large.groupBy("digest").agg(original, F.count("*").alias("copies")).where("copies > 1"))
+    copies = large.join(repeated, "digest")
     revisits = copies.where("block != original.block OR row != original.row").select(*PLACE, "original")
 
-    write = partial(_write_bundle, target, uuid.uuid4(), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", frame_bytes)
+    date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    write = partial(_write_bundle, target, uuid.uuid4(), date, frame_bytes)
     schema = "record_id string, page_id long, bundle string, frame int, offset long, length long"
     blocks.meet(revisits, write, schema).drop("block").write.parquet(f"{target}/index")
 
@@ -140,7 +141,7 @@ def _write_bundle(
                 yield content
                 frame, content = frame + 1, bytearray()
             own_id, original = record_id(block, row), originals.get(row)
-            fields = {"WARC-Record-ID": f"<{own_id}>", "WARC-Date": date, "WARC-Target-URI": _uri(url), "Page-ID": page_id}
+            fields = {"WARC-Record-ID": f"<{own_id}>", "WARC-Date": date, "WARC-Target-URI": _uri(url)}
             if original:
                 fields |= {
                     "WARC-Profile": _REVISIT_PROFILE,
@@ -148,7 +149,7 @@ def _write_bundle(
                     "WARC-Refers-To-Target-URI": _uri(original["url"]),
                     "WARC-Refers-To-Date": date,
                 }
-            record = _record("revisit" if original else "response", fields, payload.as_py())
+            record = _record("revisit" if original else "response", fields | {"Page-ID": page_id}, payload.as_py())
             entries.append((own_id, frame, len(content), len(record)))
             content += record
         yield content
