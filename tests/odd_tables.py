@@ -191,6 +191,11 @@ def candle_files() -> list[dict]:
     return [{"file_name": name, "csv_text": text} for name, text in texts.items()]
 
 
+def history_files() -> list[dict]:
+    lines = [CANDLE_FIELDS.values(), *(element(row).values() for row in wave("JUST", 220))]
+    return [{"file_name": "JUST_OneMinute.csv", "csv_text": "\n".join(",".join(map(str, line)) for line in lines)}]
+
+
 def _instrument(symbol_id: int | None, symbol: str | None, **changes: object) -> dict:
     details = {"description": f"{symbol} Inc.", "security_type": "Stock", "listing_exchange": "X", "currency": "USD"}
     return {"symbol_id": symbol_id, "symbol": symbol, "is_tradable": True, "is_quotable": False, **details} | changes

@@ -10,8 +10,10 @@ from wickline.cli import main
 from wickline.plans.feature_table import read_features
 from wickline.plans.model_table import read_models
 from wickline.plans.predict import alert_table
-from wickline.queries import features_sql, ingest_sql, streams_sql, universe_sql
+from wickline.plans.routines import add_tickers
+from wickline.queries import AS_OF, features_sql, ingest_sql, streams_sql, universe_sql
 from wickline.schemas import BAR
+from wickline.settings import Boosting, Strategy
 from wickline.sources.workspace import Workspace
 from wickline.streaming import features, feed, hours
 
@@ -84,6 +86,26 @@ def test_the_catalog_takes_holdings_typed_tickers_and_documents(odd, workspace,
     assert catalog()["typed"] == "FILED"
 
 
+def test_typed_tickers_are_added_once_and_each_is_accounted_for(spark, odd, workspace, run):
+    typed, intervals = "HOT, NEW,Z", ["OneMinute", "FiveMinutes"]
+    run("load")
+    lists = spark.createDataFrame([("typed", typed)], "list_name string, list_text string")
+    added = add_tickers(workspace, odd, lists, AS_OF, intervals, Strategy(boosting=Boosting(trees=2)))
+    assert sorted(added.selectExpr("token", "bar_interval", "outcome", "bars > 0", "ts IS NOT NULL").collect()) == [
+        ("HOT", "FiveMinutes", "kept", True, False),
+        ("HOT", "OneMinute", "kept", True, True),
+        ("NEW", "FiveMinutes", "no_data", False, False),
+        ("NEW", "OneMinute", "loaded", True, True),
+        ("Z", "FiveMinutes", "unknown", False, False),
+        ("Z", "OneMinute", "unknown", False, False),
+    ]
+    tables = (workspace.catalog, workspace.store, workspace.table("report"))
+    before = [table.read() for table in tables]
+    run("add", "--symbols", typed, *NOW, "--intervals", *intervals, "--trees", "2")
+    for table, rows in zip(tables, before):
+        assert_same(table.read(), rows, tolerance=0)
+
+
 def test_one_named_series_is_fetched_downloaded_and_predicted(spark, workspace, run, tmp_path):
     series = ("--symbol-id", str(2**40), "--symbol", "NAMED", "--interval", "OneMinute", "--now", "2024-03-09T00:00Z")
     run("fetch", *series, "--output", str(tmp_path / "fetched"))

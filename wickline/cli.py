@@ -112,6 +112,12 @@ class _Run:
         request = self.spark.createDataFrame([named], INPUT_TABLES["fetch_requests"])
         return request.withColumn("requested_at", instant(self.now))
 
+    @property
+    def watchlists(self) -> DataFrame:
+        if self.options.folder:
+            return universe.read_watchlists(self.spark, self.options.folder)
+        return self.spark.createDataFrame([("typed", self.options.symbols)], INPUT_TABLES["watchlists"])
+
     def series(self) -> Series:
         return series_of_bars(self.workspace.store.read())
 
@@ -136,6 +142,12 @@ def onboard(run: _Run) -> DataFrame:
     return routines.onboard(run.workspace, run.inputs, run.now, run.options.intervals, run.strategy)
 
 
+@_command(*_JOB, "--folder|--symbols", "--now", "--intervals", *_MODEL)
+def add(run: _Run) -> DataFrame:
+    """Add typed or listed tickers to the catalog and store, then replace the band report."""
+    return routines.add_tickers(run.workspace, run.inputs, run.watchlists, run.now, run.options.intervals, run.strategy)
+
+
 @_command(*_JOB, "--now", *_MODEL)
 def update_and_report(run: _Run) -> DataFrame:
     """Update the store, then replace the band report."""
@@ -172,11 +184,7 @@ def search(run: _Run) -> DataFrame:
 @_command(*_JOB, "--folder|--symbols")
 def sync_catalog(run: _Run) -> DataFrame:
     """File typed tickers, or those of a folder of watchlists, in the catalog."""
-    if run.options.folder:
-        watchlists = universe.read_watchlists(run.spark, run.options.folder)
-    else:
-        watchlists = run.spark.createDataFrame([("typed", run.options.symbols)], INPUT_TABLES["watchlists"])
-    return universe.sync_catalog(run.workspace, watchlists, run.inputs["symbol_directory"])
+    return universe.sync_catalog(run.workspace, run.watchlists, run.inputs["symbol_directory"])
 
 
 @_command(*_FILES)

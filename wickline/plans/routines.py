@@ -6,13 +6,16 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.functions.intervals import ONE_MINUTE, choose_intervals
-from wickline.operators.bars import series_of_bars
+from wickline.operators.bars import first_rows, series_of_bars
 from wickline.operators.rollups import hourly_series_of_bars
-from wickline.plans.ingest import backfill, import_candle_files, store_imported_candles, update
+from wickline.operators.symbols import split_watchlists
+from wickline.plans.ingest import backfill, import_candle_files, store_imported_candles, stored_series, update
 from wickline.plans.predict import raise_hourly_alerts, report_bands
 from wickline.plans.universe import export_portfolio, import_symbol_documents, sync_catalog
+from wickline.schemas import BAND, SERIES
 from wickline.settings import Strategy
 from wickline.sources.inputs import Inputs
 from wickline.sources.workspace import Workspace
@@ -35,6 +38,36 @@ def onboard(
     return report_bands(workspace, series_of_bars(workspace.store.read()), catalog, strategy)
 
 
+def add_tickers(
+    workspace: Workspace,
+    inputs: Inputs,
+    watchlists: DataFrame,
+    now: datetime,
+    intervals: Sequence[str] = (ONE_MINUTE,),
+    strategy: Strategy = Strategy(),
+) -> DataFrame:
+    """File the tickers of ``watchlists``, load what the catalog then lacks in the store, and replace the band report.
+
+    Returns a row per typed ticker and interval, with the latest band of its series. ``outcome`` is ``unknown`` without
+    a symbol, ``kept`` if the series was stored before, ``loaded`` if it is now, and else ``no_data``.
+    """
+    keys, durations = list(SERIES), choose_intervals(intervals, inputs.durations())
+    sync_catalog(workspace, watchlists, inputs["symbol_directory"])
+    catalog = workspace.catalog.read()
+    kept = stored_series(workspace).distinct().withColumn("kept", F.lit(True))
+    backfill(workspace, catalog, inputs["candle_payloads"], durations, now)
+    report = report_bands(workspace, series_of_bars(workspace.store.read()), catalog, strategy)
+
+    tokens = split_watchlists(watchlists).select("token").distinct()
+    named = tokens.join(catalog.selectExpr("requested AS token", "symbol"), "token", "left")
+    asked = named.withColumn("bar_interval", F.explode(F.lit(list(durations))))
+    sizes = workspace.store.read().groupBy(*keys).agg(F.count("*").alias("bars"))
+    found = asked.join(kept, keys, "left").join(sizes, keys, "left").fillna({"bars": 0})
+    outcome = "CASE WHEN symbol IS NULL THEN 'unknown' WHEN kept THEN 'kept' ELSE if(bars > 0, 'loaded', 'no_data') END"
+    latest = found.join(first_rows(report, SERIES, "ts DESC"), keys, "left")
+    return latest.selectExpr("token", "bar_interval", "symbol", f"{outcome} AS outcome", "bars", *BAND)
+
+
 def import_and_report(
     workspace: Workspace, candle_lines: DataFrame, documents: DataFrame, strategy: Strategy = Strategy()
 ) -> DataFrame:

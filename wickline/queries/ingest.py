@@ -12,15 +12,13 @@ from wickline.functions.intervals import choose_intervals
 from wickline.operators import requests
 from wickline.operators.bars import current_bars, recent_bars
 from wickline.plans import ingest
-from wickline.queries import AS_OF, workspace_with_store, workspace_with_store_and_feed
+from wickline.queries import AS_OF, BACKFILL_INTERVALS, workspace_with_store, workspace_with_store_and_feed
 from wickline.schemas import BAR, CANDLE, FEED, SERIES
 from wickline.sources import candle_csv
 from wickline.sources.candle_responses import flatten_candles, gate_responses
 from wickline.sources.inputs import Inputs
 from wickline.sources.workspace import Workspace
 
-BACKFILL_INTERVALS = ("OneMinute", "ThreeMinutes", "FiveMinutes", "FifteenMinutes")
-
 
 def candle_csv_import(spark: SparkSession, folder: str) -> DataFrame:
     """The typed lines of all usable candle files."""

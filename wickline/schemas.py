@@ -41,6 +41,7 @@ INPUT_TABLES = {
     "candles": f"row_id bigint, {BAR_DDL}",
     "candle_payloads": f"payload_id bigint, symbol_id bigint, bar_interval string, {_RESPONSE_DDL}",
     "candle_files": "file_name string, csv_text string",
+    "history_files": "file_name string, csv_text string",
     "symbol_directory": INSTRUMENT_DDL,
     "symbol_catalog": f"requested string, {INSTRUMENT_DDL}",
     "symbol_documents": "file_name string, json_text string",

@@ -12,7 +12,7 @@ from wickline.sources import folders
 MAX_INTERVALS = 1000
 
 # These take far longer to parse than to read, so a few files of them are worth spreading over all cores.
-_PARSED_TABLES = ("candle_payloads", "candle_files")
+_PARSED_TABLES = ("candle_payloads", "candle_files", "history_files")
 _LEAST_TASK_BYTES = 512 << 10
 _SPLIT_BYTES = 128 << 20
 
