@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -30,11 +30,10 @@ def ids_of(text: str | None) -> list[int]:
     return [*both_tokenizers()[0].encode(text or "", add_special_tokens=False).ids, 1]
 
 
-FRAGMENTS = st.sampled_from([" ", "\n", "\x0b", "\xa0", "'s", "J̌", "́", "ΟΔΟΣ", "<|endoftext|>", "word", "42"])
+FRAGMENTS = st.sampled_from([*" \n\x0b\xa0A.<'", "'s", "J̌", "́", "ΟΔΟΣ", "<|endoftext|>", "word", "42"])
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
-@settings(deadline=None)
 @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=4)).map("".join), max_size=4))
 def test_the_encoder_gives_the_tokenizers_own_ids(name, texts):
     plain, encode = both_tokenizers(name)

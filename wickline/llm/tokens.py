@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wickline.llm.arrays import Words, offsets_of, raw_bytes
+from wickline.llm.arrays import Words, binaries, offsets_of, raw_bytes
 
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_LENGTH = 64
+_KINDS = bytes.maketrans((string.ascii_letters + string.punctuation).encode(), b"a" * 26 + b"A" * 26 + b"." * 32)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,7 +27,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without special tokens, whose names count as ordinary text.
 
     A tokenizer that drops white space encodes a word the same way wherever it stands. It is then asked about each
-    distinct word only once, which is several times faster.
+    distinct word only once, which is several times faster. If it also ignores case and parts words from punctuation,
+    far fewer words are distinct. A probe tells which of these hold.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,14 +38,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
-        probe = " It's  a\tprobe,\r\nwith 12 \x0bwords\x0cor so. "
+        probe = f" It's  a\tPROBE,\r\nwith 12 \x0bwords\x0cor so{'a'.join(string.punctuation)} "
+        self._simplifies = self._encode([probe]) == self._encode(_simplified(pa.array([probe])).to_pylist())
         self._by_word = self._encode([probe])[0] == b"".join(self._encode(probe.split()))
         self._keeps_letters = self._encode([string.ascii_lowercase]) == self._encode_bare([string.ascii_lowercase])
 
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them."""
         if self._by_word:
-            words = Words.of(texts)
+            words = Words.of(_simplified(texts) if self._simplifies else texts)
             data, offsets = raw_bytes(self._lookup(words.vocabulary).take(words.codes))
             offsets = offsets[offsets_of(words.counts)]
         else:
@@ -74,3 +77,13 @@ class Encoder:
         """Words of the letters a-z need neither normalising nor splitting, so they go straight to the model."""
         tokenize = self._tokenizer.model.tokenize
         return [array("I", [token.id for token in tokenize(word)]).tobytes() for word in words]
+
+
+def _simplified(texts: pa.StringArray) -> pa.StringArray:
+    """Part ASCII letters from punctuation after them, and put A-Z in lower case unless an accent may follow."""
+    data, offsets = raw_bytes(texts)
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS) + b" ", np.uint8)
+    own, following = kinds[:-1], kinds[1:]
+    lowered = data + ((own == ord("A")) & (following < 128)).view(np.uint8) * (ord("a") - ord("A"))
+    gaps = np.flatnonzero(((own == ord("A")) | (own == ord("a"))) & (following == ord("."))) + 1
+    return binaries(np.insert(lowered, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets)).view(pa.string())
