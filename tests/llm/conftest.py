@@ -4,12 +4,17 @@ from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.llm.pieces import PieceModel
+from wickline.llm.piece_model import PieceModel
 from wickline.llm.queries import PIECE_MODEL
 from wickline.llm.tokens import tokenizer_file
 
+# Spark keeps the machine busy, so how long an example takes says nothing.
+settings.register_profile("untimed", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def documents(spark: SparkSession) -> Callable[[Iterable[tuple]], DataFrame]:

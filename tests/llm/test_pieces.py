@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import inspect
 import random
 import struct
 from collections import Counter
@@ -9,7 +10,8 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.helpers import bag, prose, sample_rows
 from wickline.llm import queries
-from wickline.llm.pieces import PieceModel, decode, encode
+from wickline.llm.piece_model import PieceModel
+from wickline.llm.pieces import decode, encode
 from wickline.llm.tokens import tokenizer_file
 
 
@@ -32,7 +34,8 @@ def unigram_file(scores: dict[str, float], byte_fallback: bool = True) -> bytes:
 def test_with_a_unigram_model_the_ids_are_those_of_sentencepiece(documents, tmp_path):
     chance = random.Random(0)
     pieces = [*"▁abé", *("".join(chance.choices("▁abcé", k=chance.randint(2, 5))) for _ in range(30))]
-    (path := tmp_path / "made_up.model").write_bytes(unigram_file({piece: -chance.randint(2, 12) / 2 for piece in pieces}))
+    path = tmp_path / "made_up.model"
+    path.write_bytes(unigram_file({piece: -chance.randint(2, 12) / 2 for piece in pieces}))
     texts = ["".join(chance.choices("aabbcé 😀\n", k=length)) for length in [*range(60), 900]] + ["ab" * 700]
     library = SentencePieceProcessor(model_file=str(path))
     found = encode(documents(enumerate(texts)), PieceModel.load(str(path)))
@@ -45,20 +48,20 @@ def test_a_model_that_would_lose_text_is_refused(tmp_path):
         PieceModel.load(str(path))
 
 
-def test_the_sample_gets_the_best_paths_and_sentencepiece_decodes_them(spark, sample, piece_model):
+def test_the_sample_gets_the_ids_of_sentencepiece_and_comes_back(spark, sample):
     library = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
-    texts = {row["doc_id"]: row["text"] for row in sample_rows(sample, "documents")}
+    expected = {row["doc_id"]: library.encode(row["text"]) for row in sample_rows(sample, "documents")}
     found = queries.sentence_pieces(spark, sample).toArrow().to_pylist()
-    assert {row["doc_id"]: library.decode(row["piece_ids"]) for row in found} == texts
+    assert {row["doc_id"]: row["piece_ids"] for row in found} == expected
     assert all(row["round_trip"] and row["n_pieces"] == len(row["piece_ids"]) for row in found)
 
-    scores = dict(zip(piece_model.table["piece"].to_pylist(), piece_model.table["score"].to_pylist())) | {"\n": 0}
-    for row in found[:40]:
-        text, best = f" {texts[row['doc_id']]}", [0]
-        for end in range(1, len(text) + 1):
-            starts = range(max(end - 16, 0), end)
-            best.append(max(best[start] + scores[text[start:end]] for start in starts if text[start:end] in scores))
-        assert sum(map(library.get_score, row["piece_ids"])) == best[-1]
+
+def test_code_runs_and_very_long_words_get_the_ids_of_sentencepiece(documents, piece_model):
+    chance, library = random.Random(0), SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
+    texts = [inspect.getsource(random), "日本語の文章、𠀀と😀。", *(mark * length for mark in " a-=." for length in range(70))]
+    texts += ["".join(chance.choices(letters, k=3000)) for letters in ("a", " ", "-=", "aeinrst", "ab- ")]
+    found = encode(documents(enumerate(texts)), piece_model)
+    assert dict(found.select("doc_id", "piece_ids").collect()) == dict(enumerate(library.encode(texts)))
 
 
 def test_odd_texts_come_back_exactly(documents, piece_model):

@@ -2,112 +2,43 @@
 
 Texts are cut into *words* wherever no piece can reach across. Each distinct word of the corpus is then segmented once:
 its substrings up to the longest piece are joined with the piece table, the resulting edges are grouped by word, and
-``aggregate`` folds them into the path with the highest total score. Texts themselves are never shuffled.
-
-That is how SentencePiece encodes with a unigram model. With a BPE model it merges greedily instead, so it may choose
-other pieces than the best path does. The ids are valid either way, and decode to the same text.
+``aggregate`` folds them into the cheapest path; see :mod:`wickline.llm.lattice`. Texts themselves are never shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import base64
+import json
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from wickline.llm.arrays import WORKING_BYTES, binaries, offsets_of, raw_bytes, regroup, texts_of
 from wickline.llm.blocks import Blocks, Columns
-from wickline.llm.frames import Corpus, stage
-
-MAX_PIECES = 1 << 20
-
-# SentencePiece's mark for a space, its text for an unknown piece, and how far below all pieces it scores one.
-_SPACE = "▁"
-_UNKNOWN = " ⁇ "
-_UNKNOWN_PENALTY = 10.0
+from wickline.llm.frames import Corpus
+from wickline.llm.lattice import cheapest_paths
+from wickline.llm.piece_model import UNKNOWN, PieceModel
+from wickline.llm.spans import let
+from wickline.session import task_count
 
 _BLOCK_BYTES = 16 << 20
-_CHUNK = 256
-
-# The state is the best score and ids for each of the last few positions, newest first, and the best edge so far into
-# the next one. Edges arrive by their end and then their start, so the single character comes last and closes a position.
-_BEST_PATH = """
-aggregate(
-    edges,
-    named_struct('closed', array(named_struct('score', 0D, 'ids', X'')), 'open', named_struct('score', {none}, 'ids', X'')),
-    (state, edge) -> transform(
-        array(if(
-            state.closed[edge.end - edge.start - 1].score + edge.score > state.open.score,
-            named_struct(
-                'score', state.closed[edge.end - edge.start - 1].score + edge.score,
-                'ids', concat(state.closed[edge.end - edge.start - 1].ids, edge.ids)),
-            state.open)),
-        best -> if(
-            edge.end - edge.start = 1,
-            named_struct(
-                'closed', array_prepend(slice(state.closed, 1, {longest}), best),
-                'open', named_struct('score', {none}, 'ids', X'')),
-            named_struct('closed', state.closed, 'open', best)))[0],
-    state -> state.closed[0].ids)
-"""
-
-
-@dataclass(frozen=True)
-class PieceModel:
-    """``surfaces`` are the bytes that each id decodes to. ``table`` has the ordinary ``piece``, ``score`` and ``ids``."""
-
-    surfaces: pa.BinaryArray
-    table: pa.Table
-    byte_ids: np.ndarray
-    prefix: str
-
-    @staticmethod
-    def load(path: str) -> PieceModel:
-        """Read a lossless model: one that falls back to bytes, and whose normaliser at most puts a space in front."""
-        model = SentencePieceProcessor(model_file=path)
-        probe = " A  ﬁ\té "
-        prefix, found, _ = model.normalize(probe).replace(_SPACE, " ").rpartition(probe)
-        byte_ids = np.array([model.piece_to_id(f"<0x{value:02X}>") for value in range(256)], "<i4")
-        if not found or not all(map(model.is_byte, byte_ids.tolist())) or len(model) > MAX_PIECES:
-            raise ValueError(f"need byte fallback, a normaliser that changes nothing, and at most {MAX_PIECES} pieces")
-
-        surfaces, ordinary = [b""] * len(model), []
-        for number in range(len(model)):
-            piece = model.id_to_piece(number).replace(_SPACE, " ")
-            if model.is_byte(number):
-                surfaces[number] = bytes.fromhex(piece[3:5])
-            elif model.is_unknown(number):
-                surfaces[number] = _UNKNOWN.encode()
-            elif not model.is_control(number):
-                surfaces[number] = piece.encode()
-                if not model.is_unused(number):
-                    ordinary.append({"piece": piece, "score": model.get_score(number), "ids": number.to_bytes(4, "little")})
-        return PieceModel(pa.array(surfaces), pa.Table.from_pylist(ordinary), byte_ids, prefix)
-
-    def bonds(self) -> np.ndarray:
-        """For all pairs of bytes, whether some piece or character has the two side by side."""
-        bonded = np.zeros((256, 256), bool)
-        bonded[:, 0x80:0xC0] = True
-        data, offsets = raw_bytes(self.table["piece"].combine_chunks())
-        inner = np.setdiff1d(np.arange(len(data)), offsets)
-        bonded[data[inner - 1], data[inner]] = True
-        return bonded.ravel()
+# A word is segmented once for every so much text, which bounds the list of blocks that wait for a common word.
+_SALT_BYTES = 64 << 30
 
 
 def encode(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every row with ``piece_ids``, which are empty for a null or empty text.
 
-    Of paths with equal scores, that with the longer last piece wins. A character that is no piece is spelt in bytes.
-    So is U+2581, which SentencePiece would take for a space, and hence :func:`decode` restores every text exactly.
+    The ids are those that SentencePiece gives, and a character that is no piece is spelt in bytes. Only U+2581 differs:
+    SentencePiece takes it for a space, but here it is spelt too, so that :func:`decode` restores every text exactly.
     """
     corpus = Corpus(docs, id_column, text_column)
     blocks = Blocks(corpus.rows, _BLOCK_BYTES)
-    words_of = partial(_words, model.bonds(), model.prefix)
+    words_of, id_type = partial(_words, model.bonds(), model.prefix), model.byte_ids.dtype
 
     def ask(rows: pa.Table) -> Columns:
         vocabulary = words_of(rows)[0].chunk(0).dictionary
@@ -119,38 +50,42 @@ def encode(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text_c
         lists = []
         for chunk, firsts in zip(words.chunks, bounds, strict=True):
             data, offsets = raw_bytes(spellings.take(chunk.indices))
-            lists.append(pa.ListArray.from_arrays(offsets[firsts] // 4, data.view("<i4")))
+            lists.append(pa.ListArray.from_arrays(offsets[firsts] // id_type.itemsize, data.view(id_type)))
         return dict(zip(rows.column_names, rows.columns, strict=True)) | {"piece_ids": pa.chunked_array(lists)}
 
     # A long word goes by its digest, so that its many edges do not each carry it along.
     key = F.when(F.octet_length("word") < 64, F.col("word")).otherwise(F.sha2("word", 256))
-    asked = blocks.scan(ask, "slot int, word string").withColumn("key", key)
-    distinct = asked.select("key", F.nullif("word", "key").alias("long_word")).dropDuplicates(["key"])
-    lexicon = stage(_best_paths(distinct.select("key", F.coalesce("long_word", "key").alias("word")), model))
-    answers = asked.join(lexicon, "key").select("block", "slot", "ids")
+    weight = blocks.weight()
+    salt = F.pmod(F.xxhash64("block"), F.lit(weight // _SALT_BYTES + 1))
+    asked = blocks.scan(ask, "slot int, word string").withColumns({"key": key, "salt": salt})
+    asked = asked.withColumn("word", F.nullif("word", "key"))
+    # A word grows into some dozens of edges, so its bytes understate what a task has to hold.
+    spread = asked.repartition(task_count(docs.sparkSession, weight, 256 << 10, 8 << 20), "key", "salt")
+    words = spread.groupBy("key", "salt").agg(
+        F.coalesce(F.first("word"), "key").alias("word"), F.collect_list(F.struct("block", "slot")).alias("askers")
+    )
+    answers = cheapest_paths(words, ["key", "salt"], "askers", model).select(F.inline("askers"), "ids")
     spelt = blocks.meet(answers, spell, f"{corpus.rows.schema.toNullable().toDDL()}, piece_ids array<int>")
     return corpus.restore(spelt, piece_ids=F.col("piece_ids"))
 
 
-def decode(rows: DataFrame, model: PieceModel, ids_column: str = "piece_ids", text_column: str = "decoded") -> DataFrame:
+def decode(
+    rows: DataFrame, model: PieceModel, ids_column: str = "piece_ids", text_column: str = "decoded"
+) -> DataFrame:
     """Every row with the text that its ids spell.
 
     Null or no ids give an empty text, control ids nothing, and ids that are null or out of range the unknown piece.
     Bytes that make no valid UTF-8 give U+FFFD.
     """
-    surfaces = pa.concat_arrays([model.surfaces, pa.array([_UNKNOWN.encode()])])
-    prefix = model.prefix.encode()
+    encoded = [base64.b64encode(surface).decode() for surface in model.surfaces.to_pylist()]
+    # A constant array. Byte pieces are not valid text on their own, but Spark joins strings byte for byte.
+    surfaces = F.from_json(F.lit(json.dumps(encoded)), "array<binary>").cast("array<string>")
+    spelt = F.array_join(F.transform(ids_column, lambda number: F.get(surfaces, number)), "", UNKNOWN)
 
-    @F.arrow_udf("binary")
-    def spelt(lists: pa.Array) -> pa.Array:
-        texts = []
-        for ids in lists:
-            numbers = np.asarray(ids.values.fill_null(-1)) if ids.is_valid else np.zeros(0, np.int32)
-            data, _ = raw_bytes(surfaces.take(np.minimum(numbers.view(np.uint32), len(surfaces) - 1)))
-            texts.append(data.tobytes().removeprefix(prefix))
-        return pa.array(texts, pa.binary())
+    def without_prefix(text: Column) -> Column:
+        return F.when(text.startswith(model.prefix), F.substr(text, F.lit(len(model.prefix) + 1))).otherwise(text)
 
-    return rows.withColumn(text_column, F.make_valid_utf8(spelt(F.col(ids_column).cast("array<int>")).cast("string")))
+    return rows.withColumn(text_column, F.coalesce(let(F.make_valid_utf8(spelt), without_prefix), F.lit("")))
 
 
 def _words(bonds: np.ndarray, prefix: str, rows: pa.Table) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
@@ -166,35 +101,3 @@ def _words(bonds: np.ndarray, prefix: str, rows: pa.Table) -> tuple[pa.ChunkedAr
         chunks.append(pa.concat_arrays([binaries(data, np.flatnonzero(cut)), pa.array([b" "])]))
         bounds.append(offsets_of(cut)[offsets])
     return pa.chunked_array(chunks).dictionary_encode(), bounds
-
-
-def _best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Per ``key``, the ``ids`` of its word's best segmentation, as little-endian 32-bit numbers."""
-    longest = pc.max(pc.utf8_length(model.table["piece"])).as_py()
-    pieces = words.sparkSession.createDataFrame(model.table)
-
-    # Spark finds a substring by walking from the start, so long words are cut into chunks first.
-    substrings = (
-        words.selectExpr("key", "word", f"explode(sequence(0, length(word) - 1, {_CHUNK})) AS base")
-        .selectExpr("key", "base", f"substring(word, base + 1, {_CHUNK + longest}) AS chunk")
-        .selectExpr("*", f"explode(sequence(0, least(length(chunk), {_CHUNK}) - 1)) AS step")
-        .selectExpr("key", "base + step AS start", f"substring(chunk, step + 1, {longest}) AS ahead")
-        .selectExpr("*", "explode(sequence(1, length(ahead))) AS chars")
-        .selectExpr("key", "start", "chars", "substring(ahead, 1, chars) AS piece")
-    )
-    joined = substrings.join(F.broadcast(pieces), "piece", "left").where("ids IS NOT NULL OR chars = 1")
-
-    byte_ids = F.lit(model.byte_ids.tobytes())
-    in_bytes = F.aggregate(
-        F.regexp_extract_all(F.hex("piece"), F.lit(".."), 0),
-        F.lit(b""),
-        lambda ids, byte: F.concat(ids, F.substring(byte_ids, F.conv(byte, 16, 10).cast("int") * 4 + 1, 4)),
-    )
-    edge = F.struct(
-        (F.col("start") + F.col("chars")).alias("end"),
-        "start",
-        F.coalesce("score", F.lit(pc.min(model.table["score"]).as_py() - _UNKNOWN_PENALTY)).alias("score"),
-        F.coalesce("ids", in_bytes).alias("ids"),
-    )
-    lattices = joined.groupBy("key").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select("key", F.expr(_BEST_PATH.format(longest=longest, none="double('-inf')")).alias("ids"))

@@ -15,6 +15,7 @@ from wickline.llm.jaccard import JaccardJoin
 from wickline.llm.line_dedup import drop_repeated_lines
 from wickline.llm.neighbours import build_index, nearest_neighbours
 from wickline.llm.packing import pack_sequences, sequence_pieces
+from wickline.llm.piece_model import PieceModel
 from wickline.llm.quality import OrdinalModel, fit_quality_model, grade_documents
 from wickline.llm.tokens import tokenizer_file
 from wickline.session import scratch_folder
@@ -36,7 +37,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> OrdinalModel:
     """The model fitted to the folder's ``labels``. A label that a null leaves open is not used."""
-    grade = F.expr(f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN CASE toxic WHEN 1 THEN {TOXIC} WHEN 0 THEN {CLEAN} END END")
+    well_formed = f"CASE toxic WHEN 1 THEN {TOXIC} WHEN 0 THEN {CLEAN} END"
+    grade = F.expr(f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN {well_formed} END")
     ratings = table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
     return fit_quality_model(table(spark, folder, "documents"), ratings)
 
@@ -102,7 +104,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, and whether they decode to its text."""
-    model = pieces.PieceModel.load(tokenizer_file(PIECE_MODEL))
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL))
     both_ways = pieces.decode(pieces.encode(_texts(spark, folder), model), model)
     count, restored = "bigint(size(piece_ids)) AS n_pieces", "decoded = coalesce(text, '') AS round_trip"
     return both_ways.selectExpr("doc_id", "piece_ids", count, restored)
