@@ -33,12 +33,14 @@ LAYOUTS = {
     "<div>Printed here.</div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>Flood</h1>{ONE}<br><br>Yes.<br>{TWO}<td>Buy boots."
     "<tr><td>Printed here.</table>",
-    "wrapped": f'<form><div class="page has-sidebar"><div>{STORY}</div>'
+    "wrapped": f'<form><div class="sidebar-layout"><div>{STORY}</div>'
     f'<div class="sidebar">{CHATTER}</div></div></form>',
     "split_article": f'<article><header><h1><a href="/">Flood</a></h1><p>By us</p></header><div class="lead"><p>{ONE}'
     f'</p></div><form><p>Join us, today.</p></form><div class="rest"><p>Yes.<p>{TWO}</div>{LINKS}'
     f'<section class="comments"><article>{CHATTER}</article></section></article>',
     "comments_in_main": f"<main><div>{STORY}</div><div><h2>Readers say</h2><div>{CHATTER}</div></div></main>",
+    "headline_apart": '<title>Flood: Us</title><div class="header"><h2><a href="#">Flood</a></h2></div>'
+    f'<div class="text has-comments tag-social"><p>{ONE}<p>Yes.<p>{TWO}</div>',
     "unseen": f'<title>No</title><style>p{{}}</style>{STORY}<script>"<p>{ONE}</p>"</script><!-- <p>{ONE} -->'
     f'<p hidden>{ONE}</p><div style="display: none"><p>{ONE}</div><noscript><p>{ONE}</p></noscript>',
 }

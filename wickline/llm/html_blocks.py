@@ -40,7 +40,8 @@ _FURNITURE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_NAME_WITH_DIGITS = re.compile(r"\b[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
+# Hashes spell no words, and names like "has-comments" or "tag-social" do not say what an element is.
+_IDLE_NAMES = re.compile(r"\b[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*|(?<!\S)(?:has|no|with|tag|category)[-_]\S+")
 # Python refuses to read thousands of digits, and eight are enough to name any character or none.
 _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -167,6 +168,6 @@ class _Reader(HTMLParser):
 
 
 def _names(attributes: dict[str, str]) -> tuple[str, ...]:
-    """The words of an element's class, id and role. Numbers would make every path unique, and hashes spell no words."""
+    """The words of an element's class, id and role. Numbers would make every path unique."""
     named = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
-    return tuple(map(str.lower, _NAME_PARTS.findall(_NAME_WITH_DIGITS.sub("", named)))) if named else ()
+    return tuple(map(str.lower, _NAME_PARTS.findall(_IDLE_NAMES.sub("", named)))) if named else ()

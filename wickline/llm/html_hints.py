@@ -17,7 +17,7 @@ def priors(page: Page) -> list[float]:
     titles = {number for number, text in headings.items() if text in page.title and 2 * len(text) >= len(page.title)}
     headlines = titles | {number for number in headings if elements[number].tag == "h1"}
 
-    # A form, or a name like "has-sidebar", may wrap the whole story. It then says nothing.
+    # A form, or a name like "sidebar-layout", may wrap the whole story. It then says nothing.
     wrappers = page.above(headlines | page.where(lambda element: element.tag == "main"))
     wrappers &= page.above(page.where(lambda element: element.tag == "p"))
     wrappers -= page.where(lambda element: element.tag in ("aside", "footer", "header", "nav"))

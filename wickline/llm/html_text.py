@@ -78,18 +78,20 @@ class _Path:
     parent: int
     tag: str
     names: tuple[str, ...]
-    weight: float
+    prior: float
     blocks: int = 0
     chars: int = 0
     marks: int = 0
     link_chars: int = 0
     score: float = 0
 
+    @property
+    def weight(self) -> float:
+        return self.prior * (1 - (self.link_chars / (self.chars or 1)) ** 2)
+
     def fuse(self) -> None:
         """The geometric mean of characters and punctuation, each as a total and per block."""
-        if self.blocks:
-            self.weight *= 1 if self.tag == "h1" else 1 - (self.link_chars / self.chars) ** 2
-            self.score = self.weight * (self.chars * (self.marks + 1) / self.blocks) ** 0.5
+        self.score = self.weight * (self.chars * (self.marks + 1) / (self.blocks or 1)) ** 0.5
 
 
 def _smooth(paths: list[_Path], owners: list[_Path], best: float) -> None:
@@ -113,5 +115,5 @@ def _smooth(paths: list[_Path], owners: list[_Path], best: float) -> None:
     following = 0.0
     for path in reversed(owners):
         if path.tag in HEADINGS:
-            path.score = max(path.score, (best if path.tag == "h1" else following) * path.weight)
+            path.score = max(path.score, (best if path.tag == "h1" else following) * path.prior)
         following = path.score
