@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same
+from tests.exhaustive import exhaustive_stages
 from wickline.models import distributed
 from wickline.models.model import OVERFLOW, Model
 from wickline.models.splits import HistogramRows, SortedRows
@@ -47,26 +48,9 @@ def fitted(examples, settings: Boosting) -> dict[str, dict]:
     return {row["name"]: row for row in fit_models(examples, ["name"], settings).toArrow().to_pylist()}
 
 
-def exhaustive_tree(features: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray:
-    """One tree's prediction for its own rows, trying every value of every feature at every node."""
-
-    def worth(rows: np.ndarray) -> float:
-        return residuals[rows].sum() ** 2 / (rows.sum() + 1)
-
-    sides = [values <= value for values in features for value in np.unique(values)[:-1]] if depth else []
-    left = max(sides, key=lambda side: worth(side) + worth(~side), default=None)
-    prediction = np.full(len(residuals), 0.3 * residuals.sum() / (len(residuals) + 1))
-    if left is not None and worth(left) + worth(~left) > worth(left | ~left):
-        for side in (left, ~left):
-            prediction[side] = exhaustive_tree(features[:, side], residuals[side], depth - 1)
-    return prediction
-
-
 def test_with_the_default_settings_the_model_equals_an_exhaustive_search(examples):
     (features, labels), settings = sample(80, 1), Boosting()
-    expected = [np.full(80, labels.mean())]
-    for _ in range(settings.trees):
-        expected.append(expected[-1] + exhaustive_tree(features, labels - expected[-1], settings.depth))
+    expected = exhaustive_stages(features, labels)
     row = fitted(examples(only=(features, labels)), settings)["only"]
     stages = Model.from_bytes(row["model"]).predict_stages(features, range(settings.trees + 1))
     np.testing.assert_allclose(stages, expected, rtol=0, atol=1e-9)
