@@ -97,7 +97,7 @@ def test_terms_are_generalised_or_removed_and_other_texts_stay(documents):
     clean = [f"write to the small shop {prose(number, 8)}" for number in range(60)]
     letters = [f"Write to Smithers Qwyx: AS@example.org {'!' * number} smithers" for number in range(3)]
     copies = ["the rarity 10.1.2.3"] * 5
-    result = sanitise(documents(enumerate(clean + letters + copies)))
+    result = sanitise(documents(enumerate(clean + letters + copies)), Disclosure(min_texts=3))
     expected = [f"Write to sm* : [email] {'!' * number} sm*" for number in range(3)] + ["the rarity [ip]"] * 5
     assert bag(result, "text") == Counter(zip(clean + expected))
 
@@ -112,7 +112,8 @@ def test_nulls_repeats_overlaps_and_very_long_texts(documents):
         (3, "+4222222222222!", "[phone][card]!"),
         (3, "+4222222222222!", "[phone][card]!"),
         (3, "me@1.2.3.4.example ok", "[email][ip] ok"),
-        (4, runs, runs.replace(f"x@y{'.z' * 50_000}", "[email]")),
+        (6, "ok", "ok"),
+        (4, runs, f"  [email] +{' ' * 50_000}"),
         (5, listing, "[email], " * 5000),
     ]
     result = sanitise(documents(case[:2] for case in cases))

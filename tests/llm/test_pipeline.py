@@ -15,14 +15,15 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path)
     clean = {number: prose(number, 120) for number in range(100, 160)}
     junk = {number: prose(number, 120).upper().replace(" ", "!! ") for number in range(30)}
     story, footer, own, long = prose("story", 300), prose("footer", 9), prose("own", 90), prose("long", 50_000)
-    # The address is made up for the test.
+    story, own = f"{story} at", f"{own}{' at' * 20}"
+    # The name and address are made up for the test.
     cases = [
         *((number, text, text) for number, text in clean.items()),
         *((number, f"{text}\n{footer}", None) for number, text in junk.items()),
         (200, f"{story}\n{footer}", f"{story}\n{footer}"),
         (201, f"{story}\n{footer}", None),
         (202, f"{story} and more", None),
-        (203, f"{own} ann@example.org\n{footer}s", f"{own} [email]"),
+        (203, f"{own} Zyx zyx@example.org\n{footer}s", f"{own} [email]"),
         (204, None, None),
         (205, "", None),
         (206, long, long),
@@ -42,8 +43,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path)
 
 def test_stages_that_change_texts_count_their_characters_again(spark):
     # The address is made up for the test.
-    rows = [(1, "first line", 10), (2, "first line\nmail a@b.co", 22), (3, None, 7)]
+    rows = [(1, "first line", 10), (2, "first line\nline a@b.co", 22), (3, None, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_personal_data):
         docs = spark.createDataFrame(stage(spark, docs, "unused").toArrow())
-    assert sorted(docs.collect()) == [(1, "first line", 10), (2, "mail [email]", 12), (3, None, 7)]
+    assert sorted(docs.collect()) == [(1, "first line", 10), (2, "line [email]", 12), (3, None, 7)]

@@ -40,12 +40,13 @@ class Disclosure:
     """When a term gives an entity away.
 
     The two co-occur in a document if at most ``window_words`` words lie from one to the other. They must do so in
-    ``min_texts`` different texts, because any rare word seems to reveal whatever happens to stand beside it once.
+    ``min_texts`` different texts. One is enough by default, as a name may well occur only once, beside its address. The
+    price is that other words unique to that place go too; a higher number spares them.
     """
 
     threshold: float = 0.9
     window_words: int = 20
-    min_texts: int = 3
+    min_texts: int = 1
     generalised_letters: int = 2
 
     def __post_init__(self) -> None:
