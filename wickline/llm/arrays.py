@@ -36,6 +36,12 @@ def regroup(batches: Iterable[pa.RecordBatch], budget: int, weigh: Weigh = row_b
             held.append(batch.slice(start))
     if held:
         yield pa.Table.from_batches(held)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Python workers are reused, and Arrow would keep what one step has freed while the next needs it for NumPy."""
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(rows: pa.Table) -> pa.StringArray:

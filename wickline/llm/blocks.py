@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wickline.llm.arrays import Weigh, regroup, row_bytes
+from wickline.llm.arrays import Weigh, regroup, release_memory, row_bytes
 from wickline.session import scratch_folder
 
 BLOCK_BYTES = 8 << 20
@@ -108,6 +108,7 @@ def _compress(rows: pa.Table) -> bytes:
 
 
 def _decompress(block: pa.Scalar, content: pa.BinaryScalar) -> pa.Table:
+    release_memory()
     rows = pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
     return rows.replace_schema_metadata({"block": str(block)})
 
@@ -117,6 +118,7 @@ def _result(schema: str) -> tuple[StructType, Callable[[pa.Scalar, Columns], pa.
     arrow_schema = to_arrow_schema(spark_schema)
 
     def as_table(block: pa.Scalar, columns: Columns) -> pa.Table:
+        release_memory()
         length = len(next(iter(columns.values())))
         return pa.table({"block": pa.repeat(block, length), **columns}, arrow_schema)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.llm.arrays import WORKING_BYTES
 from wickline.session import configured, materialize
 
 
@@ -15,6 +16,7 @@ class Corpus:
     """
 
     def __init__(self, docs: DataFrame, id_column: str, text_column: str) -> None:
+        limit_arrow_batches(docs.sparkSession)
         self._names = docs.columns
         fixed = {self._names.index(id_column): "id", self._names.index(text_column): "text"}
         renamed = docs.toDF(*(fixed.get(place, f"other_{place}") for place in range(len(self._names))))
@@ -32,6 +34,16 @@ class Corpus:
         return rows.select(*own, *(value.alias(name) for name, value in added.items()))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session names a limit of its own.
+
+    By default a batch has up to 64 MB, and each running task holds it several times over, outside the heap.
+    """
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(option, None) is None:
+        spark.conf.set(option, 2 * WORKING_BYTES)
+
+
 def by_id() -> list[Column]:
     """Struct fields that order rows by ``id``, nulls last."""
     return [F.col("id").isNull().alias("unnamed"), F.col("id")]

@@ -129,7 +129,7 @@ def harmonic_sequences(documents: Iterable[Piece], packing: Packing) -> Iterator
 
 def _documents(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Piece]:
     encode, end = None, np.array([end_id], np.uint32)
-    for rows in regroup(batches, 4 * WORKING_BYTES):
+    for rows in regroup(batches, WORKING_BYTES):
         encode = encode or Encoder(definition)
         ids, offsets = encode(texts_of(rows))
         for key, (first, last) in zip(rows["id"].to_pylist(), pairwise(offsets.tolist()), strict=True):
