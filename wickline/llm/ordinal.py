@@ -8,6 +8,7 @@ import numpy as np
 
 _NEW_WEIGHTS = 16
 _SWEEPS = 4
+_SLAB = 1 << 18
 
 
 class Features(NamedTuple):
@@ -59,13 +60,7 @@ def fit_cumulative_logit(
     for _ in range(steps):
         for level in range(1, len(cuts) - 1):
             move_cut(level)
-        slope, curve = derivatives(everyone)
-        pull = np.abs(np.bincount(features.buckets, slope[features.rows] * features.values)) - penalty
-        pull[list(weights)] = 0
-        wanted = np.flatnonzero(pull > 0)
-        curvatures = np.bincount(features.buckets, curve[features.rows] * features.values**2)
-        gains = pull[wanted] ** 2 / (curvatures[wanted] + 1)
-        for bucket in wanted[np.argsort(-gains, kind="stable")[:_NEW_WEIGHTS]].tolist():
+        for bucket in _most_promising(features, *derivatives(everyone), penalty, list(weights)):
             entries = np.flatnonzero(features.buckets == bucket)
             rows, merged = np.unique(features.rows[entries], return_inverse=True)
             weights[bucket], columns[bucket] = 0.0, (rows, np.bincount(merged, features.values[entries]))
@@ -79,5 +74,20 @@ def fit_cumulative_logit(
     return cuts[1:-1], np.array(list(weights), int), np.array(list(weights.values()))
 
 
+def _most_promising(
+    features: Features, slope: np.ndarray, curve: np.ndarray, penalty: float, admitted: list[int]
+) -> list[int]:
+    """The new buckets whose weights would lower the penalised loss the most, given each example's derivatives."""
+    pulls, curvatures = np.zeros((2, features.buckets.max(initial=0) + 1), np.float32)
+    for start in range(0, len(features.rows), _SLAB):
+        rows, buckets, values = (part[start : start + _SLAB] for part in features)
+        np.add.at(pulls, buckets, (slope[rows] * values).astype(np.float32))
+        np.add.at(curvatures, buckets, (curve[rows] * values**2).astype(np.float32))
+    pulls[admitted] = 0
+    wanted = np.flatnonzero(np.abs(pulls, out=pulls) > penalty)
+    gains = (pulls[wanted] - penalty) ** 2 / (curvatures[wanted] + 1)
+    return wanted[np.argsort(-gains, kind="stable")[:_NEW_WEIGHTS]].tolist()
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)

@@ -29,6 +29,7 @@ from wickline.llm.arrays import (
     offsets_of,
     raw_bytes,
     regroup,
+    release_memory,
     run_starts,
     texts_of,
 )
@@ -100,6 +101,7 @@ def fit_quality_model(
 
     schema = f"{examples.drop('text').schema.toDDL()}, buckets array<int>, values array<float>"
     table = examples.mapInArrow(featurise, schema).toArrow().sort_by("id")
+    release_memory()
     grades, levels = np.unique(table["grade"], return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(tuple(grades.tolist()), (), fitting.hash_bits, np.zeros(0, int), np.zeros(0))
