@@ -13,18 +13,21 @@ MAX_INTERVALS = 1000
 
 # These take far longer to parse than to read, so a few files of them are worth spreading over all cores.
 _PARSED_TABLES = ("candle_payloads", "candle_files", "history_files")
-_LEAST_TASK_BYTES = 512 << 10
+_PARSED_TASK_BYTES = 32 << 10
 _SPLIT_BYTES = 128 << 20
 
 
-def read_spread(reader: DataFrameReader, path: str) -> DataFrame:
-    """Read Parquet whose rows are costly to work on. If it is too small to occupy all cores, deal it out to them."""
+def read_spread(reader: DataFrameReader, path: str, task_bytes: int = 512 << 10) -> DataFrame:
+    """Read Parquet whose rows are so costly to work on that ``task_bytes`` of it are worth a core.
+
+    Only a table that is too small to occupy all cores by itself is dealt out to them.
+    """
     rows = reader.parquet(folders.literal(path))
     spark = rows.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, len(rows.inputFiles())
     if files >= cores or (size := folders.size(spark, path)) > cores * _SPLIT_BYTES:
         return rows
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    tasks = min(cores, size // task_bytes)
     return rows.repartition(tasks) if tasks > files else rows
 
 
@@ -35,7 +38,9 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         reader, path = self.spark.read.schema(INPUT_TABLES[name]), f"{self.folder}/{name}.parquet"
-        return read_spread(reader, path) if name in _PARSED_TABLES else reader.parquet(folders.literal(path))
+        if name in _PARSED_TABLES:
+            return read_spread(reader, path, _PARSED_TASK_BYTES)
+        return reader.parquet(folders.literal(path))
 
     def distinct_responses(self) -> DataFrame:
         """The candle responses, each once. The shuffle that drops the copies also spreads them for parsing."""
