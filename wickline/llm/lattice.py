@@ -7,8 +7,6 @@ sorted order, come first as in a dictionary. The same fold finds that path, with
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +20,10 @@ _MOST_MERGES = 96
 _NO_MERGE = 2**63 - 1
 
 
-def cheapest_paths(words: DataFrame, keys: Sequence[str], carried: str, model: PieceModel) -> DataFrame:
-    """Per row of ``words``, the column ``carried`` and the packed ``ids`` of the cheapest path through its ``word``.
+def cheapest_paths(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Each ``key`` with the packed ``ids`` of the cheapest path through its ``word``.
 
-    ``keys`` identify a row. If ``words`` are partitioned by them, no edge is shuffled.
+    If ``words`` are partitioned by their key, no edge is shuffled.
     """
     longest = pc.max(pc.utf8_length(model.table["piece"])).as_py()
     pieces = words.sparkSession.createDataFrame(model.table)
@@ -42,9 +40,8 @@ def cheapest_paths(words: DataFrame, keys: Sequence[str], carried: str, model: P
     # A character that is no piece still gets an edge, without a cost and with its bytes in place of ids.
     joined = substrings.join(F.broadcast(pieces), "piece", "left").where("ids IS NOT NULL OR chars = 1")
     edge = "struct(end, chars - 1 AS back, cost, coalesce(ids, binary(piece)) AS ids) AS edge"
-    edges = joined.selectExpr(*keys, edge, f"if(end = 1, {carried}, NULL) AS {carried}")
-    lattices = edges.groupBy(*keys).agg(F.collect_list("edge").alias("edges"), F.first(carried, True).alias(carried))
-    return lattices.select(carried, let(F.sort_array("edges"), lambda own: _viterbi(own, model)).alias("ids"))
+    lattices = joined.selectExpr("key", edge).groupBy("key").agg(F.collect_list("edge").alias("edges"))
+    return lattices.select("key", let(F.sort_array("edges"), lambda own: _viterbi(own, model)).alias("ids"))
 
 
 def _viterbi(edges: Column, model: PieceModel) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import json
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -23,11 +24,9 @@ from wickline.llm.frames import Corpus
 from wickline.llm.lattice import cheapest_paths
 from wickline.llm.piece_model import UNKNOWN, PieceModel
 from wickline.llm.spans import let
-from wickline.session import task_count
+from wickline.llm.vocabulary import with_word_results
 
 _BLOCK_BYTES = 16 << 20
-# A word is segmented once for every so much text, which bounds the list of blocks that wait for a common word.
-_SALT_BYTES = 64 << 30
 
 
 def encode(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -40,32 +39,20 @@ def encode(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text_c
     blocks = Blocks(corpus.rows, _BLOCK_BYTES)
     words_of, id_type = partial(_words, model.bonds(), model.prefix), model.byte_ids.dtype
 
-    def ask(rows: pa.Table) -> Columns:
-        vocabulary = words_of(rows)[0].chunk(0).dictionary
-        return {"slot": np.arange(len(vocabulary)), "word": vocabulary.view(pa.string())}
+    def vocabulary_of(rows: pa.Table) -> pa.BinaryArray:
+        return words_of(rows)[0].chunk(0).dictionary
 
-    def spell(rows: pa.Table, answers: pa.Table) -> Columns:
-        spellings = answers.sort_by("slot")["ids"].combine_chunks()
+    def spell(rows: pa.Table, results_of: Callable[[pa.BinaryArray], pa.BinaryArray]) -> Columns:
         words, bounds = words_of(rows)
+        spellings = results_of(words.chunk(0).dictionary)
         lists = []
         for chunk, firsts in zip(words.chunks, bounds, strict=True):
             data, offsets = raw_bytes(spellings.take(chunk.indices))
             lists.append(pa.ListArray.from_arrays(offsets[firsts] // id_type.itemsize, data.view(id_type)))
         return dict(zip(rows.column_names, rows.columns, strict=True)) | {"piece_ids": pa.chunked_array(lists)}
 
-    # A long word goes by its digest, so that its many edges do not each carry it along.
-    key = F.when(F.octet_length("word") < 64, F.col("word")).otherwise(F.sha2("word", 256))
-    weight = blocks.weight()
-    salt = F.pmod(F.xxhash64("block"), F.lit(weight // _SALT_BYTES + 1))
-    asked = blocks.scan(ask, "slot int, word string").withColumns({"key": key, "salt": salt})
-    asked = asked.withColumn("word", F.nullif("word", "key"))
-    # A word grows into some dozens of edges, so its bytes understate what a task has to hold.
-    spread = asked.repartition(task_count(docs.sparkSession, weight, 256 << 10, 8 << 20), "key", "salt")
-    words = spread.groupBy("key", "salt").agg(
-        F.coalesce(F.first("word"), "key").alias("word"), F.collect_list(F.struct("block", "slot")).alias("askers")
-    )
-    answers = cheapest_paths(words, ["key", "salt"], "askers", model).select(F.inline("askers"), "ids")
-    spelt = blocks.meet(answers, spell, f"{corpus.rows.schema.toNullable().toDDL()}, piece_ids array<int>")
+    schema = f"{corpus.rows.schema.toNullable().toDDL()}, piece_ids array<int>"
+    spelt = with_word_results(blocks, vocabulary_of, partial(cheapest_paths, model=model), spell, schema)
     return corpus.restore(spelt, piece_ids=F.col("piece_ids"))
 
 
