@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from wickline.llm.arrays import binaries, hashes, offsets_of, raw_bytes, run_starts
 from wickline.llm.blocks import Blocks, Columns
-from wickline.llm.frames import stage
 from wickline.session import task_count
 
 _SHARD_WEIGHT = 16 << 20
-_LEAST_TASK_WORDS = 2_000
-_TASK_WORDS = 30_000
+_LEAST_TASK_WEIGHT = 256 << 10
+_TASK_WEIGHT = 8 << 20
 
 
 def with_word_results(
@@ -36,7 +35,8 @@ def with_word_results(
 
     ``resolve`` turns a table of ``key`` and ``word``, partitioned by ``key``, into one of ``key`` and a binary result.
     """
-    shards = blocks.weight() // _SHARD_WEIGHT + 1
+    weight = blocks.weight()
+    shards = weight // _SHARD_WEIGHT + 1
 
     def ask(rows: pa.Table) -> Columns:
         vocabulary = vocabulary_of(rows)
@@ -53,10 +53,11 @@ def with_word_results(
 
         return work(rows, results_of)
 
-    questions = stage(blocks.scan(ask, "shard long, message binary")).groupBy("shard")
-    words = stage(questions.applyInArrow(_distinct_words, "key long, word string"))
-    tasks = task_count(words.sparkSession, words.count(), _LEAST_TASK_WORDS, _TASK_WORDS)
-    results = stage(resolve(words.repartition(tasks, "key")).toDF("key", "result"))
+    questions = blocks.scan(ask, "shard long, message binary").groupBy("shard")
+    words = questions.applyInArrow(_distinct_words, "key long, word string")
+    # The work on a word is taken to be far more than its bytes suggest.
+    tasks = task_count(words.sparkSession, weight, _LEAST_TASK_WEIGHT, _TASK_WEIGHT)
+    results = resolve(words.repartition(tasks, "key")).toDF("key", "result")
     by_shard = results.withColumn("own_shard", F.shiftright("key", 32)).groupBy("own_shard")
     answers = questions.cogroup(by_shard).applyInArrow(_answer, "block long, shard long, message binary")
     return blocks.meet(answers, receive, schema)
