@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.piece_model import START_STEP, PieceModel
-from wickline.llm.spans import let
+from wickline.llm.spans import let, part
 
 _CHUNK = 256
 _MOST_MERGES = 96
@@ -60,20 +60,17 @@ def _viterbi(edges: Column, model: PieceModel) -> Column:
         # Of equally cheap paths, that with the longer last piece wins.
         return F.struct(cost.alias("cost"), (-edge["back"]).alias("tie"), F.concat(source["ids"], ids).alias("ids"))
 
-    def fold(depth: Column) -> Column:
-        def advance(paths: Column, arriving: Column) -> Column:
-            best = F.array_min(F.transform(arriving, lambda edge: along(paths, edge)))
-            newest = F.flatten(F.array(F.array(best), F.slice(paths, 1, depth)))
-            if not by_merges:
-                return newest
-            too_long = F.size(paths[0]["cost"]) > _MOST_MERGES
-            return F.when(too_long, let(newest, _without_common_merges)).otherwise(newest)
+    def advance(paths: Column, arriving: Column) -> Column:
+        best = F.array_min(F.transform(arriving, lambda edge: along(paths, edge)))
+        newest = F.transform(paths, lambda _, age: F.when(age == 0, best).otherwise(paths[age - 1]))
+        if not by_merges:
+            return newest
+        return F.when(F.size(paths[0]["cost"]) > _MOST_MERGES, let(newest, _without_common_merges)).otherwise(newest)
 
-        free, kind = (f"array({_NO_MERGE})", "array<long>") if by_merges else ("0", "double")
-        origin = F.expr(f"array(struct({free}, 0, X''))").cast(f"array<struct<cost: {kind}, tie: int, ids: binary>>")
-        return F.aggregate(_by_end(edges), origin, advance)[0]["ids"]
-
-    return let(F.array_max(edges["back"]), fold)
+    free, kind = (f"array({_NO_MERGE})", "array<long>") if by_merges else ("0", "double")
+    origins = F.array_repeat(F.expr(f"struct({free}, 0, X'')"), F.array_max(edges["back"]) + 1)
+    origins = origins.cast(f"array<struct<cost: {kind}, tie: int, ids: binary>>")
+    return F.aggregate(_by_end(edges), origins, advance)[0]["ids"]
 
 
 def _by_end(edges: Column) -> Column:
@@ -83,7 +80,7 @@ def _by_end(edges: Column) -> Column:
         def following(index: Column) -> Column:
             return F.coalesce(F.get(firsts, index + 1), F.size(edges))
 
-        return F.transform(firsts, lambda first, index: F.slice(edges, first + 1, following(index) - first))
+        return F.transform(firsts, lambda first, index: part(edges, first, following(index) - first))
 
     return let(F.array_compact(F.transform(edges["back"], lambda back, index: F.when(back == 0, index))), cut)
 

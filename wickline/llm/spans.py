@@ -18,6 +18,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def part(items: Column, first: Column, length: Column | int) -> Column:
+    """Up to ``length`` items from index ``first``. Within a lambda, Spark's ``slice`` would copy the whole array."""
+    places = F.array_repeat(F.lit(0), F.least(F.lit(length), F.size(items) - first))
+    return F.transform(places, lambda _, step: items[first + step])
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each of the non-negative integers ``values``, the sum or maximum of those before it.
 
@@ -33,8 +39,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.flatten(F.zip_with(chunks, before(totals, F.lit(0)), before))
 
     def chunked(items: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_CHUNK))
-        return F.transform(firsts, lambda first: F.slice(items, first, _CHUNK))
+        firsts = F.sequence(F.lit(0), F.size(items), F.lit(_CHUNK))
+        return F.transform(firsts, lambda first: part(items, first, _CHUNK))
 
     return let(let(values, chunked), scan)
 
@@ -61,7 +67,7 @@ def between(text: Column, spans: Column) -> Column:
 
     def cut(chars: Column) -> Column:
         def stretch(first: Column, end: Column) -> Column:
-            return F.array_join(F.slice(chars, first + 1, F.greatest(end - first, F.lit(0))), "")
+            return F.array_join(part(chars, first, end - first), "")
 
         return F.zip_with(covered, starts, stretch)
 
