@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.frames import Corpus, stage
-from wickline.llm.spans import between, let, matches, replace, running
+from wickline.llm.spans import between, let, matches, part, replace, running
 
 # The forms of the protected entities. Possessive repeats and look-behinds change no match here. They keep Java's
 # matcher from overflowing its stack, or taking quadratic time, on a long run of letters or digits.
@@ -74,10 +74,10 @@ def sanitise(
     visible = plain.select("text").union(marked.select(F.array_join("stretches", " ")))
     contexts = stage(_contexts(marked, disclosure.window_words))
     revealing = stage(_revealing_terms(contexts, marked, visible, corpus.rows.count(), disclosure))
-    flagged = stage(contexts.join(revealing, ["entity", "term"]).select("key", "term", "replacement").distinct())
+    flagged = stage(_strictest(contexts.join(revealing, ["entity", "term"])))
 
-    both = marked.join(stage(_term_spans(marked, flagged)), "key", "left")
-    both = both.withColumn("spans", F.sort_array(F.concat("entities", F.coalesce("terms", F.expr(_NO_SPANS)))))
+    terms = F.when(F.col("flagged").isNull(), F.expr(_NO_SPANS)).otherwise(_term_spans(F.col("flagged")))
+    both = marked.join(flagged, "key", "left").withColumn("spans", F.sort_array(F.concat("entities", terms)))
     changed = both.withColumn("text", replace(F.col("text"), F.col("spans"))).select(*plain.columns, "spans")
     public = F.transform("spans", lambda span: span.dropFields("entity"))
     return corpus.restore(changed.union(plain.withColumn("spans", F.expr(_NO_SPANS))), spans=public)
@@ -139,7 +139,7 @@ def _contexts(marked: DataFrame, window: int) -> DataFrame:
 
     def around(words: Column) -> Column:
         def pairs(span: Column, place: Column) -> Column:
-            near = F.slice(words, F.greatest(place - window, F.lit(0)) + 1, F.least(place, F.lit(window)) + window)
+            near = part(words, F.greatest(place - window, F.lit(0)), F.least(place, F.lit(window)) + window)
             return F.transform(near, lambda term: F.concat_ws(" ", span["entity"].cast("string"), term))
 
         # As strings, which Spark makes distinct by hashing. Structs it would compare pair by pair.
@@ -173,14 +173,32 @@ def _revealing_terms(
     return over.withColumn("stem", stem).join(stems, "stem").select("entity", "term", replacement.alias("replacement"))
 
 
-def _term_spans(marked: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per text, the spans ``terms`` of all occurrences of its flagged terms. Removal prevails over generalising."""
-    texts = marked.select("key", "entities", "stretches").dropDuplicates(["key"]).join(flagged, "key", "left_semi")
-    offsets = running(F.array_append(F.col("entities")["end"], 0), F.greatest)
-    stretches = texts.select("key", F.inline(F.arrays_zip("stretches", offsets)).alias("stretch", "offset"))
-    words = stretches.select("key", "offset", F.inline(matches(F.col("stretch"), _WORD)))
-    strictest = flagged.groupBy("key", "term").agg(F.min("replacement").alias("replacement"))
-    hits = words.withColumn("term", F.lower("value")).join(strictest, ["key", "term"])
-    match = F.struct(*((F.col(bound) + F.col("offset")).alias(bound) for bound in ("start", "end")))
-    span = _span(match, TERM, F.col("replacement"), F.lit(None).cast("long"))
-    return hits.groupBy("key").agg(F.collect_list(span).alias("terms"))
+def _strictest(found: DataFrame) -> DataFrame:
+    """Per text, its ``flagged`` terms and their replacements. Removal prevails over generalising."""
+    terms = found.groupBy("key", "term").agg(F.min("replacement").alias("replacement"))
+    return terms.groupBy("key").agg(F.collect_list(F.struct("term", "replacement")).alias("flagged"))
+
+
+def _term_spans(flagged: Column) -> Column:
+    """The spans of all occurrences of the ``flagged`` terms in the stretches between a text's entities.
+
+    Spark searches a map from end to end, so many terms are dealt into several maps by their hashes.
+    """
+    count = F.ceil(F.sqrt(F.size(flagged)) / 4).cast("int")
+
+    def bucket(number: Column) -> Column:
+        return F.map_from_entries(F.filter(flagged, lambda entry: F.pmod(F.hash(entry["term"]), count) == number))
+
+    def search(maps: Column) -> Column:
+        def in_stretch(stretch: Column, offset: Column) -> Column:
+            def span(word: Column) -> Column:
+                placed = F.struct(*((word[bound] + offset).alias(bound) for bound in ("start", "end")))
+                replacement = let(F.lower(word["value"]), lambda term: maps[F.pmod(F.hash(term), count)][term])
+                return _span(placed, TERM, replacement, F.lit(None).cast("long"))
+
+            return F.filter(F.transform(matches(stretch, _WORD), span), lambda found: found["replacement"].isNotNull())
+
+        offsets = running(F.array_append(F.col("entities")["end"], 0), F.greatest)
+        return F.flatten(F.zip_with("stretches", offsets, in_stretch))
+
+    return let(F.transform(F.sequence(F.lit(0), count - 1), bucket), search)
