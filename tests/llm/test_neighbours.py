@@ -58,6 +58,20 @@ def test_relaxation_trades_recall_for_pruning(monkeypatch):
     assert len(found[50] & found[1]) < len(found[1.5] & found[1]) > 0.9 * len(found[1])
 
 
+@pytest.mark.parametrize(("scaled", "factor"), [([1], 1e6), ([0], 1e200), (range(0, 6000, 200), 1e-200)])
+def test_vectors_of_extreme_length_do_not_cost_recall(spark, scaled, factor):
+    vectors = np.random.default_rng(2).normal(size=(6000, 8))
+    vectors[list(scaled)] *= factor
+    table = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    found = nearest_neighbours(build_index(table), table.where("vec_id % 100 = 0"), relaxation=50)
+    expected = Counter()
+    for query in range(0, len(vectors), 100):
+        others = np.delete(np.arange(len(vectors)), query)
+        nearest = others[np.argsort(-(vectors[others] @ vectors[query]))[:18]]
+        expected.update((query, rank, key) for rank, key in enumerate(nearest.tolist(), 1))
+    assert bag(found.where("rank <= 18"), "query_id", "rank", "neighbour_id") == expected
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [9.0, 9.0]), (2, [-2.0]), (3, [3.0, 1.0, 5.0]), (None, [1.0, 1.0])]

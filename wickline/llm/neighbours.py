@@ -6,6 +6,9 @@ splits its vectors at their median distance from a vantage point, and a search s
 the branch's least possible distance exceeds that of the worst neighbour found so far. With 1 the search is exact; with
 more, no neighbour returned is more than that many times as far as the true one of its rank.
 
+That says little where all distances are alike, as they are when one vector is far longer than the rest. So a branch is
+never skipped if it could hold one of the first ``min_recall`` of the neighbours, which bounds the recall on any data.
+
 Trees prune well on data of low intrinsic dimension. On vectors that fill many dimensions evenly, nothing can be pruned
 and the search costs as much as comparing every query with every vector.
 """
@@ -67,6 +70,7 @@ def nearest_neighbours(
     queries: DataFrame,
     neighbours: int = 20,
     relaxation: float = 1.5,
+    min_recall: float = 0.9,
     block_rows: int = 8_192,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -74,10 +78,11 @@ def nearest_neighbours(
     """``query_id``, ``rank``, ``neighbour_id`` and ``score`` of each usable query's nearest rows with another id.
 
     Scores are inner products in double precision, and ties go to the smaller id. A shorter vector counts as padded
-    with zeros. Each task searches one shard for one block of about ``block_rows`` queries.
+    with zeros. The nearest ``min_recall`` of every query's neighbours are exact; with 0, only ``relaxation`` decides.
+    Each task searches one shard for one block of about ``block_rows`` queries.
     """
-    if neighbours < 1 or relaxation < 1:
-        raise ValueError("neighbours and relaxation must be at least 1")
+    if neighbours < 1 or relaxation < 1 or not 0 <= min_recall <= 1:
+        raise ValueError("neighbours and relaxation must be at least 1, and min_recall must lie in [0, 1]")
     asking = stage(_usable(queries, id_column, vector_column))
     shards, blocks = index.shards, max(1, math.ceil(asking.count() / block_rows))
     first_cell = F.pmod(F.xxhash64("id"), F.lit(blocks)) * shards
@@ -86,7 +91,7 @@ def nearest_neighbours(
     trees = index.entries.withColumn("cell", F.explode(cells))
 
     def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(tree.sort_by("slot"), block, neighbours, relaxation)
+        return _search(tree.sort_by("slot"), block, neighbours, relaxation, math.ceil(min_recall * neighbours))
 
     # Cells are heavier than their bytes suggest, so Spark must not merge their tasks.
     tasks = min(shards * blocks, max(shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
@@ -119,6 +124,12 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     return matrices
 
 
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, also of vectors whose squares a double cannot hold."""
+    peaks = np.abs(vectors).max(axis=1, initial=0)
+    return peaks * np.linalg.norm(vectors / peaks[:, None], axis=1)
+
+
 def _distances(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
@@ -130,7 +141,7 @@ def _halves(start: int, end: int) -> tuple[tuple[int, int], tuple[int, int]]:
 
 def _grow_tree(entries: pa.Table) -> pa.Table:
     (vectors,) = _matrices(entries)
-    norms = np.linalg.norm(vectors, axis=1)
+    norms = _norms(vectors)
     points = np.column_stack([vectors / norms.max(), np.sqrt(1 - (norms / norms.max()) ** 2)])
     order, radii = np.argsort(pc.list_element(entries["ids"], 0)), np.zeros(len(entries))
     branches = [(0, len(entries))]
@@ -147,13 +158,25 @@ def _grow_tree(entries: pa.Table) -> pa.Table:
     return pa.table({"shard": ordered["shard"], **lists, "slot": np.arange(len(order)), "radius": radii})
 
 
-def _search(tree: pa.Table, block: pa.Table, neighbours: int, relaxation: float) -> pa.Table:
-    """All queries walk the tree together, so that a leaf is compared with its visitors in one matrix product."""
+def _search(tree: pa.Table, block: pa.Table, neighbours: int, relaxation: float, certain: int = 0) -> pa.Table:
+    """Each query's nearest in one tree, of which the first ``certain`` are exact.
+
+    All queries walk the tree together, so that a leaf is compared with its visitors in one matrix product.
+    """
     vectors, queries = _matrices(tree, block)
     radii = np.asarray(tree["radius"])
-    scales = np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
+    norms, longest = _norms(queries), _norms(vectors).max(initial=0)
+    directions = queries / norms[:, None]
     # One more than asked for, as a query may find itself.
-    best = _Best(queries, vectors, np.asarray(pc.list_element(tree["ids"], 0)), scales, neighbours + 1)
+    best = _Best(queries, vectors, np.asarray(pc.list_element(tree["ids"], 0)), norms * longest, neighbours + 1)
+
+    def distance_at(rank: int, visitors: np.ndarray) -> np.ndarray:
+        return _distances(best.scores[visitors, rank] / norms[visitors] / longest)
+
+    def reach(visitors: np.ndarray) -> np.ndarray:
+        """How far away a branch may be and still be searched."""
+        relaxed = distance_at(neighbours, visitors) / relaxation
+        return np.maximum(relaxed, distance_at(certain, visitors) if certain else 0) + _DISTANCE_SLACK
 
     def visit(start: int, end: int, visitors: np.ndarray, bounds: np.ndarray, homing: bool) -> None:
         """A negative bound marks the branches that hold a query. The first pass takes those, the second the rest."""
@@ -164,11 +187,10 @@ def _search(tree: pa.Table, block: pa.Table, neighbours: int, relaxation: float)
             return
         if not homing:
             best.offer(visitors, start, start + 1)
-        beyond = _distances(queries[visitors] @ vectors[start] / scales[visitors]) - radii[start]
+        beyond = _distances(directions[visitors] @ (vectors[start] / longest)) - radii[start]
         for half, gap in zip(_halves(start, end), (beyond, -beyond), strict=True):
             least = np.maximum(bounds, gap)
-            worst = _distances(best.scores[visitors, -1] / scales[visitors])
-            enters = least < 0 if homing else (least - _DISTANCE_SLACK) * relaxation <= worst
+            enters = least < 0 if homing else least <= reach(visitors)
             visit(*half, visitors[enters], least[enters], homing)
 
     for homing in (True, False):
