@@ -41,6 +41,13 @@ LAYOUTS = {
     "comments_in_main": f"<main><div>{STORY}</div><div><h2>Readers say</h2><div>{CHATTER}</div></div></main>",
     "headline_apart": '<title>Flood: Us</title><div class="header"><h2><a href="#">Flood</a></h2></div>'
     f'<div class="text has-comments tag-social"><p>{ONE}<p>Yes.<p>{TWO}</div>',
+    "comment_list": f'<div>{STORY}<ol class="commentlist"><li>{CHATTER}</ol><div itemprop="comment">{CHATTER}</div>',
+    "counted_comments": f"<article>{STORY}<section><h3>12 Responses</h3><div>{CHATTER}</div></section></article>",
+    "comments_beside_the_story": f"<main>{STORY}<h2>Comments (2)</h2>{CHATTER}<h2>Leave a reply</h2><p>Be kind.</main>",
+    "comments_as_articles": f"<article>{STORY}<section><article>{CHATTER}</article></section></article>",
+    "labelled_adverts": f'<article>{STORY}<div aria-label="Advertisement"><p>{ONE}</div><div aria-hidden="true">{TWO}'
+    '</div><ins class="adsbygoogle">Buy boots.</ins></article>',
+    "marked_sections": f"<![foo[ x ]]><![ 1 ]><![if !IE]>{STORY}<![endif]><![CDATA[ x ]]>",
     "unseen": f'<title>No</title><style>p{{}}</style>{STORY}<script>"<p>{ONE}</p>"</script><!-- <p>{ONE} -->'
     f'<p hidden>{ONE}</p><div style="display: none"><p>{ONE}</div><noscript><p>{ONE}</p></noscript>',
 }
@@ -62,6 +69,12 @@ def test_smoothing_keeps_the_short_blocks_beside_the_paragraphs():
     assert main_text(page) == f"{ONE}\nLosses\na cart\ntwo hens\n12\nx y"
 
 
+def test_sections_that_only_sound_like_furniture_stay():
+    page = f'<article>{STORY}<h2 id="comments">Comments</h2><p>{ONE}<h2 id="market-share">Shares</h2><p>{TWO}</article>'
+    assert main_text(page) == f"{TEXT}\nComments\n{ONE}\nShares\n{TWO}"
+    assert main_text(f"<article><h1>Flood</h1><article><p>{ONE}</article></article>") == f"Flood\n{ONE}"
+
+
 def test_references_inline_markup_and_white_space():
     page = "<p> Caf&eacute; &amp;lt;\n\t<b>bo</b>ld&#x1F600;&nbsp; <a href='>'>link</a>, 1 < 2 <i class=ad>Buy</i>"
     assert main_text(page) == "Café &lt; bold😀 link, 1 < 2"

@@ -31,13 +31,13 @@ _IMPLIED_ENDS = {
     "tbody": ("td", "th", "tr", "thead", "tbody"),
 }
 
-# Words by which classes, ids and ARIA roles commonly name headers and other things that are not the article.
+# Words by which classes, ids and other attributes commonly name headers and other things that are not the article.
 _HEADER_NAMES = frozenset("header masthead".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer login menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer "
+    "gdpr login menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
+    "respond search share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Hashes spell no words, and names like "has-comments" or "tag-social" do not say what an element is.
@@ -121,9 +121,8 @@ class _Reader(HTMLParser):
             self.handle_endtag("a")
 
         attributes = {name: value or "" for name, value in attrs}
-        names = _names(attributes)
-        role = "furniture" if tag in _FURNITURE or _FURNITURE_NAMES.intersection(names) else ""
-        role = role or ("header" if tag == "header" or _HEADER_NAMES.intersection(names) else "")
+        names = _names(tag, attributes)
+        role = _role(tag, attributes, names)
         element, elements = self._open[-1][1], self.page.elements
         if tag in _UNSEEN or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
             element = None
@@ -153,6 +152,12 @@ class _Reader(HTMLParser):
         elif tag == "title":
             self.page.title = self.page.title or " ".join(data.split())
 
+    def parse_html_declaration(self, start: int) -> int:
+        """As in a browser, ``<![`` opens a comment that ends at the next ``>``. The base class may refuse it."""
+        if self.rawdata.startswith("<![", start) and not self.rawdata.startswith("<![CDATA[", start):
+            return self.parse_bogus_comment(start)
+        return super().parse_html_declaration(start)
+
     def _end_block(self) -> None:
         if self._parts and (element := self._open[-1][1]) is not None:
             if text := " ".join("".join(self._parts).split()):
@@ -167,7 +172,16 @@ class _Reader(HTMLParser):
             self.handle_endtag(inner)
 
 
-def _names(attributes: dict[str, str]) -> tuple[str, ...]:
-    """The words of an element's class, id and role. Numbers would make every path unique."""
-    named = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
+def _role(tag: str, attributes: dict[str, str], names: tuple[str, ...]) -> str:
+    labelled = attributes.get("aria-label", "").lower() in _FURNITURE_NAMES
+    unspoken = tag in _BLOCKS and attributes.get("aria-hidden") == "true"
+    if tag in _FURNITURE or labelled or unspoken or _FURNITURE_NAMES.intersection(names):
+        return "furniture"
+    return "header" if tag == "header" or _HEADER_NAMES.intersection(names) else ""
+
+
+def _names(tag: str, attributes: dict[str, str]) -> tuple[str, ...]:
+    """The words that name an element. Numbers would make every path unique, and a heading's id only spells its text."""
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    named = " ".join(attributes[key] for key in keys if key in attributes)
     return tuple(map(str.lower, _NAME_PARTS.findall(_IDLE_NAMES.sub("", named)))) if named else ()

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 from wickline.llm.html_blocks import HEADINGS, Page
 
 _OUTSIDE = 0.03
 # The share of a page's prose that an element around the headline must hold to be the story: in one block, or in more.
 _STORY_SHARES = (0.3, 0.12)
+# The headings that commonly open what readers wrote.
+_COMMENTS = "comments?|kommentare?|commentaires?|comentarios?"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:(?:reader|user)(?:s|s'|'s)? )?(?:{_COMMENTS})(?: \(?\d+\)?)?:?"
+    rf"|\d+ (?:{_COMMENTS}|responses?|reply|replies)(?: (?:on|to) [\"“].*)?:?"
+    r"|(?:add|leave|post) a (?:comment|reply)|join the (?:conversation|discussion)|(?:what )?readers say",
+    re.IGNORECASE,
+)
 
 
 def priors(page: Page) -> list[float]:
@@ -28,10 +38,37 @@ def priors(page: Page) -> list[float]:
     furniture |= in_header - (in_story & headings.keys()) - (titles if headlines <= in_header else set())
 
     ranked = sorted(headlines - furniture, key=lambda number: (number not in in_story, number not in titles, number))
+    furniture |= page.below(_comments(page, headings, furniture, ranked[0])) if ranked else set()
     inside = page.below({_story(page, furniture, ranked[0] if ranked else None)})
     return [0 if number in furniture else 1 if number in inside else _OUTSIDE for number in range(len(elements))]
 
 
+def _comments(page: Page, headings: dict[int, str], furniture: set[int], headline: int) -> set[int]:
+    """The elements that hold readers' comments without being named so. They come after the story has begun.
+
+    Those are articles within the headline's own, and a heading like "3 comments" with all that follows it in its
+    element. Such a heading is part of the story if another section of its rank comes after it.
+    """
+    elements = page.elements
+    prose = (block.element for block in page.blocks if block.element not in furniture and block.element not in headings)
+    begun = next((number for number in prose if number > headline), len(elements))
+    articles = page.where(lambda element: element.tag == "article")
+    later = {number for number in articles if number > begun}
+    found = later and later & page.below(articles & page.above([headline]))
+
+    openers = {number for number, text in headings.items() if number > begun and _COMMENTS_HEADING.fullmatch(text)}
+    if not openers:
+        return found
+    last_sections = {elements[number][:2]: number for number in sorted(headings.keys() - openers - furniture)}
+    opened = set()
+    for number, element in enumerate(elements):
+        if number in openers and last_sections.get(element[:2], 0) < number:
+            opened.add(element.parent)
+        if element.parent in opened:
+            found.add(number)
+    return found
+
+
 def _story(page: Page, furniture: set[int], headline: int | None) -> int:
     """The article around the headline, or else the innermost element around it that has enough of the page's prose."""
     elements = page.elements
