@@ -70,3 +70,9 @@ def test_nulls_blank_lines_repeated_rows_a_hot_line_and_very_long_lines(document
     ]
     result = drop_repeated_lines(documents(case[:2] for case in cases))
     assert bag(result) == Counter((doc_id, text, removed) for doc_id, _, text, removed in cases)
+
+
+def test_a_text_of_very_many_lines_can_be_filtered_by_what_remains_of_it(documents):
+    text = "\n".join(f"{number} {number} {number}" for number in range(100_000))
+    result = drop_repeated_lines(documents([(1, f"{text}\n0 0 0")])).where("text LIKE '%9'")
+    assert bag(result) == {(1, text, 1): 1}

@@ -21,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import expand, hashes, mix, offsets_of, raw_bytes, texts_of
 from wickline.llm.blocks import PLACE, Blocks, Columns
 from wickline.llm.commonness import Keys, with_commonness
 from wickline.llm.frames import Corpus, by_id, stage
+from wickline.llm.spans import let
 
 _BLOCK_VARIANTS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -58,9 +59,13 @@ def drop_repeated_lines(
     going = suspects.join(staying.select(F.col("first").alias("seen")), "seen", "left_anti").select("seen.*")
     notes = going.groupBy(*PLACE).agg(F.collect_list("number").alias("going"))
 
-    rows = blocks.attach(notes).withColumn("lines", F.when(F.col("going").isNotNull(), F.split("text", "\n")))
-    rest = F.expr(r"array_join(transform(array_except(sequence(0, size(lines) - 1), going), n -> lines[n]), '\n')")
-    rewritten = rows.withColumn("text", F.when(F.col("going").isNull(), F.col("text")).otherwise(rest))
+    def remaining(own: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "going")
+        return F.array_join(F.transform(numbers, lambda number: own[number]), "\n")
+
+    # Were the lines a column, a filter on the result would make Spark split the text anew for each of them.
+    rest = F.when(F.col("going").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
+    rewritten = blocks.attach(notes).withColumn("text", rest)
     return corpus.restore(rewritten, n_lines_removed=F.coalesce(F.array_size("going"), F.lit(0)).cast("long"))
 
 
