@@ -76,3 +76,10 @@ def test_a_text_of_very_many_lines_can_be_filtered_by_what_remains_of_it(documen
     text = "\n".join(f"{number} {number} {number}" for number in range(100_000))
     result = drop_repeated_lines(documents([(1, f"{text}\n0 0 0")])).where("text LIKE '%9'")
     assert bag(result) == {(1, text, 1): 1}
+
+
+def test_long_runs_of_one_character_are_not_paired_gap_by_gap(documents):
+    run = "=" * 150_000
+    texts = [2 * run, f"{run}={run}", f"{run}#{run}", f"#{run}{run}#"]
+    result = drop_repeated_lines(documents(enumerate(texts)))
+    assert bag(result, "doc_id", "n_lines_removed") == Counter([(0, 0), (1, 1), (2, 1), (3, 0)])

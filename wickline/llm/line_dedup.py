@@ -8,8 +8,9 @@ Three steps save work without losing a match:
 
 - ``k`` edits leave one of ``k + 1`` segments whole, so a line that shares no segment with any other needs no variants;
 - a variant that only one line has is counted, but not sent to the join;
-- lines that make the same variant by deletions at the same gaps are all equally near to a third line by way of that
-  variant, so only the earliest of them is offered as a partner. No bucket is ever expanded into all its pairs.
+- by way of a variant, two lines are as far apart as they have deletions, where two at the same gap count as one
+  replacement. Of the lines that have the same gaps in common with a third, and equally many others, only the earliest
+  is offered as its partner. So a key meets at most ``k + 1`` partners, however many lines or gaps share its variant.
 """
 
 from __future__ import annotations
@@ -90,18 +91,24 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
 
     schema = f"line binary, first {lines.schema['first'].dataType.simpleString()}, variant long, gaps array<int>"
     blocks = Blocks(lines, _BLOCK_VARIANTS, weigh)
-    variants = stage(with_commonness(blocks, partial(_variants, max_edits), _shared_variants, schema))
-    earliest = variants.groupBy("variant", F.col("gaps").alias("other_gaps")).agg(
-        F.min(F.struct("first", "line")).alias("other")
-    )
-    joined = variants.join(earliest, "variant").where("other.first < first")
-    aligned = joined.where(F.size(F.array_union("gaps", "other_gaps")) <= max_edits)
+    keys = _alignments(stage(with_commonness(blocks, partial(_variants, max_edits), _shared_variants, schema)))
+    earliest = stage(keys.groupBy("key", "unmatched").agg(F.min(F.struct("first", "line")).alias("other")))
+    joined = keys.drop("unmatched").join(earliest, "key")
+    aligned = joined.where(f"other.first < first AND deleted + unmatched <= {max_edits}")
     pairs = aligned.select("line", F.col("other.line").alias("other")).distinct()
     texts = lines.select("line", "text")
     both = pairs.join(texts, "line").join(texts.toDF("other", "other_text"), "other")
     return both.where(near("text", "other_text")).select("line")
 
 
+def _alignments(variants: DataFrame) -> DataFrame:
+    """A ``key`` for each variant and choice of the gaps that a partner is to share, leaving ``unmatched`` others."""
+    choices = variants.selectExpr("*", "explode(sequence(0, shiftleft(1, size(gaps)) - 1)) AS chosen")
+    key = "xxhash64(variant, filter(gaps, (gap, place) -> bit_get(chosen, place) = 1)) AS key"
+    unmatched = "size(gaps) - bit_count(chosen) AS unmatched"
+    return choices.selectExpr("line", "first", key, "size(gaps) AS deleted", unmatched)
+
+
 def _lines(rows: pa.Table) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
     """The lines that are not blank, with the row of each and its number there."""
     split = pc.split_pattern(texts_of(rows), "\n")
