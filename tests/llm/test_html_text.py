@@ -75,6 +75,11 @@ def test_sections_that_only_sound_like_furniture_stay():
     assert main_text(f"<article><h1>Flood</h1><article><p>{ONE}</article></article>") == f"Flood\n{ONE}"
 
 
+@pytest.mark.parametrize("rest", ['<a href="/next', "</", "<!-- <p>Not yet.</p>", "<b a", '<a b=">" '])
+def test_a_page_that_is_cut_off_within_markup_ends_there(rest):
+    assert main_text(f"<p>{ONE}{rest}") == main_text(f"<p>{ONE}{rest * 50_000}") == ONE
+
+
 def test_references_inline_markup_and_white_space():
     page = "<p> Caf&eacute; &amp;lt;\n\t<b>bo</b>ld&#x1F600;&nbsp; <a href='>'>link</a>, 1 < 2 <i class=ad>Buy</i>"
     assert main_text(page) == "Café &lt; bold😀 link, 1 < 2"

@@ -44,6 +44,7 @@ _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _IDLE_NAMES = re.compile(r"\b[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*|(?<!\S)(?:has|no|with|tag|category)[-_]\S+")
 # Python refuses to read thousands of digits, and eight are enough to name any character or none.
 _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -92,10 +93,15 @@ class Page:
 
 
 def read_page(html: str) -> Page:
-    """Parse any text, however broken its markup. Unseen content, such as scripts and hidden elements, is left out."""
+    """Parse any text, however broken its markup. Unseen content, such as scripts and hidden elements, is left out.
+
+    As in a browser, a tag or comment that is never closed lasts to the end of the page.
+    """
     reader = _Reader()
     reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    # Closing the parser would turn such a rest into text, and in quadratic time.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.handle_endtag("")
     return reader.page
 
