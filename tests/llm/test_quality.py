@@ -41,6 +41,22 @@ def test_held_out_documents_are_graded_as_they_were_labelled(spark, data_dir):
     assert model.thresholds[0] < model.thresholds[1]
 
 
+def marked_text(seed: object, count: int) -> str:
+    """Made up for the test: prose in which every 60th word is a marker that stands for an insult."""
+    return " ".join("zzyzx" if place % 60 == 30 else word for place, word in enumerate(prose(seed, count).split()))
+
+
+def test_a_toxic_text_is_rejected_however_long_it_is(spark, documents):
+    kinds = [(marked_text, TOXIC), (prose, CLEAN)] * 100
+    docs = documents((number, make(number, 60 + number)) for number, (make, _) in enumerate(kinds))
+    ratings = spark.createDataFrame([(number, grade) for number, (_, grade) in enumerate(kinds)], RATINGS)
+    short = marked_text("short", 240)
+    texts = [short, " ".join([short] * 50), marked_text("long", 20_000), prose("long", 20_000)]
+    graded = sorted(grade_documents(documents(enumerate(texts)), fit_quality_model(docs, ratings), CLEAN).collect())
+    assert [row.keep for row in graded] == [False, False, False, True]
+    assert graded[1].tail_probability == pytest.approx(graded[0].tail_probability)
+
+
 def test_odd_ratings_and_odd_texts(spark, documents, capsys):
     docs = documents([*((number, graded_text(number)) for number in [*range(150), 2]), (None, "nameless")])
     ratings = [(number, 1 + 2 * (number % 3)) for number in range(150)]

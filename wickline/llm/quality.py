@@ -4,7 +4,7 @@ One weight vector turns a text into a score, and ordered thresholds turn the sco
 ``P(grade >= k) = sigmoid(score - threshold[k])`` (McCullagh, "Regression Models for Ordinal Data", 1980). That gives
 an expected grade to rank by, and tail probabilities to select by.
 
-Two kinds of feature share the hash space: which words and stems a text has, and what share of its words has each shape.
+Two kinds of feature share the hash space: how often a text uses each word and stem, and what share has each shape.
 An L1 penalty leaves only the few that matter, so that a long text does not add up the noise of its many words.
 """
 
@@ -36,8 +36,8 @@ from wickline.llm.arrays import (
 from wickline.llm.frames import Corpus, stage
 from wickline.llm.ordinal import Features, fit_cumulative_logit
 
-# A word counts 1 in a short text, and less with the square root of a longer one's length. A shape that all words of a
-# text have counts this much.
+# A word counts the square root of its occurrences in a short text, or per that many words of a longer one, so that its
+# weight follows its rate and not the text's length. A shape that all words of a text have counts this much.
 _SHORT_WORDS = 100
 _SHAPE_WEIGHT = 32.0
 _STEM_LETTERS = 4
@@ -181,6 +181,7 @@ def _features(texts: pa.StringArray, bits: int) -> Features:
     firsts = np.flatnonzero(run_starts(keys))
     counts, keys = np.diff(firsts, append=len(keys)), keys[firsts].view(np.int64)
     rows = keys >> (bits + 1)
-    presence = np.sqrt(_SHORT_WORDS / np.maximum(words.counts, _SHORT_WORDS))
-    values = np.where(keys & 1, _SHAPE_WEIGHT * counts / words.counts[rows], presence[rows])
+    lengths = words.counts[rows]
+    rates = _SHORT_WORDS * counts / np.maximum(lengths, _SHORT_WORDS)
+    values = np.where(keys & 1, _SHAPE_WEIGHT * counts / lengths, np.sqrt(rates))
     return Features(rows, (keys >> 1 & (1 << bits) - 1).astype(np.int32), values.astype(np.float32))
