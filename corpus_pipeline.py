@@ -31,7 +31,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that repeat an earlier one or nearly so, and the documents that had no others."""
     corpus = Corpus(docs, "doc_id", "text")
-    shortened = drop_repeated_lines(corpus.rows, id_column="id")
+    shortened = drop_repeated_lines(corpus.rows, id_column="id", by_words=True)
     return _recounted(corpus.restore(shortened.where(r"n_lines_removed = 0 OR text RLIKE '\\S'")))
 
 

@@ -51,6 +51,34 @@ def test_lines_go_exactly_if_an_earlier_one_is_within_the_bound(documents, edits
     assert bag(drop_repeated_lines(documents(enumerate(map("\n".join, texts))), edits)) == expected
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_lines_of_enough_words_also_go_if_they_differ_by_whole_words(documents, edits):
+    chance, vocabulary = random.Random(edits), prose(edits, 12).split()
+    spelt = [chance.choices(vocabulary, k=chance.randint(4, 7 * edits)) for _ in range(25)]
+    for _ in range(100):
+        line = chance.choice(spelt)
+        for _ in range(chance.randint(1, edits + 1)):
+            place, added = chance.randint(0, len(line)), chance.choices(vocabulary, k=chance.randint(0, 1))
+            line = line[:place] + added + line[place + chance.randint(0, 1) :]
+        spelt.append(line)
+    lines = ["Yes", "No", *map(" ".join, filter(None, spelt))]
+    chance.shuffle(lines)
+
+    def alike(one: str, other: str) -> bool:
+        ours, theirs = one.split(), other.split()
+        by_word = min(len(ours), len(theirs)) >= 5 * edits and levenshtein(ours, theirs) <= edits
+        return by_word or within_edits(one, other, edits)
+
+    going = [any(alike(line, other) for other in lines[:number]) for number, line in enumerate(lines)]
+    result = drop_repeated_lines(documents(enumerate(lines)), edits, by_words=True)
+    assert bag(result, "doc_id", "n_lines_removed") == Counter(enumerate(going))
+
+
+def test_a_corpus_without_any_line_stays_as_it_is(documents):
+    result = drop_repeated_lines(documents([(1, None), (2, " ")]), by_words=True)
+    assert bag(result) == Counter([(1, None, 0), (2, " ", 0)])
+
+
 def test_nulls_blank_lines_repeated_rows_a_hot_line_and_very_long_lines(documents):
     long = prose(0, 60_000)
     cases = [

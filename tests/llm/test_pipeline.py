@@ -48,3 +48,9 @@ def test_stages_that_change_texts_count_their_characters_again(spark):
     for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_personal_data):
         docs = spark.createDataFrame(stage(spark, docs, "unused").toArrow())
     assert sorted(docs.collect()) == [(1, "first line", 10), (2, "line [email]", 12), (3, None, 7)]
+
+
+def test_a_line_that_misses_an_earlier_one_by_a_word_is_removed(spark, documents):
+    docs = documents([(1, "the river runs past the mill\nYes"), (2, "the stream runs past the mill\nNo")])
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, "unused")
+    assert sorted(kept.collect()) == [(1, "the river runs past the mill\nYes"), (2, "No")]

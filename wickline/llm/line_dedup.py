@@ -2,7 +2,8 @@
 
 Two lines are within ``k`` edits only if deleting at most ``k`` characters from each can make them equal. So every such
 variant of a line becomes a hashed key, lines with equal keys are joined, their edit distance is verified, and the
-earliest stays (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007).
+earliest stays (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). The same holds for edits
+of whole words, so a line can be spelt both in characters and in words, and the keys of both spellings share one join.
 
 Three steps save work without losing a match:
 
@@ -15,6 +16,7 @@ Three steps save work without losing a match:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 from os.path import commonprefix
 
@@ -25,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import expand, hashes, mix, offsets_of, raw_bytes, texts_of
+from wickline.llm.arrays import Words, expand, hashes, mix, offsets_of, raw_bytes, texts_of
 from wickline.llm.blocks import PLACE, Blocks, Columns
 from wickline.llm.commonness import Keys, with_commonness
 from wickline.llm.frames import Corpus, by_id, stage
@@ -34,9 +36,12 @@ from wickline.llm.spans import let
 _BLOCK_VARIANTS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
+# Lines that differ by whole words are alike only if most words stay: "Yes" is one word away from "No".
+_WORDS_PER_EDIT = 5
+
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, max_edits: int = 1, id_column: str = "doc_id", text_column: str = "text", by_words: bool = False
 ) -> DataFrame:
     """Every row, without the lines that are within ``max_edits`` of an earlier one, and ``n_lines_removed``.
 
@@ -44,6 +49,9 @@ def drop_repeated_lines(
     or not they stay themselves, and so do those of the same document. Edits insert, delete or replace a code point.
     Blank lines always stay, a null text stays null, and all but one of repeated rows lose their lines.
 
+    With ``by_words``, the edits may instead all be of whole words, which ASCII white space parts. That applies between
+    lines that both have five words or more for each edit allowed.
+
     A line of ``n`` characters has about ``n ** max_edits`` variants, which one task must hold. So bounds above 1 suit
     only corpora of short lines.
     """
@@ -52,11 +60,11 @@ def drop_repeated_lines(
     corpus = Corpus(docs, id_column, text_column)
     blocks = Blocks(corpus.rows)
     schema = f"row int, id {corpus.id_type}, tie long, number int, text string, line binary"
-    suspects = with_commonness(blocks, partial(_segments, max_edits), _lines_sharing_a_segment, schema)
+    suspects = with_commonness(blocks, partial(_keys, _segments, max_edits, by_words), _lines_sharing_a_segment, schema)
     suspects = stage(suspects.select("line", "text", F.struct(*by_id(), "tie", *PLACE, "number").alias("seen")))
 
     lines = stage(suspects.groupBy("line").agg(F.first("text").alias("text"), F.min("seen").alias("first")))
-    staying = lines.join(_near_an_earlier_line(lines, max_edits), "line", "left_anti")
+    staying = lines.join(_near_an_earlier_line(lines, max_edits, by_words), "line", "left_anti")
     going = suspects.join(staying.select(F.col("first").alias("seen")), "seen", "left_anti").select("seen.*")
     notes = going.groupBy(*PLACE).agg(F.collect_list("number").alias("going"))
 
@@ -70,7 +78,7 @@ def drop_repeated_lines(
     return corpus.restore(rewritten, n_lines_removed=F.coalesce(F.array_size("going"), F.lit(0)).cast("long"))
 
 
-def within_edits(one: str, other: str, edits: int) -> bool:
+def within_edits(one: Sequence, other: Sequence, edits: int) -> bool:
     """Whether the Levenshtein distance is at most ``edits``. Unlike Spark's function, this is linear in the length."""
     if one == other or not edits or abs(len(one) - len(other)) > edits:
         return one == other
@@ -78,7 +86,12 @@ def within_edits(one: str, other: str, edits: int) -> bool:
     return any(within_edits(one[same + a :], other[same + b :], edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
 
 
-def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
+def _within_word_edits(one: str, other: str, edits: int) -> bool:
+    ours, theirs = one.encode().split(), other.encode().split()
+    return 0 < edits * _WORDS_PER_EDIT <= min(len(ours), len(theirs)) and within_edits(ours, theirs, edits)
+
+
+def _near_an_earlier_line(lines: DataFrame, max_edits: int, by_words: bool) -> DataFrame:
     """The digests ``line`` of the distinct lines that are within ``max_edits`` of one that was seen before them."""
 
     def weigh(batch: pa.RecordBatch) -> np.ndarray:
@@ -87,11 +100,13 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
     @F.arrow_udf("boolean")
     def near(ones: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
-        return pa.array([within_edits(one, other, max_edits) for one, other in pairs], pa.bool_())
+        alike = [within_edits(*two, max_edits) or (by_words and _within_word_edits(*two, max_edits)) for two in pairs]
+        return pa.array(alike, pa.bool_())
 
     schema = f"line binary, first {lines.schema['first'].dataType.simpleString()}, variant long, gaps array<int>"
     blocks = Blocks(lines, _BLOCK_VARIANTS, weigh)
-    keys = _alignments(stage(with_commonness(blocks, partial(_variants, max_edits), _shared_variants, schema)))
+    variants = partial(_keys, _variants, max_edits, by_words)
+    keys = _alignments(stage(with_commonness(blocks, variants, _shared_variants, schema)))
     earliest = stage(keys.groupBy("key", "unmatched").agg(F.min(F.struct("first", "line")).alias("other")))
     joined = keys.drop("unmatched").join(earliest, "key")
     aligned = joined.where(f"other.first < first AND deleted + unmatched <= {max_edits}")
@@ -124,13 +139,25 @@ def _code_points(lines: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(wide, np.uint32), np.asarray(pc.utf8_length(lines), np.int64)
 
 
-def _segments(edits: int, rows: pa.Table) -> Keys:
+def _keys(make: Callable[[int, np.ndarray, np.ndarray], Keys], edits: int, by_words: bool, rows: pa.Table) -> Keys:
+    """What ``make`` gives for the lines of ``rows``, spelt in code points and, if asked, in hashes of words."""
+    lines = _lines(rows)[0]
+    by_character = make(edits, *_code_points(lines))
+    if not (by_words and edits):
+        return by_character
+    words = Words.of(lines)
+    wordy = words.counts >= edits * _WORDS_PER_EDIT
+    by_word = make(edits, hashes(words.vocabulary)[words.codes[wordy.repeat(words.counts)]], words.counts[wordy])
+    by_word = by_word._replace(owners=np.flatnonzero(wordy).astype(np.int32)[by_word.owners])
+    return Keys(*(np.concatenate(both) for both in zip(by_character, by_word, strict=True) if both[0] is not None))
+
+
+def _segments(edits: int, points: np.ndarray, lengths: np.ndarray) -> Keys:
     """Keys of which any two lines within ``edits`` share at least one.
 
     The shorter line is cut into ``edits + 1`` segments of equal width, the last of them counted from its end. One of
     them recurs in the other line, moved by no more than there are segments before it. The last need not move at all.
     """
-    points, lengths = _code_points(_lines(rows)[0])
     bounds, parts, found = offsets_of(lengths), edits + 1, []
     own, least = lengths // parts, np.maximum(lengths - edits, 0) // parts
     for owners, widths in ((np.arange(len(own)), own), (np.flatnonzero(least < own), least[least < own])):
@@ -157,13 +184,12 @@ def _lines_sharing_a_segment(rows: pa.Table, keys: Keys, commonness: np.ndarray)
     }
 
 
-def _variants(edits: int, lines: pa.Table) -> Keys:
-    """The hash of every way to delete up to ``edits`` characters. Details are the gaps left, padded with -1.
+def _variants(edits: int, points: np.ndarray, lengths: np.ndarray) -> Keys:
+    """The hash of every way to delete up to ``edits`` points of a line. Details are the gaps left, padded with -1.
 
     Hashes are polynomial, so a variant's follows from its parent's in constant time and is never spelt out:
     a deletion takes out one term, and lowers the power of all terms behind it by one.
     """
-    points, lengths = _code_points(texts_of(lines))
     bounds, lower = offsets_of(lengths), np.uint64(pow(_BASE, -1, 1 << 64))
     terms = np.cumprod(np.full(len(points), _BASE, np.uint64)) * (points + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])

@@ -91,8 +91,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier line equals or misses by one character."""
-    return drop_repeated_lines(_texts(spark, folder))
+    """Every document without the lines that an earlier line equals or misses by one character or one word."""
+    return drop_repeated_lines(_texts(spark, folder), by_words=True)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
