@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.helpers import bag, plan_of
-from wickline.llm import commonness
+from wickline.llm import commonness, components
 from wickline.llm.arrays import Words, expand, hashes, regroup, row_bytes, texts_of
 from wickline.llm.blocks import Blocks
 from wickline.llm.commonness import Keys
@@ -77,5 +77,20 @@ def test_components_are_the_same_however_much_is_left_to_one_task(spark, task_li
     assert bag(labels) == Counter((node, min(group)) for group in groups for node in group if node != min(group))
 
 
+def test_no_task_receives_the_whole_of_a_partitioned_graph(spark, configure, monkeypatch):
+    contract = components._contract
+
+    def watched(links):
+        if len(links) == 200:
+            raise ValueError("one task holds every link")
+        return contract(links)
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.files.minPartitionNum", 8)
+    monkeypatch.setattr(components, "_contract", watched)
+    labels = connected_components(spark.range(200).selectExpr("id AS a", "id + 1 AS b"))
+    assert bag(labels) == Counter((node, 0) for node in range(1, 201))
+
+
 def test_no_links_give_no_labels(spark):
     assert connected_components(spark.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))).count() == 0

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.llm.arrays import regroup
 from wickline.llm.frames import stage
 
 TASK_LINKS = 1_000_000
@@ -17,17 +20,21 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
 
     ``links`` has the long columns ``a`` and ``b``. Every node is hooked to its smallest neighbour, the resulting trees
     are contracted, and so on. That needs only aggregates and joins that Spark can split, whatever a node's degree.
-    What is left once there are at most ``task_links`` links is contracted in the same way within one task.
+    Before each pass, every partition turns its own links, ``task_links`` at a time, into stars over the same nodes.
     """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in regroup(batches, max(task_links, 1), lambda batch: np.ones(len(batch), int)):
+            yield from _contract(some).to_batches()
+
     links = stage(_descending(links))
     levels = []
-    while (remaining := links.count()) > task_links:
+    while not links.isEmpty():
+        links = stage(links.mapInArrow(stars, "a long, b long"))
         levels.append(roots := _roots(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))))
         links = stage(_descending(relabel(relabel(links, "a", roots), "b", roots)))
 
-    labels = links.toDF("node", "component")
-    if remaining:
-        labels = stage(links.groupBy(F.lit(True)).applyInArrow(_contract, "node long, component long"))
+    labels = levels.pop() if levels else links.toDF("node", "component")
     for roots in reversed(levels):
         labels = stage(relabel(roots, "component", labels).unionByName(labels))
     return labels
@@ -63,4 +70,4 @@ def _contract(links: pa.Table) -> pa.Table:
         ends = parents[ends]
         ends = ends[:, ends[0] != ends[1]]
     hooked = parents != np.arange(len(nodes))
-    return pa.table({"node": nodes[hooked], "component": nodes[parents[hooked]]})
+    return pa.table({"a": nodes[hooked], "b": nodes[parents[hooked]]})
