@@ -9,10 +9,10 @@ import pytest
 from tests.compare import assert_same
 from tests.exhaustive import exhaustive_stages
 from wickline.models import distributed
-from wickline.models.model import OVERFLOW, Model
+from wickline.models.model import OVERFLOW, Model, model_columns, to_bins
 from wickline.models.splits import HistogramRows, SortedRows
 from wickline.models.training import fit_models
-from wickline.models.trees import Splits, boost
+from wickline.models.trees import BINS, Splits, boost
 from wickline.session import FIT_ROWS
 from wickline.settings import Boosting
 
@@ -57,6 +57,20 @@ def test_with_the_default_settings_the_model_equals_an_exhaustive_search(example
     assert row["train_rmse"] == pytest.approx(np.sqrt(np.mean((labels - expected[-1]) ** 2)), abs=1e-9)
 
 
+@pytest.mark.parametrize("settings", [Boosting(trees=40), Boosting(trees=9, depth=1, learning_rate=1, l2_penalty=0.1)])
+def test_tasks_grow_their_trees_in_the_jvm_to_the_last_bit_of_the_array_search(examples, settings, capsys):
+    groups = {str(size): sample(size, size) for size in (2, 7, 255, 256, 3000)}
+    models = fit_models(examples(**groups), ["name"], settings)
+    models.explain()
+    assert capsys.readouterr().out.count("wickline_boost") == 1
+    for row in models.collect():
+        features, labels = groups[row.name]
+        cuts = np.sort(features)[:, np.arange(1, BINS) * len(labels) // BINS]
+        rows = HistogramRows(to_bins(features, cuts), np.zeros(len(labels), int), labels - row.label_mean)
+        expected = model_columns(boost(rows, settings)[0], cuts, row.label_mean, "abcde")
+        assert (row.model, [*map(tuple, row.feature_use)]) == (expected["model"], expected["feature_use"])
+
+
 def test_histograms_count_exactly_over_several_slabs():
     random = np.random.default_rng(0)
     bins, model = random.integers(256, size=(3, 70_000), dtype=np.uint8), random.integers(2, size=70_000)

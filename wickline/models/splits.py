@@ -1,4 +1,4 @@
-"""Two exhaustive searches for a node's best cut, which find the same one.
+"""Two exhaustive searches for a node's best cut, which find the same one. They define what ``java/`` must compute.
 
 Many rows are best added up into a histogram per feature. Few rows leave most bins empty, and are best scanned in each
 feature's order. With ``l`` and ``r`` rows on either side, penalty ``p`` and residual sums ``L`` on the left and ``T``
