@@ -194,3 +194,20 @@ def test_fitting_across_the_cluster_grows_the_same_trees_in_overlapping_waves(ex
         assert all(map(np.array_equal, ours[1:], theirs[1:]))
         assert spread[name].pop("feature_use") == row.pop("feature_use")
     assert_same(pa.Table.from_pylist([*spread.values()]), pa.Table.from_pylist([*in_tasks.values()]), tolerance=1e-6)
+
+
+def test_a_fit_across_the_cluster_needs_no_python_job_per_tree_and_resumes_from_saves(examples, configure, monkeypatch):
+    rows = examples(first=sample(700, 7), second=sample(90, 8)).selectExpr("*", "label * label AS other")
+    add_up, python_jobs = distributed._add_up, []
+
+    def models() -> dict:
+        found = fit_models(rows, ["name"], Boosting(trees=8), ["label", "other"]).collect()
+        return {(row.name, row.target): (row.model, row.feature_use) for row in found}
+
+    in_tasks = models()
+    configure(FIT_ROWS, 50)
+    monkeypatch.setattr(distributed, "_TREES_PER_SAVE", 3)
+    monkeypatch.setattr(distributed, "_add_up", lambda *arguments: python_jobs.append(1) or add_up(*arguments))
+    assert models() == in_tasks
+    # Sixteen find the cuts, one the means and one the errors.
+    assert len(python_jobs) == 18
