@@ -75,3 +75,12 @@ def test_a_response_is_parsed_once_and_repeats_are_trimmed_before_the_shuffle(od
 def test_prefix_search_joins_on_equality(spark, odd, capsys):
     steps = operators(plan_of(universe.symbol_prefix_search(spark, odd.folder), capsys))
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps)
+
+
+def test_the_intraday_rollup_shuffles_once_into_tasks_sized_by_their_buckets(spark, odd, configure, capsys):
+    expected = history.intraday_interval_rollup(spark, odd.folder).toArrow()
+    configure(BLOCK_ROWS, 500)
+    rolled = history.intraday_interval_rollup(spark, odd.folder)
+    assert operators(plan_of(rolled, capsys)).count("Exchange") == 1
+    assert rolled.rdd.getNumPartitions() >= len(expected) / 500
+    assert_same(rolled, expected)

@@ -34,13 +34,14 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1)
     return ranked.where(f"_rank <= {count}").drop("_rank")
 
 
-def current_bars(candles: DataFrame, by_series: bool = False) -> DataFrame:
+def current_bars(candles: DataFrame, by_series: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """The version with the highest ``row_id`` of every bar that has both times, taken whole.
 
     Spark sorts faster by time first. ``by_series`` sorts by series first, for callers that need that order next.
+    Candles that are partitioned by columns that all versions of a bar share stay in place if ``within`` names those.
     """
     key = BAR_KEY if by_series else ("start_ts", *SERIES)
-    return with_finite_values(first_rows(candles.where(is_timed()), key, "row_id DESC"))
+    return with_finite_values(first_rows(candles.where(is_timed()), [*key, *within], "row_id DESC"))
 
 
 def recent_bars(candles: DataFrame) -> DataFrame:

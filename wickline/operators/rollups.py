@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from wickline.functions.intervals import DURATIONS, ONE_DAY, ONE_MINUTE, Durations, duration_map, try_duration
 from wickline.functions.rows import all_present, any_differs
 from wickline.functions.times import DAY, HOUR, add_seconds, floor_time, trading_day
-from wickline.operators.bars import current_bars
-from wickline.operators.series import Series
+from wickline.operators.bars import current_bars, is_timed
+from wickline.operators.series import RowStep, Series
 from wickline.schemas import BAR, BAR_KEY, PRICES, SERIES, VALUES
-from wickline.session import materialize
+from wickline.session import bounded_task_count, materialize
 
 SYMBOL = ("symbol",)
 _STRETCH = ("symbol", "stretch")
@@ -67,13 +67,25 @@ def wider_intraday(durations: Durations) -> Durations:
     return {name: seconds for name, seconds in durations.items() if 60 < seconds < DAY}
 
 
-def roll_up_intraday(bars: DataFrame, durations: Durations = DURATIONS) -> DataFrame:
-    """Bars of every interval between a minute and a day, from the minute bars."""
-    wider = wider_intraday(durations)
-    minutes = _in_stretches(at_interval(bars), wider).repartition(*_STRETCH)
+def roll_up_intraday(
+    bars: DataFrame, durations: Durations = DURATIONS, prepare: RowStep = lambda rows: rows
+) -> DataFrame:
+    """Bars of every interval between a minute and a day, from the minute bars. This takes one counting job.
+
+    A thinly traded minute opens a bucket at every width, so tasks are sized by the buckets that they may have to hold.
+    ``prepare`` turns raw rows into bars after the shuffle.
+    """
+    wider, minutes = wider_intraday(durations), at_interval(bars)
+    tasks = bounded_task_count(bars.sparkSession, minutes.count() * len(wider))
+    minutes = prepare(_in_stretches(minutes, wider).repartition(tasks, *_STRETCH))
     return _roll_up_to_targets(minutes.withColumn("targets", F.map_keys(duration_map(wider))), wider).drop("stretch")
 
 
+def roll_up_intraday_candles(candles: DataFrame, durations: Durations = DURATIONS) -> DataFrame:
+    """:func:`roll_up_intraday` from raw history, whose current bars are picked on the same shuffle."""
+    return roll_up_intraday(candles.where(is_timed()), durations, lambda rows: current_bars(rows, within=["stretch"]))
+
+
 def _in_stretches(bars: DataFrame, durations: Durations) -> DataFrame:
     """No bucket straddles a multiple of all the widths, so bars can be shuffled once by that stretch of time."""
     return bars.withColumn("stretch", floor_time("start_ts", math.lcm(*durations.values())))

@@ -52,7 +52,8 @@ def hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def intraday_interval_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """All wider intraday intervals, derived from minute candles instead of downloaded."""
-    return rollups.roll_up_intraday(_bars(spark, folder), Inputs(spark, folder).durations())
+    inputs = Inputs(spark, folder)
+    return rollups.roll_up_intraday_candles(inputs["candles"], inputs.durations())
 
 
 def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:

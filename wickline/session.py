@@ -73,6 +73,11 @@ def task_count(spark: SparkSession, work: int, least: int, usual: int) -> int:
     return max(1, min(cores, work // least), min(most, work // (usual * cores) * cores))
 
 
+def bounded_task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for work that holds its ``rows`` in memory: however many they are, each gets about a block at most."""
+    return max(min(spark.sparkContext.defaultParallelism, rows // 4_000), rows // block_rows(spark) + 1)
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[Future]:
     """Run an independent Spark job beside the block, which ends when both are done and fails if either does."""
