@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests.compare import assert_same
 from tests.odd_tables import HOT_BARS, MINUTE, START, bar, numbered, to_arrow, wave
+from wickline.operators import quality
 from wickline.operators.bars import current_bars, newest_bars, recent_bars, series_marks, series_of_candles
 from wickline.queries import baselines, features, history, universe
 from wickline.session import BLOCK_ROWS
@@ -84,3 +85,12 @@ def test_the_intraday_rollup_shuffles_once_into_tasks_sized_by_their_buckets(spa
     assert operators(plan_of(rolled, capsys)).count("Exchange") == 1
     assert rolled.rdd.getNumPartitions() >= len(expected) / 500
     assert_same(rolled, expected)
+
+
+def test_the_audit_groups_bars_only_in_tasks_sized_by_their_rows(odd, configure, monkeypatch, capsys):
+    expected, plans = quality.audit_candles(odd["candles"]).toArrow(), []
+    configure(BLOCK_ROWS, 200)
+    monkeypatch.setattr(quality, "materialize", lambda rows: plans.append(plan_of(rows, capsys)) or rows)
+    assert_same(quality.audit_candles(odd["candles"]), expected)
+    (tasks,) = re.findall(r"_stretch#\d+, (\d+)\), REPARTITION_BY_NUM", plans[0])
+    assert int(tasks) >= sum(expected["bars"].to_pylist()) / 200

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import whole_quotient
 from wickline.functions.rows import all_present
 from wickline.functions.times import MICROS, trading_day
-from wickline.operators.arrival import with_overtaker
+from wickline.operators.arrival import STRETCH, in_stretches, with_overtaker
 from wickline.operators.bars import is_timed, with_finite_values
 from wickline.schemas import BAR_KEY, PRICES, SERIES, VALUES
 from wickline.session import materialize
@@ -31,7 +31,9 @@ def audit_candles(candles: DataFrame) -> DataFrame:
     """
     faults = {"incomplete_bars": ~all_present(VALUES), "impossible_bars": _is_impossible()}
     timed = with_finite_values(candles.where(is_timed())).withColumns(faults)
-    bars = timed.groupBy(*BAR_KEY).agg(
+    # Nearly every row is a bar of its own, so grouping before the shuffle would hold a whole file split for no gain.
+    versions = in_stretches(timed, SERIES, "start_ts")
+    bars = versions.groupBy(*BAR_KEY, STRETCH).agg(
         F.min("row_id").alias("row_id"),
         F.max("row_id").alias("last_row_id"),
         *[F.max_by(fault, "row_id").alias(fault) for fault in faults],
