@@ -5,15 +5,19 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_same
 from tests.odd_tables import HOT_BARS, MINUTE, START, bar, numbered, to_arrow, wave
+from wickline import session
 from wickline.operators import quality
 from wickline.operators.bars import current_bars, newest_bars, recent_bars, series_marks, series_of_candles
 from wickline.queries import baselines, features, history, universe
 from wickline.session import BLOCK_ROWS
+from wickline.sources import table
 from wickline.sources.candle_responses import flatten_candles, gate_responses, newest_candles
+from wickline.streaming.features import emit_indicators
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -94,3 +98,23 @@ def test_the_audit_groups_bars_only_in_tasks_sized_by_their_rows(odd, configure,
     assert_same(quality.audit_candles(odd["candles"]), expected)
     (tasks,) = re.findall(r"_stretch#\d+, (\d+)\), REPARTITION_BY_NUM", plans[0])
     assert int(tasks) >= sum(expected["bars"].to_pylist()) / 200
+
+
+@pytest.fixture
+def feature_writes(monkeypatch) -> list[int]:
+    """For each write of feature rows, the shuffles that lead up to it."""
+    shuffles, write = [], session.write_parquet
+
+    def watched(rows: DataFrame, *arguments: object) -> None:
+        if "sma_10" in rows.columns:
+            shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        write(rows, *arguments)
+
+    for module in (session, table):
+        monkeypatch.setattr(module, "write_parquet", watched)
+    return shuffles
+
+
+def test_a_stream_writes_the_features_of_its_first_batch_once_and_shuffles_only_bars(odd, workspace, feature_writes):
+    emit_indicators(workspace, odd.stream("candles")).awaitTermination()
+    assert feature_writes == [1]
