@@ -13,6 +13,7 @@ from tests.odd_tables import HOT_BARS, MINUTE, START, bar, numbered, to_arrow, w
 from wickline import session
 from wickline.operators import quality
 from wickline.operators.bars import current_bars, newest_bars, recent_bars, series_marks, series_of_candles
+from wickline.plans.feature_table import refresh_features
 from wickline.queries import baselines, features, history, universe
 from wickline.session import BLOCK_ROWS
 from wickline.sources import table
@@ -118,3 +119,9 @@ def feature_writes(monkeypatch) -> list[int]:
 def test_a_stream_writes_the_features_of_its_first_batch_once_and_shuffles_only_bars(odd, workspace, feature_writes):
     emit_indicators(workspace, odd.stream("candles")).awaitTermination()
     assert feature_writes == [1]
+
+
+def test_a_new_feature_table_is_written_once_and_only_bars_are_shuffled(odd, workspace, feature_writes):
+    workspace.store.replace(current_bars(odd["candles"]))
+    assert {row.outcome for row in refresh_features(workspace).collect()} == {"inserted"}
+    assert feature_writes == [1]

@@ -47,14 +47,21 @@ def refresh_features(workspace: Workspace, settings: Indicators = Indicators())
     unseen = bars.join(intact, keys, "left").where("last_ts IS NULL OR ts > last_ts").drop("last_ts")
     # The new bars are read several times, and are usually a small part of the store.
     unseen = materialize(unseen) if states.exists() else bars
-    continued = Continuation.of(unseen, saved.drop("checksum").join(intact, keys, "left_semi"), settings)
-    rebuilt = None if changed is None else changed.join(intact, keys, "left_anti")
-    outdated = rows_of(read_features(workspace, settings), rebuilt).join(intact, keys, "left_anti")
-    relabelled = continued.relabelled().withColumn("outcome", F.lit("relabelled"))
+    before, first = saved.drop("checksum").join(intact, keys, "left_semi"), not (table.exists() or states.exists())
 
+    def load(rows: DataFrame) -> DataFrame:
+        return table.load(rows.withColumn("outcome", F.lit("inserted")))
+
+    def merge(continued: Continuation) -> DataFrame:
+        rebuilt = None if changed is None else changed.join(intact, keys, "left_anti")
+        outdated = rows_of(read_features(workspace, settings), rebuilt).join(intact, keys, "left_anti")
+        relabelled = continued.relabelled().withColumn("outcome", F.lit("relabelled"))
+        return table.upsert(_differences(outdated, continued.added()).unionByName(relabelled))
+
+    continued = Continuation.of(unseen, before, settings, load if first else None)
     # The state goes last: after a stop between the two writes, the same rows are simply written again.
     with meanwhile(workspace.spark, lambda: materialize(continued.state())) as state:
-        changes = table.upsert(_differences(outdated, continued.added()).unionByName(relabelled))
+        changes = continued.added() if first else merge(continued)
     advanced = state.result().join(progress.drop("last_ts"), keys)
     if changed is None:
         resting = saved.join(intact, keys, "left_semi").join(advanced, keys, "left_anti")
