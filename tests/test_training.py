@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import threading
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.exhaustive import exhaustive_stages
-from wickline.models import distributed
+from wickline.models import distributed, training
 from wickline.models.model import OVERFLOW, Model, model_columns, to_bins
 from wickline.models.splits import HistogramRows, SortedRows
 from wickline.models.training import fit_models
@@ -211,3 +212,16 @@ def test_a_fit_across_the_cluster_needs_no_python_job_per_tree_and_resumes_from_
     assert models() == in_tasks
     # Sixteen find the cuts, one the means and one the errors.
     assert len(python_jobs) == 18
+
+
+def test_preparing_a_large_group_holds_its_features_only_once():
+    values = np.random.default_rng(0).normal(size=(23, 10_000)).astype(np.float32)
+    columns = {"name": ["only"] * 10_000, "only": [-1] * 10_000, "label": values[0].astype(float)}
+    columns["ts"] = pa.array(range(10_000), pa.timestamp("us", "UTC"))
+    batch = pa.record_batch(columns | {"features": pa.StructArray.from_arrays(values, [*map(str, range(23))])})
+    tracemalloc.start()
+    try:
+        assert len(list(training._prepare(iter([batch] * 20), ["name"], ["label"]))) == 1
+        assert tracemalloc.get_traced_memory()[1] < 2 * 20 * values.nbytes
+    finally:
+        tracemalloc.stop()

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wickline.batches import consecutive_groups, feature_matrix
 from wickline.models.compiled import boosted, unpack
 from wickline.models.distributed import fit_across_cluster
-from wickline.models.model import MODEL_DDL, OVERFLOW, model_columns, to_bins
+from wickline.models.model import MODEL_DDL, OVERFLOW, model_columns
 from wickline.models.trees import BINS, last_bit
 from wickline.session import fit_rows, materialize, task_count
 from wickline.settings import Boosting
@@ -119,6 +119,7 @@ def _prepare(parts: Iterator[pa.RecordBatch], keys: list[str], targets: Sequence
         label_parts.append(np.array([last[target].to_numpy(zero_copy_only=False) for target in targets], float))
     by_target, only = dict(zip(targets, np.hstack(label_parts))), first["only"][0].as_py()
     cuts, bins = _binned(features)
+    del features, label_parts
     shared = {key: first[key][0].as_py() for key in keys} | {"cuts": cuts.tobytes(), "bins": bins.tobytes()}
     shared |= {"train_rows": len(bins), "train_from": first["ts"][0].value, "train_to": last["ts"][-1].value}
     for target in targets if only < 0 else [targets[only]]:
@@ -131,10 +132,14 @@ def _prepare(parts: Iterator[pa.RecordBatch], keys: list[str], targets: Sequence
 
 
 def _binned(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature's cuts, and the bins by row and feature."""
-    features = np.hstack(parts)
-    cuts = np.sort(features)[:, np.arange(1, BINS) * features.shape[1] // BINS]
-    return cuts, to_bins(features, cuts).T
+    """Each feature's cuts, and the bins by row and feature. Only one feature at a time is copied and sorted."""
+    rows, features = sum(part.shape[1] for part in parts), len(parts[0])
+    cuts, bins = np.empty((features, BINS - 1), np.float32), np.empty((features, rows), np.uint8)
+    for feature in range(features):
+        values = np.concatenate([part[feature] for part in parts])
+        cuts[feature] = np.sort(values)[np.arange(1, BINS) * rows // BINS]
+        bins[feature] = cuts[feature].searchsorted(values)
+    return cuts, bins.T
 
 
 def _describe(grown: bytes | None, cuts: bytes, mean: float, rows: int, names: list[str], settings: Boosting) -> dict:
