@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.exhaustive import exhaustive_stages
-from wickline.models import distributed, training
+from wickline.models import compiled, distributed, training
 from wickline.models.model import OVERFLOW, Model, model_columns, to_bins
 from wickline.models.splits import HistogramRows, SortedRows
 from wickline.models.training import fit_models
@@ -72,6 +72,31 @@ def test_tasks_grow_their_trees_in_the_jvm_to_the_last_bit_of_the_array_search(e
         assert (row.model, [*map(tuple, row.feature_use)]) == (expected["model"], expected["feature_use"])
 
 
+def hard_residuals() -> dict[str, np.ndarray]:
+    random = np.random.default_rng(1)
+    return {
+        "few": random.normal(size=3),
+        "tied": random.integers(-1, 2, 700).astype(float),
+        "of one sign": 1 + random.random(2500),
+        "dwarfed": np.concatenate([[1e13], random.normal(size=300)]),
+        "tiny": random.normal(size=200) * 1e-320,
+        "heavy tailed": random.standard_cauchy(4096),
+        "beyond the count bits": random.normal(size=20_000),
+    }
+
+
+def test_cuts_that_are_ruled_out_by_their_sums_never_include_the_best(spark):
+    random, settings, cases = np.random.default_rng(2), Boosting(trees=12), hard_residuals()
+    widths = [[256], [256], [40], [3], [1]]
+    bins = {name: random.integers(widths, size=(5, len(own)), dtype=np.uint8) for name, own in cases.items()}
+    bins = {name: np.vstack([own, 255 - own[:1], own[2:3] * 6]) for name, own in bins.items()}
+    packed = [(name, bins[name].T.tobytes(), residuals.tobytes()) for name, residuals in cases.items()]
+    rows = spark.createDataFrame(packed, "name string, bins binary, residuals binary")
+    for name, grown in rows.select("name", compiled.boosted(spark, "bins", "residuals", settings)).collect():
+        (expected,) = boost(HistogramRows(bins[name], np.zeros(len(cases[name]), int), cases[name]), settings)
+        assert all(map(np.array_equal, compiled.unpack(grown, settings)[0], expected)), name
+
+
 def test_histograms_count_exactly_over_several_slabs():
     random = np.random.default_rng(0)
     bins, model = random.integers(256, size=(3, 70_000), dtype=np.uint8), random.integers(2, size=70_000)
