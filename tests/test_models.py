@@ -11,7 +11,7 @@ from tests.compare import assert_same, to_pandas
 from tests.odd_tables import numbered, to_arrow, wave
 from wickline.models import bands, validation
 from wickline.models.model import OVERFLOW, Model
-from wickline.models.scoring import TARGETS
+from wickline.models.scoring import TARGETS, score, score_tested
 from wickline.operators.bars import series_of_candles
 from wickline.plans import model_table, predict
 from wickline.schemas import SERIES
@@ -86,6 +86,29 @@ def test_a_fold_is_tested_with_a_model_of_the_right_rows(rows, hot, validate, fi
     assert row.mean_mae == pytest.approx((tested.next_high - used.next_high.mean()).abs().mean())
 
 
+def test_validation_models_stay_in_the_tasks_that_fit_them(rows):
+    fits = []
+
+    def fit(*arguments):
+        fits.append(bands.fit_band_models(*arguments))
+        return fits[-1]
+
+    validation.evaluate(rows, STRATEGY, fit=fit)
+    moved = fits[0].selectExpr("count(model)", "sum(array_size(predictions))").first()
+    assert tuple(moved) == (0, len(TARGETS) * rows.where("split IS NOT NULL").count())
+
+
+def test_predictions_made_while_fitting_equal_those_of_the_models_on_either_side_of_the_fit_limit(rows, configure):
+    small, tested = Strategy(boosting=Boosting(trees=2, depth=2)), rows.where("row_no % 3 = 0 AND symbol <> 'DAY'")
+    models = materialize(bands.fit_band_models(rows, SERIES, small))
+    expected = score(tested, models, SERIES).toArrow()
+    configure(FIT_ROWS, models.agg(F.max("train_rows")).first()[0] - 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    fits = bands.fit_band_models(rows, SERIES, small, tested)
+    assert all(fits.selectExpr("count(model)", "count(predictions)").first())
+    assert_same(score_tested(tested, fits, SERIES).select(expected.column_names), expected, tolerance=0)
+
+
 def test_evaluation_combines_holdout_and_fold_errors(rows, hot):
     key, holdout = [*SERIES, "target"], hot[hot.split == "holdout"]
     report = to_pandas(validation.evaluate(rows, STRATEGY)).set_index(key)
