@@ -65,6 +65,13 @@ def test_scoring_in_pieces_equals_the_reloaded_model(rows, models, hot, configur
     assert scored[scored.symbol == "HOT"].pred_high.tolist() == expected.tolist()
 
 
+def test_fresh_bands_equal_those_of_saved_models_without_shuffling_any(rows, models, capsys):
+    fresh, expected = bands.fresh_bands(rows, SERIES, STRATEGY), bands.holdout_bands(rows, models, SERIES)
+    fresh.explain()
+    assert "CoGroups" not in capsys.readouterr().out
+    assert_same(fresh.select(expected.columns), expected, tolerance=0)
+
+
 def test_models_refuse_other_features_than_their_own(rows, models):
     fewer = rows.withColumn("features", F.col("features").dropFields("vwap"))
     with pytest.raises(Exception, match="trained on other features"):

@@ -72,10 +72,15 @@ def holdout_bands(
     return with_flags(score(rows.where(in_split(HOLDOUT)), models, keys), strategy.margin_bp)
 
 
+def fresh_bands(rows: DataFrame, keys: Sequence[str], strategy: Strategy = Strategy()) -> DataFrame:
+    """:func:`holdout_bands` under models that are fitted for this alone, and so need not leave their tasks."""
+    tested = rows.where(in_split(HOLDOUT))
+    return with_flags(score_tested(tested, fit_band_models(rows, keys, strategy, tested), keys), strategy.margin_bp)
+
+
 def predict_bands(series: Series, strategy: Strategy = Strategy()) -> DataFrame:
     """Train on each series' earlier rows, and return its later ones with their band and flags."""
-    rows = model_input(series, strategy)
-    return holdout_bands(rows, fit_band_models(rows, series.keys, strategy), series.keys, strategy)
+    return fresh_bands(model_input(series, strategy), series.keys, strategy)
 
 
 def pooled_bands(series: Series, strategy: Strategy = Strategy(), fit: Fit = fit_band_models) -> DataFrame:

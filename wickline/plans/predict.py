@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.intervals import DURATIONS, Durations
 from wickline.functions.text import report_title
-from wickline.models.bands import fit_band_models, holdout_bands, model_input
+from wickline.models.bands import fresh_bands, model_input
 from wickline.operators.bars import catalog_by_symbol, series_of_bars
 from wickline.operators.features import trailing_features, trainable
 from wickline.operators.requests import check_requests
@@ -50,7 +50,7 @@ def read_hourly_checks(workspace: Workspace, strategy: Strategy = Strategy()) ->
 def _bands(series: Series, strategy: Strategy) -> tuple[DataFrame, DataFrame]:
     """The model input, and its holdout rows with their bands."""
     rows = model_input(series, strategy)
-    return rows, holdout_bands(rows, fit_band_models(rows, series.keys, strategy), series.keys, strategy)
+    return rows, fresh_bands(rows, series.keys, strategy)
 
 
 def _skipped(expected: DataFrame, rows: DataFrame, reported: DataFrame, keys: Sequence[str]) -> DataFrame:
