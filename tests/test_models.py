@@ -72,6 +72,12 @@ def test_fresh_bands_equal_those_of_saved_models_without_shuffling_any(rows, mod
     assert_same(fresh.select(expected.columns), expected, tolerance=0)
 
 
+def test_the_latest_bands_are_the_last_of_all_bands(odd, rows, models):
+    expected = bands.holdout_bands(rows, models, SERIES).where("row_no = series_rows - 1")
+    latest = bands.predict_bands(series_of_candles(odd["candles"]), STRATEGY, latest=True)
+    assert_same(latest.select(expected.columns), expected, tolerance=0)
+
+
 def test_models_refuse_other_features_than_their_own(rows, models):
     fewer = rows.withColumn("features", F.col("features").dropFields("vwap"))
     with pytest.raises(Exception, match="trained on other features"):
