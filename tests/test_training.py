@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import threading
 import tracemalloc
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,13 @@ def test_on_unseen_rows_the_model_is_far_better_than_the_mean(examples):
     assert np.abs(model.predict(unseen) - truth).mean() < np.abs(truth - labels.mean()).mean() / 7
 
 
+def test_models_are_saved_with_zstd_and_those_saved_with_zlib_still_load():
+    model = Model(2.5, np.zeros((4, 1), np.int16), np.ones((4, 1), np.float32), np.arange(8.0).reshape(4, 2))
+    plain = pa.input_stream(pa.py_buffer(model.to_bytes()), "zstd").read()
+    for saved in (model.to_bytes(), zlib.compress(plain, 1)):
+        assert all(map(np.array_equal, Model.from_bytes(saved), model))
+
+
 def with_one_absurd_label() -> dict:
     features, labels = sample(400, 4)
     return {str(absurd): (features, np.concatenate([[absurd], labels[1:]])) for absurd in (999_999.99, 99_999_999)}

@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from wickline.models.trees import Trees
 
 _PREDICT_ROWS = 128
+_ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 
 MODEL_DDL = (
     "train_rows bigint, train_from timestamp, train_to timestamp, label_mean double, label_std double, trees int, "
@@ -43,14 +45,18 @@ class Model(NamedTuple):
 
     @classmethod
     def from_bytes(cls, saved: bytes) -> Model:
-        stream = io.BytesIO(zlib.decompress(saved))
+        """Read what :meth:`to_bytes` wrote, or a model that an earlier version compressed with zlib."""
+        if saved.startswith(_ZSTD_MAGIC):
+            stream = io.BytesIO(pa.input_stream(pa.py_buffer(saved), "zstd").read())
+        else:
+            stream = io.BytesIO(zlib.decompress(saved))
         return cls(*(np.load(stream) for _ in cls._fields))
 
     def to_bytes(self) -> bytes:
         stream = io.BytesIO()
         for part in self:
             np.save(stream, part)
-        return zlib.compress(stream.getvalue(), 1)
+        return pa.compress(stream.getvalue(), "zstd", asbytes=True)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         return self.predict_stages(features, [len(self.leaf)])[0]
