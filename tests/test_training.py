@@ -133,6 +133,20 @@ def test_models_are_saved_with_zstd_and_those_saved_with_zlib_still_load():
         assert all(map(np.array_equal, Model.from_bytes(saved), model))
 
 
+@pytest.mark.parametrize(("depth", "rows"), [(1, 3), (4, 0), (4, 300)])
+def test_every_stage_adds_the_leaf_that_a_row_reaches_in_one_more_tree(depth, rows):
+    random, splits = np.random.default_rng(3), 2**depth - 1
+    feature, threshold = random.integers(5, size=(2, 6, splits), dtype=np.int16)
+    model = Model(2.5, feature, threshold.astype(np.float32), random.normal(size=(6, splits + 1)))
+    values, reached = random.integers(6, size=(5, rows)).astype(np.float32), np.zeros((7, rows))
+    for tree, row in np.ndindex(6, rows):
+        node = 0
+        while node < splits:
+            node = 2 * node + 1 + (values[feature[tree, node], row] > threshold[tree, node])
+        reached[tree + 1, row] = model.leaf[tree, node - splits]
+    assert np.array_equal(model.predict_stages(values, range(7)), 2.5 + reached.cumsum(axis=0))
+
+
 def with_one_absurd_label() -> dict:
     features, labels = sample(400, 4)
     return {str(absurd): (features, np.concatenate([[absurd], labels[1:]])) for absurd in (999_999.99, 99_999_999)}
