@@ -98,6 +98,20 @@ def test_cuts_that_are_ruled_out_by_their_sums_never_include_the_best(spark):
         assert all(map(np.array_equal, compiled.unpack(grown, settings)[0], expected)), name
 
 
+@pytest.mark.parametrize("penalty", [1e-60, 1e-4, 1.0, 1e30])
+def test_estimated_merits_never_hide_the_best_cut_for_any_penalty_or_number_of_features(spark, penalty):
+    random, settings = np.random.default_rng(4), Boosting(trees=4, depth=8, l2_penalty=penalty)
+    bins = [random.integers(256, size=shape, dtype=np.uint8) for shape in ((1, 33), (8, 255), (9, 5000), (23, 400))]
+    # Cuts whose merits differ by far less than a float can tell.
+    cases = [(own, random.choice([-1, 1], own.shape[1]) + random.normal(0, 1e-10, own.shape[1])) for own in bins]
+    packed = [(own.T.tobytes(), residuals.tobytes()) for own, residuals in cases]
+    rows = spark.createDataFrame(packed, "bins binary, residuals binary")
+    found = rows.select(compiled.boosted(spark, "bins", "residuals", settings)).collect()
+    for (own, residuals), (grown,) in zip(cases, found, strict=True):
+        (expected,) = boost(HistogramRows(own, np.zeros(len(residuals), int), residuals), settings)
+        assert all(map(np.array_equal, compiled.unpack(grown, settings)[0], expected)), own.shape
+
+
 def test_histograms_count_exactly_over_several_slabs():
     random = np.random.default_rng(0)
     bins, model = random.integers(256, size=(3, 70_000), dtype=np.uint8), random.integers(2, size=70_000)

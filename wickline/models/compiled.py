@@ -1,7 +1,8 @@
 """The inner loops of training, which run in the executors' JVMs because array operations are too slow for them.
 
 Their sources in ``java/`` are compiled on first use by Janino, which comes with Spark, so that neither a JDK nor a
-build step is needed. Janino knows no lambdas or generics.
+build step is needed. Janino knows no lambdas or generics. The cut search uses Java's vector module, which Spark
+enables on the driver and the executors.
 """
 
 from __future__ import annotations
