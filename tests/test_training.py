@@ -223,6 +223,18 @@ def test_odd_groups_are_fitted_or_reported(examples):
     assert rows["extreme"]["train_rmse"] < rows["extreme"]["label_std"] / 2
 
 
+def test_trees_that_only_predict_never_go_to_python_and_treat_odd_values_as_saved_ones_do(examples, capsys):
+    features, labels = sample(300, 5)
+    features[0, :40], features[1, 40:44] = np.nan, [np.inf, -np.inf, -0.0, 1e-45]
+    rows, unseen = examples(only=(features, labels)), np.hstack([features, sample(200, 6)[0] * 2])
+    tested = examples(only=(unseen, np.zeros(500))).selectExpr("*", "unix_micros(ts) AS row_no")
+    fits = fit_models(rows, ["name"], Boosting(trees=30), tested=tested)
+    fits.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    saved = Model.from_bytes(fitted(rows, Boosting(trees=30))["only"]["model"])
+    assert fits.first().predictions == saved.predict(unseen).tolist()
+
+
 def test_no_examples_give_no_models(examples):
     assert fitted(examples(only=sample(5, 0)).where("label < 0"), Boosting()) == {}
 
