@@ -239,6 +239,12 @@ def test_no_examples_give_no_models(examples):
     assert fitted(examples(only=sample(5, 0)).where("label < 0"), Boosting()) == {}
 
 
+def test_a_long_fit_starts_first_even_among_very_many_short_ones(spark):
+    sizes = spark.range(100_000).selectExpr("id", "if(id = 7, 1000000, 1000) AS count")
+    _, largest, heavy = training._measure(sizes, ["id"], 2_000_000, 12)
+    assert (largest, heavy) == (1_000_000, [*spark.sql("SELECT xxhash64(7L)").first()])
+
+
 def test_partitioning_and_order_do_not_matter(examples):
     rows, settings = examples(first=sample(400, 7), second=sample(90, 8)), Boosting(trees=25)
     assert fitted(rows.repartition(7).sortWithinPartitions("label"), settings) == fitted(rows.coalesce(1), settings)
