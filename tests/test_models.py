@@ -72,6 +72,12 @@ def test_fresh_bands_equal_those_of_saved_models_without_shuffling_any(rows, mod
     assert_same(fresh.select(expected.columns), expected, tolerance=0)
 
 
+def test_high_and_low_predictions_are_paired_per_series_and_not_per_row(rows, capsys):
+    bands.fresh_bands(rows, SERIES, STRATEGY).explain("formatted")
+    grouped_by = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Keys")]
+    assert grouped_by and all(line.startswith(f"Keys [{len(SERIES)}]") for line in grouped_by)
+
+
 def test_the_latest_bands_are_the_last_of_all_bands(odd, rows, models):
     expected = bands.holdout_bands(rows, models, SERIES).where("row_no = series_rows - 1")
     latest = bands.predict_bands(series_of_candles(odd["candles"]), STRATEGY, latest=True)
