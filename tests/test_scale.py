@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from tests.compare import assert_same
 from tests.odd_tables import HOT_BARS, MINUTE, START, bar, numbered, to_arrow, wave
 from wickline import session
-from wickline.operators import quality
+from wickline.models.bands import model_input
+from wickline.operators import incremental, quality
 from wickline.operators.bars import current_bars, newest_bars, recent_bars, series_marks, series_of_candles
 from wickline.plans.feature_table import refresh_features
+from wickline.plans.model_table import train_models
 from wickline.queries import baselines, features, history, universe
 from wickline.session import BLOCK_ROWS
+from wickline.settings import Boosting, Strategy
 from wickline.sources import table
 from wickline.sources.candle_responses import flatten_candles, gate_responses, newest_candles
-from wickline.streaming.features import emit_indicators
+from wickline.streaming.features import check_bands, emit_indicators
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -125,3 +128,17 @@ def test_a_new_feature_table_is_written_once_and_only_bars_are_shuffled(odd, wor
     workspace.store.replace(current_bars(odd["candles"]))
     assert {row.outcome for row in refresh_features(workspace).collect()} == {"inserted"}
     assert feature_writes == [1]
+
+
+def test_band_checks_write_no_features_of_the_bars_that_the_models_were_trained_on(odd, workspace, monkeypatch):
+    rows, written = model_input(series_of_candles(odd["candles"])), []
+    train_models(workspace, rows, Strategy(boosting=Boosting(trees=1)))
+
+    def watched(own: DataFrame) -> DataFrame:
+        own = session.materialize(own)
+        written.append(own.where("symbol = 'A_B.TO'").count())
+        return own
+
+    monkeypatch.setattr(incremental, "materialize", watched)
+    check_bands(workspace, odd.stream("candles")).awaitTermination()
+    assert written == [rows.where("symbol = 'A_B.TO' AND row_no > train_rows").count()]
