@@ -15,6 +15,7 @@ from wickline.models.bands import model_input
 from wickline.operators import incremental, quality
 from wickline.operators.bars import current_bars, newest_bars, recent_bars, series_marks, series_of_candles
 from wickline.plans.feature_table import refresh_features
+from wickline.plans.ingest import load_history
 from wickline.plans.model_table import train_models
 from wickline.queries import baselines, features, history, universe
 from wickline.session import BLOCK_ROWS
@@ -104,6 +105,20 @@ def test_the_audit_groups_bars_only_in_tasks_sized_by_their_rows(odd, configure,
     assert int(tasks) >= sum(expected["bars"].to_pylist()) / 200
 
 
+def test_history_reaches_the_store_in_one_shuffle(odd, workspace, monkeypatch, capsys):
+    shuffles = []
+
+    def watched(rows: DataFrame, path: str, partitioning: tuple[str, ...]) -> None:
+        if partitioning:
+            shuffles.append(operators(plan_of(rows, capsys)).count("Exchange"))
+        session.write_parquet(rows, path, partitioning)
+
+    monkeypatch.setattr(table, "write_parquet", watched)
+    expected = current_bars(odd["candles"])
+    assert_same(load_history(workspace, odd["candles"]).select(expected.columns), expected)
+    assert shuffles == [1]
+
+
 @pytest.fixture
 def feature_writes(monkeypatch) -> list[int]:
     """For each write of feature rows, the shuffles that lead up to it."""

@@ -40,8 +40,12 @@ _REJECTED = "reason IS NOT NULL"
 
 def load_history(workspace: Workspace, candles: DataFrame) -> DataFrame:
     """Make the current version of every bar in ``candles`` the store. Rows without both times are set aside."""
+    store = workspace.store
+    # The shuffle that gives each file a narrow range of keys also brings the versions of a bar together.
+    timed = candles.where(is_timed()).withColumn("month", store.layout.month(F.col("start_ts")))
+    ranged = timed.repartitionByRange("bar_interval", "month", "symbol", "start_ts")
     with workspace.rejecting(UNTIMED, candles.where(~is_timed()).selectExpr("*", "'no_time' AS reason")):
-        return workspace.store.replace(current_bars(candles, by_series=True))
+        return store.load(current_bars(ranged, by_series=True, within=["month"]))
 
 
 def import_candle_files(workspace: Workspace, lines: DataFrame) -> DataFrame:
