@@ -15,7 +15,7 @@ from wickline.models.bands import model_input
 from wickline.operators import incremental, quality
 from wickline.operators.bars import current_bars, newest_bars, recent_bars, series_marks, series_of_candles
 from wickline.plans.feature_table import refresh_features
-from wickline.plans.ingest import load_history
+from wickline.plans.ingest import load_history, store_imported_candles
 from wickline.plans.model_table import train_models
 from wickline.queries import baselines, features, history, universe
 from wickline.session import BLOCK_ROWS
@@ -105,7 +105,8 @@ def test_the_audit_groups_bars_only_in_tasks_sized_by_their_rows(odd, configure,
     assert int(tasks) >= sum(expected["bars"].to_pylist()) / 200
 
 
-def test_history_reaches_the_store_in_one_shuffle(odd, workspace, monkeypatch, capsys):
+@pytest.mark.parametrize("load", [load_history, store_imported_candles])
+def test_history_reaches_the_store_in_one_shuffle(odd, workspace, monkeypatch, capsys, load):
     shuffles = []
 
     def watched(rows: DataFrame, path: str, partitioning: tuple[str, ...]) -> None:
@@ -114,8 +115,8 @@ def test_history_reaches_the_store_in_one_shuffle(odd, workspace, monkeypatch, c
         session.write_parquet(rows, path, partitioning)
 
     monkeypatch.setattr(table, "write_parquet", watched)
-    expected = current_bars(odd["candles"])
-    assert_same(load_history(workspace, odd["candles"]).select(expected.columns), expected)
+    expected, lines = current_bars(odd["candles"]), odd["candles"].selectExpr("*", "row_id AS line_no")
+    assert_same(load(workspace, lines).select(expected.columns), expected)
     assert shuffles == [1]
 
 

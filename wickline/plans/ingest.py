@@ -30,6 +30,7 @@ from wickline.sources.candle_responses import (
 )
 from wickline.sources.json_text import LATEST_FIRST
 from wickline.sources.layout import spans_of
+from wickline.sources.table import Table
 from wickline.sources.workspace import Workspace
 
 UNTIMED = "untimed_candles"
@@ -40,12 +41,15 @@ _REJECTED = "reason IS NOT NULL"
 
 def load_history(workspace: Workspace, candles: DataFrame) -> DataFrame:
     """Make the current version of every bar in ``candles`` the store. Rows without both times are set aside."""
-    store = workspace.store
-    # The shuffle that gives each file a narrow range of keys also brings the versions of a bar together.
+    with workspace.rejecting(UNTIMED, candles.where(~is_timed()).selectExpr("*", "'no_time' AS reason")):
+        return _load_current(workspace.store, candles)
+
+
+def _load_current(store: Table, candles: DataFrame) -> DataFrame:
+    """The one shuffle that gives each file a narrow range of keys also brings the versions of a bar together."""
     timed = candles.where(is_timed()).withColumn("month", store.layout.month(F.col("start_ts")))
     ranged = timed.repartitionByRange("bar_interval", "month", "symbol", "start_ts")
-    with workspace.rejecting(UNTIMED, candles.where(~is_timed()).selectExpr("*", "'no_time' AS reason")):
-        return store.load(current_bars(ranged, by_series=True, within=["month"]))
+    return store.load(current_bars(ranged, by_series=True, within=["month"]))
 
 
 def import_candle_files(workspace: Workspace, lines: DataFrame) -> DataFrame:
@@ -57,7 +61,8 @@ def import_candle_files(workspace: Workspace, lines: DataFrame) -> DataFrame:
 
 def store_imported_candles(workspace: Workspace, imported: DataFrame) -> DataFrame:
     """Make each imported file its series in the store. Of lines with the same start, the last one counts."""
-    return workspace.store.swap(current_bars(imported.withColumn("row_id", F.col("line_no").cast("bigint"))))
+    store, candles = workspace.store, imported.withColumn("row_id", F.col("line_no").cast("bigint"))
+    return store.swap(current_bars(candles)) if store.exists() else _load_current(store, candles)
 
 
 def judge_responses(workspace: Workspace, responses: DataFrame) -> DataFrame:
