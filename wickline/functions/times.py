@@ -52,5 +52,5 @@ def add_seconds(moment: Column | str, seconds: Column | int) -> Column:
 
 def trading_day(moment: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
     """The calendar date at the exchange."""
-    local_seconds = F.unix_seconds(F.from_utc_timestamp(moment, zone))
+    local_seconds = F.unix_seconds(moment if zone == "UTC" else F.from_utc_timestamp(moment, zone))
     return F.date_from_unix_date(F.floor(local_seconds / DAY).cast("int"))
