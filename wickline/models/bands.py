@@ -49,10 +49,14 @@ def pack_features(rows: DataFrame, indicators: Indicators = Indicators(), relati
     return rows.withColumn("features", packed).drop(*set(indicators.features).difference(_KEPT_PRICES))
 
 
-def model_input(series: Series, strategy: Strategy = Strategy()) -> DataFrame:
-    """The split feature rows of every series long enough to train, computed once for fitting and scoring."""
+def model_input(series: Series, strategy: Strategy = Strategy(), bands_only: bool = False) -> DataFrame:
+    """The split feature rows of every series long enough to train, computed once for fitting and scoring.
+
+    With ``bands_only``, the columns that only validations and forecasts read are not written.
+    """
     rows = trainable(feature_rows(series, strategy.indicators), strategy)
-    return materialize(pack_features(rows, strategy.indicators))
+    unread = (*_KEPT_PRICES, "train_rows", "fold") if bands_only else ()
+    return materialize(pack_features(rows, strategy.indicators).drop(*unread))
 
 
 def fit_band_models(

@@ -49,7 +49,7 @@ def read_hourly_checks(workspace: Workspace, strategy: Strategy = Strategy()) ->
 
 def _bands(series: Series, strategy: Strategy) -> tuple[DataFrame, DataFrame]:
     """The model input, and its holdout rows with their bands."""
-    rows = model_input(series, strategy)
+    rows = model_input(series, strategy, bands_only=True)
     return rows, fresh_bands(rows, series.keys, strategy)
 
 
