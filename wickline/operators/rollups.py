@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.intervals import DURATIONS, ONE_DAY, ONE_MINUTE, Durations, duration_map, try_duration
 from wickline.functions.rows import all_present, any_differs
-from wickline.functions.times import DAY, HOUR, add_seconds, floor_time, trading_day
+from wickline.functions.times import DAY, HOUR, MICROS, add_seconds, floor_time, trading_day
 from wickline.operators.bars import current_bars, is_timed
 from wickline.operators.series import RowStep, Series
 from wickline.schemas import BAR, BAR_KEY, PRICES, SERIES, VALUES
@@ -18,6 +18,7 @@ from wickline.session import bounded_task_count, materialize
 
 SYMBOL = ("symbol",)
 _STRETCH = ("symbol", "stretch")
+_LOWER_HALF = 2**32 - 1
 
 
 def at_interval(rows: DataFrame, interval: str = ONE_MINUTE) -> DataFrame:
@@ -27,14 +28,16 @@ def at_interval(rows: DataFrame, interval: str = ONE_MINUTE) -> DataFrame:
 def combined_values(order: str = "start_ts") -> list[Column]:
     """Aggregates that merge bars, each skipping nulls. ``vwap`` is the plain mean, not weighted by volume.
 
-    Volumes are summed in wide decimals, so their sum is null only if the total itself needs over 64 bits.
+    Volumes are summed in two halves of 32 bits, so their sum is null only if the total itself needs over 64 bits.
     """
+    lower = f"sum(coalesce(volume, 0L) & {_LOWER_HALF})"
+    upper = f"sum(shiftright(coalesce(volume, 0L), 32)) + shiftright({lower}, 32)"
     return [
         F.expr("min(low_px) AS low_px"),
         F.expr("max(high_px) AS high_px"),
         F.expr(f"min_by(open_px, {order}) FILTER (WHERE open_px IS NOT NULL) AS open_px"),
         F.expr(f"max_by(close_px, {order}) FILTER (WHERE close_px IS NOT NULL) AS close_px"),
-        F.expr("try_cast(sum(cast(coalesce(volume, 0) AS decimal(28, 0))) AS bigint) AS volume"),
+        F.expr(f"shiftleft(bigint(try_cast({upper} AS int)), 32) | ({lower} & {_LOWER_HALF}) AS volume"),
         F.expr("avg(vwap) AS vwap"),
         F.expr("count(*) AS bars"),
     ]
@@ -45,17 +48,22 @@ def closing_hour() -> Column:
     return floor_time("end_ts", HOUR).alias("ts")
 
 
-def roll_up_hours(bars: DataFrame) -> DataFrame:
-    """Hourly bars from bars of one interval. Hours left with a missing value are dropped."""
-    hours = bars.groupBy("symbol", closing_hour()).agg(*combined_values("struct(end_ts, start_ts)"))
-    return hours.where(all_present(VALUES))
+def _place_in_hour() -> str:
+    """One number that orders an hour's bars by end and then by start. For a struct, Spark would sort all the bars."""
+    end = f"coalesce(pmod(unix_micros(end_ts), {HOUR * MICROS}), 0)"
+    return f"cast({end} AS decimal(10)) * {2**64} + coalesce(unix_micros(start_ts), {-(2**63)})"
+
+
+def roll_up_hours(bars: DataFrame, incomplete: bool = False) -> DataFrame:
+    """Hourly bars from bars of one interval. Hours left with a missing value stay only if ``incomplete``."""
+    hours = bars.groupBy("symbol", closing_hour()).agg(*combined_values(_place_in_hour()))
+    return hours if incomplete else hours.where(all_present(VALUES))
 
 
 def hourly_series_of_bars(bars: DataFrame, interval: str = ONE_MINUTE) -> Series:
-    """Tasks roll up what they read, so hours are shuffled rather than the bars."""
-    source = at_interval(bars, interval)
-    hours = Series.of(materialize(roll_up_hours(source).drop("bars")), SYMBOL)
-    return replace(hours, members=source.select(*SYMBOL))
+    """The bars are read once. Tasks roll up what they read, so hours are shuffled rather than the bars."""
+    hours = materialize(roll_up_hours(at_interval(bars, interval), incomplete=True).drop("bars"))
+    return replace(Series.of(hours.where(all_present(VALUES)), SYMBOL), members=hours.select(*SYMBOL))
 
 
 def hourly_series_of_candles(candles: DataFrame, interval: str = ONE_MINUTE) -> Series:
