@@ -142,12 +142,18 @@ def update(workspace: Workspace, catalog: DataFrame, responses: DataFrame, now:
         receive(workspace, responses)
         return follow_marks(workspace.feed, workspace.table("feed_marks", f"{FEED_DDL}, {MARK_DDL}", FEED), "start_ts")
 
+    store = workspace.store
     with meanwhile(workspace.spark, feed_marks) as fed:
         plan = materialize(ranges.plan_update(store_marks(workspace), catalog, now))
+        starts = follow_marks(store, workspace.table("store_starts", f"{SERIES_DDL}, {MARK_DDL}", SERIES), "start_ts")
     # Without this, one series that ended long ago would have all of the feed since then read.
     due = plan.join(fed.result(), list(FEED)).where("range_start <= mark")
+    # After an upsert, every reader joins the whole store with it. That is needed only if a stored bar can be fetched
+    # again, which takes one that does not end after its start.
+    overlapping = due.drop("mark").join(starts, list(SERIES)).where("range_start <= mark")
+    write = store.append if overlapping.isEmpty() else store.upsert
     with workspace.rejecting("update", plan.where("symbol_id IS NULL").selectExpr(*SERIES, "'no_id' AS reason")):
-        return workspace.store.upsert(ranges.serve_plan(plan, read_feed(workspace, due)))
+        return write(ranges.serve_plan(plan, read_feed(workspace, due)))
 
 
 def apply_corrections(workspace: Workspace, catalog: DataFrame, responses: DataFrame) -> DataFrame:
